@@ -51,19 +51,24 @@ HAS_KNOWN_WIDTH = f"size(cells) IN ({WIDTH_WITHOUT_ID}, {WIDTH_WITH_ID})"
 IS_DISTRICT = f"(name IS NOT NULL AND NOT {contains_any('name', NOISE_PHRASES)})"
 
 
-def label_rows(sheets: DataFrame) -> DataFrame:
-    """The rows below the header, with the lower-cased ``name`` and the ``printed_id`` of their layout.
+def with_labels(sheets: DataFrame) -> DataFrame:
+    """Add each row's lower-cased ``name`` and its ``printed_id``.
 
     A row's width tells its layout. Both labels are null for an unknown width.
     """
     cells = cells_by_name("cells", ("printed_id", "name", *MEASURES))
     return compute_once(
-        sheets.where(IS_DATA_ROW),
+        sheets,
         printed_id=trim_cell(f"IF(size(cells) = {WIDTH_WITH_ID}, {cells['printed_id']}, NULL)"),
         name=trim_cell(f"IF({HAS_KNOWN_WIDTH}, lower({cells['name']}), NULL)"),
     )
 
 
+def label_rows(sheets: DataFrame) -> DataFrame:
+    """The rows below the header, with their labels."""
+    return with_labels(sheets.where(IS_DATA_ROW))
+
+
 def parse_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add the chosen figures of each row's ``cells`` as doubles."""
     return parse_numbers(rows, {measure: MEASURE_CELLS[measure] for measure in measures})

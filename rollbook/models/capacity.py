@@ -37,6 +37,11 @@ def sound_fits(panel: DataFrame, keys: Sequence[str] = STATE_YEAR) -> DataFrame:
     return MODEL.fit(panel, keys).where(IS_SOUND)
 
 
+def estimates(fits: DataFrame) -> DataFrame:
+    """The estimate of every term, with the number of rows behind it."""
+    return MODEL.coefficients(fits, [*STATE_YEAR, "n"]).selectExpr(*STATE_YEAR, "term", "n", "estimate")
+
+
 def coefficient_table(fits: DataFrame) -> DataFrame:
     """Estimate, classical standard error, t value and two-sided p value of every term."""
     terms = MODEL.coefficients(fits, [*STATE_YEAR, "df"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.numbers import total
-from rollbook.models.capacity import MODEL
+from rollbook.models.capacity import MODEL, estimates
 from rollbook.operators.columns import aggregate
 from rollbook.plans.study import Study
 from rollbook.reconciliation.comparison import COMPARISON_COLUMNS, IS_DISCREPANCY, compare
@@ -84,12 +84,7 @@ def stream_yearly_regression(
         return MODEL.moments(clean_panel(report_rows, study.read("report_plan"), MODEL.variables).accepted, STATE_YEAR)
 
     def refit(changed: DataFrame, label: str) -> None:
-        coefficients.upsert(_estimates(changed), label=label)
+        coefficients.upsert(estimates(MODEL.solve(changed)), label=label)
 
     drain(moments(study.stream("report_rows", files_per_batch)), outputs, "regression", refit)
-    return coefficients.read() if coefficients.exists else _estimates(moments(study.empty("report_rows")))
-
-
-def _estimates(moments: DataFrame) -> DataFrame:
-    terms = MODEL.coefficients(MODEL.solve(moments), [*STATE_YEAR, "n"])
-    return terms.selectExpr(*STATE_YEAR, "term", "n", "estimate")
+    return coefficients.read() if coefficients.exists else estimates(MODEL.solve(moments(study.empty("report_rows"))))

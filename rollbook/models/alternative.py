@@ -1,7 +1,7 @@
 """A more flexible model of revenue per pupil, tested against one linear formula on the latest years.
 
-Revenue rises less than in step with the tax base, drifts over the years, and follows different rules in
-different states. So the model takes the square roots of the money predictors, adds the year, and is fitted
+Revenue is curved in the tax base, drifts over the years, and follows different rules in different states.
+So the model adds the year and the square roots of the money predictors to the formula's own, and is fitted
 per state. Each state borrows a few rows' worth of the pooled covariances, which steadies the small ones.
 """
 
@@ -21,7 +21,7 @@ TEST_YEARS = 2
 BORROWED_ROWS = 5
 
 FEATURES = {f"root_{name}": f"sign({name}) * sqrt(abs({name}))" for name in MODEL.predictors if name not in RATIOS}
-FLEXIBLE = LinearModel(MODEL.response, (*FEATURES, *RATIOS, "fy"))
+FLEXIBLE = LinearModel(MODEL.response, (*MODEL.predictors, *FEATURES, "fy"))
 COEFFICIENTS = ("intercept", "slopes")
 
 

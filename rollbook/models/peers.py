@@ -24,10 +24,13 @@ MAX_ITERATIONS = 100
 def peer_clusters(counties: DataFrame, max_clusters: int = MAX_CLUSTERS, seed: int = 0) -> DataFrame:
     """Each county's k-means ``cluster`` and its ``distance`` to that cluster's mean, in standard deviations."""
     points = _standardised(materialize(counties.where(all_present(MODEL.predictors))))
-    if points.isEmpty():
-        return project(points, *PANEL_KEY, cluster="0", distance="0D")
-    kmeans = KMeans(k=max_clusters, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-    assigned = kmeans.fit(points).transform(points)
+    k = points.select("features").distinct().limit(max_clusters).count()
+    if k < 2:
+        assigned = project(points, "*", cluster="0")
+    else:
+        # Training fails if seeding finds fewer than k centres, and each of its steps is only sure of one.
+        kmeans = KMeans(k=k, initSteps=k, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
+        assigned = kmeans.setPredictionCol("cluster").fit(points).transform(points)
 
     places = range(len(MODEL.predictors))
     centres = aggregate(assigned.groupBy("cluster"), centre=vector([f"avg(features[{j}])" for j in places]))

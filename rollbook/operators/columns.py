@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import finite, to_number
 from rollbook.functions.text import listed, quote
 
+# More cells than this are parsed in a loop. Written out one by one, they make a generated method too long
+# for the JVM to compile, which is four times slower.
+MAX_UNROLLED_CELLS = 3
+
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
@@ -84,12 +88,21 @@ def cells_by_name(cells: str, layout: Sequence[str]) -> dict[str, str]:
     return {name: f"try_element_at({cells}, {place - len(layout)})" for place, name in enumerate(layout)}
 
 
-def parse_numbers(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-    """Add one double column per entry of ``texts``; whatever is not a finite number becomes null."""
+def parse_numbers(rows: DataFrame, texts: Mapping[str, str], prepare: Callable[[str], str] | None = None) -> DataFrame:
+    """Add one double column per entry of ``texts``; whatever is not a finite number becomes null.
+
+    ``prepare`` is applied to each text first.
+    """
     if not texts:
         return rows
-    parsed = compute_once(rows, **{name: to_number(text) for name, text in texts.items()})
-    return map_columns(parsed, texts, finite)
+    if len(texts) <= MAX_UNROLLED_CELLS:
+        numbers = {name: to_number(prepare(text) if prepare else text) for name, text in texts.items()}
+        return map_columns(compute_once(rows, **numbers), texts, finite)
+    cells = f"array({listed(texts.values())})"
+    if prepare:
+        cells = f"transform({cells}, cell -> {prepare('cell')})"
+    parsed = compute_once(rows, _numbers=f"transform({cells}, cell -> {to_number('cell')})")
+    return project(parsed, *rows.columns, **{name: finite(f"get(_numbers, {i})") for i, name in enumerate(texts)})
 
 
 def unpivot(

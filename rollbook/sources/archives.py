@@ -43,12 +43,16 @@ ZIP_ERRORS = (
     RuntimeError,
     ValueError,
 )
+MEMBER_SIGNATURE = b"PK\x03\x04"
 READ_CHUNK_BYTES = 1024 * 1024
 
 
 def _verified(content: bytes) -> zipfile.ZipFile:
     """Open an archive and check every member's checksum, without holding any member in memory."""
     archive = zipfile.ZipFile(io.BytesIO(content))
+    # A workbook is itself a ZIP. In a cut-off archive, its directory can be found in place of the lost one.
+    if content.startswith(MEMBER_SIGNATURE) and all(entry.header_offset for entry in archive.infolist()):
+        raise zipfile.BadZipFile("the directory does not list the first member")
     for entry in archive.infolist():
         with archive.open(entry) as member:
             while member.read(READ_CHUNK_BYTES):

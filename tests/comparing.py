@@ -1,49 +1,53 @@
-"""Compare results as unordered collections of rows, allowing for floating-point noise."""
+"""Compare results as unordered collections of rows, allowing for floating-point noise, and inspect plans."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.definitions import definition
 from rollbook.sources.inputs import SCHEMAS
 
+Rows = DataFrame | pa.Table | pd.DataFrame | Iterable[Sequence]
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
-    return list(zip(*(column.to_pylist() for column in columns)))
-
-
-def _sort_key(row: Sequence) -> tuple:
-    """Exact values decide the order before numbers do, so that noise does not reorder rows."""
-    exact = [(1, str(value)) for value in row if isinstance(value, (str, list, bytes))]
-    numbers = [(0, 0) if value is None else (1, float(f"{value:.9g}")) for value in row if _is_numeric(value)]
-    return exact, [value for value in row if isinstance(value, int) and abs(value) > 10**9], numbers
 
+def rows_of(result: Rows) -> list[tuple]:
+    """Plain tuples, with timestamps as microseconds."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    elif isinstance(result, pd.DataFrame):
+        result = pa.Table.from_pandas(result, preserve_index=False)
+    elif not isinstance(result, pa.Table):
+        return [tuple(value.item() if isinstance(value, np.generic) else value for value in row) for row in result]
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in result.columns]
+    return list(zip(*(column.to_pylist() for column in columns)))
 
-def _is_numeric(value: object) -> bool:
-    return value is None or isinstance(value, (int, float))
 
+def assert_rows(found: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
+    found, expected = rows_of(found), rows_of(expected)
+    inexact = {place for row in found for place, value in enumerate(row) if isinstance(value, float)}
 
-def _same(found: object, expected: object, tolerance: float) -> bool:
-    if isinstance(found, float) and isinstance(expected, (int, float)):
-        return math.isclose(found, expected, rel_tol=tolerance, abs_tol=tolerance)
-    return found == expected
+    def order(row: tuple) -> tuple:
+        """Exact columns decide the order first, so that noise does not reorder rows."""
+        figures = [(row[place] is None, float(f"{row[place] or 0:.7g}")) for place in sorted(inexact)]
+        return [repr(value) for place, value in enumerate(row) if place not in inexact], figures
 
+    def same(a: object, b: object) -> bool:
+        if isinstance(a, float) and isinstance(b, (int, float)):
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+        return a == b
 
-def assert_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance=1e-9):
-    found, expected = (
-        sorted(rows_of(side) if isinstance(side, (DataFrame, pa.Table)) else map(tuple, side), key=_sort_key)
-        for side in (found, expected)
-    )
-    for left, right in zip(found, expected):
-        assert len(left) == len(right) and all(map(_same, left, right, [tolerance] * len(left))), f"{left} != {right}"
+    for left, right in zip(sorted(found, key=order), sorted(expected, key=order)):
+        assert len(left) == len(right) and all(map(same, left, right)), f"{left} != {right}"
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
 
 
@@ -52,24 +56,51 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
+def frame_of(name: str, folder: str | Path) -> pd.DataFrame:
+    """What the definition ``name`` gives for the tables in ``folder``."""
+    return run_sql(definition(name), folder).to_pandas()
+
+
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"list of {_type_name(kind.value_type)}"
     return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
-    """The same column names, types and rows."""
-    found, expected = result.toArrow(), run_sql(statement, folder)
+def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> int:
+    """Require the same column names, types and rows, and return the number of rows."""
+    found, expected = result.toArrow(), run_sql(definition(name), folder)
     columns = [[(field.name, _type_name(field.type)) for field in table.schema] for table in (found, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(found, expected)
+    return found.num_rows
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No join of every row with every row, no window over a whole table and no row-at-a-time Python."""
+    plan = executed_plan(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:
-    assert_matches_sql(result, definition(name), folder)
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -91,3 +91,16 @@ def assemble_page_tables(
 ) -> DataFrame:
     """Recover the grid of cells on every report page from its positioned text."""
     return pages.page_tables(Inputs(spark, input_dir).read("report_fragments"), line_gap, min_fragments)
+
+
+def extract_pdf_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pdfs: DataFrame | None = None
+) -> DataFrame:
+    """Extract the table on each planned page of the landed PDF reports as rows of text cells.
+
+    Reads ``reports/<report_id>.pdf`` in the input folder, unless ``pdfs`` has the ``report_id`` and ``content``.
+    Replaces the table ``pdf_tables``, whose quarantine holds the planned pages that yield no table.
+    """
+    inputs = Inputs(spark, input_dir)
+    tables = pages.pdf_tables(inputs.report_files() if pdfs is None else pdfs, inputs.read("report_plan"))
+    return Outputs(spark, output_dir).publish("pdf_tables", tables)

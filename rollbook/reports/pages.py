@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.numbers import denoise
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
 from rollbook.operators.columns import aggregate, project
 from rollbook.operators.screening import Screened
 from rollbook.reports.panel import HAS_REPORT_WIDTH, PAGE, REPORT_ROW, on_planned_pages
+from rollbook.session import materialize
+from rollbook.sources.pdf import text_runs
 
 # Text further than this many points below the text before it starts a new line.
 LINE_GAP = 2.0
@@ -15,6 +18,10 @@ LINE_GAP = 2.0
 # Lines with fewer pieces are titles, prose or footers.
 MIN_LINE_FRAGMENTS = 6
 
+# In font sizes: a wider gap between two runs of characters is a space, or even the end of a piece of text.
+WORD_GAP = 0.15
+PHRASE_GAP = 0.45
+
 
 def page_tables(
     fragments: DataFrame, line_gap: float = LINE_GAP, min_fragments: int = MIN_LINE_FRAGMENTS
@@ -42,6 +49,44 @@ def report_tables(fragments: DataFrame, plan: DataFrame) -> Screened:
     )
 
 
+def fragments_of_runs(runs: DataFrame) -> DataFrame:
+    """Join runs of characters that are drawn one after the other, close together on one baseline."""
+    drawn = over(PAGE, "run_no")
+    spaced = project(
+        runs.where("trim(text) != ''"),
+        "*",
+        gap=f"try_divide(x0 - lag(x1) {drawn}, font_size)",
+        rise=f"y - lag(y) {drawn}",
+    )
+    marked = project(spaced, "*", apart=f"coalesce(abs(gap) > {PHRASE_GAP} OR rise != 0, true)")
+    numbered = project(
+        marked, "*", fragment=run_number("apart", PAGE, "run_no"), piece=f"IF(gap > {WORD_GAP} AND NOT apart, ' ' || text, text)"
+    )
+    return aggregate(
+        numbered.groupBy(*PAGE, "fragment"),
+        x0=denoise("min(x0)"),
+        x1=denoise("max(x1)"),
+        y=denoise("min(y)"),
+        text="array_join(sort_array(collect_list(struct(run_no, piece))).piece, '')",
+    ).drop("fragment")
+
+
+def pdf_tables(files: DataFrame, plan: DataFrame) -> Screened:
+    """The table lines on the planned pages of PDF ``files``, given as ``report_id`` and ``content``.
+
+    A planned page that yields no table is quarantined, as 'unreadable' if its whole file is.
+    """
+    ranges = plan.selectExpr("report_id", "first_page", "last_page")
+    runs = materialize(text_runs(files.selectExpr("report_id", "content").join(ranges, "report_id")))
+    lines = page_tables(fragments_of_runs(runs))
+
+    delivered = ranges.join(files, "report_id", "left_semi").where("first_page <= last_page")
+    unreadable = project(runs.where("reason IS NOT NULL"), "report_id", damage="reason")
+    planned = project(delivered.join(unreadable, "report_id", "left"), "*", page="explode(sequence(first_page, last_page))")
+    rows = planned.join(lines, list(PAGE), "left")
+    return Screened(project(rows, "*", reason="IF(cells IS NULL, coalesce(damage, 'no_table'), NULL)"), lines.columns, PAGE)
+
+
 def _table_lines(pieces: DataFrame, line_gap: float, min_fragments: int) -> DataFrame:
     """Keep the pieces on lines that are full enough, and number those lines from the top as ``row_no``."""
     stepped = project(pieces, "*", steps_down=f"y - lag(y) {over(PAGE, 'y')} > {float(line_gap)}D")

@@ -57,6 +57,13 @@ class Inputs:
         # A plain path would have to be a folder; a pattern matches a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def report_files(self) -> DataFrame:
+        """The ``report_id`` and ``content`` of the files ``reports/<report_id>.pdf``, if there are any."""
+        if not Folder(self.spark, self.folder).has("reports"):
+            return self.spark.createDataFrame([], "report_id bigint, content binary")
+        files = self.spark.read.load(f"{self.folder}/reports", "binaryFile", pathGlobFilter="*.pdf")
+        return files.selectExpr("try_cast(regexp_extract(path, '/([0-9]+)[.]pdf$') AS bigint) AS report_id", "content")
+
     def check(self, *names: str) -> None:
         """Raise one error that lists every absent table and every absent or mistyped column."""
         problems = [problem for name in names for problem in self._problems(name)]

@@ -1,0 +1,178 @@
+"""Read where text is drawn on the planned pages of PDF reports.
+
+This only lifts positioned runs of characters out of each file; words, lines and columns are recovered from
+them by Spark. It covers the unencrypted, upright text that office software writes. Scans have no such text.
+"""
+
+from __future__ import annotations
+
+import codecs
+import re
+import zlib
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from rollbook.operators.expansion import expand_rows
+
+RUN_FIELDS = pa.schema(
+    {
+        "page": pa.int32(),
+        "run_no": pa.int32(),
+        **dict.fromkeys(("x0", "x1", "y", "font_size"), pa.float64()),
+        "text": pa.string(),
+        "reason": pa.string(),
+    }
+)
+PDF_ERRORS = (zlib.error, ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError)
+
+OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
+STRING = rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)"
+TOKEN = re.compile(rb"%[^\r\n]*|(" + STRING + rb"|<<|>>|<[^>]*>|[\[\]]|/?[^\s()<>\[\]/%]+)", re.S)
+
+# The width, in thousandths of the font size, that is assumed where a font states none.
+DEFAULT_WIDTH = 500
+
+
+class _Pointer(int):
+    """The number of another object."""
+
+
+def _values(source: bytes) -> list:
+    """Parse the file format's notation. Strings become bytes; names and operators become text."""
+    nested: list[list] = [[]]
+    for token in filter(None, TOKEN.findall(source)):
+        if token in (b"[", b"<<"):
+            nested.append([])
+        elif token in (b"]", b">>"):
+            items = nested.pop()
+            nested[-1].append(items if token == b"]" else dict(zip(items[::2], items[1::2])))
+        elif token == b"R":
+            nested[-1][-2:] = [_Pointer(nested[-1][-2])]
+        elif token.startswith(b"("):
+            nested[-1].append(re.sub(rb"(?s)\\(?:([0-3]?[0-7]{1,2}|[nrtbf\n])|(.))", _unescape, token[1:-1]))
+        elif token.startswith(b"<"):
+            nested[-1].append(bytes.fromhex(token[1:-1].decode()))
+        else:
+            nested[-1].append(float(token) if token[0] in b"+-.0123456789" else token.decode("latin-1"))
+    return nested[0]
+
+
+def _unescape(escape: re.Match) -> bytes:
+    return escape[2] or codecs.decode(escape[0], "unicode_escape").encode("latin-1")
+
+
+class _Document:
+    def __init__(self, content: bytes):
+        self._objects, self._streams = {}, {}
+        self.font = cache(self._font)
+        for number, body, stream in OBJECT.findall(content):
+            self._objects[int(number)], self._streams[int(number)] = body, stream
+            if b"/ObjStm" in body:
+                packed, first = self.stream(int(number)), int(_values(body)[0]["/First"])
+                index = [int(entry) for entry in packed[:first].split()]
+                for inner, start, stop in zip(index[::2], index[1::2], [*index[3::2], len(packed)]):
+                    self._objects[inner] = packed[first + start : first + stop]
+        self.root = self.get(_Pointer(re.findall(rb"/Root\s+(\d+)", content)[-1]))
+
+    def get(self, value):
+        return _values(self._objects[value])[0] if isinstance(value, _Pointer) else value
+
+    def stream(self, number: int) -> bytes:
+        data = self._streams[number]
+        return zlib.decompress(data) if b"/Filter" in self._objects[number] else data
+
+    def pages(self, node: dict) -> Iterator[dict]:
+        if "/Kids" not in node:
+            yield node
+        for kid in self.get(node.pop("/Kids", [])):
+            yield from self.pages(node | self.get(kid))
+
+    def _font(self, number: _Pointer) -> tuple[int, dict[int, str], dict[int, float], float]:
+        """The bytes per character, the text and the width of each character, and the default width."""
+        font, texts = self.get(number), {}
+        if isinstance(font.get("/ToUnicode"), _Pointer):
+            for kind, section in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", self.stream(font["/ToUnicode"])):
+                entries = iter(_values(section))
+                for low in entries:
+                    high, target = next(entries) if kind == b"range" else low, next(entries)
+                    for step, code in enumerate(range(int.from_bytes(low, "big"), int.from_bytes(high, "big") + 1)):
+                        text = (target[step] if isinstance(target, list) else target).decode("utf-16-be", "replace")
+                        texts[code] = text if isinstance(target, list) else text[:-1] + chr(ord(text[-1]) + step)
+        if font["/Subtype"] != "/Type0":
+            widths = enumerate(self.get(font.get("/Widths", [])), int(font.get("/FirstChar", 0)))
+            return 1, dict(enumerate(bytes(range(256)).decode("cp1252", "replace"))) | texts, dict(widths), DEFAULT_WIDTH
+        glyphs, widths = self.get(self.get(font["/DescendantFonts"])[0]), {}
+        entries = map(self.get, self.get(glyphs.get("/W", [])))
+        for low, span in zip(entries, entries):
+            widths.update(enumerate(span if isinstance(span, list) else [next(entries)] * int(span - low + 1), int(low)))
+        return 2, texts, widths, glyphs.get("/DW", 1000)
+
+
+def _matrix(a=1.0, b=0.0, c=0.0, d=1.0, x=0.0, y=0.0) -> np.ndarray:
+    return np.array([[a, b, 0], [c, d, 0], [x, y, 1]])
+
+
+def _page_runs(document: _Document, page: dict) -> Iterator[tuple]:
+    """Follow the page's text operators (ISO 32000-1, section 9.4). ``y`` grows downwards."""
+    parts = document.get(page.get("/Contents", []))
+    drawing = b"\n".join(map(document.stream, parts if isinstance(parts, list) else [page["/Contents"]]))
+    fonts = document.get(document.get(page.get("/Resources", {})).get("/Font", {}))
+    upright = np.linalg.matrix_power(_matrix(0, -1, 1, 0), int(page.get("/Rotate", 0)) // 90 % 4)
+    state, saved, operands = {"cm": upright, "Tc": 0, "Tw": 0, "Tz": 100, "TL": 0}, [], []
+    line, advance = _matrix(), 0.0
+    for operator in _values(drawing):
+        if not isinstance(operator, str) or operator.startswith("/"):
+            operands.append(operator)
+            continue
+        if operator == "q":
+            saved.append(dict(state))
+        elif operator == "Q":
+            state = saved.pop()
+        elif operator == "cm":
+            state["cm"] = _matrix(*operands) @ state["cm"]
+        elif operator == "Tf":
+            state["font"], state["size"] = document.font(fonts[operands[0]]), operands[1]
+        elif operator in state:
+            state[operator] = operands[0]
+        elif operator in ("BT", "Tm"):
+            line, advance = _matrix(*operands), 0.0
+        elif operator in ("Td", "TD", "T*", "'", '"'):
+            x, y = operands if operator in ("Td", "TD") else (0, -state["TL"])
+            state["TL"] = -y if operator == "TD" else state["TL"]
+            line, advance = _matrix(x=x, y=y) @ line, 0.0
+        if operator in ("Tj", "TJ", "'", '"'):
+            (step, texts, widths, default), em = state["font"], state["size"] / 1000
+            (across, _, _), (_, height, _), (x, y, _) = line @ state["cm"]
+            across *= state["Tz"] / 100
+            for shown in operands[-1] if operator == "TJ" else operands[-1:]:
+                if isinstance(shown, float):
+                    advance -= shown * em * across
+                    continue
+                codes, start = np.frombuffer(shown, f">u{step}").tolist(), advance
+                spacing = state["Tc"] * len(codes) + state["Tw"] * (step == 1) * codes.count(32)
+                advance += (sum(widths.get(code, default) for code in codes) * em + spacing) * across
+                text = "".join(texts.get(code, "\N{REPLACEMENT CHARACTER}") for code in codes)
+                yield *sorted((x + start, x + advance)), -y, abs(state["size"] * height), text
+        operands = []
+
+
+def _runs(content: bytes | None, first_page: int, last_page: int) -> list[tuple]:
+    try:
+        document = _Document(content)
+        pages = enumerate(document.pages(document.get(document.root["/Pages"])), 1)
+        planned = [(number, page) for number, page in pages if first_page <= number <= last_page]
+        return [(number, n, *run, None) for number, page in planned for n, run in enumerate(_page_runs(document, page))]
+    except PDF_ERRORS:
+        return [(*[None] * (len(RUN_FIELDS) - 1), "unreadable")]
+
+
+def text_runs(reports: DataFrame) -> DataFrame:
+    """The runs of text from ``first_page`` to ``last_page`` of each ``content``, in drawing order.
+
+    A file that cannot be read gives a single row with a ``reason``.
+    """
+    return expand_rows(reports, ["content", "first_page", "last_page"], _runs, RUN_FIELDS)

@@ -23,9 +23,11 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def unpacked(content: bytes | None) -> list[tuple[str, bytes]] | None:
-    """The files of an archive in order, or None if it is unusable."""
+    """The files of an archive in order, or None if it is unusable. A whole one closes with its end record."""
+    if content is None or not content[-22:].startswith(b"PK\x05\x06"):
+        return None
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(io.BytesIO(content))
         files = [(entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir()]
     except zipfile.BadZipFile:
         return None

@@ -1,0 +1,59 @@
+"""Tables from PDF files. The files are made up for the tests, and one is corrupted on purpose."""
+
+import zlib
+
+from rollbook.plans import files
+from rollbook.sources.tables import Outputs
+from tests.building import land
+from tests.comparing import assert_rows
+
+CELLS = "60 0 Td (b) Tj 60 0 Td (c) Tj 60 0 Td (d) Tj 60 0 Td (e) Tj 60 0 Td (f) Tj"
+UPRIGHT_PAGE = rf"""
+    BT /Plain 10 Tf 20 700 Td (A title) Tj ET % not part of the table
+    q 2 0 0 2 20 0 cm BT /Plain 5 Tf 0 300 TD [(V) 40 (an) -300 (Elm) -2740 (1) -5500 (2) -5500 (3) -5500 (4) -5500 (5)] TJ ET Q
+    BT /Plain 10 Tf 20 TL 1 0 0 1 20 600 Tm (\(\311\) (x)) ' {CELLS} ET
+    BT /Wide 10 Tf 20 560 Td <000100020003> Tj /Plain 10 Tf {CELLS} 60 0 Td (g) Tj ET"""
+SIDEWAYS_PAGE = f"BT /Plain 10 Tf 0 1 -1 0 200 20 Tm (low) Tj {CELLS} 0 1 -1 0 100 20 Tm (top) Tj {CELLS} ET"
+
+
+def document() -> bytes:
+    """Four pages, whose descriptions lie in an object stream: outside the plan, upright, sideways and blank."""
+    packed = {
+        1: "<< /Type /Catalog /Pages 2 0 R >>",
+        2: "<< /Kids [3 0 R 4 0 R 5 0 R] /Resources << /Font << /Plain 8 0 R /Wide 9 0 R >> >> >>",
+        3: "<< /Contents 10 0 R >>",
+        4: "<< /Contents [10 0 R] >>",
+        5: "<< /Kids [6 0 R 7 0 R] /Rotate 90 >>",
+        6: "<< /Contents 11 0 R >>",
+        7: "<< >>",
+        8: "<< /Subtype /TrueType /FirstChar 49 /Widths [500 500] >>",
+        9: "<< /Subtype /Type0 /ToUnicode 12 0 R /DescendantFonts [<< /W [1 [400] 2 3 600] >>] >>",
+    }
+    index = " ".join(f"{number} {100 * place}" for place, number in enumerate(packed)) + " "
+    streams = {
+        10: ("", UPRIGHT_PAGE),
+        11: ("", SIDEWAYS_PAGE),
+        12: ("", "1 beginbfchar <0001> <D83CDF32> endbfchar 1 beginbfrange <0002> <0003> <03B1> endbfrange"),
+        13: (f"/Type /ObjStm /First {len(index)}", index + "".join(body.ljust(100) for body in packed.values())),
+    }
+    pattern = b"%d 0 obj << /Filter /FlateDecode %s >> stream\n%s\nendstream endobj\n"
+    objects = (pattern % (number, head.encode(), zlib.compress(data.encode())) for number, (head, data) in streams.items())
+    return b"%PDF-1.5\n" + b"".join(objects) + b"trailer << /Root 1 0 R >>"
+
+
+def test_planned_pages_become_rows_or_are_quarantined(spark, tmp_path):
+    folder = land(tmp_path / "in", report_plan=[(1, 1, 10, 2020, 2, 5), (2, 1, 10, 2021, 1, 1), (3, 1, 10, 2022, 1, 1)])
+    (tmp_path / "in" / "reports").mkdir()
+    for name, content in {"1": document(), "2": document()[:300], "unplanned": document()}.items():
+        (tmp_path / "in" / "reports" / f"{name}.pdf").write_bytes(content)
+
+    expected = [
+        (1, 2, 1, ["Van Elm", *"12345", ""]),
+        (1, 2, 2, ["(É) (x)", *"bcdef", ""]),
+        (1, 2, 3, ["🌲αβ", *"bcdefg"]),
+        (1, 3, 1, ["top", *"bcdef"]),
+        (1, 3, 2, ["low", *"bcdef"]),
+    ]
+    assert_rows(files.extract_pdf_tables(spark, folder, str(tmp_path)), expected)
+    quarantine = Outputs(spark, tmp_path).table("pdf_tables").quarantine()
+    assert_rows(quarantine, [(1, 4, "no_table"), (1, 5, "no_table"), (2, 1, "unreadable")])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.enrollment.rules import id_overrides
 from rollbook.functions.text import contains_any, pad_key, trim_cell
-from rollbook.operators.columns import cells_by_name, compute_once, parse_numbers, project
+from rollbook.operators.columns import assign, cells_by_name, compute_once, parse_numbers, project
 from rollbook.operators.joins import lookup
 from rollbook.operators.screening import Screened
 
@@ -74,23 +74,31 @@ def parse_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     return parse_numbers(rows, {measure: MEASURE_CELLS[measure] for measure in measures})
 
 
-def clean_sheets(
-    sheets: DataFrame, key_rules: DataFrame, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
-) -> Screened:
-    """One row per district printed, with a normalised name and id. Rows of unknown width are quarantined.
+def parse_sheets(sheets: DataFrame, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()) -> Screened:
+    """One row per district printed, with its own name and id. Rows of unknown width are quarantined.
 
     Only the given ``measures`` are parsed. The ``carry`` columns of ``sheets`` are passed through.
     """
     labelled = label_rows(sheets).where(f"{IS_DISTRICT} OR NOT {HAS_KNOWN_WIDTH}")
+    columns = [*SHEET_ROW, "state_id", "district_id", "name", *measures, *carry]
     parsed = project(
-        parse_measures(labelled, measures),
-        *(*SHEET_ROW, "state_id", "printed_id", "name", *measures, *carry),
+        project(parse_measures(labelled, measures), "*", district_id=pad_key("printed_id", ID_WIDTH)),
+        *columns,
         reason=f"IF({HAS_KNOWN_WIDTH}, NULL, 'unknown_width')",
         cells=f"IF({HAS_KNOWN_WIDTH}, NULL, cells)",
     )
-    ruled = lookup(parsed, id_overrides(key_rules), ["state_id", "name"], "left")
-    return Screened(
-        project(ruled, "*", district_id=f"coalesce(ruled_id, {pad_key('printed_id', ID_WIDTH)})"),
-        columns=(*SHEET_ROW, "state_id", "district_id", "name", *measures, *carry),
-        evidence=(*SHEET_ROW, "state_id", *carry, "cells"),
-    )
+    return Screened(parsed, columns, evidence=[*SHEET_ROW, "state_id", *carry, "cells"])
+
+
+def with_ruled_ids(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
+    """Replace ``district_id``, even a missing one, wherever a hand-kept rule names the district."""
+    ruled = lookup(districts, id_overrides(key_rules), ["state_id", "name"], "left")
+    return assign(ruled, district_id="coalesce(ruled_id, district_id)").drop("ruled_id")
+
+
+def clean_sheets(
+    sheets: DataFrame, key_rules: DataFrame, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
+) -> Screened:
+    """``parse_sheets`` with the hand-kept ids applied."""
+    parsed = parse_sheets(sheets, measures, carry)
+    return Screened(with_ruled_ids(parsed.rows, key_rules), parsed.columns, parsed.evidence)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, TOTAL_ONLY
-from rollbook.enrollment.identity import DISTRICT, HAS_ID, LACKS_ID, NAME, fill_ids
-from rollbook.enrollment.ledger import with_deltas
+from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW
+from rollbook.enrollment.identity import DISTRICT, LACKS_ID
+from rollbook.enrollment.ledger import apply_ledger_to_series
 from rollbook.enrollment.rules import host_counties
+from rollbook.enrollment.series import unpack
 from rollbook.functions.numbers import total
 from rollbook.functions.text import parent_key
 from rollbook.functions.windows import over, rolling_mean, trailing
@@ -24,28 +25,6 @@ WINDOW_ROWS = 3
 YEAR_SHIFT = 2
 
 
-def district_tallies(districts: DataFrame, known: DataFrame, measures: Sequence[str] = TOTAL_ONLY) -> DataFrame:
-    """The rows that have an id or get one from the ``known`` pairings, ready to be summed.
-
-    A tally stands for ``n_rows`` source rows, ``n_valued`` of them with a total. Rows without an id are
-    summed per name and year first, so a name with many ids multiplies one tally and not all its copies.
-    """
-    identified = project(
-        districts.where(HAS_ID),
-        *(*DISTRICT, "school_year", *measures),
-        n_rows="1L",
-        n_valued="bigint(adm_tot IS NOT NULL)",
-        backfilled="false",
-    )
-    unidentified = aggregate(
-        districts.where(LACKS_ID).groupBy(*NAME, "school_year"),
-        n_rows="count(*)",
-        n_valued="count(adm_tot)",
-        **{measure: f"sum({measure})" for measure in measures},
-    )
-    return identified.unionByName(fill_ids(unidentified, known).where(HAS_ID).drop("name"))
-
-
 def with_county(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
     """Add the ``county_id`` in which each district counts, and whether a rule ``moved`` it there."""
     own_county = parent_key("district_id")
@@ -55,19 +34,19 @@ def with_county(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
     )
 
 
-def county_totals(tallies: DataFrame, key_rules: DataFrame, entries: DataFrame) -> DataFrame:
+def county_totals(series: DataFrame, key_rules: DataFrame, entries: DataFrame) -> DataFrame:
     """Each county's adjusted membership ``adm`` per school year, with row counts and the five parts of it."""
-    adjusted = with_county(with_deltas(tallies, entries), key_rules)
+    adjusted = apply_ledger_to_series(with_county(series, key_rules), entries)
     return aggregate(
         adjusted.groupBy(*COUNTY_YEAR),
         reported=total("adm_tot", where="NOT moved AND NOT backfilled"),
         backfilled=total("adm_tot", where="NOT moved AND backfilled"),
         reassigned=total("adm_tot", where="moved"),
-        transferred=total("n_valued * transfer_delta"),
-        added=total("n_valued * adjustment_delta"),
-        adm=total("adm_tot + n_valued * transfer_delta + n_valued * adjustment_delta"),
-        n_missing="sum(n_rows - n_valued)",
-        n_rows="sum(n_rows)",
+        transferred=total("transfer_delta", where="adm_tot IS NOT NULL"),
+        added=total("adjustment_delta", where="adm_tot IS NOT NULL"),
+        adm=total("adm_adjusted"),
+        n_rows="count(*)",
+        n_missing="count_if(adm_tot IS NULL)",
     )
 
 
@@ -118,11 +97,10 @@ def calendar_averages(totals: DataFrame, window_years: int = WINDOW_ROWS, year_s
     )
 
 
-def grade_averages(tallies: DataFrame, key_rules: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def grade_averages(series: DataFrame, key_rules: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The yearly sum and rolling mean of every measure. The ledger has no grades, so it is not applied."""
-    sums = aggregate(
-        with_county(tallies, key_rules).groupBy(*COUNTY_YEAR), **{measure: total(measure) for measure in MEASURES}
-    )
+    rows = unpack(with_county(series, key_rules))
+    sums = aggregate(rows.groupBy(*COUNTY_YEAR), **{measure: total(measure) for measure in MEASURES})
     pair = f"struct({{0}} AS adm, {rolling_mean('{0}', COUNTY, 'school_year', WINDOW_ROWS)} AS adm_calculated)"
     wide = project(
         in_known_counties(sums, crosswalk), *COUNTY_YEAR, **{measure: pair.format(measure) for measure in MEASURES}

@@ -45,17 +45,18 @@ def fill_ids(unidentified: DataFrame, known: DataFrame) -> DataFrame:
     return project(filled, "*", backfilled=HAS_ID)
 
 
-def backfill_ids(districts: DataFrame, on_ambiguous: str = "repeat") -> DataFrame:
+def backfill_ids(districts: DataFrame, known: DataFrame | None = None, on_ambiguous: str = "repeat") -> DataFrame:
     """Fill missing ids from any year, earlier or later, in which the same name has one.
 
-    A name with several ids gives one row per id, or an error if ``on_ambiguous`` is 'error'.
+    The ``known`` pairings are by default those of ``districts`` itself. A name with several ids gives one row
+    per id, or an error if ``on_ambiguous`` is 'error'.
     """
     if on_ambiguous not in ("repeat", "error"):
         raise ValueError(f"on_ambiguous is 'repeat' or 'error', not {on_ambiguous!r}")
     if on_ambiguous == "error" and (clash := ambiguous_names(districts).where("extra_rows > 0").first()):
         raise AmbiguousNameError(f"{clash.name!r} has {clash.n_ids} ids in state {clash.state_id}")
     identified = project(districts.where(HAS_ID), "*", backfilled="false")
-    return identified.unionByName(fill_ids(districts.where(LACKS_ID), pairings(districts)))
+    return identified.unionByName(fill_ids(districts.where(LACKS_ID), pairings(districts) if known is None else known))
 
 
 def county_systems(districts: DataFrame, key_rules: DataFrame) -> DataFrame:

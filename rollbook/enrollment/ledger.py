@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rollbook.enrollment.identity import DISTRICT
+from rollbook.enrollment.series import unpack
 from rollbook.functions.conditions import first_match
 from rollbook.functions.numbers import denoise, total
 from rollbook.operators.columns import aggregate, assign, project
 from rollbook.operators.joins import lookup
 
-DISTRICT_YEAR = ("state_id", "district_id", "school_year")
+DISTRICT_YEAR = (*DISTRICT, "school_year")
 STAGE = (*DISTRICT_YEAR, "is_transfer", "stage")
 
 # 'transfer_in' sorts before 'transfer_out', so a transfer to oneself counts as incoming.
@@ -50,30 +52,39 @@ def ledger_entries(transfers: DataFrame, adjustments: DataFrame) -> DataFrame:
     return transfer_entries(transfers).unionByName(adjustment_entries(adjustments))
 
 
-def with_deltas(districts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the ``transfer_delta`` and ``adjustment_delta`` due to each row. An entry never creates a row."""
+def yearly_deltas(entries: DataFrame) -> DataFrame:
+    """The ``transfer_delta`` and ``adjustment_delta`` of each district and year that the ledger names."""
     stages = aggregate(entries.groupBy(*STAGE), delta=f"min_by(delta, {PRECEDENCE})")
-    deltas = aggregate(
+    return aggregate(
         stages.groupBy(*DISTRICT_YEAR),
         transfer_delta=total("delta", where="is_transfer"),
         adjustment_delta=total("delta", where="NOT is_transfer"),
     )
-    return assign(
-        lookup(districts, deltas, DISTRICT_YEAR, "left"),
-        transfer_delta="coalesce(transfer_delta, 0)",
-        adjustment_delta="coalesce(adjustment_delta, 0)",
-    )
 
 
 def apply_ledger(districts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add both deltas and ``adm_adjusted``, which stays null where the membership is unknown."""
-    return project(with_deltas(districts, entries), "*", adm_adjusted="adm_tot + transfer_delta + adjustment_delta")
+    """Add both deltas and ``adm_adjusted`` to district rows. An entry never creates a row."""
+    return _adjusted(lookup(districts, yearly_deltas(entries), DISTRICT_YEAR, "left"))
+
+
+def apply_ledger_to_series(series: DataFrame, entries: DataFrame) -> DataFrame:
+    """``apply_ledger`` for district rows that are packed as ``years``, which are unpacked after the join."""
+    by_year = "map_from_entries(collect_list(struct(school_year, struct(transfer_delta, adjustment_delta))))"
+    ledgers = aggregate(yearly_deltas(entries).groupBy(*DISTRICT), deltas=by_year)
+    rows = project(unpack(lookup(series, ledgers, DISTRICT, "left")), "*", due="try_element_at(deltas, school_year)")
+    return _adjusted(rows.selectExpr("*", "due.*").drop("deltas", "due"))
+
+
+def _adjusted(rows: DataFrame) -> DataFrame:
+    """An unknown membership stays unknown, though its deltas still show."""
+    filled = assign(rows, transfer_delta="coalesce(transfer_delta, 0)", adjustment_delta="coalesce(adjustment_delta, 0)")
+    return project(filled, "*", adm_adjusted="adm_tot + transfer_delta + adjustment_delta")
 
 
-def audit_entries(entries: DataFrame, tallies: DataFrame) -> DataFrame:
-    """What became of each entry, and its ``effect`` in pupils. ``tallies`` come from ``district_tallies``."""
+def audit_entries(entries: DataFrame, districts: DataFrame) -> DataFrame:
+    """What became of each entry among the backfilled ``districts``, and its ``effect`` in pupils."""
     winners = aggregate(entries.groupBy(*STAGE), winner=f"min({PRECEDENCE})")
-    targets = aggregate(tallies.groupBy(*DISTRICT_YEAR), found="sum(n_rows)", n_valued="sum(n_valued)")
+    targets = aggregate(districts.groupBy(*DISTRICT_YEAR), found="count(*)", n_valued="count(adm_tot)")
     matched = lookup(lookup(entries, winners, STAGE), targets, DISTRICT_YEAR, "left")
     status = first_match(
         {"shadowed": f"winner != {PRECEDENCE}", "no_row": "found IS NULL", "no_value": "n_valued = 0"},

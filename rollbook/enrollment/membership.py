@@ -2,45 +2,50 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from rollbook.enrollment import counties, identity
+from rollbook.enrollment.cleaning import TOTAL_ONLY, with_ruled_ids
+from rollbook.enrollment.series import pack
 from rollbook.session import materialize
 
-SUMMED_COLUMNS = (*identity.PAIRING, "school_year", "adm_tot")
 
-
-@dataclass(frozen=True)
 class Membership:
-    """County membership as the clean ``districts``, the ``key_rules`` and the ``ledger`` entries give it.
+    """County membership as the parsed ``districts``, the ``key_rules`` and the ``ledger`` entries give it.
 
-    ``districts`` is read several times, so it should be a stored table; ``Membership.of`` sees to that.
+    The districts are read once, here, and stored as series. Missing ids are filled from the pairings in
+    ``directory``, and counties are known by them; by default these are the districts' own.
     """
 
-    districts: DataFrame
-    key_rules: DataFrame
-    ledger: DataFrame
-
-    @classmethod
-    def of(cls, districts: DataFrame, key_rules: DataFrame, ledger: DataFrame) -> Membership:
-        """Store the five columns that matter, so that the wide sheets are scanned and parsed only once."""
-        return cls(materialize(districts.selectExpr(*SUMMED_COLUMNS)), key_rules, ledger)
+    def __init__(
+        self,
+        districts: DataFrame,
+        key_rules: DataFrame,
+        ledger: DataFrame,
+        measures: Sequence[str] = TOTAL_ONLY,
+        directory: DataFrame | None = None,
+    ):
+        self._key_rules = key_rules
+        self._ledger = ledger
+        self._printed = materialize(with_ruled_ids(pack(districts, measures), key_rules))
+        self._directory = directory
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return identity.crosswalk(self.districts, self.key_rules)
+        return identity.crosswalk(self._printed if self._directory is None else self._directory, self._key_rules)
 
     @cached_property
-    def tallies(self) -> DataFrame:
-        return counties.district_tallies(self.districts, identity.pairings(self.districts))
+    def series(self) -> DataFrame:
+        """The packed district rows that have an id or were given one."""
+        return identity.backfill_ids(self._printed, self._directory).where(identity.HAS_ID)
 
     @cached_property
     def totals(self) -> DataFrame:
         """The yearly sum of every county, known to the crosswalk or not."""
-        return counties.county_totals(self.tallies, self.key_rules, self.ledger)
+        return counties.county_totals(self.series, self._key_rules, self._ledger)
 
     @cached_property
     def known_totals(self) -> DataFrame:

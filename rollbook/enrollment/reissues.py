@@ -8,7 +8,7 @@ from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, clean_sheets
 from rollbook.enrollment.counties import COUNTY_YEAR
 from rollbook.functions.conditions import first_match
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.operators.screening import Screened
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
@@ -31,7 +31,7 @@ def _rows_of(reissues: DataFrame, editions: DataFrame) -> DataFrame:
 
 def current_sheets(sheets: DataFrame, reissues: DataFrame) -> DataFrame:
     """The raw rows of every sheet in its highest edition."""
-    editions = highest_editions(reissues)
+    editions = broadcast_if_few(materialize(highest_editions(reissues)))
     untouched = lookup(sheets, editions, SHEET, "left_anti").selectExpr(*SHEET_COLUMNS)
     return untouched.unionByName(_rows_of(reissues, editions).selectExpr(*SHEET_COLUMNS))
 
@@ -85,10 +85,11 @@ class EditionTable:
         stored = self.table.read() if self.table.exists else self._clean(reissues.limit(0)).accepted
         held = project(stored.where(f"row_no = {self.MARKER_ROW}"), *SHEET, held="edition")
         offered = highest_editions(reissues).join(held, list(SHEET), "left")
-        editions = materialize(offered.where("held IS NULL OR edition >= held"))
+        accepted = materialize(offered.where("held IS NULL OR edition >= held"))
+        editions = broadcast_if_few(accepted)
 
         arrivals = self._clean(_rows_of(reissues, editions)).materialized()
-        markers = project(editions, *SHEET, "edition", row_no=str(self.MARKER_ROW))
+        markers = project(accepted, *SHEET, "edition", row_no=str(self.MARKER_ROW))
         outdated = lookup(stored, editions.where("NOT edition <=> held"), SHEET, "left_semi")
         self.quarantine.upsert(arrivals.quarantined)
         self.table.upsert(arrivals.accepted.unionByName(markers, allowMissingColumns=True), deletes=outdated)

@@ -45,7 +45,9 @@ def percent_to_fraction(number: str) -> str:
 
 def denoise(number: str) -> str:
     """``number`` without the decimals that only reflect the order of a summation."""
-    return f"round({number}, {SIGNIFICANT_DECIMALS})"
+    # Spark's own rounding goes through decimal arithmetic, which is many times slower.
+    scale = f"1e{SIGNIFICANT_DECIMALS}"
+    return f"IF(abs({number}) * {scale} < {2**52}, rint(({number}) * {scale}) / {scale} + 0, {number})"
 
 
 def to_whole(number: str) -> str:

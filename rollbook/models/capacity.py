@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.conditions import all_present
 from rollbook.functions.distributions import p_value
 from rollbook.functions.numbers import number_text
-from rollbook.functions.text import quote
-from rollbook.operators.columns import aggregate, assign, pivot_periods, project
+from rollbook.functions.text import listed, quote
+from rollbook.functions.windows import over
+from rollbook.operators.columns import aggregate, pivot_periods, project
 from rollbook.operators.joins import lookup, with_percent_of_group
-from rollbook.operators.least_squares import LinearModel
+from rollbook.operators.least_squares import LinearModel, prediction
 from rollbook.reports.panel import REPORT_ROW, STATE_YEAR
 from rollbook.session import materialize
 
@@ -32,9 +33,9 @@ def yearly_fits(panel: DataFrame) -> DataFrame:
     return MODEL.fit(panel, STATE_YEAR)
 
 
-def sound_fits(panel: DataFrame, keys: Sequence[str] = STATE_YEAR) -> DataFrame:
+def sound_fits(panel: DataFrame) -> DataFrame:
     """The fits that have enough rows, keep every predictor and leave something unexplained."""
-    return MODEL.fit(panel, keys).where(IS_SOUND)
+    return yearly_fits(panel).where(IS_SOUND)
 
 
 def estimates(fits: DataFrame) -> DataFrame:
@@ -82,48 +83,60 @@ def pupil_weighted_coefficients(panel: DataFrame) -> DataFrame:
     return terms.selectExpr(*STATE_YEAR, "term", "n", "estimate", "std_error", "t_value")
 
 
-def _with_capacity(rows: DataFrame, fitted_by: Sequence[str], shared_by: Sequence[str]) -> DataFrame:
-    """Score the rows of sound fits, and give each its share of its group's total capacity."""
-    fits = materialize(sound_fits(rows, fitted_by).selectExpr(*fitted_by, "intercept", "slopes"))
+def recomputed_capacity(panel: DataFrame) -> DataFrame:
+    """Capacity per pupil, total capacity and index as the model gives them. ``panel`` is read three times."""
+    fits = materialize(sound_fits(panel).selectExpr(*STATE_YEAR, "intercept", "slopes"))
     scored = project(
-        lookup(rows.where(all_present(MODEL.predictors)), fits, fitted_by),
-        *rows.columns,
+        lookup(panel.where(all_present(MODEL.predictors)), fits, STATE_YEAR),
+        "*",
         fc_pp_calculated=MODEL.fitted,
         tot_fc_calculated="fc_pp_calculated * adm",
     )
-    return with_percent_of_group(scored, shared_by, "tot_fc_calculated", "index_calculated")
-
-
-def recomputed_capacity(panel: DataFrame) -> DataFrame:
-    """Capacity per pupil, total capacity and index as the model gives them. ``panel`` is read three times."""
-    return _with_capacity(panel, STATE_YEAR, ["report_id"]).selectExpr(
-        *(*REPORT_ROW, *STATE_YEAR, "county"),
-        *("fc_pp", "fc_pp_calculated", "tot_fc_calculated", "fc_index", "index_calculated"),
-    )
+    shares = with_percent_of_group(scored, ["report_id"], "tot_fc_calculated", "index_calculated")
+    figures = ("fc_pp", "fc_pp_calculated", "tot_fc_calculated", "fc_index", "index_calculated")
+    return shares.selectExpr(*REPORT_ROW, *STATE_YEAR, "county", *figures)
 
 
 def index_under_recomputed_adm(comparison: DataFrame) -> DataFrame:
     """Each county's index with the published membership, and with the recomputed one put in throughout.
 
-    Only rows that match exactly one county take part. Both versions are fitted in the same aggregation.
+    Only rows that match exactly one county take part, and only states and years in which both fits are sound.
     """
-    values = (*STATE_YEAR, "county_id", *MODEL.variables, "adm", "adm_calculated")
-    matches = materialize(comparison.where(f"{MODEL.is_complete} AND adm >= 1").selectExpr(*REPORT_ROW, *values))
-    ambiguous = aggregate(matches.groupBy(*REPORT_ROW), n="count(*)").where("n > 1")
-    usable = matches.where("adm_calculated >= 1").join(ambiguous, list(REPORT_ROW), "left_anti")
-
-    factor = "IF(restated, adm / adm_calculated, 1)"
-    versions = assign(
-        project(materialize(usable), "*", restated="explode(array(false, true))"),
-        **{name: f"{name} * {factor}" for name in PER_PUPIL},
-        adm_pop_ratio_pct=f"adm_pop_ratio_pct / {factor}",
-        adm="IF(restated, adm_calculated, adm)",
-    )
-    group = [*STATE_YEAR, "restated"]
-    both = aggregate(
-        _with_capacity(versions, group, group).groupBy(*REPORT_ROW, *STATE_YEAR, "county_id"),
-        index_before="max(IF(restated, NULL, index_calculated))",
-        index_after="max(IF(restated, index_calculated, NULL))",
-        n_sound="count(*)",
+    labels = (*REPORT_ROW, *STATE_YEAR, "county_id")
+    counted = project(comparison.where(f"{MODEL.is_complete} AND adm >= 1"), "*", n=f"count(*) {over(REPORT_ROW)}")
+    usable = counted.where("n = 1 AND adm_calculated >= 1")
+    rows = materialize(usable.selectExpr(*labels, *MODEL.variables, "adm", "adm_calculated"))
+
+    published = {name: name for name in (*MODEL.variables, "adm")}
+    restated = {
+        **published,
+        **{name: f"({name} * (adm / adm_calculated))" for name in PER_PUPIL},
+        "adm_pop_ratio_pct": "(adm_pop_ratio_pct / (adm / adm_calculated))",
+        "adm": "adm_calculated",
+    }
+    versions = {"index_before": published, "index_after": restated}
+
+    def index(version: str) -> str:
+        values = versions[version]
+        fitted = prediction(f"{version}.intercept", f"{version}.slopes", map(values.get, MODEL.predictors))
+        return f"try_divide(100 * {fitted} * {values['adm']}, {version}.capacity)"
+
+    scored = lookup(rows, _fits_of_versions(rows, versions), STATE_YEAR)
+    return project(scored, *labels, **{version: index(version) for version in versions})
+
+
+def _fits_of_versions(rows: DataFrame, versions: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Per state and year, the coefficients and the total ``capacity`` of every version, if all are sound.
+
+    One aggregation fits them all. Capacity is linear in the predictors, so its total needs no second pass.
+    """
+    cells = listed(listed([quote(version), *values.values()]) for version, values in versions.items())
+    stacked = rows.selectExpr(*STATE_YEAR, f"stack({len(versions)}, {cells}) AS (version, {listed(MODEL.variables)}, adm)")
+    loads = {f"total_{name}": f"sum(adm * {name})" for name in MODEL.predictors}
+    fits = MODEL.solve(MODEL.moments(stacked, [*STATE_YEAR, "version"], pupils="sum(adm)", **loads))
+    fit = f"struct(intercept, slopes, {prediction('intercept * pupils', 'slopes', loads)} AS capacity)"
+    together = aggregate(
+        fits.where(IS_SOUND).groupBy(*STATE_YEAR),
+        **{version: f"max(IF(version = {quote(version)}, {fit}, NULL))" for version in versions},
     )
-    return both.where("n_sound = 2").drop("n_sound")
+    return together.where(all_present(versions))

@@ -62,7 +62,7 @@ def collinearity(panel: DataFrame) -> DataFrame:
     return project(
         correlated,
         *(*STATE_YEAR, "term"),
-        vif="greatest(inverse[j][j] * sums[j][j], 1)",
+        vif=f"greatest({MODEL.inverse('j', 'j')} * sums[j][j], 1)",
         max_abs_corr=f"greatest({listed(f'abs(corr[{i}])' for i in PLACES)})",
         corr_with_revenue="element_at(corr, -1)",
     )
@@ -75,12 +75,12 @@ def rounding_bounds(panel: DataFrame) -> DataFrame:
     times entry j of the term's line in the inverse of X'X, less the pull times slope j.
     """
     intercept_line = [f"-{entry}" for entry in MODEL.inverse_times([f"means[{j}]" for j in PLACES])]
-    fits = project(sound_fits(panel), "*", lines=f"concat(array(array({listed(intercept_line)})), inverse)")
+    fits = project(sound_fits(panel), "*", lines=f"concat(array({listed(intercept_line)}), inverse)")
     per_term = with_pulls(panel, fits).selectExpr("*", f"posexplode(array({listed(PULLS)})) AS (term_order, pull)")
     shift = add_up(
         [f"{HALF_DIGIT[MODEL.response]} * abs(pull)"]
         + [
-            f"{HALF_DIGIT[name]} * abs(residual * lines[term_order][{j}] - pull * slopes[{j}])"
+            f"{HALF_DIGIT[name]} * abs(residual * lines[term_order * {len(PLACES)} + {j}] - pull * slopes[{j}])"
             for j, name in enumerate(MODEL.predictors)
         ]
     )

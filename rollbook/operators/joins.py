@@ -10,8 +10,8 @@ from rollbook.functions.text import listed
 from rollbook.operators.columns import aggregate, project
 from rollbook.session import materialize
 
-# This many 64-bit hashes are 32 MB, which every executor can be sent.
-MAX_BROADCAST_HASHES = 4_000_000
+# This many rows of a few numbers each take some tens of megabytes, which every executor can be sent.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,14 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash")
 
 
-def keep_hashes(rows: DataFrame, wanted: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_HASHES) -> DataFrame:
-    """The ``rows`` whose 64-bit hash in ``column`` also occurs in ``wanted``.
+def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored join side of a few numbers per row, and mark it for a broadcast or else for a shuffle.
 
-    Spark cannot estimate exploded rows, so the wanted hashes are counted. If they are few they are
-    broadcast, and the rows that miss are never shuffled.
+    Left to itself, Spark would shuffle the large side before learning that this one is small.
     """
-    hashes = materialize(wanted.select(column).distinct())
-    return rows.join(hashes.hint("broadcast" if hashes.count() <= max_broadcast else "merge"), column, "left_semi")
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+
+
+def keep_hashes(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose 64-bit hash in ``column`` also occurs in ``wanted``."""
+    return rows.join(broadcast_if_few(materialize(wanted.select(column).distinct())), column, "left_semi")
 
 
 def with_single_row(rows: DataFrame, single: DataFrame, columns: Sequence[str]) -> DataFrame:

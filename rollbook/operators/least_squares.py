@@ -7,7 +7,7 @@ predictor order, which also shows the predictors that add nothing to the earlier
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,11 @@ def symmetric_matrix(size: int, entry: Callable[[int, int], str]) -> str:
     return vector([vector([entry(min(i, j), max(i, j)) for j in range(size)]) for i in range(size)])
 
 
+def prediction(intercept: str, slopes: str, values: Iterable[str]) -> str:
+    """The ``intercept`` plus each entry of the array ``slopes`` times its value."""
+    return add_up([intercept, *(f"{slopes}[{j}] * {value}" for j, value in enumerate(values))])
+
+
 def sweep(matrix: str, floor: str, max_rank: str) -> str:
     """Sweep a cross-product ``matrix`` on every variable but the last, which is the response.
 
@@ -55,7 +60,7 @@ class LinearModel:
 
     A fit is one row per group with ``n``, ``n_terms``, ``df``, ``rss``, ``tss``, ``intercept``, the sum of
     weights ``weight``, the arrays ``means`` and ``slopes``, and ``inverse``, the inverse of the predictors'
-    centred cross-products. A predictor that is left out has a zero slope, row and column.
+    centred cross-products, line by line. A predictor that is left out has a zero slope, row and column.
     """
 
     response: str
@@ -77,7 +82,7 @@ class LinearModel:
     @property
     def fitted(self) -> str:
         """The prediction for a row that has been joined to a fit."""
-        return add_up(["intercept", *(f"slopes[{j}] * {name}" for j, name in enumerate(self.predictors))])
+        return prediction("intercept", "slopes", self.predictors)
 
     @property
     def residual(self) -> str:
@@ -92,7 +97,7 @@ class LinearModel:
         """One unweighted fit per group, on its complete rows."""
         return self.solve(self.moments(rows, keys))
 
-    def moments(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def moments(self, rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
         """The ``n``, ``weight``, ``means`` and centred ``products`` of each group's complete rows."""
 
         def product(i: int, j: int) -> str:
@@ -106,6 +111,7 @@ class LinearModel:
             weight="double(count(*))",
             means=vector([f"avg({name})" for name in self.variables]),
             products=symmetric_matrix(len(self.variables), product),
+            **aggregates,
         )
 
     def weighted_moments(self, rows: DataFrame, keys: Sequence[str], weight: str, **aggregates: str) -> DataFrame:
@@ -140,15 +146,19 @@ class LinearModel:
             tss=tss,
             rss=f"IF(n > {n_terms} AND {tss} > 0 AND {rss} >= {EXPLAINED_TOLERANCE} * {tss}, {rss}, 0)",
             slopes=vector([f"IF({tss} > 0, swept[{j}][{p}], 0)" for j in range(p)]),
-            inverse=f"transform(slice(swept, 1, {p}), line -> transform(slice(line, 1, {p}), v -> 0 - v))",
+            inverse=vector([f"0 - swept[{i}][{j}]" for i in range(p) for j in range(p)]),
         )
         at_means = add_up(f"slopes[{j}] * means[{j}]" for j in range(p))
         return project(solved.drop("products", "swept"), "*", intercept=f"means[{p}] - {at_means}")
 
+    def inverse(self, i: int | str, j: int | str) -> str:
+        """One entry of a fit's ``inverse``."""
+        return f"get(inverse, {i} * {len(self.predictors)} + {j})"
+
     def inverse_times(self, values: Sequence[str]) -> list[str]:
         """The entries of a fit's ``inverse`` multiplied by one value per predictor."""
         places = range(len(self.predictors))
-        return [add_up(f"inverse[{i}][{j}] * {values[j]}" for j in places) for i in places]
+        return [add_up(f"{self.inverse(i, j)} * {values[j]}" for j in places) for i in places]
 
     def coefficients(self, fits: DataFrame, kept: Sequence[str]) -> DataFrame:
         """One row per fit and term: the ``kept`` columns, then its estimate, standard error and t value.
@@ -158,7 +168,7 @@ class LinearModel:
         means = [f"means[{j}]" for j in range(len(self.predictors))]
         off_centre = add_up(f"{mean} * {entry}" for mean, entry in zip(means, self.inverse_times(means)))
         cells = [f"{quote(INTERCEPT)}, 0, intercept, 1 / weight + {off_centre}"] + [
-            f"{quote(name)}, {j + 1}, slopes[{j}], inverse[{j}][{j}]" for j, name in enumerate(self.predictors)
+            f"{quote(name)}, {j + 1}, slopes[{j}], {self.inverse(j, j)}" for j, name in enumerate(self.predictors)
         ]
         terms = fits.selectExpr("*", f"stack({len(cells)}, {listed(cells)}) AS (term, term_order, value, spread)")
         return project(

@@ -10,48 +10,54 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import listed
 from rollbook.functions.windows import BEFORE_HERE, over
 from rollbook.operators.columns import aggregate, assign, project
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.session import materialize
 
 # The median is bracketed to within this reciprocal of its group's size before it is found exactly.
 BRACKET_ACCURACY = 50_000
 
 
-def _with_weight_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
-    """Add the sum of ``weight`` over the group's earlier rows, ``_before``, and over all, ``group_size``.
+def with_position(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which counts from 1 to ``group_size`` in ascending ``order`` (nulls last).
 
-    A range shuffle cuts the sorted rows into even slices. Each slice is summed on its own, and a group
-    that spans several gets one offset per slice. The slices are stored because their bounds come from
-    a sample, and both readers, and any retried task, must see the same ones.
+    Without ``keys`` the whole table is one group. Keys are never null, and ``order`` tells rows apart.
+
+    A range shuffle cuts the sorted rows into even slices. Each slice is numbered on its own, and a group that
+    spans several gets one offset per slice. The slices are stored because their bounds come from a sample, and
+    both readers, and any retried task, must see the same ones.
     """
-    ranged = rows.repartitionByRange(*(F.expr(column).asc_nulls_last() for column in (*keys, *order)))
-    sliced = materialize(project(ranged, "*", _slice="spark_partition_id()"))
-    slice_keys = [*keys, "_slice"]
+    sort_keys = [F.expr(column).asc_nulls_last() for column in (*keys, *order)]
+    ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    sliced = materialize(
+        project(ranged, "*", _table="0", _slice="spark_partition_id()", position="monotonically_increasing_id()")
+    )
+    group = list(keys) or ["_table"]
     offsets = project(
-        aggregate(sliced.groupBy(*slice_keys), size=f"sum({weight})"),
-        *slice_keys,
-        _offset=f"coalesce(sum(size) {over(keys, '_slice', BEFORE_HERE)}, 0)",
-        group_size=f"sum(size) {over(keys)}",
+        aggregate(sliced.groupBy(*group, "_slice"), size="count(*)", first="min(position)"),
+        *group,
+        "_slice",
+        _offset=f"coalesce(sum(size) {over(group, '_slice', BEFORE_HERE)}, 0) - first + 1",
+        group_size=f"sum(size) {over(group)}",
     )
-    earlier = over(slice_keys, listed(f"{column} NULLS LAST" for column in order), BEFORE_HERE)
-    within = project(sliced, "*", _before=f"coalesce(sum({weight}) {earlier}, 0)")
-    return assign(lookup(within, offsets, slice_keys), _before="_offset + _before").drop("_slice", "_offset")
+    # A single group has one offset per shuffle partition, however many rows there are.
+    placed = lookup(sliced, offsets if keys else F.broadcast(offsets), [*group, "_slice"])
+    return assign(placed, position="position + _offset").drop("_table", "_slice", "_offset")
 
 
-def with_position(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, which counts from 1 to ``group_size`` in ascending ``order`` (nulls last).
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``previous``: the ``value`` of the row before in the group, as ``lag`` would but not in one task."""
+    numbered = with_position(rows, order, keys)
+    earlier = project(numbered, *keys, position="position + 1", previous=value)
+    return numbered.join(earlier, [*keys, "position"], "left").drop("position", "group_size")
 
-    Without ``keys`` the whole table is one group. ``order`` must tell the rows of a group apart.
-    """
-    if not keys:
-        return with_position(project(rows, "*", _table="0"), order, ["_table"]).drop("_table")
-    return project(_with_weight_before(rows, keys, order, "1L"), "*", position="_before + 1").drop("_before")
 
+def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
+    """The ``rank`` of each distinct non-null ``value`` in its group: one plus the rows that exceed it.
 
-def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``rank`` of each distinct non-null ``value`` in its group: one plus the rows that exceed it."""
-    ties = aggregate(rows.where(f"{value} IS NOT NULL").groupBy(*keys, value), _ties="count(*)")
-    return project(_with_weight_before(ties, keys, [f"-{value}"], "_ties"), *keys, value, rank="_before + 1")
+    The column ``identity`` tells rows apart, so that even a very common value is spread over tasks.
+    """
+    numbered = with_position(rows.where(f"{value} IS NOT NULL"), [f"-{value}", identity], keys)
+    return aggregate(numbered.groupBy(*keys, value), rank="min(position)")
 
 
 def exact_medians(
@@ -68,7 +74,7 @@ def exact_medians(
     brackets = aggregate(
         rows.groupBy(*keys), _size=f"count({value})", _ends=f"percentile_approx({value}, {ends}, {accuracy})"
     ).where(f"_size > {accuracy}")
-    bracketed = lookup(rows.where(f"{value} IS NOT NULL"), brackets, keys, "left")
+    bracketed = lookup(rows.where(f"{value} IS NOT NULL"), broadcast_if_few(materialize(brackets)), keys, "left")
     clamped = f"least(greatest({value}, _ends[0]), _ends[1])"
     return aggregate(bracketed.groupBy(*keys), n_values="count(*)", **{name: f"median({clamped})"})
 

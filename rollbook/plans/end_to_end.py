@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import counties, discovery
+from rollbook.enrollment import discovery
 from rollbook.enrollment.cleaning import clean_sheets
 from rollbook.enrollment.membership import Membership
 from rollbook.enrollment.reissues import SHEET_COLUMNS
@@ -99,13 +100,9 @@ def _archived_sheets(study: Study, stages: Stages) -> DataFrame:
 def _county_tables(study: Study, stages: Stages, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the districts, and return the stored crosswalk and county averages."""
     districts = stages.run("districts", lambda: clean_sheets(sheets, study.key_rules), partition_by=["school_year"])
-    membership = Membership(districts, study.key_rules, study.ledger)
-    crosswalk = stages.run("crosswalk", lambda: membership.crosswalk)
-
-    def averages() -> DataFrame:
-        return counties.rolling_averages(counties.in_known_counties(membership.totals, crosswalk)).drop("adm")
-
-    return crosswalk, stages.run("county_adm", averages, partition_by=["fy"])
+    membership = cache(lambda: Membership(districts, study.key_rules, study.ledger))
+    crosswalk = stages.run("crosswalk", lambda: membership().crosswalk)
+    return crosswalk, stages.run("county_adm", lambda: membership().averages(), partition_by=["fy"])
 
 
 def _page_tables(study: Study) -> Screened:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import audits, counties, forecast, identity, ledger, linking
+from rollbook.enrollment import audits, counties, forecast, identity, ledger, linking, series
 from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, clean_sheets
 from rollbook.enrollment.counties import COUNTY_YEAR, WINDOW_ROWS, YEAR_SHIFT
+from rollbook.enrollment.membership import Membership
 from rollbook.functions.text import parent_key
+from rollbook.operators.joins import lookup
 from rollbook.plans.study import Study
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
@@ -25,7 +27,7 @@ def clean_enrollment(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def district_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every pairing of a district name and id, with the years in which it was seen."""
-    return identity.directory(Study(spark, input_dir).districts(measures=()))
+    return Study(spark, input_dir).directory()
 
 
 def build_crosswalk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,9 +88,8 @@ def calendar_rolling_adm(spark: SparkSession, input_dir: str) -> DataFrame:
 def rolling_adm_by_grade(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each county's yearly sum and three-year average for every grade."""
     study = Study(spark, input_dir)
-    districts = materialize(study.districts(MEASURES).drop("office_id", "row_no"))
-    tallies = counties.district_tallies(districts, identity.pairings(districts), MEASURES)
-    return counties.grade_averages(tallies, study.key_rules, identity.crosswalk(districts, study.key_rules))
+    membership = Membership(study.printed_districts(MEASURES), study.key_rules, study.ledger, MEASURES)
+    return counties.grade_averages(membership.series, study.key_rules, membership.crosswalk)
 
 
 def forecast_county_adm(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -99,7 +100,9 @@ def forecast_county_adm(spark: SparkSession, input_dir: str) -> DataFrame:
 def ledger_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each ledger entry whether it took effect, lost to another entry or found no district."""
     study = Study(spark, input_dir)
-    return ledger.audit_entries(study.ledger, study.membership.tallies)
+    named = study.ledger.selectExpr(*identity.DISTRICT).distinct()
+    affected = lookup(study.membership.series, named, identity.DISTRICT, "left_semi")
+    return ledger.audit_entries(study.ledger, series.unpack(affected))
 
 
 def transfer_balance(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrollment import history, reissues
-from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, TOTAL_ONLY, clean_sheets
+from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, TOTAL_ONLY, parse_sheets
 from rollbook.enrollment.counties import COUNTY_YEAR
 from rollbook.enrollment.membership import Membership
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import lookup, with_single_row
+from rollbook.operators.joins import broadcast_if_few, lookup, with_single_row
 from rollbook.plans.study import Study
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
@@ -40,10 +40,9 @@ def refresh_county_adm(spark: SparkSession, input_dir: str, output_dir: str | No
         averages.replace(study.membership.averages())
 
     sheets, reissued = study.read("sheet_rows"), study.read("sheet_reissues")
-    states = materialize(reissues.affected_states(sheets, reissued))
+    states = broadcast_if_few(materialize(reissues.affected_states(sheets, reissued)))
     current = reissues.current_sheets(lookup(sheets, states, ["state_id"], "left_semi"), reissued)
-    districts = clean_sheets(current, study.key_rules, TOTAL_ONLY).accepted
-    new = Membership.of(districts, study.key_rules, study.ledger).averages()
+    new = Membership(parse_sheets(current, TOTAL_ONLY).accepted, study.key_rules, study.ledger).averages()
     changes = materialize(reissues.average_changes(lookup(averages.read(), states, ["state_id"], "left_semi"), new))
     if changes.isEmpty():
         return changes

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import counties, identity, ledger
+from rollbook.enrollment import counties, identity, ledger, series
 from rollbook.enrollment.cleaning import SHEET_ROW
 from rollbook.enrollment.counties import COUNTY, COUNTY_YEAR
 from rollbook.functions.numbers import to_whole, total
@@ -34,7 +34,7 @@ def after_additions(spark: SparkSession, input_dir: str) -> DataFrame:
 def unadjusted_county_sums(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each county's yearly sum without the ledger. Unknown figures are skipped."""
     study = Study(spark, input_dir)
-    placed = counties.with_county(study.membership.tallies, study.key_rules)
+    placed = series.unpack(counties.with_county(study.membership.series, study.key_rules))
     return aggregate(placed.groupBy(*COUNTY_YEAR), adm=total("adm_tot"))
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from rollbook.enrollment import cleaning, counties, identity
+from rollbook.enrollment import cleaning, counties, identity, series
 from rollbook.enrollment.ledger import ledger_entries
 from rollbook.enrollment.membership import Membership
 from rollbook.reconciliation.comparison import compare
@@ -30,6 +30,10 @@ class Study(Inputs):
     def ledger(self) -> DataFrame:
         return ledger_entries(self.read("pupil_transfers"), self.read("pupil_adjustments"))
 
+    def printed_districts(self, measures: Sequence[str] = cleaning.TOTAL_ONLY) -> DataFrame:
+        """The district rows of the first editions, for a caller that shrinks them before it applies the id rules."""
+        return cleaning.parse_sheets(self.read("sheet_rows"), measures).accepted
+
     def districts(self, measures: Sequence[str] = cleaning.TOTAL_ONLY) -> DataFrame:
         """The clean district rows of the first editions."""
         return cleaning.clean_sheets(self.read("sheet_rows"), self.key_rules, measures).accepted
@@ -38,13 +42,19 @@ class Study(Inputs):
         """The district rows with their missing ids filled from other years."""
         return identity.backfill_ids(materialize(self.districts()))
 
+    def directory(self) -> DataFrame:
+        """Every pairing of a name and an id, with its years."""
+        packed = series.pack(self.printed_districts(measures=()), measures=())
+        return identity.directory(series.unpack(cleaning.with_ruled_ids(packed, self.key_rules)))
+
     def crosswalk(self) -> DataFrame:
         """The county crosswalk, for a job that needs nothing else from the sheets."""
-        return identity.crosswalk(self.districts(measures=()), self.key_rules)
+        labels = self.printed_districts(measures=()).selectExpr(*identity.PAIRING).distinct()
+        return identity.crosswalk(cleaning.with_ruled_ids(labels, self.key_rules), self.key_rules)
 
     @cached_property
     def membership(self) -> Membership:
-        return Membership.of(self.districts(), self.key_rules, self.ledger)
+        return Membership(self.printed_districts(), self.key_rules, self.ledger)
 
     def panel(self, measures: Sequence[str] = panel.MEASURES) -> DataFrame:
         """The clean county rows of the reports."""

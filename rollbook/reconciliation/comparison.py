@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.enrollment.counties import COUNTY
 from rollbook.functions.numbers import percent_of, to_whole
-from rollbook.operators.columns import aggregate, project
+from rollbook.operators.columns import aggregate, compute_once, project
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import first_per_group
 from rollbook.operators.spelling import close_spellings
@@ -32,12 +32,18 @@ def with_county_ids(panel: DataFrame, crosswalk: DataFrame, how: str = "inner")
 def compare(panel: DataFrame, crosswalk: DataFrame, averages: DataFrame) -> DataFrame:
     """Each published row that has a recomputed average, with the gap in pupils and in percent.
 
-    All columns of ``panel`` are kept.
+    All columns of ``panel`` are kept. A county's averages travel as one row under each of its names, so the
+    panel is joined only once.
     """
-    recomputed = averages.selectExpr(*COUNTY_FY, "school_year", "adm_calculated")
-    paired = lookup(with_county_ids(panel, crosswalk), recomputed, COUNTY_FY)
-    rounded = project(paired, "*", diff=f"adm - {to_whole('adm_calculated')}", whole_adm=to_whole("adm"))
-    return project(rounded, "*", pct_diff=percent_of("diff", "whole_adm")).drop("whole_adm")
+    by_fy = "map_from_entries(collect_list(struct(fy, struct(school_year, adm_calculated))))"
+    histories = lookup(crosswalk, aggregate(averages.groupBy(*COUNTY), by_fy=by_fy), COUNTY)
+    paired = project(with_county_ids(panel, histories), "*", average="try_element_at(by_fy, fy)")
+    measured = compute_once(
+        paired.where("average IS NOT NULL").selectExpr(*panel.columns, "county_id", "average.*"),
+        diff=f"adm - {to_whole('adm_calculated')}",
+        whole_adm=to_whole("adm"),
+    )
+    return project(measured, "*", pct_diff=percent_of("diff", "whole_adm")).drop("whole_adm")
 
 
 def unmatched(panel: DataFrame, crosswalk: DataFrame, county_years: DataFrame) -> DataFrame:
@@ -46,19 +52,18 @@ def unmatched(panel: DataFrame, crosswalk: DataFrame, county_years: DataFrame) -
     A recomputed year is only missed if its state published something for it.
     """
     published = materialize(with_county_ids(panel.selectExpr(*PANEL_KEY), crosswalk, "left").distinct())
-    unknown = project(published.where("county_id IS NULL"), *STATE_YEAR, reason="'unknown_name'", label="county")
-
-    recomputed = project(county_years, *COUNTY_FY, recomputed="true")
-    sides = project(
-        published.where("county_id IS NOT NULL").join(recomputed, list(COUNTY_FY), "full"),
-        *STATE_YEAR,
-        reason="IF(county IS NULL, 'not_published', 'no_enrollment')",
-        label="coalesce(county, county_id)",
-        paired="county IS NOT NULL AND recomputed IS NOT NULL",
+    recomputed = materialize(project(county_years, *COUNTY_FY, recomputed="true"))
+
+    names = aggregate(
+        lookup(published, recomputed, COUNTY_FY, "left").groupBy(*PANEL_KEY),
+        reason="IF(count(county_id) = 0, 'unknown_name', 'no_enrollment')",
+        n_partners="count(recomputed)",
     )
-    alone = aggregate(sides.groupBy(*unknown.columns), paired="bool_or(paired)").where("NOT paired").drop("paired")
-    reported_years = published.selectExpr(*STATE_YEAR).distinct()
-    return unknown.unionByName(lookup(alone, reported_years, STATE_YEAR, "left_semi"))
+    dropped_names = names.where("n_partners = 0").selectExpr(*STATE_YEAR, "reason", "county AS label")
+
+    unpublished = recomputed.join(published.selectExpr(*COUNTY_FY).distinct(), list(COUNTY_FY), "left_anti")
+    missed = lookup(unpublished, published.selectExpr(*STATE_YEAR).distinct(), STATE_YEAR, "left_semi")
+    return dropped_names.union(project(missed, *STATE_YEAR, reason="'not_published'", label="county_id"))
 
 
 def spelling_suggestions(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:

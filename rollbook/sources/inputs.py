@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.folders import Folder
+from rollbook.sources.raw_files import scan_reports
 
 SCHEMAS = {
     "sheet_rows": """state_id bigint, office_id bigint, school_year int, row_no int,
@@ -61,8 +62,7 @@ class Inputs:
         """The ``report_id`` and ``content`` of the files ``reports/<report_id>.pdf``, if there are any."""
         if not Folder(self.spark, self.folder).has("reports"):
             return self.spark.createDataFrame([], "report_id bigint, content binary")
-        files = self.spark.read.load(f"{self.folder}/reports", "binaryFile", pathGlobFilter="*.pdf")
-        return files.selectExpr("try_cast(regexp_extract(path, '/([0-9]+)[.]pdf$') AS bigint) AS report_id", "content")
+        return scan_reports(self.spark, f"{self.folder}/reports")
 
     def check(self, *names: str) -> None:
         """Raise one error that lists every absent table and every absent or mistyped column."""

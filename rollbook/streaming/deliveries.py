@@ -129,11 +129,12 @@ def _downloads(unpacked: DataFrame) -> DataFrame:
 
 def _with_status(downloads: DataFrame) -> DataFrame:
     """Compare each usable download with the one before it. Only digests are sorted, never content."""
-    before = f"lag(digest) {over([*DOWNLOAD_SERIES, 'reason'], 'landed_at, archive_id')}"
+    marked = project(downloads, "*", usable="reason IS NULL")
+    compared = with_previous(marked, [*DOWNLOAD_SERIES, "usable"], ["landed_at", "archive_id"], "digest")
     status = {
         "missing": "reason = 'missing'",
-        "damaged": "reason IS NOT NULL",
-        "first": f"{before} IS NULL",
-        "repeat": f"{before} = digest",
+        "damaged": "NOT usable",
+        "first": "previous IS NULL",
+        "repeat": "previous = digest",
     }
-    return project(downloads, "*", status=first_match(status, "revision"))
+    return project(compared, *downloads.columns, status=first_match(status, "revision"))

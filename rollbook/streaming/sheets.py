@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import counties, identity
-from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, TOTAL_ONLY, clean_sheets
+from rollbook.enrollment import counties
+from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, TOTAL_ONLY, clean_sheets, parse_sheets
 from rollbook.enrollment.counties import COUNTY, COUNTY_YEAR
+from rollbook.enrollment.membership import Membership
 from rollbook.enrollment.reissues import EditionTable
 from rollbook.functions.numbers import total
 from rollbook.operators.columns import aggregate
+from rollbook.operators.screening import Screened
 from rollbook.plans.study import Study
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
@@ -26,7 +28,7 @@ def stream_enrollment_ingest(
     study, outputs = Study(spark, input_dir), Outputs(spark, output_dir)
     districts = outputs.table("landed_districts", partition_by=["school_year"])
 
-    def clean(sheets: DataFrame):
+    def clean(sheets: DataFrame) -> Screened:
         return clean_sheets(sheets, study.key_rules, carry=["landed_at"])
 
     def append(batch: DataFrame, label: str) -> None:
@@ -53,15 +55,13 @@ def stream_county_rolling_adm(
     study, outputs = Study(spark, input_dir), Outputs(spark, output_dir)
     directory = outputs.table("district_directory")
     if not directory.exists:
-        directory.replace(identity.directory(Study(spark, history_dir or input_dir).districts(measures=())))
-    known = directory.read()
-    crosswalk = identity.crosswalk(known, study.key_rules)
+        directory.replace(Study(spark, history_dir or input_dir).directory())
     averages = outputs.table("live_county_adm", key=COUNTY_YEAR)
 
     def county_sums(sheets: DataFrame) -> DataFrame:
-        districts = materialize(clean_sheets(sheets, study.key_rules, TOTAL_ONLY).accepted)
-        totals = counties.county_totals(counties.district_tallies(districts, known), study.key_rules, study.ledger)
-        return counties.in_known_counties(totals, crosswalk).selectExpr(*COUNTY_YEAR, "adm")
+        districts = parse_sheets(sheets, TOTAL_ONLY).accepted
+        membership = Membership(districts, study.key_rules, study.ledger, directory=directory.read())
+        return membership.known_totals.selectExpr(*COUNTY_YEAR, "adm")
 
     def add(batch: DataFrame, label: str) -> None:
         if averages.label == label:

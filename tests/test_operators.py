@@ -8,8 +8,8 @@ import pytest
 
 from rollbook.operators import columns
 from rollbook.operators.components import smallest_connected
-from rollbook.operators.joins import keep_hashes, lookup
-from rollbook.operators.ordering import descending_ranks, exact_medians, with_position
+from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.ordering import descending_ranks, exact_medians, with_position, with_previous
 from rollbook.operators.spelling import SHORT_NAME, close_spellings
 from tests.brute_force import edit_distance
 from tests.comparing import assert_rows, executed_plan, session_settings
@@ -41,11 +41,17 @@ def test_positions_count_through_groups_that_span_tasks(skewed):
     assert_rows(found.select("key", "value", "number", "group_size", "position"), expected)
 
 
+def test_the_previous_row_is_found_across_tasks(skewed):
+    groups, rows = skewed
+    expected = [(key, n, n - 1 if n else None) for key, values in groups.items() for n in range(len(values))]
+    assert_rows(with_previous(rows, ["key"], ["number"], "number").drop("value"), expected)
+
+
 def test_ties_share_a_rank(skewed):
     groups, rows = skewed
     known = {key: sorted((v for v in values if v is not None), reverse=True) for key, values in groups.items()}
     expected = [(key, value, values.index(value) + 1) for key, values in known.items() for value in set(values)]
-    assert_rows(descending_ranks(rows, ["key"], "value"), expected)
+    assert_rows(descending_ranks(rows, ["key"], "value", identity="number"), expected)
 
 
 @pytest.mark.parametrize("accuracy", [5, 20, 100, 50_000])
@@ -72,9 +78,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
 
 
 @pytest.mark.parametrize(("max_broadcast", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
-def test_hashes_are_broadcast_only_below_the_bound(spark, max_broadcast, join):
+def test_a_side_is_broadcast_only_below_the_bound(spark, max_broadcast, join):
     with session_settings(spark, AS_ON_A_CLUSTER):
-        kept = keep_hashes(spark.range(10), spark.range(8, 11), "id", max_broadcast)
+        kept = lookup(spark.range(10), broadcast_if_few(spark.range(8, 11), max_broadcast), ["id"])
         assert_rows(kept, [(8,), (9,)])
         assert join in executed_plan(kept)
 

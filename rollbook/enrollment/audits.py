@@ -72,7 +72,7 @@ def grade_total_problems(districts: DataFrame) -> DataFrame:
     )
     suspects = project(
         summed.where(f"n_missing < {len(GRADES)} AND coalesce(abs(adm_tot - grade_sum) > {TOTAL_TOLERANCE}, true)"),
-        *(*SHEET_ROW, "state_id", "district_id", "name", "adm_tot", "grade_sum", "n_missing"),
+        *SHEET_ROW, "state_id", "district_id", "name", "adm_tot", "grade_sum", "n_missing",
         gap=denoise("adm_tot - grade_sum"),
     )
     problem = first_match({"no_total": "gap IS NULL", "hidden_grades": "gap > 0 AND n_missing > 0"}, "mismatch")
@@ -110,7 +110,7 @@ def jumps(totals: DataFrame) -> DataFrame:
     spreads = exact_medians(centred, peers, "abs(excess)", "spread").where(f"spread >= {MIN_JUMP_SPREAD}")
     scored = project(
         lookup(centred, spreads, peers),
-        *(*COUNTY_YEAR, "adm", "previous_adm"),
+        *COUNTY_YEAR, "adm", "previous_adm",
         score=f"try_divide(excess, {MAD_TO_SIGMA} * spread)",
     )
     return scored.where(f"abs(score) > {JUMP_SCORE}")
@@ -132,7 +132,7 @@ def churn_estimates(districts: DataFrame) -> DataFrame:
     to_date = "hll_sketch_estimate(aggregate(slice(years.{0}, 1, n_earlier), year.{0}, (a, b) -> hll_union(a, b)))"
     return project(
         years,
-        *("year.school_year", "year.n_rows"),
+        "year.school_year", "year.n_rows",
         ids_in_year="hll_sketch_estimate(year.ids)",
         names_in_year="hll_sketch_estimate(year.names)",
         ids_to_date=to_date.format("ids"),

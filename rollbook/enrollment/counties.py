@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW
@@ -64,7 +62,7 @@ def rolling_averages(totals: DataFrame, window_rows: int = WINDOW_ROWS, year_shi
     """Each county-year's ``adm``, the mean ``adm_calculated`` of its latest rows, and the fiscal year it feeds."""
     return project(
         totals,
-        *(*COUNTY_YEAR, "adm"),
+        *COUNTY_YEAR, "adm",
         adm_calculated=rolling_mean("adm", COUNTY, "school_year", window_rows),
         fy=fiscal_year(year_shift),
     )
@@ -75,7 +73,7 @@ def calendar_averages(totals: DataFrame, window_years: int = WINDOW_ROWS, year_s
     series = over(COUNTY, "school_year")
     spans = project(
         totals,
-        *(*COUNTY_YEAR, "adm"),
+        *COUNTY_YEAR, "adm",
         years=f"coalesce(lead(school_year) {series} - school_year, 1)",
         rise=f"lead(adm) {series} - adm",
     )
@@ -113,6 +111,6 @@ def lost_rows(backfilled: DataFrame, key_rules: DataFrame, crosswalk: DataFrame)
     lost = lookup(with_county(backfilled, key_rules), crosswalk.selectExpr(*COUNTY).distinct(), COUNTY, "left_anti")
     return project(
         lost,
-        *(*SHEET_ROW, "district_id", "state_id", "name", "county_id", "adm_tot"),
+        *SHEET_ROW, "district_id", "state_id", "name", "county_id", "adm_tot",
         reason=f"IF({LACKS_ID}, 'no_id', 'unknown_county')",
     )

@@ -11,7 +11,6 @@ from rollbook.functions.conditions import first_match
 from rollbook.functions.paths import depth, leading_segments, name_contains, year_folder
 from rollbook.functions.text import listed, quote
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import with_position
 from rollbook.operators.screening import Screened
 from rollbook.sources.workbooks import read_workbooks
@@ -38,7 +37,7 @@ def data_folders(files: DataFrame, year_depth: int, phrase: str = WORKBOOK_PHRAS
     """
     placed = project(
         files,
-        *("office_id", "path"),
+        "office_id", "path",
         year_folder=leading_segments("path", year_depth),
         below=f"{depth('path')} - {year_depth}",
         nested="below > 1",
@@ -70,7 +69,7 @@ def workbook_manifest(folders: DataFrame, school_years: Sequence[int] = SCHOOL_Y
     miscounted = f"group_size != {len(school_years)}"
     return project(
         with_position(folders, ["folder"], ["office_id"]),
-        *("office_id", "folder"),
+        "office_id", "folder",
         position="int(position)",
         school_year=f"IF({miscounted}, NULL, try_element_at({years}, int(position)))",
         n_matches="n_matches",
@@ -95,7 +94,7 @@ def archived_sheets(archives: DataFrame, files: DataFrame, phrase: str = WORKBOO
     downloaded = project(archives, "state_id", "office_id", "school_year", year_folder=year_folder("school_year"))
     unusable = project(
         downloaded.distinct().join(candidates, list(OFFICE_YEAR), "left"),
-        *("state_id", "office_id", "school_year"),
+        "state_id", "office_id", "school_year",
         reason=first_match(_match_problem("coalesce(n_matches, 0)")),
     ).where("reason IS NOT NULL")
     return Screened(sheets.rows.unionByName(unusable, allowMissingColumns=True), sheets.columns, sheets.evidence)

@@ -33,7 +33,9 @@ def one_year_forecasts(totals: DataFrame) -> DataFrame:
         aggregate(totals.groupBy(*COUNTY), history="sort_array(collect_list(struct(school_year AS year, adm)), false)")
     )
     latest = aggregate(histories, latest="max(history[0].year)")
-    targets = project(with_single_row(histories, latest, ["latest"]), "*", school_year="explode(array(latest, latest + 1))")
+    targets = project(
+        with_single_row(histories, latest, ["latest"]), "*", school_year="explode(array(latest, latest + 1))"
+    )
     known = compute_once(
         targets,
         previous_adm="try_element_at(map_from_entries(history), school_year - 1)",
@@ -42,11 +44,15 @@ def one_year_forecasts(totals: DataFrame) -> DataFrame:
     ).where("previous_adm IS NOT NULL")
 
     yearly_rate = "(later, earlier) -> ln(later.adm / earlier.adm) / (later.year - earlier.year)"
-    rates = compute_once(known, rates=f"sort_array(array_compact(zip_with(past, slice(past, 2, size(past)), {yearly_rate})))")
+    rates = compute_once(
+        known, rates=f"sort_array(array_compact(zip_with(past, slice(past, 2, size(past)), {yearly_rate})))"
+    )
     grown = f"seen -> seen.adm * exp(coalesce({_middle('rates')}, 0) * (school_year - seen.year))"
     projected = compute_once(rates, projections=f"transform(slice(past, 1, {RECENT_YEARS}), {grown})")
     candidates = project(
         projected, "*", from_latest="get(projections, 0)", ordered="sort_array(projections)", typical=_middle("ordered")
     )
     chosen = f"IF(abs(from_latest - typical) <= {TRUSTED_DEVIATION} * typical, from_latest, typical)"
-    return project(candidates, *COUNTY_YEAR, "previous_adm", "actual_adm", forecast_adm=f"coalesce({finite(chosen)}, 0)")
+    return project(
+        candidates, *COUNTY_YEAR, "previous_adm", "actual_adm", forecast_adm=f"coalesce({finite(chosen)}, 0)"
+    )

@@ -36,7 +36,7 @@ def name_versions(names: DataFrame, history: DataFrame | None = None) -> DataFra
     versions = aggregate(numbered.groupBy(*VERSION, "name"), valid_from="min(valid_from)", last_seen="max(last_seen)")
     return project(
         versions,
-        *(*VERSION, "name", "valid_from"),
+        *VERSION, "name", "valid_from",
         valid_to=f"lead(valid_from) {over(DISTRICT, 'version')} - 1",
         last_seen="last_seen",
         is_current="valid_to IS NULL",

@@ -86,7 +86,7 @@ def ambiguous_names(districts: DataFrame) -> DataFrame:
     )
     return project(
         per_name.where("n_ids > 1"),
-        *(*NAME, "district_ids", "n_ids", "n_rows_without_id"),
+        *NAME, "district_ids", "n_ids", "n_rows_without_id",
         extra_rows="n_rows_without_id * (n_ids - 1)",
         extra_adm="adm_without_id * (n_ids - 1)",
     )

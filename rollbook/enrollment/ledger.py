@@ -40,7 +40,7 @@ def adjustment_entries(adjustments: DataFrame) -> DataFrame:
     """One ledger entry per adjustment."""
     return project(
         adjustments,
-        *(*DISTRICT_YEAR, "stage", "priority", "delta"),
+        *DISTRICT_YEAR, "stage", "priority", "delta",
         kind="'adjustment'",
         entry_id="adjustment_id",
         is_transfer="false",
@@ -77,7 +77,9 @@ def apply_ledger_to_series(series: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _adjusted(rows: DataFrame) -> DataFrame:
     """An unknown membership stays unknown, though its deltas still show."""
-    filled = assign(rows, transfer_delta="coalesce(transfer_delta, 0)", adjustment_delta="coalesce(adjustment_delta, 0)")
+    filled = assign(
+        rows, transfer_delta="coalesce(transfer_delta, 0)", adjustment_delta="coalesce(adjustment_delta, 0)"
+    )
     return project(filled, "*", adm_adjusted="adm_tot + transfer_delta + adjustment_delta")
 
 
@@ -92,7 +94,7 @@ def audit_entries(entries: DataFrame, districts: DataFrame) -> DataFrame:
     )
     return project(
         matched,
-        *("kind", "entry_id", *DISTRICT_YEAR, "delta"),
+        "kind", "entry_id", *DISTRICT_YEAR, "delta",
         n_rows="coalesce(found, 0)",
         status=status,
         effect="IF(status = 'applied', delta * n_valued, 0)",

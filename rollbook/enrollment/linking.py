@@ -55,7 +55,7 @@ def propose_ids(districts: DataFrame, held_out_years: int = HELD_OUT_YEARS) -> D
     proposals = _weigh(lookup(nominees.join(wanted, [*SHEET_ROW, "state_id"]), profiles, DISTRICT, "left"))
     return project(
         wanted.join(proposals, list(SHEET_ROW), "left"),
-        *(*SHEET_ROW, *NAME, "role", "true_id", "proposed_id"),
+        *SHEET_ROW, *NAME, "role", "true_id", "proposed_id",
         confidence="coalesce(confidence, 0)",
     )
 
@@ -67,7 +67,7 @@ def _rows_to_link(rows: DataFrame, entries: DataFrame, first_held_out: int) -> D
     ids = aggregate(entries.groupBy(*DISTRICT), id_learned="bool_or(learned)")
     return project(
         lookup(strangers, ids, DISTRICT, "left").where(f"{LACKS_ID} OR id_learned"),
-        *(*SHEET_ROW, *NAME, "adm_tot", "grades"),
+        *SHEET_ROW, *NAME, "adm_tot", "grades",
         role=f"IF({LACKS_ID}, 'unresolved', 'test')",
         true_id="district_id",
     )
@@ -76,7 +76,9 @@ def _rows_to_link(rows: DataFrame, entries: DataFrame, first_held_out: int) -> D
 def _profiles(learned: DataFrame) -> DataFrame:
     """The earliest and the latest sighting of each district: unknown names mostly lie beyond one of them."""
     sighting = "struct(school_year, adm_tot, grades)"
-    ends = aggregate(learned.where("adm_tot > 0").groupBy(*DISTRICT), sightings=f"array(min({sighting}), max({sighting}))")
+    ends = aggregate(
+        learned.where("adm_tot > 0").groupBy(*DISTRICT), sightings=f"array(min({sighting}), max({sighting}))"
+    )
     return materialize(ends)
 
 
@@ -86,15 +88,11 @@ def _name_keys(named: DataFrame, owner: tuple[str, ...]) -> DataFrame:
         letters=f"regexp_replace(name, {quote(NOT_A_LETTER)}, '')",
         stem=f"regexp_extract(name, {quote(FIRST_WORD)}, 0)",
     )
-    # From 0 on, 'cut' is the place of the letter that is left out; the two before it stand for whole keys.
-    cuts = project(spelled, "*", cut="explode(sequence(-2, length(letters)))")
-    text = "CASE cut WHEN -2 THEN stem WHEN -1 THEN letters ELSE left(letters, cut - 1) || substring(letters, cut + 1) END"
-    return project(
-        cuts,
-        *owner,
-        key=f"xxhash64(state_id, least(cut, 0), {text})",
-        evidence=f"double(CASE cut WHEN -2 THEN {SAME_STEM} WHEN -1 THEN {SAME_LETTERS} ELSE {ONE_SLIP} END)",
-    )
+    whole = spelled.selectExpr(*owner, f"stack(2, stem, {SAME_STEM}D, letters, {SAME_LETTERS}D) AS (text, evidence)")
+    # Spellings that are one slip apart become equal once at most one letter is left out of each.
+    cuts = project(spelled, "*", cut="explode(sequence(0, length(letters)))")
+    slips = project(cuts, *owner, text="left(letters, cut - 1) || substring(letters, cut + 1)", evidence=f"{ONE_SLIP}D")
+    return project(whole.union(slips), *owner, key="xxhash64(state_id, evidence, text)", evidence="evidence")
 
 
 def _profile_keys(sightings: DataFrame, owner: tuple[str, ...]) -> DataFrame:
@@ -131,9 +129,8 @@ def _weigh(nominees: DataFrame) -> DataFrame:
     # A sighting that shares few cohorts with the row says little, so every mean starts from a neutral miss.
     neutral = f"double({SAME_PROFILE / PROFILE_PENALTY})"
     distance = f"array_min(transform({misses}, m -> aggregate(m, {neutral}, (a, b) -> a + b) / (size(m) + 1)))"
-    weighed = compute_once(
-        nominees, odds=f"exp(name_evidence + greatest({SAME_PROFILE} - {PROFILE_PENALTY} * {distance}, {OTHER_PROFILE}))"
-    )
+    profile_evidence = f"greatest({SAME_PROFILE} - {PROFILE_PENALTY} * {distance}, {OTHER_PROFILE})"
+    weighed = compute_once(nominees, odds=f"exp(name_evidence + {profile_evidence})")
     return aggregate(
         weighed.groupBy(*SHEET_ROW),
         proposed_id="IF(max(odds) > 1, min(struct(-odds, district_id)).district_id, NULL)",

@@ -39,7 +39,7 @@ def held_out_predictions(counties: DataFrame, test_years: int = TEST_YEARS) -> D
     own = _predict(lookup(general, _state_fits(training, pooled), ["state_id"], "left"), FLEXIBLE, "for_own_state")
     return project(
         own,
-        *(*PANEL_KEY, MODEL.response, "linear_prediction"),
+        *PANEL_KEY, MODEL.response, "linear_prediction",
         model_prediction=f"coalesce({finite('for_own_state')}, {finite('for_any_state')}, 0)",
     )
 

@@ -53,7 +53,7 @@ def fit_statistics(fits: DataFrame) -> DataFrame:
     """R squared, adjusted R squared and residual standard error of every fit."""
     return project(
         fits,
-        *(*STATE_YEAR, "n", "n_terms", "df"),
+        *STATE_YEAR, "n", "n_terms", "df",
         r2="1 - try_divide(rss, tss)",
         adj_r2="1 - try_divide(rss * (n - 1), tss * df)",
         sigma="sqrt(try_divide(rss, df))",
@@ -66,7 +66,7 @@ def side_by_side(coefficients: DataFrame, statistics: DataFrame, years: Sequence
     shown = statistics.where(f"n >= {MIN_SHOWN_ROWS}")
     terms = project(
         coefficients.join(shown, list(STATE_YEAR), "left_semi"),
-        *(*STATE_YEAR, "term", "term_order"),
+        *STATE_YEAR, "term", "term_order",
         cell=f"concat({number_text('estimate')}, '/', {number_text('t_value')})",
     )
     footer = project(
@@ -131,7 +131,9 @@ def _fits_of_versions(rows: DataFrame, versions: Mapping[str, Mapping[str, str]]
     One aggregation fits them all. Capacity is linear in the predictors, so its total needs no second pass.
     """
     cells = listed(listed([quote(version), *values.values()]) for version, values in versions.items())
-    stacked = rows.selectExpr(*STATE_YEAR, f"stack({len(versions)}, {cells}) AS (version, {listed(MODEL.variables)}, adm)")
+    stacked = rows.selectExpr(
+        *STATE_YEAR, f"stack({len(versions)}, {cells}) AS (version, {listed(MODEL.variables)}, adm)"
+    )
     loads = {f"total_{name}": f"sum(adm * {name})" for name in MODEL.predictors}
     fits = MODEL.solve(MODEL.moments(stacked, [*STATE_YEAR, "version"], pupils="sum(adm)", **loads))
     fit = f"struct(intercept, slopes, {prediction('intercept * pupils', 'slopes', loads)} AS capacity)"

@@ -41,7 +41,7 @@ def influence(panel: DataFrame) -> DataFrame:
     """The leverage and Cook's distance of every row of a sound fit."""
     rows = project(
         with_pulls(panel, sound_fits(panel)),
-        *(*REPORT_ROW, *STATE_YEAR, "county", "n"),
+        *REPORT_ROW, *STATE_YEAR, "county", "n",
         fitted=MODEL.fitted,
         leverage=add_up(["1 / n", *(f"{MODEL.deviations[j]} * {PULLS[j + 1]}" for j in PLACES)]),
         distance="try_divide(residual * residual * leverage * df, n_terms * rss * (1 - leverage) * (1 - leverage))",
@@ -58,10 +58,12 @@ def collinearity(panel: DataFrame) -> DataFrame:
     """Each predictor's variance inflation factor and correlations, from the moments alone."""
     fits = MODEL.solve(project(MODEL.moments(panel, STATE_YEAR), "*", sums="products")).where(IS_SOUND)
     terms = fits.selectExpr("*", f"posexplode(array({listed(map(quote, MODEL.predictors))})) AS (j, term)")
-    correlated = project(terms, "*", corr="transform(sums[j], (v, i) -> IF(i = j, 0, v / sqrt(sums[i][i] * sums[j][j])))")
+    correlated = project(
+        terms, "*", corr="transform(sums[j], (v, i) -> IF(i = j, 0, v / sqrt(sums[i][i] * sums[j][j])))"
+    )
     return project(
         correlated,
-        *(*STATE_YEAR, "term"),
+        *STATE_YEAR, "term",
         vif=f"greatest({MODEL.inverse('j', 'j')} * sums[j][j], 1)",
         max_abs_corr=f"greatest({listed(f'abs(corr[{i}])' for i in PLACES)})",
         corr_with_revenue="element_at(corr, -1)",

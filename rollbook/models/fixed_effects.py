@@ -40,11 +40,15 @@ def within_slopes(counties: DataFrame) -> DataFrame:
     products = _within_county_products(rows, [*indicators, *MODEL.variables])
     first = len(indicators)
     floor = f"IF(k < {first}, {REDUNDANT_YEAR_TOLERANCE} * products[k][k], floors[k - {first}])"
-    swept = compute_once(products.join(states.where(f"n >= {MIN_ROWS}"), "state_id"), swept=sweep("products", floor, "n"))
+    swept = compute_once(
+        products.join(states.where(f"n >= {MIN_ROWS}"), "state_id"), swept=sweep("products", floor, "n")
+    )
 
     terms = swept.selectExpr("*", f"posexplode({vector([quote(name) for name in MODEL.predictors])}) AS (j, term)")
     line = f"swept[{first} + j]"
-    return project(terms, "state_id", "term", "n", estimate=f"IF({line}[{first} + j] < 0, element_at({line}, -1), NULL)")
+    return project(
+        terms, "state_id", "term", "n", estimate=f"IF({line}[{first} + j] < 0, element_at({line}, -1), NULL)"
+    )
 
 
 def _within_county_products(rows: DataFrame, variables: list[str]) -> DataFrame:

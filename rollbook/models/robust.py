@@ -81,7 +81,7 @@ def _fit_in_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
     changes = {j: f"result[{j + 3}]" for j in range(len(MODEL.predictors))}
     fits = project(
         map_blocks(blocks, _corrections).join(starts, list(STATE_YEAR)),
-        *(*STATE_YEAR, "n"),
+        *STATE_YEAR, "n",
         scale="result[0]",
         loss="result[1]",
         intercept=f"intercept + result[2] - {add_up(f'{change} * means[{j}]' for j, change in changes.items())}",

@@ -173,7 +173,7 @@ class LinearModel:
         terms = fits.selectExpr("*", f"stack({len(cells)}, {listed(cells)}) AS (term, term_order, value, spread)")
         return project(
             terms,
-            *(*kept, "term", "term_order"),
+            *kept, "term", "term_order",
             estimate="IF(spread > 0 OR term_order = 0, value, NULL)",
             std_error="IF(spread > 0 AND rss > 0, sqrt(spread * rss / df), NULL)",
             t_value="try_divide(value, std_error)",

@@ -93,7 +93,9 @@ def _stages(study: Study, output_dir: str | None, *inputs: str) -> Stages:
 
 def _archived_sheets(study: Study, stages: Stages) -> DataFrame:
     archives = study.read("zip_archives")
-    files = stages.run("archive_files", lambda: latest_files(archives, name_contains("path", discovery.WORKBOOK_PHRASE)))
+    files = stages.run(
+        "archive_files", lambda: latest_files(archives, name_contains("path", discovery.WORKBOOK_PHRASE))
+    )
     return stages.run("archive_sheets", lambda: discovery.archived_sheets(archives, files)).selectExpr(*SHEET_COLUMNS)
 
 

@@ -36,7 +36,9 @@ def folder_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 def download_folders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The folder into which each download is unpacked."""
     archives = Inputs(spark, input_dir).read("zip_archives")
-    return project(archives, "archive_id", "school_year", folder=f"concat(office_id, '/', {year_folder('school_year')})")
+    return project(
+        archives, "archive_id", "school_year", folder=f"concat(office_id, '/', {year_folder('school_year')})"
+    )
 
 
 def archive_members(spark: SparkSession, input_dir: str) -> DataFrame:

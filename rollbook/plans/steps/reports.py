@@ -103,7 +103,9 @@ def data_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
     """What each variable of the panel means, how often it is known, and its range."""
     meanings = listed(f"({quote(name)}, {quote(meaning)})" for name, meaning in panel.MEANINGS.items())
     dictionary = spark.sql(f"SELECT * FROM VALUES {meanings} AS dictionary(variable, meaning)")
-    found = describe(Study(spark, input_dir).panel(), [], MEASURES, n_values="count({0})", lowest="min({0})", highest="max({0})")
+    found = describe(
+        Study(spark, input_dir).panel(), [], MEASURES, n_values="count({0})", lowest="min({0})", highest="max({0})"
+    )
     return dictionary.join(found, "variable")
 
 

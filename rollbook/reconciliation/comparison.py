@@ -16,8 +16,8 @@ from rollbook.session import materialize
 COUNTY_NAME = ("state_id", "county")
 COUNTY_FY = (*COUNTY, "fy")
 COMPARISON_COLUMNS = (
-    *(*REPORT_ROW, "state_id", "county", "adm", "fy"),
-    *("county_id", "school_year", "adm_calculated", "diff", "pct_diff"),
+    *REPORT_ROW, "state_id", "county", "adm", "fy",
+    "county_id", "school_year", "adm_calculated", "diff", "pct_diff",
 )
 
 # Null gaps drop out; infinite ones, from a published zero, stay.

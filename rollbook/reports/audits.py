@@ -29,7 +29,7 @@ def summary_checks(summaries: DataFrame, panel: DataFrame) -> DataFrame:
     computed = describe(panel, ["report_id"], MEASURES, lowest="min({0})", highest="max({0})", mean="avg({0})")
     return project(
         lookup(summaries, computed, REPORT_VARIABLE, "left"),
-        *(*REPORT_ROW, "variable", *STATE_YEAR, "label"),
+        *REPORT_ROW, "variable", *STATE_YEAR, "label",
         published="value",
         computed="CASE label WHEN 'Min' THEN lowest WHEN 'Max' THEN highest ELSE mean END",
         gap=f"IF(abs(value - computed) <= {SUMMARY_TOLERANCE} * abs(value), 0, value - computed)",
@@ -55,7 +55,7 @@ def statewide_formulas(summaries: DataFrame, panel: DataFrame) -> DataFrame:
     allowed = f"{FORMULA_TOLERANCE} * abs(value) + {SUMMARY_TOLERANCE}"
     return project(
         lookup(printed, describe(weighted, ["report_id"], MEASURES, **candidates), REPORT_VARIABLE, "left"),
-        *(*REPORT_ROW, "variable", "value AS published", *candidates),
+        *REPORT_ROW, "variable", "value AS published", *candidates,
         formula=first_match({name: f"abs({name} - value) <= {allowed}" for name in FORMULAS_BY_PREFERENCE}, "none"),
     )
 
@@ -64,7 +64,7 @@ def capacity_checks(panel: DataFrame) -> DataFrame:
     """Whether each total is capacity per pupil times pupils, and each index that total's share of its report."""
     return project(
         with_percent_of_group(panel, ["report_id"], "tot_fc", "share"),
-        *(*REPORT_ROW, "county"),
+        *REPORT_ROW, "county",
         tot_fc_calculated="fc_pp * adm",
         # Both factors and the product are printed as whole numbers.
         total_ok="abs(fc_pp * adm - tot_fc) <= (abs(fc_pp) + abs(adm)) / 2 + 1",
@@ -78,11 +78,12 @@ def restatements(counties: DataFrame) -> DataFrame:
     series = ("state_id", "county")
     paired = project(
         counties,
-        *(*PANEL_KEY, "prior_fy_fc_index_pct"),
+        *PANEL_KEY, "prior_fy_fc_index_pct",
         previous_index=value_in_period("fc_index", series, "fy", -1),
         previous_fy=value_in_period("fy", series, "fy", -1),
     )
     status = first_match(
         {"no_previous_row": "previous_fy IS NULL", "missing_value": "gap IS NULL", "same": "gap = 0"}, "restated"
     )
-    return project(paired, "*", gap=denoise("prior_fy_fc_index_pct - previous_index"), status=status).drop("previous_fy")
+    checked = project(paired, "*", gap=denoise("prior_fy_fc_index_pct - previous_index"), status=status)
+    return checked.drop("previous_fy")

@@ -24,7 +24,7 @@ def report_manifest(listing: DataFrame, plan: DataFrame) -> DataFrame:
 
     paired = project(
         files.join(planned, ["office_id", "position", "group_size"]),
-        *("office_id", "int(position) AS position", "path", "report_id", "fy", "first_page", "last_page"),
+        "office_id", "int(position) AS position", "path", "report_id", "fy", "first_page", "last_page",
         n_files="group_size",
         n_planned="group_size",
         status="'ok'",
@@ -33,7 +33,7 @@ def report_manifest(listing: DataFrame, plan: DataFrame) -> DataFrame:
     counts = file_counts.join(planned.where("position = 1"), "office_id", "left")
     refused = project(
         counts.where("NOT n_files <=> group_size"),
-        *("office_id", "n_files"),
+        "office_id", "n_files",
         position="0",
         n_planned="coalesce(group_size, 0)",
         status="'count_mismatch'",
@@ -58,7 +58,7 @@ def page_range_audit(report_rows: DataFrame, plan: DataFrame) -> DataFrame:
     flawless = "pages_found = pages_planned AND rows_wrong_width = 0 AND table_rows_outside = 0"
     return project(
         reports,
-        *("report_id", "state_id", "fy", "pages_planned", "pages_planned - pages_found AS pages_missing"),
-        *("rows_inside", "rows_wrong_width", "table_rows_outside"),
+        "report_id", "state_id", "fy", "pages_planned", "pages_planned - pages_found AS pages_missing",
+        "rows_inside", "rows_wrong_width", "table_rows_outside",
         status=first_match({"no_rows": "n_pages = 0", "ok": flawless}, default="check"),
     )

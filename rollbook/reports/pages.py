@@ -37,8 +37,12 @@ def page_tables(
         placed.groupBy(*REPORT_ROW, "width", "column_no"),
         text="array_join(sort_array(collect_list(struct(x0, x1, text))).text, ' ')",
     )
-    lines = aggregate(cells.groupBy(*REPORT_ROW, "width"), texts="map_from_entries(collect_list(struct(column_no, text)))")
-    return project(lines, *REPORT_ROW, cells="transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))")
+    lines = aggregate(
+        cells.groupBy(*REPORT_ROW, "width"), texts="map_from_entries(collect_list(struct(column_no, text)))"
+    )
+    return project(
+        lines, *REPORT_ROW, cells="transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))"
+    )
 
 
 def report_tables(fragments: DataFrame, plan: DataFrame) -> Screened:
@@ -60,7 +64,10 @@ def fragments_of_runs(runs: DataFrame) -> DataFrame:
     )
     marked = project(spaced, "*", apart=f"coalesce(abs(gap) > {PHRASE_GAP} OR rise != 0, true)")
     numbered = project(
-        marked, "*", fragment=run_number("apart", PAGE, "run_no"), piece=f"IF(gap > {WORD_GAP} AND NOT apart, ' ' || text, text)"
+        marked,
+        "*",
+        fragment=run_number("apart", PAGE, "run_no"),
+        piece=f"IF(gap > {WORD_GAP} AND NOT apart, ' ' || text, text)",
     )
     return aggregate(
         numbered.groupBy(*PAGE, "fragment"),
@@ -82,9 +89,13 @@ def pdf_tables(files: DataFrame, plan: DataFrame) -> Screened:
 
     delivered = ranges.join(files, "report_id", "left_semi").where("first_page <= last_page")
     unreadable = project(runs.where("reason IS NOT NULL"), "report_id", damage="reason")
-    planned = project(delivered.join(unreadable, "report_id", "left"), "*", page="explode(sequence(first_page, last_page))")
+    planned = project(
+        delivered.join(unreadable, "report_id", "left"), "*", page="explode(sequence(first_page, last_page))"
+    )
     rows = planned.join(lines, list(PAGE), "left")
-    return Screened(project(rows, "*", reason="IF(cells IS NULL, coalesce(damage, 'no_table'), NULL)"), lines.columns, PAGE)
+    return Screened(
+        project(rows, "*", reason="IF(cells IS NULL, coalesce(damage, 'no_table'), NULL)"), lines.columns, PAGE
+    )
 
 
 def _table_lines(pieces: DataFrame, line_gap: float, min_fragments: int) -> DataFrame:

@@ -77,7 +77,7 @@ def printed_figures(
     labelled = with_label(report_rows).where(f"{HOLDS_FIGURES} OR NOT {HAS_REPORT_WIDTH}")
     parsed = project(
         parse_measures(labelled, measures),
-        *(*REPORT_ROW, "county", *measures, *carry),
+        *REPORT_ROW, "county", *measures, *carry,
         reason=f"IF({HAS_REPORT_WIDTH}, NULL, 'wrong_width')",
         cells=f"IF({HAS_REPORT_WIDTH}, NULL, cells)",
     )

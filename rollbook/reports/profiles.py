@@ -77,7 +77,9 @@ def index_standings(counties: DataFrame, years: Sequence[int] = SHOWN_YEARS) ->
     """Each county's index in the given years, with its rank in the state in the first and the last of them."""
     standings = materialize(pivot_periods(counties, ["state_id", "county"], "fc_index", years))
     ends = {"first_rank": period_label(years[0]), "last_rank": period_label(years[-1])}
-    values = standings.selectExpr("state_id", "county", f"posexplode(array({listed(ends.values())})) AS (end_no, value)")
+    values = standings.selectExpr(
+        "state_id", "county", f"posexplode(array({listed(ends.values())})) AS (end_no, value)"
+    )
     ranks = descending_ranks(values, ["state_id", "end_no"], "value", identity="county")
 
     ranked = standings

@@ -46,6 +46,9 @@ ZIP_ERRORS = (
 MEMBER_SIGNATURE = b"PK\x03\x04"
 READ_CHUNK_BYTES = 1024 * 1024
 
+# A Spark row cannot hold 2 GiB.
+MAX_MEMBER_BYTES = 2_000_000_000
+
 
 def _verified(content: bytes) -> zipfile.ZipFile:
     """Open an archive and check every member's checksum, without holding any member in memory."""
@@ -76,6 +79,8 @@ def _members(content: bytes | None) -> Iterator[tuple]:
     files = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
     if any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist()):
         yield _no_member("unsafe_name")
+    elif any(entry.file_size > MAX_MEMBER_BYTES for entry in files):
+        yield _no_member("too_large")
     elif not files:
         yield _no_member(None)
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import posixpath
 import uuid
@@ -21,6 +22,9 @@ from rollbook.sources.folders import Folder
 # Files are written here and then moved, so that no landed folder ever holds a partial file.
 DRAFT_FOLDER = "_drafts"
 
+# These errors are about a name. Any other fails the task, so that Spark tries it again.
+NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
+
 LOCATION_FIELDS = pa.schema({"location": pa.string()})
 LISTING_FIELDS = pa.schema({"location": pa.string(), "size_bytes": pa.int64()})
 
@@ -39,7 +43,7 @@ class _Zone:
     def _holds(self, location: str, content: bytes) -> bool:
         found = self._files.get_file_info(location)
         if found.type == fs.FileType.Directory:
-            raise IsADirectoryError(location)
+            raise IsADirectoryError(errno.EISDIR, "a folder has this name", location)
         if not found.is_file or found.size != len(content):
             return False
         with self._files.open_input_file(location) as stream:
@@ -65,8 +69,9 @@ class _Zone:
         if not {"", ".", ".."} & set(member.split("/")):
             try:
                 return [(self._put(f"{folder}/{member}", content),)]
-            except (OSError, pa.ArrowInvalid):
-                pass
+            except OSError as error:
+                if error.errno not in NAME_ERRORS:
+                    raise
         return [(self._put(f"{folder}/renamed-{hashlib.sha256(member.encode()).hexdigest()}", content),)]
 
     def list(self, folder: str) -> Iterator[tuple]:

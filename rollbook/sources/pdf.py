@@ -33,7 +33,8 @@ OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj(.*?)(?:stream\r?\n(.*?)endstream
 STRING = rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)"
 TOKEN = re.compile(rb"%[^\r\n]*|(" + STRING + rb"|<<|>>|<[^>]*>|[\[\]]|/?[^\s()<>\[\]/%]+)", re.S)
 
-# The width, in thousandths of the font size, that is assumed where a font states none.
+# What is assumed where a font does not say: a Western code page, and a width in thousandths of the font size.
+DEFAULT_TEXTS = dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
 DEFAULT_WIDTH = 500
 
 
@@ -93,25 +94,31 @@ class _Document:
 
     def _font(self, number: _Pointer) -> tuple[int, dict[int, str], dict[int, float], float]:
         """The bytes per character, the text and the width of each character, and the default width."""
-        font, texts = self.get(number), {}
-        if isinstance(font.get("/ToUnicode"), _Pointer):
-            for kind, section in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", self.stream(font["/ToUnicode"])):
-                entries = iter(_values(section))
-                for low in entries:
-                    high, target = next(entries) if kind == b"range" else low, next(entries)
-                    for step, code in enumerate(range(int.from_bytes(low, "big"), int.from_bytes(high, "big") + 1)):
-                        text = (target[step] if isinstance(target, list) else target).decode("utf-16-be", "replace")
-                        texts[code] = text if isinstance(target, list) else text[:-1] + chr(ord(text[-1]) + step)
+        font = self.get(number)
+        mapping = font.get("/ToUnicode")
+        texts = dict(_mapped_texts(self.stream(mapping))) if isinstance(mapping, _Pointer) else {}
         if font["/Subtype"] != "/Type0":
             widths = enumerate(self.get(font.get("/Widths", [])), int(font.get("/FirstChar", 0)))
-            return 1, dict(enumerate(bytes(range(256)).decode("cp1252", "replace"))) | texts, dict(widths), DEFAULT_WIDTH
+            return 1, DEFAULT_TEXTS | texts, dict(widths), DEFAULT_WIDTH
         glyphs, widths = self.get(self.get(font["/DescendantFonts"])[0]), {}
         entries = map(self.get, self.get(glyphs.get("/W", [])))
         for low, span in zip(entries, entries):
-            widths.update(enumerate(span if isinstance(span, list) else [next(entries)] * int(span - low + 1), int(low)))
+            listed = span if isinstance(span, list) else [next(entries)] * int(span - low + 1)
+            widths.update(enumerate(listed, int(low)))
         return 2, texts, widths, glyphs.get("/DW", 1000)
 
 
+def _mapped_texts(mapping: bytes) -> Iterator[tuple[int, str]]:
+    """The character codes of a font's Unicode map, with their texts."""
+    for kind, section in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", mapping):
+        entries = iter(_values(section))
+        for low in entries:
+            high, target = next(entries) if kind == b"range" else low, next(entries)
+            for step, code in enumerate(range(int.from_bytes(low, "big"), int.from_bytes(high, "big") + 1)):
+                text = (target[step] if isinstance(target, list) else target).decode("utf-16-be", "replace")
+                yield code, text if isinstance(target, list) else text[:-1] + chr(ord(text[-1]) + step)
+
+
 def _matrix(a=1.0, b=0.0, c=0.0, d=1.0, x=0.0, y=0.0) -> np.ndarray:
     return np.array([[a, b, 0], [c, d, 0], [x, y, 1]])
 

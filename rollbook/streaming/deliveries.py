@@ -9,6 +9,7 @@ from rollbook.functions.numbers import total
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
 from rollbook.operators.columns import aggregate, project
 from rollbook.operators.joins import lookup
+from rollbook.operators.ordering import with_previous
 from rollbook.operators.screening import Screened
 from rollbook.session import materialize
 from rollbook.sources.archives import ARCHIVE_COLUMNS, expand_archives

@@ -35,7 +35,7 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def medium(data_dir) -> str:
-    """Enough states and counties to judge a model by its accuracy."""
+    """Enough states and counties to measure the accuracy of a model."""
     return str(data_dir / "sf0.01")
 
 

@@ -17,15 +17,20 @@ FISCAL_YEARS = (2017, 2018, 2020, 2021, 2022, 2026)
 
 IDS = ("10", "010", " 20\t", "021", "030", "0", "1230", "04A", "985", "055", "", None, None)
 NAMES = (
-    *("Alder County", "ALDER COUNTY", " Birch County\t", "Ébène County", "Ébène County", "a county b county"),
-    *("Cedar City", "010", "NA County", "🌲 County", "Grand Total", "Elm Special School District", " ", None),
+    "Alder County", "ALDER COUNTY", " Birch County\t", "Ébène County", "E\u0301bène County", "a county b county",
+    "Cedar City", "010", "NA County", "🌲 County", "Grand Total", "Elm Special School District", " ", None,
 )
 COUNTIES = (
-    *("Alder", "ALDER", "Birch", "Birch ", "Birhc", "Ébène", "Ébène", "a b county", "NA", "🌲", "🌳x", "State"),
-    *('say "when", \\ or', "two\nlines", "two\r\nlines\r", " ", "Statewide", "Min", "Max", "min", "County Area", "", None),
+    "Alder", "ALDER", "Birch", "Birch ", "Birhc", "Ébène", "E\u0301bène", "a b county", "NA", "🌲", "🌳x",
+    "State", 'say "when", \\ or', "two\nlines", "two\r\nlines\r", "bare\rreturn", '"', '""', " ",
+    "Statewide", "Min", "Max", "min", "County Area", "", None,
+)
+SHEET_FIGURES = (
+    "1e2", "+7", "-3", ".5", "6.", " 8\t", "0", "1,234", "12d", "NaN", "1e999", "0x1p3", "9\n", "٣", "", None,
+)
+REPORT_FIGURES = (
+    "$ 1,2 34.50", "-$7", "1e+03", "6\x0b5.25%", "0", "(12)", "n/a", "1d", "$", "7\xa0", "inf", " ", None,
 )
-SHEET_FIGURES = ("1e2", "+7", "-3", ".5", "6.", " 8\t", "0", "1,234", "12d", "NaN", "1e999", "0x1p3", "9\n", "٣", "", None)
-REPORT_FIGURES = ("$ 1,2 34.50", "-$7", "1e+03", "6\x0b5.25%", "0", "(12)", "n/a", "1d", "$", "7 ", "inf", " ", None)
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -53,12 +58,16 @@ def _sheet(random: Random, office: int, year: int) -> list[tuple]:
     """Rows that land around the turn of the year after which they are overdue, some exactly a day apart."""
     rows = []
     for row_no in range(1, random.choice([4, 7, 25, 25, 25, 25])):
-        figures = [random.choice(SHEET_FIGURES) if random.random() < 0.2 else str(random.randint(1, 9)) for _ in range(14)]
+        figures = [
+            random.choice(SHEET_FIGURES) if random.random() < 0.2 else str(random.randint(1, 9)) for _ in range(14)
+        ]
         total = random.choice(SHEET_FIGURES) if random.random() < 0.25 else str(random.randint(100, 160) / 2)
         cells = ["extra", random.choice(IDS), random.choice([*NAMES, f"Once {year} {row_no}"]), *figures, total]
         wait = timedelta(hours=random.choice([-1, 0, 24, 48, 96, 121]), microseconds=random.choice([0, 0, 1]))
         landed_at = datetime(year + 2, 1, 1, tzinfo=timezone.utc) + wait
-        rows.append((OFFICES[office], office, year, row_no, cells[random.choice([0, 1, 1, 1, 1, 2, 2, 3, 18]) :], landed_at))
+        rows.append(
+            (OFFICES[office], office, year, row_no, cells[random.choice([0, 1, 1, 1, 1, 2, 2, 3, 18]) :], landed_at)
+        )
     return rows
 
 
@@ -100,7 +109,9 @@ def _rules(random: Random) -> dict[str, list[tuple]]:
 
 
 def _report_cells(random: Random) -> list[str | None]:
-    figures = (random.choice(REPORT_FIGURES) if random.random() < 0.1 else f"${random.randint(1, 400):,}" for _ in range(11))
+    figures = (
+        random.choice(REPORT_FIGURES) if random.random() < 0.1 else f"${random.randint(1, 400):,}" for _ in range(11)
+    )
     cells = [random.choice(COUNTIES), *figures]
     cells[8] = random.choice([cells[8], cells[8], "0", "0.4", "100.5"])
     cells[10], cells[11] = random.choice(["1%", "2%", "3%", None]), random.choice(["1%", "2%", None])

@@ -28,7 +28,11 @@ def archived_rows(spark, messy) -> list[tuple]:
         if len(candidates) == 1:
             states[office, f"asr_{(year - 1) % 100}{year % 100}/{candidates[0]}"] = state
     decoded = files.read_sheets(spark, messy).collect()
-    return [(states[row[:2]], row.office_id, row.school_year, row.row_no, row.cells, LANDED) for row in decoded if row[:2] in states]
+    return [
+        (states[row[:2]], row.office_id, row.school_year, row.row_no, row.cells, LANDED)
+        for row in decoded
+        if row[:2] in states
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -40,17 +44,24 @@ def recovered(messy, tmp_path_factory) -> str:
 
 def test_archives_become_county_averages(spark, messy, archived_rows, tmp_path):
     found = end_to_end.archives_to_county_adm(spark, messy, str(tmp_path))
-    assert assert_matches_definition(found, "county_rolling_adm", copy_delivery(messy, tmp_path / "in", sheet_rows=archived_rows))
+    assert assert_matches_definition(
+        found, "county_rolling_adm", copy_delivery(messy, tmp_path / "in", sheet_rows=archived_rows)
+    )
     unusable = Outputs(spark, tmp_path).table("archive_sheets").quarantine().where("office_id = 9102")
     reasons = {2017: "several_matches", 2018: "legacy_format", 2019: "unreadable", 2023: "not_a_workbook"}
-    assert_rows(unusable.select("school_year", "reason"), (reasons | dict.fromkeys([2020, 2021, 2022], "no_match")).items())
+    assert_rows(
+        unusable.select("school_year", "reason"), (reasons | dict.fromkeys([2020, 2021, 2022], "no_match")).items()
+    )
 
 
 def test_page_text_becomes_the_panel(spark, messy, recovered, tmp_path):
-    assert assert_matches_definition(end_to_end.reports_to_panel(spark, messy, str(tmp_path)), "clean_published_panel", recovered)
+    assert assert_matches_definition(
+        end_to_end.reports_to_panel(spark, messy, str(tmp_path)), "clean_published_panel", recovered
+    )
     outputs = Outputs(spark, tmp_path)
     assert assert_matches_definition(outputs.table("summaries").read(), "published_summaries", recovered)
-    assert outputs.table("page_tables").quarantine().count() == frame_of("audit_page_ranges", recovered).rows_wrong_width.sum() > 0
+    n_misshapen = frame_of("audit_page_ranges", recovered).rows_wrong_width.sum()
+    assert outputs.table("page_tables").quarantine().count() == n_misshapen > 0
 
 
 def test_models_of_chosen_years_stand_side_by_side(spark, messy, recovered, tmp_path):
@@ -64,7 +75,9 @@ def test_models_of_chosen_years_stand_side_by_side(spark, messy, recovered, tmp_
         return [*(f"{printed(fit.term(j)[0])}/{printed(fit.term(j)[2])}" for j in range(6)), printed(adjusted)]
 
     years, terms, expected = (2018, 2026, 2030), [*brute_force.TERMS, "adj. R square"], []
-    fits = brute_force.yearly_fits(pd.concat(frame_of("clean_published_panel", folder) for folder in (messy, recovered)))
+    fits = brute_force.yearly_fits(
+        pd.concat(frame_of("clean_published_panel", folder) for folder in (messy, recovered))
+    )
     for state in {state for (state, fy), fit in fits.items() if fy in years and fit.n >= 7}:
         expected += zip([state] * 7, terms, range(7), *(column(fits.get((state, fy))) for fy in years))
     found = end_to_end.model_comparison(spark, messy, str(tmp_path), years)
@@ -83,7 +96,8 @@ def test_the_whole_study_resumes_after_a_stop(spark, messy, archived_rows, recov
     with stopped_before_commit_of("panel"):
         end_to_end.verify_published_adm(spark, messy, outputs.folder)
     assert_rows(end_to_end.verify_published_adm(spark, messy, outputs.folder), expected)
-    assert [outputs.table(name).version for name in ("archive_files", "districts", "county_adm", "panel")] == [1, 1, 1, 2]
+    versions = {"archive_files": 1, "districts": 1, "county_adm": 1, "panel": 2}
+    assert {name: outputs.table(name).version for name in versions} == versions
 
 
 def test_finished_stages_are_made_again_when_an_input_changes(spark, tmp_path):

@@ -54,7 +54,9 @@ def state(tmp_path_factory) -> str:
             (3, 1, "county_id", "975", "66"),
         ],
         pupil_transfers=[(n, 1, year, "662", "150", 100.0 * n) for n, year in enumerate([2013, 2014, 2019], 1)],
-        pupil_adjustments=[(1, 1, 1, 2, "150", 2019, 9.0), (2, 1, 1, 1, "150", 2019, 40.0), (3, 1, 2, 1, "150", 2019, 20.0)],
+        pupil_adjustments=[
+            (1, 1, 1, 2, "150", 2019, 9.0), (2, 1, 1, 1, "150", 2019, 40.0), (3, 1, 2, 1, "150", 2019, 20.0)
+        ],
         report_plan=[(1, 1, 10, 2015, 1, 1), (2, 1, 10, 2016, 1, 1)],
         report_rows=[
             *report(1, [county("Alder", 110)]),
@@ -70,7 +72,9 @@ def test_three_year_averages(spark, state):
         "15": {2012: None, 2013: None, 2014: (8000 + 8200 + 8400) / 3, 2019: (8200 + 8400 + 8660) / 3},
         "66": {2012: None, 2013: None, 2014: (5000 + 5400 + 5500) / 3},
     }
-    rows = [(1, county_id, year, mean, year + 2) for county_id, years in expected.items() for year, mean in years.items()]
+    rows = [
+        (1, county_id, year, mean, year + 2) for county_id, years in expected.items() for year, mean in years.items()
+    ]
     assert_rows(enrollment.county_rolling_adm(spark, state), rows)
 
 
@@ -107,6 +111,8 @@ def test_distinct_counts_are_close(spark, medium):
     rows, expected = frame_of("clean_enrollment", medium), []
     for year, in_year in rows.groupby("school_year"):
         spans = (in_year, rows[rows.school_year <= year])
-        counts = [len(span[["state_id", key]].dropna().drop_duplicates()) for span in spans for key in ("district_id", "name")]
+        counts = [
+            len(span[["state_id", key]].dropna().drop_duplicates()) for span in spans for key in ("district_id", "name")
+        ]
         expected.append((year, len(in_year), *(pytest.approx(count, rel=0.03) for count in counts)))
     assert sorted(map(tuple, enrollment.approx_distinct_districts(spark, medium).collect())) == expected

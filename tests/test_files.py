@@ -18,7 +18,15 @@ def members(messy) -> list[tuple]:
     """Every member of every usable download, in the order in which they overwrite one another."""
     downloads = sorted(table_rows(messy, "zip_archives"), key=lambda row: (row[4], row[0]))
     return [
-        (office, f"asr_{(year - 1) % 100}{year % 100}/{name}", state, year, archive, len(data), hashlib.sha256(data).hexdigest())
+        (
+            office,
+            f"asr_{(year - 1) % 100}{year % 100}/{name}",
+            state,
+            year,
+            archive,
+            len(data),
+            hashlib.sha256(data).hexdigest(),
+        )
         for archive, state, office, year, _, content in downloads
         for name, data in unpacked(content) or []
     ]
@@ -26,7 +34,9 @@ def members(messy) -> list[tuple]:
 
 def on_disk(folder: Path) -> dict[str, tuple]:
     paths = [path for path in folder.rglob("*") if path.is_file()]
-    return {str(p.relative_to(folder)): (hashlib.sha256(p.read_bytes()).hexdigest(), p.stat().st_mtime_ns) for p in paths}
+    return {
+        str(p.relative_to(folder)): (hashlib.sha256(p.read_bytes()).hexdigest(), p.stat().st_mtime_ns) for p in paths
+    }
 
 
 def test_every_member_is_expanded(spark, messy, members):
@@ -39,7 +49,9 @@ def test_the_latest_files_land_and_a_rerun_leaves_them_alone(spark, messy, membe
     assert_rows(files.land_archives(spark, messy, str(tmp_path / "out put")), expected)
 
     outputs, landed = Outputs(spark, tmp_path / "out put"), on_disk(tmp_path / "out put" / "files")
-    assert_rows(outputs.table("file_catalog").read().select("location", "sha256"), [(k, v[0]) for k, v in landed.items()])
+    assert_rows(
+        outputs.table("file_catalog").read().select("location", "sha256"), [(k, v[0]) for k, v in landed.items()]
+    )
     assert "9102/asr_1415/[a] é/old/Table 7.xlsx" in landed
     reasons = outputs.table("landed_files").quarantine().where("office_id = 9102").select("reason")
     assert_rows(reasons, [("missing",), *[("unreadable",), ("unsafe_name",)] * 2])
@@ -53,7 +65,9 @@ def delivery(tmp_path: Path, books: dict[str, bytes]) -> str:
 
 
 def test_every_kind_of_cell_is_decoded(spark, tmp_path):
-    shared = "<si><t> plain\t</t></si><si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = """<si><t> plain\t</t></si>
+        <si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>
+        <si><t/></si>"""
     rows = """
         <row r="1"><c r="Z1" t="inlineStr"><is><t>A wide title</t></is></c></row>
         <row r="5"><c r="E5"><v>1</v></c><c r="F5" t="s"><v>2</v></c></row>
@@ -73,9 +87,9 @@ def test_every_kind_of_cell_is_decoded(spark, tmp_path):
     cells = {6: ["plain", "rich", None, "1.50E+2"], 9: [None, "2", "a & b", None], 10: ["in line", None, None, None]}
     assert_rows(found, [(10, "asr_1920/good.XLSX", row_no, 2020, [*row, None]) for row_no, row in cells.items()])
 
-    quarantine = Outputs(spark, tmp_path).table("workbook_rows").quarantine().selectExpr("substring(path, 10)", "reason")
+    quarantine = Outputs(spark, tmp_path).table("workbook_rows").quarantine()
     unreadable = [(f"{name}.xlsx", "unreadable") for name in ("torn", "dangling", "empty")]
-    assert_rows(quarantine, [*unreadable, ("old.xls", "legacy_format")])
+    assert_rows(quarantine.selectExpr("substring(path, 10)", "reason"), [*unreadable, ("old.xls", "legacy_format")])
 
 
 def test_sheets_come_back_from_workbooks_with_any_number_of_title_rows(spark, data_dir, tmp_path):

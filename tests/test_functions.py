@@ -20,7 +20,7 @@ def assert_maps(spark, schema: str, expression: str, cases: dict) -> None:
 def test_printed_figures_are_stripped_and_parsed(spark):
     figure = numbers.finite(numbers.to_number(numbers.strip_number_format("x")))
     parsed = {"$1,234": 1234, "$ 1,2 34.50": 1234.5, "65.25%": 65.25, "-$7": -7, "1e+05": 1e5, "1\r\n2": 12, ".5": 0.5}
-    refused = ["(12)", "n/a", "1d", "1f", "$", "NaN", "Infinity", "1e999", "0x1p3", "1 ", "1.2.3", "e", "--1", None]
+    refused = ["(12)", "n/a", "1d", "1f", "$", "NaN", "Infinity", "1e999", "0x1p3", "1\xa0", "1.2.3", "e", "--1", None]
     assert_maps(spark, "x string", figure, parsed | dict.fromkeys(refused))
 
 

@@ -1,4 +1,4 @@
-"""The jobs whose models are judged by held-out accuracy, and by what they may not look at."""
+"""The jobs whose models are measured by held-out accuracy, and by what they may not look at."""
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,9 @@ def test_forecasts_beat_repeating_the_last_year(spark, medium):
     found = enrollment.forecast_county_adm(spark, medium).toPandas()
     totals = frame_of("known_county_totals", medium)[["state_id", "county_id", "school_year", "adm"]]
     before = totals[totals.school_year >= totals.school_year.max() - 1].eval("school_year = school_year + 1")
-    assert_rows(found.drop(columns="forecast_adm"), before.merge(totals, "left", ["state_id", "county_id", "school_year"]))
+    assert_rows(
+        found.drop(columns="forecast_adm"), before.merge(totals, "left", ["state_id", "county_id", "school_year"])
+    )
     assert found.forecast_adm.between(0, 1e9).all()
     naive_miss = (found.previous_adm - found.actual_adm).abs().median()
     assert (found.forecast_adm - found.actual_adm).abs().median() <= 0.8 * naive_miss
@@ -35,7 +37,9 @@ def test_forecasts_survive_odd_histories_and_never_see_their_target(spark):
         "gone": {2015: 9.0},
     }
     rows = [(1, name, year, adm) for name, years in histories.items() for year, adm in years.items()]
-    found = one_year_forecasts(spark.createDataFrame(rows, "state_id long, county_id string, school_year int, adm double"))
+    found = one_year_forecasts(
+        spark.createDataFrame(rows, "state_id long, county_id string, school_year int, adm double")
+    )
     expected = [("steady", 146.41), ("misprint", 100), ("new", 40), ("closed", 0)]
     assert_rows(found.where("school_year = 2024").select("county_id", "forecast_adm"), expected)
 

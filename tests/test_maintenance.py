@@ -24,7 +24,9 @@ def test_reissues_merge_in_any_batches_and_a_stop_changes_nothing(spark, messy,
     reissues, out = table_rows(messy, "sheet_reissues"), str(tmp_path / "out")
     higher = [row for row in reissues if row[3] > 2]
 
-    first = maintenance.merge_reissued_sheets(spark, copy_delivery(messy, tmp_path / "a", sheet_reissues=higher[::2]), out)
+    first = maintenance.merge_reissued_sheets(
+        spark, copy_delivery(messy, tmp_path / "a", sheet_reissues=higher[::2]), out
+    )
     rest = copy_delivery(messy, tmp_path / "b", sheet_reissues=higher[1::2])
     with stopped_before_commit_of("current_districts"):
         maintenance.merge_reissued_sheets(spark, rest, out)
@@ -41,7 +43,9 @@ def test_reissues_merge_in_any_batches_and_a_stop_changes_nothing(spark, messy,
 def test_a_refresh_reports_each_change_once_and_ends_at_the_full_recomputation(spark, messy, tmp_path):
     merged, _ = as_if_never_reissued(messy, tmp_path / "merged")
     key = ["state_id", "county_id", "school_year", "fy"]
-    both = frame_of("county_rolling_adm", messy).merge(frame_of("county_rolling_adm", merged), "outer", key, indicator=True)
+    both = frame_of("county_rolling_adm", messy).merge(
+        frame_of("county_rolling_adm", merged), "outer", key, indicator=True
+    )
     old, new = both.adm_calculated_x, both.adm_calculated_y
     both["change"] = both["_merge"].astype(str).map({"left_only": "delete", "right_only": "insert", "both": "update"})
     changed = both[(both.change != "update") | (old.isna() != new.isna()) | ((old - new).abs() > 1e-6)]
@@ -64,4 +68,6 @@ def test_name_history_catches_up_and_merging_again_changes_nothing(spark, messy,
     early = [row for row in table_rows(messy, "sheet_rows") if row[2] <= 2016]
     maintenance.district_name_history(spark, copy_delivery(messy, tmp_path / "early", sheet_rows=early), str(tmp_path))
     for _ in range(2):
-        assert_matches_definition(maintenance.district_name_history(spark, messy, str(tmp_path)), "district_name_history", messy)
+        assert_matches_definition(
+            maintenance.district_name_history(spark, messy, str(tmp_path)), "district_name_history", messy
+        )

@@ -35,7 +35,9 @@ def test_positions_count_through_groups_that_span_tasks(skewed):
     expected = [
         (key, value, number, len(values), position)
         for key, values in groups.items()
-        for position, (number, value) in enumerate(sorted(enumerate(values), key=lambda v: (v[1] is None, v[1] or 0)), 1)
+        for position, (number, value) in enumerate(
+            sorted(enumerate(values), key=lambda v: (v[1] is None, v[1] or 0)), 1
+        )
     ]
     found = with_position(rows, ["value", "number"], ["key"])
     assert_rows(found.select("key", "value", "number", "group_size", "position"), expected)
@@ -99,7 +101,9 @@ def test_components_follow_long_chains_and_hubs_within_their_scope(spark):
         merged = members[scope, a] | members[scope, b] | {a, b}
         members.update({(scope, node): merged for node in merged})
     expected = [(scope, node, min(group)) for (scope, node), group in members.items() if node != min(group)]
-    assert_rows(smallest_connected(spark.createDataFrame(links, "scope int, node int, neighbour int"), ["scope"]), expected)
+    assert_rows(
+        smallest_connected(spark.createDataFrame(links, "scope int, node int, neighbour int"), ["scope"]), expected
+    )
 
 
 def test_no_close_spelling_is_missed_at_any_length(spark):

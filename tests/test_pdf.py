@@ -10,7 +10,8 @@ from tests.comparing import assert_rows
 CELLS = "60 0 Td (b) Tj 60 0 Td (c) Tj 60 0 Td (d) Tj 60 0 Td (e) Tj 60 0 Td (f) Tj"
 UPRIGHT_PAGE = rf"""
     BT /Plain 10 Tf 20 700 Td (A title) Tj ET % not part of the table
-    q 2 0 0 2 20 0 cm BT /Plain 5 Tf 0 300 TD [(V) 40 (an) -300 (Elm) -2740 (1) -5500 (2) -5500 (3) -5500 (4) -5500 (5)] TJ ET Q
+    q 2 0 0 2 20 0 cm BT /Plain 5 Tf 0 300 TD
+    [(V) 40 (an) -300 (Elm) -2740 (1) -5500 (2) -5500 (3) -5500 (4) -5500 (5)] TJ ET Q
     BT /Plain 10 Tf 20 TL 1 0 0 1 20 600 Tm (\(\311\) (x)) ' {CELLS} ET
     BT /Wide 10 Tf 20 560 Td <000100020003> Tj /Plain 10 Tf {CELLS} 60 0 Td (g) Tj ET"""
 SIDEWAYS_PAGE = f"BT /Plain 10 Tf 0 1 -1 0 200 20 Tm (low) Tj {CELLS} 0 1 -1 0 100 20 Tm (top) Tj {CELLS} ET"
@@ -37,7 +38,9 @@ def document() -> bytes:
         13: (f"/Type /ObjStm /First {len(index)}", index + "".join(body.ljust(100) for body in packed.values())),
     }
     pattern = b"%d 0 obj << /Filter /FlateDecode %s >> stream\n%s\nendstream endobj\n"
-    objects = (pattern % (number, head.encode(), zlib.compress(data.encode())) for number, (head, data) in streams.items())
+    objects = (
+        pattern % (number, head.encode(), zlib.compress(data.encode())) for number, (head, data) in streams.items()
+    )
     return b"%PDF-1.5\n" + b"".join(objects) + b"trailer << /Root 1 0 R >>"
 
 

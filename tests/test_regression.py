@@ -75,7 +75,9 @@ def test_a_textbook_fit_with_a_redundant_predictor(spark):
     rows = [(float(x), 2.0 * x, y) for x, y in enumerate([2.0, 4.0, 5.0, 4.0, 5.0, None], 1)]
     model = LinearModel("y", ("x", "twice"))
     terms = model.coefficients(model.fit(spark.createDataFrame(rows, "x double, twice double, y double"), []), ["n"])
-    expected = [(5, "(Intercept)", 0, 2.2, 0.9381, 2.3452), (5, "x", 1, 0.6, 0.2828, 2.1213), (5, "twice", 2, *[None] * 3)]
+    expected = [
+        (5, "(Intercept)", 0, 2.2, 0.9381, 2.3452), (5, "x", 1, 0.6, 0.2828, 2.1213), (5, "twice", 2, *[None] * 3)
+    ]
     assert_rows(terms, expected, tolerance=1e-4)
 
 

@@ -13,10 +13,11 @@ from rollbook.reports.panel import MEANINGS, MEASURES
 from rollbook.sources.csv_export import CsvExport
 from rollbook.sources.tables import Outputs
 from tests.brute_force import edit_distance
-from tests.building import county, land, report
+from tests.building import county, district, land, report, sheet
 from tests.comparing import assert_rows, frame_of, session_settings
 
 COUNTY = ["state_id", "county_id"]
+COUNTY_YEAR = [*COUNTY, "school_year"]
 PLAN = [(1, 1, 10, 2020, 1, 1)]
 
 
@@ -28,11 +29,14 @@ def test_wrong_widths_and_unparsed_cells_are_kept_for_inspection(spark, tmp_path
 
     reports.profile_unparsed_cells(spark, folder, outputs.folder)
     [cell] = outputs.table("unparsed_cells").read().collect()
-    assert (cell.variable, cell.text, json.loads(cell.location)) == ("adm", " (12)", {"report_id": 1, "page": 1, "row_no": 1})
+    assert (cell.variable, cell.text) == ("adm", " (12)")
+    assert json.loads(cell.location) == {"report_id": 1, "page": 1, "row_no": 1}
 
 
 def test_an_export_replaces_the_last_and_its_files_are_in_order(spark, messy, tmp_path):
-    reports.export_panel_csv(spark, land(tmp_path / "in", report_plan=PLAN, report_rows=report(1, [county("Old")])), tmp_path)
+    reports.export_panel_csv(
+        spark, land(tmp_path / "in", report_plan=PLAN, report_rows=report(1, [county("Old")])), tmp_path
+    )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         reports.export_panel_csv(spark, messy, tmp_path)
     paths, records = sorted(Path(CsvExport(spark, tmp_path / "panel_csv").folder).glob("*.csv")), []
@@ -67,7 +71,9 @@ def test_percentiles_are_values_near_their_positions(spark, messy):
 
 def test_the_data_dictionary_describes_every_variable(spark, messy):
     panel = frame_of("clean_published_panel", messy)
-    expected = [(name, text, panel[name].count(), panel[name].min(), panel[name].max()) for name, text in MEANINGS.items()]
+    expected = [
+        (name, text, panel[name].count(), panel[name].min(), panel[name].max()) for name, text in MEANINGS.items()
+    ]
     assert_rows(data_dictionary(spark, messy), expected)
 
 
@@ -82,16 +88,41 @@ def test_suggestions_are_the_nearest_of_all_close_spellings(spark, messy):
     assert_rows(reconciliation.suggest_county_matches(spark, messy), expected)
 
 
-def test_the_inferred_ledger_closes_every_gap(spark, messy):
-    proposals = reconciliation.infer_missing_ledger(spark, messy).toPandas()
-    totals = frame_of("county_year_totals", messy).merge(proposals, "left", validate="1:1").sort_values("school_year")
-    totals["corrected"] = totals.adm + totals.delta.fillna(0)
-    totals["mean"] = totals.groupby(COUNTY).corrected.transform(lambda series: series.rolling(3).mean())
-    published = frame_of("reconcile_adm", messy).sort_values(["report_id", "page", "row_no"]).drop_duplicates([*COUNTY, "fy"])
-    checked = published.dropna(subset="diff").merge(totals[[*COUNTY, "school_year", "mean"]])
-    assert (checked["diff"] != 0).sum() > 50
-    assert list(checked["mean"].round(6).round()) == list(checked.adm.round())
-
-    sides = proposals[proposals.kind != "addition"].itertuples()
-    legs = Counter((row.state_id, row.school_year, row.county_id, row.partner_county_id, row.delta) for row in sides)
-    assert legs and legs == Counter((state, year, there, here, -delta) for state, year, here, there, delta in legs)
+def test_the_proposals_close_every_gap(spark, messy):
+    pupils, corrections = Counter(), Counter()
+    for row in reconciliation.infer_missing_ledger(spark, messy).collect():
+        (corrections if row.kind == "misprint" else pupils)[row.state_id, row.county_id, row.school_year] += row.amount
+        pupils[row.state_id, row.from_county_id, row.school_year] -= row.amount
+    totals = frame_of("county_year_totals", messy).sort_values("school_year").set_index(COUNTY_YEAR).adm
+    means = (totals + [pupils[key] for key in totals.index]).groupby(COUNTY).transform(lambda s: s.rolling(3).mean())
+
+    printed = frame_of("reconcile_adm", messy).sort_values(["report_id", "page", "row_no"])
+    published = printed.drop_duplicates(COUNTY_YEAR).dropna(subset="diff").set_index(COUNTY_YEAR)
+    assert (published["diff"] != 0).sum() > 50
+    corrected = published.adm.round() + [corrections[key] for key in published.index]
+    assert list(means[published.index].round(6).round()) == list(corrected)
+
+
+def test_a_withheld_ledger_is_recovered(spark, tmp_path):
+    withheld = {"Oak": {2016: 30, 2017: 60}, "Pine": {2016: -30, 2017: -60}, "Rowan": {2012: 15, 2020: -9}, "Yew": {}}
+    lines = [district(f"{n}0", f"{name} County", 500) for n, name in enumerate(withheld, 1)]
+
+    def published(name: str, fy: int) -> float:
+        misprint = 7 if (name, fy) == ("Yew", 2019) else 0
+        return 500 + misprint + sum(withheld[name].get(year, 0) for year in range(fy - 4, fy - 1)) / 3
+
+    years = range(2016, 2024)
+    folder = land(
+        tmp_path,
+        sheet_rows=[row for year in range(2012, 2022) for row in sheet(year, lines)],
+        report_plan=[(fy, 1, 10, fy, 1, 1) for fy in years],
+        report_rows=[row for fy in years for row in report(fy, [county(n, published(n, fy)) for n in withheld])],
+    )
+    expected = [
+        (1, "01", 2016, "transfer", "02", 30, 2018),
+        (1, "01", 2017, "transfer", "02", 60, 2019),
+        (1, "03", 2012, "addition", None, 15, 2014),
+        (1, "03", 2020, "addition", None, -9, 2022),
+        (1, "04", 2017, "misprint", None, -7, 2019),
+    ]
+    assert_rows(reconciliation.infer_missing_ledger(spark, folder), expected)

@@ -66,7 +66,9 @@ def test_each_alert_is_raised_once(follow, messy, outputs):
 
 def test_coefficients_count_each_row_once(follow, messy):
     fits = brute_force.yearly_fits(frame_of("clean_published_panel", messy))
-    expected = [(*key, term, fit.n, fit.term(j)[0]) for key, fit in fits.items() for j, term in enumerate(brute_force.TERMS)]
+    expected = [
+        (*key, term, fit.n, fit.term(j)[0]) for key, fit in fits.items() for j, term in enumerate(brute_force.TERMS)
+    ]
     assert_rows(follow(reports.stream_yearly_regression, "report_rows", "live_coefficients"), expected, 1e-7)
 
 

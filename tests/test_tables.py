@@ -55,7 +55,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
 
 def test_all_input_problems_are_reported_at_once(spark, tmp_path):
     spark.sql("SELECT 'one' AS rule_id, 1L AS state_id").write.parquet(str(tmp_path / "key_rules.parquet"))
-    with pytest.raises(InputError, match="rule_id is string, expected bigint.*kind is absent.*sheet_rows cannot be read"):
+    with pytest.raises(
+        InputError, match="rule_id is string, expected bigint.*kind is absent.*sheet_rows cannot be read"
+    ):
         Inputs(spark, tmp_path).check("key_rules", "sheet_rows")
 
 

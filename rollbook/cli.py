@@ -7,6 +7,8 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from rollbook import catalog
 from rollbook.session import build_session
 from rollbook.sources.inputs import InputError
@@ -83,3 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.handler(options)
     except (InputError, FileNotFoundError) as error:
         raise SystemExit(f"rollbook: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"rollbook: {error.getMessageParameters()['path']} does not exist") from error

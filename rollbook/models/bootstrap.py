@@ -24,6 +24,9 @@ from rollbook.session import materialize
 REPLICATES = 500
 INTERVAL = (0.025, 0.975)
 
+# Signs are drawn for about this many rows at a time, which keeps them to a few megabytes.
+SIGN_ROWS = 1_000
+
 # The increment and the mixing steps of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
 SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -41,7 +44,8 @@ def _signs(row_seeds: np.ndarray, replicates: int) -> np.ndarray:
 
 def _shifts(blocks: np.ndarray, replicates: int) -> np.ndarray:
     """How far each block moves each estimate in each replicate. A row is its seed and then its effects."""
-    shifts = blocks[:, :, 1:].transpose(0, 2, 1) @ _signs(blocks[:, :, 0], replicates)
+    parts = np.array_split(blocks, 1 + blocks[:, :, 0].size // SIGN_ROWS, axis=1)
+    shifts = sum(part[:, :, 1:].transpose(0, 2, 1) @ _signs(part[:, :, 0], replicates) for part in parts)
     return shifts.reshape(len(blocks), -1)
 
 

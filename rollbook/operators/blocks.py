@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 BLOCK_ROWS = 20_000
 
 # The rows that one call of a kernel gets, unless a single block has more.
-STACK_ROWS = 10_000
+STACK_ROWS = 4_000
 
 
 def map_blocks(blocks: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

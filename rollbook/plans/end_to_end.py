@@ -19,7 +19,7 @@ from rollbook.plans.study import Study
 from rollbook.reconciliation.comparison import COMPARISON_COLUMNS, IS_DISCREPANCY, compare
 from rollbook.reports import pages, panel
 from rollbook.reports.profiles import SHOWN_YEARS
-from rollbook.session import materialize
+from rollbook.session import in_parallel, materialize
 from rollbook.sources.archives import latest_files
 from rollbook.sources.tables import Outputs, Stages
 
@@ -75,11 +75,15 @@ def verify_published_adm(spark: SparkSession, input_dir: str, output_dir: str |
     study = Study(spark, input_dir)
     stages = _stages(study, output_dir, "zip_archives", "sheet_rows", *RULE_TABLES, *REPORT_TABLES)
 
-    sheets = study.read("sheet_rows").selectExpr(*SHEET_COLUMNS).union(_archived_sheets(study, stages))
-    crosswalk, averages = _county_tables(study, stages, sheets)
-    recovered = stages.run("page_tables", lambda: _page_tables(study))
-    published = stages.run("panel", lambda: _pooled_panel(study, recovered), partition_by=["fy"])
+    def recompute() -> tuple[DataFrame, DataFrame]:
+        sheets = study.read("sheet_rows").selectExpr(*SHEET_COLUMNS).union(_archived_sheets(study, stages))
+        return _county_tables(study, stages, sheets)
 
+    def read_reports() -> DataFrame:
+        recovered = stages.run("page_tables", lambda: _page_tables(study))
+        return stages.run("panel", lambda: _pooled_panel(study, recovered), partition_by=["fy"])
+
+    (crosswalk, averages), published = in_parallel(spark, recompute, read_reports)
     comparison = stages.run(
         "comparison", lambda: compare(published, crosswalk, averages).selectExpr("source", *COMPARISON_COLUMNS)
     )
@@ -93,9 +97,8 @@ def _stages(study: Study, output_dir: str | None, *inputs: str) -> Stages:
 
 def _archived_sheets(study: Study, stages: Stages) -> DataFrame:
     archives = study.read("zip_archives")
-    files = stages.run(
-        "archive_files", lambda: latest_files(archives, name_contains("path", discovery.WORKBOOK_PHRASE))
-    )
+    could_be_chosen = name_contains("path", discovery.WORKBOOK_PHRASE)
+    files = stages.run("archive_files", lambda: latest_files(archives, with_content=could_be_chosen))
     return stages.run("archive_sheets", lambda: discovery.archived_sheets(archives, files)).selectExpr(*SHEET_COLUMNS)
 
 

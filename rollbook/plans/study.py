@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from rollbook.enrollment import cleaning, counties, identity, series
+from rollbook.enrollment import cleaning, counties, identity
 from rollbook.enrollment.ledger import ledger_entries
 from rollbook.enrollment.membership import Membership
 from rollbook.reconciliation.comparison import compare
@@ -44,8 +44,7 @@ class Study(Inputs):
 
     def directory(self) -> DataFrame:
         """Every pairing of a name and an id, with its years."""
-        packed = series.pack(self.printed_districts(measures=()), measures=())
-        return identity.directory(series.unpack(cleaning.with_ruled_ids(packed, self.key_rules)))
+        return identity.directory(self.districts(measures=()))
 
     def crosswalk(self) -> DataFrame:
         """The county crosswalk, for a job that needs nothing else from the sheets."""

@@ -51,7 +51,8 @@ def unmatched(panel: DataFrame, crosswalk: DataFrame, county_years: DataFrame) -
 
     A recomputed year is only missed if its state published something for it.
     """
-    published = materialize(with_county_ids(panel.selectExpr(*PANEL_KEY), crosswalk, "left").distinct())
+    printed = fold_county_case(panel).selectExpr(*PANEL_KEY).distinct()
+    published = materialize(lookup(printed, crosswalk, COUNTY_NAME, "left"))
     recomputed = materialize(project(county_years, *COUNTY_FY, recomputed="true"))
 
     names = aggregate(

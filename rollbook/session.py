@@ -5,8 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,3 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def in_parallel(spark: SparkSession, *branches: Callable[[], object]) -> list:
+    """Run independent branches of a job at once, so that one's small stages do not leave the cluster idle.
+
+    Every branch runs to its end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(branches)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+    return [branch.result() for branch in running]

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from rollbook.enrollment.audits import churn_estimates
 from rollbook.enrollment.identity import AmbiguousNameError, backfill_ids
 from rollbook.plans import enrollment, reconciliation
 from rollbook.plans.study import Study
@@ -116,3 +117,10 @@ def test_distinct_counts_are_close(spark, medium):
         ]
         expected.append((year, len(in_year), *(pytest.approx(count, rel=0.03) for count in counts)))
     assert sorted(map(tuple, enrollment.approx_distinct_districts(spark, medium).collect())) == expected
+
+
+def test_a_year_without_ids_counts_none(spark, state):
+    found = enrollment.approx_distinct_districts(spark, state).drop("n_rows", "names_in_year", "names_to_date")
+    assert_rows(found, [(2012, 1, 1), (2013, 6, 6), (2014, 6, 6), (2015, 1, 6), (2019, 1, 6)])
+    unruled = churn_estimates(Study(spark, state).printed_districts())
+    assert_rows(unruled.where("school_year = 2012"), [(2012, 5, 0, 5, 0, 5)])

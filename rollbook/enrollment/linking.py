@@ -14,7 +14,7 @@ from rollbook.enrollment.cleaning import GRADES, SHEET_ROW
 from rollbook.enrollment.identity import DISTRICT, HAS_ID, LACKS_ID, NAME, PAIRING
 from rollbook.functions.text import listed, quote
 from rollbook.operators.columns import aggregate, compute_once, project
-from rollbook.operators.joins import keep_hashes, lookup
+from rollbook.operators.joins import lookup, narrow_to
 from rollbook.session import materialize
 
 HELD_OUT_YEARS = 3
@@ -113,7 +113,7 @@ def _nominees(wanted: DataFrame, entries: DataFrame, profiles: DataFrame) -> Dat
     sightings = profiles.selectExpr(*DISTRICT, "inline(sightings)")
     offered = _name_keys(entries, DISTRICT).union(_profile_keys(sightings, DISTRICT))
     owners = aggregate(
-        keep_hashes(offered, asked, "key").groupBy("key", "state_id"),
+        narrow_to(offered, asked, ["key"]).groupBy("key", "state_id"),
         district_id="min(district_id)",
         shared="min(district_id) != max(district_id)",
     )

@@ -35,9 +35,15 @@ def broadcast_if_few(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
-def keep_hashes(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose 64-bit hash in ``column`` also occurs in ``wanted``."""
-    return rows.join(broadcast_if_few(materialize(wanted.select(column).distinct())), column, "left_semi")
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, without shuffling ``rows`` if those keys are few.
+
+    Only 64-bit hashes are compared, which bounds what is broadcast. So all rows of some other key may very
+    rarely come along, and the caller must not mind that.
+    """
+    key_hash = f"xxhash64({listed(keys)})"
+    hashes = broadcast_if_few(materialize(project(wanted, _key_hash=key_hash).distinct()))
+    return project(rows, "*", _key_hash=key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
 
 
 def with_single_row(rows: DataFrame, single: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,7 +20,8 @@ BRACKET_ACCURACY = 50_000
 def with_position(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which counts from 1 to ``group_size`` in ascending ``order`` (nulls last).
 
-    Without ``keys`` the whole table is one group. Keys are never null, and ``order`` tells rows apart.
+    Keys are never null, and ``order`` tells rows apart. Without ``keys`` the whole table is one group, and the
+    result's partitions follow one another in position order.
 
     A range shuffle cuts the sorted rows into even slices. Each slice is numbered on its own, and a group that
     spans several gets one offset per slice. The slices are stored because their bounds come from a sample, and

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
 from rollbook.operators.columns import project
-from rollbook.operators.joins import keep_hashes
+from rollbook.operators.joins import narrow_to
 from rollbook.session import materialize
 
 MAX_EDITS = 2
@@ -35,7 +35,7 @@ def close_spellings(queries: DataFrame, known: DataFrame, scope: Sequence[str])
     Both inputs are read more than once. Lengths and edits count code points.
     """
     probes = _probing_parts(queries, scope)
-    hits = materialize(keep_hashes(_own_parts(known, scope), probes, "signature"))
+    hits = materialize(narrow_to(_own_parts(known, scope), probes, ["signature"]))
 
     short_known = hits.where(f"length(known) <= {SHORT_NAME}").drop("signature").distinct()
     short_queries = queries.where(f"length(query) <= {SHORT_NAME + MAX_EDITS}")

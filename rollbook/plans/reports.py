@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.enrollment import cleaning
 from rollbook.models.capacity import MIN_SHOWN_ROWS, MODEL
 from rollbook.operators import unparsed
-from rollbook.operators.ordering import with_position
 from rollbook.plans.study import Study
 from rollbook.reports import audits, manifest, panel, profiles
 from rollbook.session import materialize
@@ -33,9 +32,8 @@ def export_panel_csv(spark: SparkSession, input_dir: str, output_dir: str | None
     Replaces the export ``panel_csv``.
     """
     rows = materialize(Study(spark, input_dir).panel())
-    numbered = with_position(rows, ["fy", *panel.REPORT_ROW])
     export = CsvExport(spark, Outputs(spark, output_dir).path("panel_csv"))
-    export.write(numbered.selectExpr("position", "state_id", "county", *panel.MEASURES, "fy"), order="position")
+    export.write(rows, order=["fy", *panel.REPORT_ROW], columns=["state_id", "county", *panel.MEASURES, "fy"])
     return export.read(never_null=["county"])
 
 

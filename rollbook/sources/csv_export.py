@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.numbers import MISSING_TEXT
+from rollbook.operators.ordering import with_position
 from rollbook.sources.tables import Commits, Manifest
 
 # Fixing the line separator keeps a carriage return inside a field from being taken for one.
@@ -32,13 +33,17 @@ class CsvExport:
         self._spark = spark
         self.commits = Commits(spark, location)
 
-    def write(self, rows: DataFrame, order: str) -> CsvExport:
-        """Write files that, taken in name order, hold ``rows`` by the column ``order``."""
-        too_many = int(self._spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
-        ranged = rows.repartitionByRange(MAX_FILES, order) if too_many else rows.repartitionByRange(order)
+    def write(self, rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> CsvExport:
+        """Write each row's ``position`` by ``order``, and its ``columns``, to files whose names sort alike.
+
+        The slices in which the rows are numbered become the files, so they are shuffled only once.
+        """
+        if int(self._spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES:
+            raise ValueError(f"an ordered export needs spark.sql.shuffle.partitions of at most {MAX_FILES}")
+        numbered = with_position(rows, order).selectExpr("position", *columns).sortWithinPartitions("position")
         number = self.commits.next_number()
-        ranged.sortWithinPartitions(order).write.options(**CSV_FORMAT).csv(self.commits.path(number))
-        self.commits.finish(number, Manifest(rows.schema.jsonValue(), rows.columns, base=[number]))
+        numbered.write.options(**CSV_FORMAT).csv(self.commits.path(number))
+        self.commits.finish(number, Manifest(numbered.schema.jsonValue(), numbered.columns, base=[number]))
         return self
 
     @property

@@ -8,7 +8,7 @@ from rollbook.functions.conditions import first_match
 from rollbook.functions.numbers import total
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import narrow_to
 from rollbook.operators.ordering import with_previous
 from rollbook.operators.screening import Screened
 from rollbook.session import materialize
@@ -47,7 +47,7 @@ def stream_delivery_sessions(
         spans, touched = _spans(batch, gap), None
         if deliveries.exists:
             spans = materialize(spans)
-            touched = deliveries.read().join(spans, "office_id", "left_semi")
+            touched = narrow_to(deliveries.read(), spans, ["office_id"])
             spans = spans.unionByName(touched)
         deliveries.upsert(_joined_spans(spans, gap), deletes=touched, label=label)
 
@@ -107,7 +107,8 @@ def stream_archive_ingest(
             members.append(screened.accepting("path IS NOT NULL"), label)
         downloads = _downloads(unpacked)
         if log.exists:
-            neighbours = lookup(log.read(), unpacked.selectExpr(*DOWNLOAD_SERIES).distinct(), DOWNLOAD_SERIES, "semi")
+            downloads = materialize(downloads)
+            neighbours = narrow_to(log.read(), downloads, DOWNLOAD_SERIES)
             downloads = downloads.unionByName(neighbours.drop("status")).distinct()
         log.upsert(_with_status(downloads))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.numbers import total
 from rollbook.models.capacity import MODEL, estimates
 from rollbook.operators.columns import aggregate
+from rollbook.operators.joins import narrow_to
 from rollbook.plans.study import Study
 from rollbook.reconciliation.comparison import COMPARISON_COLUMNS, IS_DISCREPANCY, compare
 from rollbook.reports.panel import STATE_YEAR, clean_panel
@@ -61,7 +62,7 @@ def _tally(matched: DataFrame) -> DataFrame:
 
 def _added_to(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return aggregate(
-        stored.join(counts, "report_id", "left_semi").unionByName(counts).groupBy(*REPORT),
+        narrow_to(stored, counts, ["report_id"]).unionByName(counts).groupBy(*REPORT),
         n_matched="sum(n_matched)",
         n_alerts="sum(n_alerts)",
         net_diff="sum(net_diff)",

@@ -11,6 +11,7 @@ from rollbook.enrollment.membership import Membership
 from rollbook.enrollment.reissues import EditionTable
 from rollbook.functions.numbers import total
 from rollbook.operators.columns import aggregate
+from rollbook.operators.joins import narrow_to
 from rollbook.operators.screening import Screened
 from rollbook.plans.study import Study
 from rollbook.session import materialize
@@ -69,7 +70,7 @@ def stream_county_rolling_adm(
         sums = county_sums(batch)
         if averages.exists:
             sums = materialize(sums)
-            touched = averages.read().join(sums, list(COUNTY), "left_semi").selectExpr(*sums.columns)
+            touched = narrow_to(averages.read(), sums, COUNTY).selectExpr(*sums.columns)
             sums = aggregate(touched.union(sums).groupBy(*COUNTY_YEAR), adm="sum(adm)")
         averages.upsert(counties.rolling_averages(sums), label=label)
 

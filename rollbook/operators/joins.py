@@ -14,6 +14,12 @@ from rollbook.session import materialize
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the ``keys`` in the types that ``rows`` gives them, since equal values hash alike only then."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({listed(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key_hash"
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split across tasks.
 
@@ -22,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aggregated by ``keys``, or the result is aggregated by them next. Joining on the hash of the keys as
     well gives the join a shuffle of its own. Spark still broadcasts a side that it finds small enough.
     """
-    key_hash = f"xxhash64({listed(keys)}) AS _key_hash"
+    key_hash = _key_hash(rows, keys)
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
@@ -41,9 +47,9 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     Only 64-bit hashes are compared, which bounds what is broadcast. So all rows of some other key may very
     rarely come along, and the caller must not mind that.
     """
-    key_hash = f"xxhash64({listed(keys)})"
-    hashes = broadcast_if_few(materialize(project(wanted, _key_hash=key_hash).distinct()))
-    return project(rows, "*", _key_hash=key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    key_hash = _key_hash(rows, keys)
+    hashes = broadcast_if_few(materialize(wanted.selectExpr(key_hash).distinct()))
+    return rows.selectExpr("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
 
 
 def with_single_row(rows: DataFrame, single: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -28,6 +28,10 @@ PARTS = MAX_EDITS + 1
 # Known names up to this many characters are paired by deletions, longer ones by parts.
 SHORT_NAME = 48
 
+# A name yields some hundred deletions, so the names are shared out by number and not by their few bytes.
+NAMES_PER_TASK = 10_000
+MAX_TASKS = 100_000
+
 
 def close_spellings(queries: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every ``query`` and ``known`` name of one ``scope`` within two edits, with their ``distance``.
@@ -41,8 +45,9 @@ def close_spellings(queries: DataFrame, known: DataFrame, scope: Sequence[str])
     short_queries = queries.where(f"length(query) <= {SHORT_NAME + MAX_EDITS}")
     long_known = hits.where(f"length(known) > {SHORT_NAME}")
     long_queries = probes.where(f"length(query) > {SHORT_NAME - MAX_EDITS}")
-    left = _deletions(short_queries, scope, "query").unionByName(long_queries)
-    right = _deletions(short_known, scope, "known").unionByName(long_known)
+    n_tasks = min(1 + max(hits.count(), queries.count()) // NAMES_PER_TASK, MAX_TASKS)
+    left = _deletions(short_queries.repartition(n_tasks), scope, "query").unionByName(long_queries)
+    right = _deletions(short_known.repartition(n_tasks), scope, "known").unionByName(long_known)
 
     # Spark underestimates exploded rows, so neither side may be broadcast on the strength of its estimate.
     candidates = left.join(right.hint("merge"), ["signature", *scope])

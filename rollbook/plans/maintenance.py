@@ -60,15 +60,12 @@ def district_name_history(spark: SparkSession, input_dir: str, output_dir: str |
     """Keep a dimension of district names with their periods of validity.
 
     Maintains the table ``district_names``. The first run stores all years but the latest; every run then
-    merges the years that the table does not cover yet.
+    merges the years that are newer than what each district's own history covers.
     """
     names = materialize(history.yearly_names(Study(spark, input_dir).districts(measures=())))
     dimension = Outputs(spark, output_dir).table("district_names", key=history.VERSION)
     if not dimension.exists:
         dated = with_single_row(names, aggregate(names, latest="max(school_year)"), ["latest"])
         dimension.replace(history.name_versions(dated.where("school_year < latest")))
-
-    stored = dimension.read()
-    dated = with_single_row(names, aggregate(stored, loaded="max(last_seen)"), ["loaded"])
-    arrivals = dated.where("loaded IS NULL OR school_year >= loaded")
-    return dimension.upsert(history.name_versions(arrivals, stored)).read()
+        names = dated.where("school_year = latest")
+    return dimension.upsert(history.name_versions(names, dimension.read())).read()

@@ -64,10 +64,9 @@ def test_a_refresh_reports_each_change_once_and_ends_at_the_full_recomputation(s
     assert_matches_definition(outputs.table("county_adm").read(), "county_rolling_adm", merged)
 
 
-def test_name_history_catches_up_and_merging_again_changes_nothing(spark, messy, tmp_path):
-    early = [row for row in table_rows(messy, "sheet_rows") if row[2] <= 2016]
-    maintenance.district_name_history(spark, copy_delivery(messy, tmp_path / "early", sheet_rows=early), str(tmp_path))
+def test_name_history_catches_up_on_late_states_and_merging_again_changes_nothing(spark, messy, tmp_path):
+    punctual = [row for row in table_rows(messy, "sheet_rows") if row[2] <= 2016 or row[0] == 9002]
+    maintenance.district_name_history(spark, copy_delivery(messy, tmp_path / "in", sheet_rows=punctual), str(tmp_path))
     for _ in range(2):
-        assert_matches_definition(
-            maintenance.district_name_history(spark, messy, str(tmp_path)), "district_name_history", messy
-        )
+        found = maintenance.district_name_history(spark, messy, str(tmp_path))
+        assert_matches_definition(found, "district_name_history", messy)

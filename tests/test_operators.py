@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.operators import columns
 from rollbook.operators.components import smallest_connected
-from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.joins import broadcast_if_few, lookup, narrow_to
 from rollbook.operators.ordering import descending_ranks, exact_medians, with_position, with_previous
 from rollbook.operators.spelling import SHORT_NAME, close_spellings
 from tests.brute_force import edit_distance
@@ -79,6 +79,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(spreads)
 
 
+def test_keys_match_across_integer_types(spark):
+    wide, narrow = spark.sql("SELECT explode(array(1L, 2L, 9999999999L)) AS key"), spark.sql("SELECT 2 AS key")
+    for rows, other in [(wide, narrow), (narrow, wide)]:
+        assert_rows(lookup(rows, other, ["key"]), [(2,)])
+        assert_rows(narrow_to(rows, other, ["key"]), [(2,)])
+
+
 @pytest.mark.parametrize(("max_broadcast", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_below_the_bound(spark, max_broadcast, join):
     with session_settings(spark, AS_ON_A_CLUSTER):

@@ -45,8 +45,13 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--quarantine", action="store_true", help="print what was set aside instead")
     show.set_defaults(handler=_show)
 
+    locate = commands.add_parser("locate", help="print the folder in which other tools find a table's current rows")
+    locate.add_argument("table", help="the table's folder")
+    locate.set_defaults(handler=_locate)
+
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    for command in (run, show, locate):
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
@@ -79,6 +84,10 @@ def _show(options: argparse.Namespace) -> None:
     (table.quarantine() if options.quarantine else table.read()).show(options.rows, truncate=False)
 
 
+def _locate(options: argparse.Namespace) -> None:
+    print(Table(build_session(options.master), options.table).current_folder())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rollbook.enrollment.cleaning import TITLE_ROWS
+from rollbook.enrollment.cleaning import SHEET, TITLE_ROWS
 from rollbook.functions.conditions import first_match
 from rollbook.functions.paths import depth, leading_segments, name_contains, year_folder
 from rollbook.functions.text import listed, quote
 from rollbook.operators.columns import aggregate, project
 from rollbook.operators.ordering import with_position
 from rollbook.operators.screening import Screened
+from rollbook.session import materialize
+from rollbook.sources.archives import open_members
+from rollbook.sources.landing import list_files, list_folders
 from rollbook.sources.workbooks import read_workbooks
 
 # The enrollment workbook has this in its name. An office publishes one for each of these school years.
@@ -20,7 +24,9 @@ WORKBOOK_PHRASE = "table 7"
 SCHOOL_YEARS = tuple(range(2012, 2025))
 
 STORE_FOLDER = "enrollment"
+YEAR_FOLDER = r"\A(0|-?[1-9][0-9]*)/[^/]*[0-9]{2}\z"
 OFFICE_YEAR = ("office_id", "year_folder")
+WORKBOOK_LABELS = ("state_id", *SHEET, "path")
 
 
 def enrollment_files(listing: DataFrame) -> DataFrame:
@@ -79,17 +85,13 @@ def workbook_manifest(folders: DataFrame, school_years: Sequence[int] = SCHOOL_Y
 
 
 def archived_sheets(archives: DataFrame, files: DataFrame, phrase: str = WORKBOOK_PHRASE) -> Screened:
-    """The rows of the one enrollment workbook in each office's year, among the unpacked ``files``.
+    """The rows of the one enrollment workbook in each office's year, among the archives' latest ``files``.
 
     A downloaded year with no candidate, several, or an unreadable one is quarantined.
     """
-    candidates = aggregate(
-        data_folders(files.selectExpr("office_id", "path"), 1, phrase).groupBy(*OFFICE_YEAR),
-        n_matches="sum(n_matches)",
-        path="min(path)",
-    )
-    chosen = files.join(candidates.where("n_matches = 1"), ["office_id", "path"], "left_semi")
-    sheets = read_workbooks(chosen.selectExpr("state_id", "office_id", "school_year", "path", "content"), TITLE_ROWS)
+    candidates = materialize(_candidates(data_folders(files, 1, phrase), OFFICE_YEAR))
+    chosen = materialize(files.join(candidates.where("n_matches = 1"), ["office_id", "path"], "left_semi"))
+    sheets = read_workbooks(partial(open_members, archives, chosen), WORKBOOK_LABELS, TITLE_ROWS)
 
     downloaded = project(archives, "state_id", "office_id", "school_year", year_folder=year_folder("school_year"))
     unusable = project(
@@ -98,3 +100,31 @@ def archived_sheets(archives: DataFrame, files: DataFrame, phrase: str = WORKBOO
         reason=first_match(_match_problem("coalesce(n_matches, 0)")),
     ).where("reason IS NOT NULL")
     return Screened(sheets.rows.unionByName(unusable, allowMissingColumns=True), sheets.columns, sheets.evidence)
+
+
+def workbooks_in_folders(root: str, states: DataFrame, phrase: str = WORKBOOK_PHRASE) -> Screened:
+    """The one enrollment workbook of each ``<root>/<office_id>/<year folder>``, given the offices' ``states``.
+
+    A year folder's name ends in the last two digits of its school year; other folders are passed over. A year
+    with no candidate or several, or of an office without a state, is quarantined.
+    """
+    office, school_year = "try_cast(substring_index({}, '/', 1) AS bigint)", "2000 + int(right({}, 2))"
+    folders = materialize(list_folders(states.sparkSession, root, depth=2).where(f"folder RLIKE {quote(YEAR_FOLDER)}"))
+    files = project(
+        list_files(folders, root),
+        office_id=office.format("location"),
+        path="substring(location, instr(location, '/') + 1)",
+    )
+    dated = project(data_folders(materialize(files), 1, phrase), "*", school_year=school_year.format("year_folder"))
+    years = project(folders, office_id=office.format("folder"), school_year=school_year.format("folder")).distinct()
+    found = project(
+        years.join(_candidates(dated, SHEET), list(SHEET), "left").join(states, "office_id", "left"),
+        *WORKBOOK_LABELS,
+        location="concat(office_id, '/', path)",
+        reason=first_match({"unknown_office": "state_id IS NULL", **_match_problem("coalesce(n_matches, 0)")}),
+    )
+    return Screened(found, (*WORKBOOK_LABELS, "location"), SHEET)
+
+
+def _candidates(folders: DataFrame, year: Sequence[str]) -> DataFrame:
+    return aggregate(folders.groupBy(*year), n_matches="sum(n_matches)", path="min(path)")

@@ -36,7 +36,7 @@ def expand_rows(
                 for result in expand(*(value.as_py() for value in values)):
                     origins.append(origin)
                     results.append(result)
-                    size += sum(len(value) for value in result if isinstance(value, bytes))
+                    size += sum(len(value) for value in result if isinstance(value, (bytes, list)))
                     if len(results) >= BATCH_ROWS or size >= BATCH_BYTES:
                         yield assemble(batch, origins, results)
                         origins, results, size = [], [], 0

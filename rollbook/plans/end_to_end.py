@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import discovery
+from rollbook.enrollment import discovery, identity
 from rollbook.enrollment.cleaning import clean_sheets
 from rollbook.enrollment.membership import Membership
 from rollbook.enrollment.reissues import SHEET_COLUMNS
-from rollbook.functions.paths import name_contains
 from rollbook.models import capacity
 from rollbook.operators.columns import project
 from rollbook.operators.screening import Screened
@@ -36,7 +34,7 @@ def archives_to_county_adm(spark: SparkSession, input_dir: str, output_dir: str
     """
     study = Study(spark, input_dir)
     stages = _stages(study, output_dir, "zip_archives", *RULE_TABLES)
-    return _county_tables(study, stages, _archived_sheets(study, stages))[1]
+    return _county_tables(study, stages, _archived_sheets(study, stages), ["archive_sheets"])[1]
 
 
 def reports_to_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,39 +73,47 @@ def verify_published_adm(spark: SparkSession, input_dir: str, output_dir: str |
     study = Study(spark, input_dir)
     stages = _stages(study, output_dir, "zip_archives", "sheet_rows", *RULE_TABLES, *REPORT_TABLES)
 
-    def recompute() -> tuple[DataFrame, DataFrame]:
+    def recompute() -> list[DataFrame]:
         sheets = study.read("sheet_rows").selectExpr(*SHEET_COLUMNS).union(_archived_sheets(study, stages))
-        return _county_tables(study, stages, sheets)
+        return _county_tables(study, stages, sheets, ["archive_sheets", "sheet_rows"])
 
     def read_reports() -> DataFrame:
-        recovered = stages.run("page_tables", lambda: _page_tables(study))
-        return stages.run("panel", lambda: _pooled_panel(study, recovered), partition_by=["fy"])
+        recovered = stages.run("page_tables", ["report_fragments", "report_plan"], lambda: _page_tables(study))
+        return stages.run("panel", ["page_tables", "report_rows"], lambda: _pooled_panel(study, recovered), ["fy"])
+
+    def line_up() -> DataFrame:
+        return compare(published, crosswalk, averages).selectExpr("source", *COMPARISON_COLUMNS)
 
     (crosswalk, averages), published = in_parallel(spark, recompute, read_reports)
-    comparison = stages.run(
-        "comparison", lambda: compare(published, crosswalk, averages).selectExpr("source", *COMPARISON_COLUMNS)
-    )
-    return stages.run("discrepancies", lambda: comparison.where(IS_DISCREPANCY))
+    comparison = stages.run("comparison", ["panel", "county_adm"], line_up)
+    return stages.run("discrepancies", ["comparison"], lambda: comparison.where(IS_DISCREPANCY))
 
 
 def _stages(study: Study, output_dir: str | None, *inputs: str) -> Stages:
     study.check(*inputs)
-    return Stages(Outputs(study.spark, output_dir), study.fingerprint(*inputs))
+    return Stages(Outputs(study.spark, output_dir), study.fingerprints(*inputs))
 
 
 def _archived_sheets(study: Study, stages: Stages) -> DataFrame:
     archives = study.read("zip_archives")
-    could_be_chosen = name_contains("path", discovery.WORKBOOK_PHRASE)
-    files = stages.run("archive_files", lambda: latest_files(archives, with_content=could_be_chosen))
-    return stages.run("archive_sheets", lambda: discovery.archived_sheets(archives, files)).selectExpr(*SHEET_COLUMNS)
+    files = stages.run("archive_files", ["zip_archives"], lambda: latest_files(archives))
+    sheets = stages.run("archive_sheets", ["archive_files"], lambda: discovery.archived_sheets(archives, files))
+    return sheets.selectExpr(*SHEET_COLUMNS)
+
 
+def _county_tables(study: Study, stages: Stages, sheets: DataFrame, sources: list[str]) -> list[DataFrame]:
+    """Store the districts of the ``sheets``, and return the stored crosswalk and county averages."""
+    rules = study.key_rules
+    districts = stages.run("districts", [*sources, "key_rules"], lambda: clean_sheets(sheets, rules), ["school_year"])
 
-def _county_tables(study: Study, stages: Stages, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the districts, and return the stored crosswalk and county averages."""
-    districts = stages.run("districts", lambda: clean_sheets(sheets, study.key_rules), partition_by=["school_year"])
-    membership = cache(lambda: Membership(districts, study.key_rules, study.ledger))
-    crosswalk = stages.run("crosswalk", lambda: membership().crosswalk)
-    return crosswalk, stages.run("county_adm", lambda: membership().averages(), partition_by=["fy"])
+    def averages() -> DataFrame:
+        return Membership(districts, rules, study.ledger, ids_are_ruled=True).averages()
+
+    return in_parallel(
+        study.spark,
+        lambda: stages.run("crosswalk", ["districts"], lambda: identity.crosswalk(districts, rules)),
+        lambda: stages.run("county_adm", ["districts", *RULE_TABLES], averages, ["fy"]),
+    )
 
 
 def _page_tables(study: Study) -> Screened:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrollment import discovery
-from rollbook.enrollment.cleaning import TITLE_ROWS
-from rollbook.operators.columns import project
+from rollbook.enrollment.cleaning import MEASURES, SHEET, SHEET_ROW, TITLE_ROWS, clean_sheets
+from rollbook.functions.paths import leading_segments
+from rollbook.operators.columns import aggregate, project
 from rollbook.operators.screening import Screened
 from rollbook.reports import manifest, pages
+from rollbook.session import materialize
 from rollbook.sources import archives, landing, workbooks
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.tables import Outputs
@@ -22,13 +25,13 @@ def land_archives(spark: SparkSession, input_dir: str, output_dir: str | None =
     The files go to ``files/<office_id>/<year folder>``. Replaces the tables ``landed_files``, whose
     quarantine holds the unusable archives, and ``file_catalog``, which is made by listing the folders.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs, downloads = Outputs(spark, output_dir), Inputs(spark, input_dir).read("zip_archives")
     root = outputs.path("files")
-    files = archives.latest_files(Inputs(spark, input_dir).read("zip_archives"))
-    landed = outputs.publish("landed_files", landing.write_files(files, root))
-    listed = landing.list_files(landed.select("folder").distinct(), root)
-    catalog = outputs.publish("file_catalog", landed.drop("size_bytes", "folder").join(listed, "location"))
-    return catalog.selectExpr(*archives.FILE_COLUMNS, "sha256")
+    latest = outputs.publish("landed_files", archives.latest_files(downloads))
+    written = materialize(landing.write_files(downloads, latest, root).select("office_id", "path", "location"))
+    listed = landing.list_files(project(written, folder=leading_segments("location", 2)).distinct(), root)
+    described = latest.drop("size_bytes", "member_no").join(written, ["office_id", "path"])
+    return outputs.publish("file_catalog", described.join(listed, "location")).selectExpr(*archives.FILE_COLUMNS)
 
 
 def read_sheets(
@@ -38,12 +41,39 @@ def read_sheets(
 
     Replaces the table ``workbook_rows``, whose quarantine holds the unreadable and the legacy workbooks.
     """
-    files = archives.latest_files(Inputs(spark, input_dir).read("zip_archives"), workbooks.IS_WORKBOOK).accepted
-    books = files.where(workbooks.IS_WORKBOOK).selectExpr("office_id", "path", "school_year", "content")
-    rows = Outputs(spark, output_dir).publish("workbook_rows", workbooks.read_workbooks(books, skip_rows))
+    downloads = Inputs(spark, input_dir).read("zip_archives")
+    books = materialize(archives.latest_files(downloads).accepted.where(workbooks.IS_WORKBOOK))
+    sheets = workbooks.read_workbooks(partial(archives.open_members, downloads, books), [*SHEET, "path"], skip_rows)
+    rows = Outputs(spark, output_dir).publish("workbook_rows", sheets)
     return rows.selectExpr("office_id", "path", "row_no", "school_year", "cells")
 
 
+def folders_to_districts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    root: str | None = None,
+    phrase: str = discovery.WORKBOOK_PHRASE,
+) -> DataFrame:
+    """Find, decode and clean the enrollment workbooks that lie unpacked in folders.
+
+    Reads ``<root>/<office_id>/<year folder>``, by default under ``files`` in the input folder. An office's state
+    is its lowest in ``zip_archives``. Replaces ``folder_workbooks``, ``folder_sheets`` and ``folder_districts``,
+    whose quarantines hold the years without one workbook, the unreadable ones and the rows of unknown width.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    root = root or f"{inputs.folder}/files"
+    states = aggregate(inputs.read("zip_archives").groupBy("office_id"), state_id="min(state_id)")
+    books = outputs.publish("folder_workbooks", discovery.workbooks_in_folders(root, states, phrase))
+
+    # The manifest is tiny beside the files that it names, so its size is no guide to the number of tasks.
+    open_each = partial(landing.open_files, books.repartition(spark.sparkContext.defaultParallelism), root)
+    sheets = workbooks.read_workbooks(open_each, discovery.WORKBOOK_LABELS, TITLE_ROWS)
+    districts = clean_sheets(outputs.publish("folder_sheets", sheets), inputs.read("key_rules"), carry=["path"])
+    stored = outputs.publish("folder_districts", districts, partition_by=["school_year"])
+    return stored.selectExpr(*SHEET_ROW, "path", "state_id", "district_id", "name", *MEASURES)
+
+
 def resolve_data_dirs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the folders of each office's store that hold a school year's workbooks."""
     folders = discovery.store_folders(Inputs(spark, input_dir).read("file_listing"))
@@ -93,14 +123,12 @@ def assemble_page_tables(
     return pages.page_tables(Inputs(spark, input_dir).read("report_fragments"), line_gap, min_fragments)
 
 
-def extract_pdf_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pdfs: DataFrame | None = None
-) -> DataFrame:
-    """Extract the table on each planned page of the landed PDF reports as rows of text cells.
+def extract_pdf_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the table on each planned page of the PDF reports as rows of text cells.
 
-    Reads ``reports/<report_id>.pdf`` in the input folder, unless ``pdfs`` has the ``report_id`` and ``content``.
-    Replaces the table ``pdf_tables``, whose quarantine holds the planned pages that yield no table.
+    Starts from the positioned text that a PDF extractor has delivered as ``report_fragments``. Replaces the
+    table ``pdf_tables``, whose quarantine holds the planned pages of those reports that yield no table.
     """
     inputs = Inputs(spark, input_dir)
-    tables = pages.pdf_tables(inputs.report_files() if pdfs is None else pdfs, inputs.read("report_plan"))
+    tables = pages.planned_tables(inputs.read("report_fragments"), inputs.read("report_plan"))
     return Outputs(spark, output_dir).publish("pdf_tables", tables)

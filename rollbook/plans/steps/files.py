@@ -44,4 +44,4 @@ def download_folders(spark: SparkSession, input_dir: str) -> DataFrame:
 def archive_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every file of every download before any is overwritten, and a reason for each unusable download."""
     members = expand_archives(Inputs(spark, input_dir).read("zip_archives"))
-    return members.selectExpr("archive_id", "path", "size_bytes", "sha2(content, 256) AS sha256", "reason")
+    return members.selectExpr("archive_id", "path", "size_bytes", "sha256", "reason")

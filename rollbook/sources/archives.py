@@ -1,32 +1,40 @@
-"""Unpack downloaded ZIP archives into one row per file."""
+"""Read downloaded ZIP archives.
+
+A first pass checks each archive and describes its files. Jobs choose among these descriptions, and a second pass
+opens only the chosen files. Both read a file as a stream, so none is too large and none is ever shuffled.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.functions.paths import year_folder
 from rollbook.functions.windows import over
-from rollbook.operators.columns import assign, project
+from rollbook.operators.columns import aggregate, project
 from rollbook.operators.expansion import expand_rows
+from rollbook.operators.joins import MAX_BROADCAST_ROWS
 from rollbook.operators.screening import Screened
 
 ARCHIVE_COLUMNS = ("archive_id", "state_id", "office_id", "school_year", "landed_at")
-FILE_COLUMNS = ("office_id", "path", "state_id", "school_year", "archive_id", "size_bytes")
+FILE_COLUMNS = ("office_id", "path", "state_id", "school_year", "archive_id", "size_bytes", "sha256")
 
 MEMBER_FIELDS = pa.schema(
     {
         "member_no": pa.int32(),
-        "member": pa.string(),
+        "path": pa.string(),
         "size_bytes": pa.int64(),
-        "content": pa.binary(),
+        "sha256": pa.string(),
         "reason": pa.string(),
     }
 )
@@ -44,69 +52,84 @@ ZIP_ERRORS = (
     ValueError,
 )
 MEMBER_SIGNATURE = b"PK\x03\x04"
-READ_CHUNK_BYTES = 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
-# A Spark row cannot hold 2 GiB.
-MAX_MEMBER_BYTES = 2_000_000_000
+# Makes rows of a file, given its name and a stream of its bytes.
+FileStep = Callable[[str, BinaryIO], Iterable[tuple]]
 
 
-def _verified(content: bytes) -> zipfile.ZipFile:
-    """Open an archive and check every member's checksum, without holding any member in memory."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    # A workbook is itself a ZIP. In a cut-off archive, its directory can be found in place of the lost one.
-    if content.startswith(MEMBER_SIGNATURE) and all(entry.header_offset for entry in archive.infolist()):
-        raise zipfile.BadZipFile("the directory does not list the first member")
-    for entry in archive.infolist():
-        with archive.open(entry) as member:
-            while member.read(READ_CHUNK_BYTES):
-                pass
-    return archive
+def chunks(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(stream.read, CHUNK_BYTES), b"")
+
 
+def _size_and_digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, str]:
+    size, digest = 0, hashlib.sha256()
+    with archive.open(entry) as member:
+        for chunk in chunks(member):
+            size += len(chunk)
+            digest.update(chunk)
+    return size, digest.hexdigest()
 
-def _no_member(reason: str | None) -> tuple:
-    return None, None, None, None, reason
 
+def _no_member(reason: str | None) -> list[tuple]:
+    return [(None, None, None, None, reason)]
 
-def _members(content: bytes | None) -> Iterator[tuple]:
+
+def _members(folder: str, content: bytes | None) -> list[tuple]:
     if content is None:
-        yield _no_member("missing")
-        return
+        return _no_member("missing")
     try:
-        archive = _verified(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        measured = [_size_and_digest(archive, entry) for entry in archive.infolist()]
     except ZIP_ERRORS:
-        yield _no_member("unreadable")
-        return
-    files = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
+        return _no_member("unreadable")
+    # A workbook is itself a ZIP. In a cut-off archive, its directory can be found in place of the lost one.
+    if content.startswith(MEMBER_SIGNATURE) and all(entry.header_offset for entry in archive.infolist()):
+        return _no_member("unreadable")
     if any(name.startswith("/") or ".." in name.split("/") for name in archive.namelist()):
-        yield _no_member("unsafe_name")
-    elif any(entry.file_size > MAX_MEMBER_BYTES for entry in files):
-        yield _no_member("too_large")
-    elif not files:
-        yield _no_member(None)
-    else:
-        for member_no, entry in enumerate(files):
-            data = archive.read(entry)
-            yield member_no, entry.filename, len(data), data, None
+        return _no_member("unsafe_name")
+    files = [(number, name) for number, name in enumerate(archive.namelist()) if not name.endswith("/")]
+    return [(number, f"{folder}/{name}", *measured[number], None) for number, name in files] or _no_member(None)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row per file in each archive, with its ``path`` inside the folder of its school year.
+    """The size and SHA-256 of each file in each archive, with its ``path`` inside the folder of its school year.
 
-    Every archive leaves a trace: one that is empty or unusable gives a single row without a member, the
+    Every archive leaves a trace: one that is empty or unusable gives a single row without a path, the
     latter with a ``reason``. An archive is used whole or not at all.
     """
-    members = expand_rows(archives, ["content"], _members, MEMBER_FIELDS)
-    return project(members, "*", path=f"concat({year_folder('school_year')}, '/', member)")
+    named = project(archives, "*", year_folder=year_folder("school_year"))
+    return expand_rows(named, ["year_folder", "content"], _members, MEMBER_FIELDS)
 
 
-def latest_files(archives: DataFrame, with_content: str = "true") -> Screened:
-    """Each office's files after all downloads, a later one overwriting an earlier one's file of that path.
-
-    Only the files that meet the condition ``with_content`` carry their bytes through the shuffle.
-    """
+def latest_files(archives: DataFrame) -> Screened:
+    """Each office's files after all downloads, a later one overwriting an earlier one's file of that path."""
     members = expand_archives(archives).where("path IS NOT NULL OR reason IS NOT NULL")
-    slim = assign(members, content=f"IF({with_content}, content, NULL)", slot="coalesce(path, string(archive_id))")
+    slotted = project(members, "*", slot="coalesce(path, string(archive_id))")
     # Spark cuts each group down to its first row before the shuffle, so endless repeats cost nothing.
     recency = over(["office_id", "slot"], "landed_at DESC, archive_id DESC, member_no DESC")
-    latest = project(slim, "*", recency=f"row_number() {recency}").where("recency = 1")
-    return Screened(latest.drop("slot", "recency"), (*FILE_COLUMNS, "content"), ARCHIVE_COLUMNS)
+    latest = project(slotted, "*", recency=f"row_number() {recency}").where("recency = 1")
+    return Screened(latest.drop("slot", "recency"), (*FILE_COLUMNS, "member_no"), ARCHIVE_COLUMNS)
+
+
+def open_members(
+    archives: DataFrame, files: DataFrame, step: FileStep, fields: pa.Schema, owner: str = "office_id"
+) -> DataFrame:
+    """Each archive's columns and the ``path`` of each of its ``files``, with the ``fields`` that ``step`` makes of it.
+
+    ``files`` are stored rows of ``expand_archives``. The step knows a file as ``<owner>/<path>``. The archives
+    stay where they are read, unless the files are too many to broadcast their numbers.
+    """
+
+    def visit(owner_name: str, folder: str, content: bytes, numbers: list[int]) -> Iterator[tuple]:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for entry in map(archive.infolist().__getitem__, sorted(numbers)):
+            path = f"{folder}/{entry.filename}"
+            with archive.open(entry) as member:
+                yield from ((path, *row) for row in step(f"{owner_name}/{path}", member))
+
+    wanted = aggregate(files.groupBy("archive_id"), numbers="collect_list(member_no)")
+    opened = archives.join(wanted.hint("broadcast" if files.count() <= MAX_BROADCAST_ROWS else "merge"), "archive_id")
+    named = project(opened, "*", owner=f"string({owner})", year_folder=year_folder("school_year"))
+    results = fields.insert(0, pa.field("path", pa.string()))
+    return expand_rows(named, ["owner", "year_folder", "content", "numbers"], visit, results)

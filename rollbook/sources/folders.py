@@ -31,11 +31,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path())]
 
-    def stamp(self, name: str) -> tuple[int, int]:
-        """The total size and the modification time of an entry."""
-        path = self._path(name)
-        size = self._files.getContentSummary(path).getLength()
-        return size, self._files.getFileStatus(path).getModificationTime()
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

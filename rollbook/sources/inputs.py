@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.folders import Folder
-from rollbook.sources.raw_files import scan_reports
+from rollbook.functions.text import quote
+from rollbook.operators.columns import aggregate, project
 
 SCHEMAS = {
     "sheet_rows": """state_id bigint, office_id bigint, school_year int, row_no int,
@@ -58,12 +58,6 @@ class Inputs:
         # A plain path would have to be a folder; a pattern matches a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def report_files(self) -> DataFrame:
-        """The ``report_id`` and ``content`` of the files ``reports/<report_id>.pdf``, if there are any."""
-        if not Folder(self.spark, self.folder).has("reports"):
-            return self.spark.createDataFrame([], "report_id bigint, content binary")
-        return scan_reports(self.spark, f"{self.folder}/reports")
-
     def check(self, *names: str) -> None:
         """Raise one error that lists every absent table and every absent or mistyped column."""
         problems = [problem for name in names for problem in self._problems(name)]
@@ -81,11 +75,9 @@ class Inputs:
             if found.get(column) != declared
         ]
 
-    def fingerprint(self, *names: str) -> str:
-        """A digest of the tables' file names, sizes and times, which changes when a delivery does."""
-        folder = Folder(self.spark, self.folder)
-        digest = hashlib.sha256()
-        for name in names:
-            state = (sorted(self.read(name).inputFiles()), folder.stamp(f"{name}.parquet"))
-            digest.update(repr(state).encode())
-        return digest.hexdigest()
+    def fingerprints(self, *names: str) -> dict[str, str]:
+        """For each table a hash of its files' names, sizes and times, which changes when a delivery does."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listings = [project(reader.load(self._path(name)), "* EXCEPT (content)", name=quote(name)) for name in names]
+        hashes = {name: f"bit_xor(xxhash64(*)) FILTER (WHERE name = {quote(name)})" for name in names}
+        return dict(zip(names, map(str, aggregate(reduce(DataFrame.union, listings), **hashes).first())))

@@ -1,4 +1,7 @@
-"""Write unpacked files to shared storage, and list them again, from within tasks."""
+"""Write, list and read plain files on shared storage from within tasks.
+
+Spark's own file sources would pass over empty files and names that start with a dot or an underscore.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,16 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import zip_longest
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.paths import leading_segments
 from rollbook.operators.columns import project
 from rollbook.operators.expansion import expand_rows
-from rollbook.operators.screening import Screened
+from rollbook.sources.archives import FileStep, chunks, open_members
 from rollbook.sources.folders import Folder
 
 # Files are written here and then moved, so that no landed folder ever holds a partial file.
@@ -26,76 +30,98 @@ DRAFT_FOLDER = "_drafts"
 NAME_ERRORS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 LOCATION_FIELDS = pa.schema({"location": pa.string()})
-LISTING_FIELDS = pa.schema({"location": pa.string(), "size_bytes": pa.int64()})
+FOLDER_FIELDS = pa.schema({"folder": pa.string()})
+LISTING_FIELDS = pa.schema([*LOCATION_FIELDS, ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
 class _Zone:
-    """The landing folder as one task sees it. Locations are relative to it."""
+    """A folder as one task sees it. Locations are relative to it."""
 
-    def __init__(self, uri: str):
-        self._uri = uri.replace("s3a://", "s3://", 1)
+    def __init__(self, spark: SparkSession, root: str):
+        self._uri = Folder(spark, root).uri.replace("s3a://", "s3://", 1)
 
     @cached_property
-    def _files(self) -> fs.FileSystem:
+    def files(self) -> fs.FileSystem:
         files, root = fs.FileSystem.from_uri(self._uri)
         return fs.SubTreeFileSystem(root, files)
 
-    def _holds(self, location: str, content: bytes) -> bool:
-        found = self._files.get_file_info(location)
+    def entries(self, folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+        return self.files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+
+    def _holds(self, location: str, content: BinaryIO) -> bool:
+        found = self.files.get_file_info(location)
         if found.type == fs.FileType.Directory:
             raise IsADirectoryError(errno.EISDIR, "a folder has this name", location)
-        if not found.is_file or found.size != len(content):
+        if not found.is_file:
             return False
-        with self._files.open_input_file(location) as stream:
-            return stream.read() == content
+        content.seek(0)
+        with self.files.open_input_file(location) as stored:
+            return all(old == new for old, new in zip_longest(chunks(stored), chunks(content)))
 
-    def _put(self, location: str, content: bytes) -> str:
+    def _put(self, location: str, content: BinaryIO) -> str:
         if not self._holds(location, content):
             draft = f"{DRAFT_FOLDER}/{uuid.uuid4().hex}"
-            self._files.create_dir(posixpath.dirname(location))
-            self._files.create_dir(DRAFT_FOLDER)
-            with self._files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            self._files.move(draft, location)
+            self.files.create_dir(posixpath.dirname(location))
+            self.files.create_dir(DRAFT_FOLDER)
+            content.seek(0)
+            with self.files.open_output_stream(draft, compression=None) as stream:
+                stream.writelines(chunks(content))
+            self.files.move(draft, location)
         return location
 
-    def land(self, folder: str | None, member: str | None, content: bytes | None) -> list[tuple]:
-        """Store a member under its own name or, if the file system cannot hold that, under its digest.
+    def land(self, name: str, content: BinaryIO) -> list[tuple]:
+        """Store a file under its own name or, if the file system cannot hold that, under that name's digest.
 
         A name may be too long, or be taken by a folder that another download made.
         """
-        if member is None:
-            return [(None,)]
+        owner, year_folder, member = name.split("/", 2)
         if not {"", ".", ".."} & set(member.split("/")):
             try:
-                return [(self._put(f"{folder}/{member}", content),)]
+                return [(self._put(name, content),)]
             except OSError as error:
                 if error.errno not in NAME_ERRORS:
                     raise
-        return [(self._put(f"{folder}/renamed-{hashlib.sha256(member.encode()).hexdigest()}", content),)]
+        return [(self._put(f"{owner}/{year_folder}/renamed-{hashlib.sha256(member.encode()).hexdigest()}", content),)]
 
-    def list(self, folder: str) -> Iterator[tuple]:
-        entries = self._files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-        return ((entry.path, entry.size) for entry in entries if entry.is_file)
 
+def write_files(archives: DataFrame, files: DataFrame, root: str, owner: str = "office_id") -> DataFrame:
+    """Unpack the ``files`` to ``<root>/<owner>/<path>`` as the result, which has their ``location``, is consumed.
 
-def write_files(files: Screened, root: str) -> Screened:
-    """Write the result of ``latest_files`` to ``<root>/<office_id>/<path>``, as the result is consumed.
-
-    Each file's bytes give way to its ``sha256``, ``folder`` and ``location``. A file that is already
-    there unchanged is left alone, so retried tasks and reruns are harmless.
+    A file that is already there unchanged is left alone, so retried tasks and reruns are harmless.
     """
-    zone = _Zone(Folder(files.rows.sparkSession, root).uri)
-    folder = f"concat(office_id, '/', {leading_segments('path', 1)})"
-    addressed = project(files.rows, "*", sha256="sha2(content, 256)", folder=folder, target=folder)
-    written = expand_rows(addressed, ["target", "member", "content"], zone.land, LOCATION_FIELDS)
-    described = [column for column in files.columns if column != "content"]
-    return Screened(written, (*described, "sha256", "folder", "location"), files.evidence)
+    return open_members(archives, files, _Zone(files.sparkSession, root).land, LOCATION_FIELDS, owner)
+
+
+def list_folders(spark: SparkSession, root: str, depth: int) -> DataFrame:
+    """Every ``folder`` exactly ``depth`` levels below ``root``. Each level is shared out among the tasks."""
+    zone = _Zone(spark, root)
+
+    def inside(parent: str) -> list[tuple]:
+        return [(entry.path,) for entry in zone.entries(parent) if entry.type == fs.FileType.Directory]
+
+    folders = spark.sql("SELECT '' AS folder")
+    for _ in range(depth):
+        folders = expand_rows(folders, ["folder"], inside, FOLDER_FIELDS)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "folder")
+    return folders
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The ``location`` and ``size_bytes`` of every file below each ``folder`` of ``root``.
+    """The ``location``, ``size_bytes`` and ``modified_at`` of every file below each ``folder`` of ``root``."""
+    zone = _Zone(folders.sparkSession, root)
 
-    Spark's own file sources would pass over empty files and names that start with an underscore.
-    """
-    return expand_rows(folders, ["folder"], _Zone(Folder(folders.sparkSession, root).uri).list, LISTING_FIELDS)
+    def below(folder: str) -> list[tuple]:
+        return [(entry.path, entry.size, entry.mtime) for entry in zone.entries(folder, True) if entry.is_file]
+
+    return expand_rows(folders, ["folder"], below, LISTING_FIELDS)
+
+
+def open_files(files: DataFrame, root: str, step: FileStep, fields: pa.Schema) -> DataFrame:
+    """Add the ``fields`` that ``step`` makes of the file at each ``location`` of ``root``."""
+    zone = _Zone(files.sparkSession, root)
+
+    def visit(location: str) -> Iterator[tuple]:
+        with zone.files.open_input_file(location) as stream:
+            yield from step(location, stream)
+
+    return expand_rows(project(files, "*", opened="location"), ["opened"], visit, fields)

@@ -1,48 +1,39 @@
-"""Turn folders of downloaded files into the tables that the jobs read.
-
-Spark's file source passes over empty files and names that start with a dot or an underscore.
-"""
+"""Turn folders of downloaded files into the tables that the jobs read. Every file counts, even an empty one."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.columns import project
-
-
-def _files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+from rollbook.sources.landing import list_files, list_folders, open_files
 
 
 def _folder_value(name: str, kind: str = "bigint") -> str:
-    return f"CAST(regexp_extract(path, '/{name}=([0-9]+)/') AS {kind})"
+    return f"CAST(regexp_extract('/' || location, '/{name}=([0-9]+)/') AS {kind})"
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``zip_archives`` from the files ``state_id=<n>/office_id=<n>/school_year=<n>/<any name>.zip``."""
+    downloads = list_files(list_folders(spark, folder, depth=2), folder).where("endswith(lower(location), '.zip')")
     return project(
-        _files(spark, folder, "*.[zZ][iI][pP]"),
-        archive_id="xxhash64(path)",
+        open_files(downloads, folder, lambda _, stream: [(stream.read(),)], pa.schema({"content": pa.binary()})),
+        archive_id="xxhash64(location)",
         state_id=_folder_value("state_id"),
         office_id=_folder_value("office_id"),
         school_year=_folder_value("school_year", "int"),
-        landed_at="modificationTime",
+        landed_at="modified_at",
         content="content",
     )
 
 
 def scan_stores(spark: SparkSession, folder: str) -> DataFrame:
     """``file_listing`` from the files at any depth below the folders ``office_id=<n>``. None is opened."""
+    stores = list_folders(spark, folder, depth=1).where("startswith(folder, 'office_id=')")
     return project(
-        _files(spark, folder),
+        list_files(stores, folder),
         office_id=_folder_value("office_id"),
-        path="regexp_extract(path, '(?s)/office_id=[0-9]+/(.*)')",
-        size_bytes="length",
-        modified_at="modificationTime",
+        path="substring(location, instr(location, '/') + 1)",
+        size_bytes="size_bytes",
+        modified_at="modified_at",
     )
-
-
-def scan_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``report_id`` and ``content`` of the files ``<report_id>.pdf``. Another name gives a null id."""
-    report_id = "try_cast(regexp_extract(path, '/([0-9]+)[.]pdf$') AS bigint)"
-    return project(_files(spark, folder, "*.pdf"), report_id=report_id, content="content")

@@ -1,33 +1,44 @@
 """Stored results.
 
-Every write goes to a new folder ``<table>/commit=<n>`` and counts only once a small manifest has been
-put beside its files. So a rerun replaces a table in one step, a stop never leaves one half written, a
+Every write goes to a new folder ``<table>/_versions/commit=<n>`` and counts only once a small manifest has
+been put beside its files. So a rerun replaces a table in one step, a stop never leaves one half written, a
 job may read the table that it is about to replace, and nothing ever has to be deleted. A table has one
 writer at a time.
+
+Parquet readers skip names that start with an underscore, so reading a table's own folder cannot mix its
+versions. ``Table.current_folder`` names the one folder that other tools should read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.functions.text import listed
 from rollbook.functions.windows import over
-from rollbook.operators.columns import project
+from rollbook.operators.columns import aggregate, assign, project
+from rollbook.operators.joins import narrow_to
 from rollbook.operators.screening import Screened
 from rollbook.session import shared_folder
 from rollbook.sources.folders import Folder
 
+VERSIONS_FOLDER = "_versions"
 COMMIT_PREFIX = "commit="
 MANIFEST_NAME = "_manifest.json"
 
-# After this many upserts a table is rewritten whole, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 16
+# With this many appends or upserts pending, the latest are merged, which keeps reading the table cheap.
+MAX_PENDING_COMMITS = 16
+
+# A bucketed table gets about one bucket per so many bytes whenever it is rewritten whole.
+MIN_BUCKETS = 8
+BUCKET_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -41,21 +52,35 @@ class Manifest:
     base: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     label: str | None = None
+    bucket_by: list[str] = field(default_factory=list)
+    bucket: str | None = None
 
 
 class Commits:
     """The numbered commit folders of one stored result."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = Folder(spark, location)
-        self.location = self._folder.location
+        self.location = str(location).rstrip("/")
+        self.root = f"{self.location}/{VERSIONS_FOLDER}"
+        self._folder = Folder(spark, self.root)
 
     def _numbers(self) -> list[int]:
         names = [name for name in self._folder.names() if name.startswith(COMMIT_PREFIX)]
         return sorted(int(name.removeprefix(COMMIT_PREFIX)) for name in names)
 
     def path(self, number: int) -> str:
-        return f"{self.location}/{COMMIT_PREFIX}{number}"
+        return f"{self.root}/{COMMIT_PREFIX}{number}"
+
+    def size(self, number: int) -> int:
+        return self._folder.size(f"{COMMIT_PREFIX}{number}")
+
+    def worth_merging(self, numbers: list[int]) -> list[int]:
+        """The latest of these commits, back to one much larger than all after it. A row is thus rewritten rarely."""
+        sizes = list(map(self.size, numbers))
+        first = len(numbers) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return numbers[first:]
 
     def next_number(self) -> int:
         """A number that no commit has used, finished or not."""
@@ -85,14 +110,22 @@ class Table:
     Each write takes a ``label`` that says what it was made from, such as a stream's batch. Finding that
     label on the table tells a restarted job that the write has already happened. An instance sees the
     table as it was when first used, plus its own writes.
+
+    With ``bucket_by``, rows are stored in folders by a hash of those columns, which the key must determine.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._bucket_by = list(bucket_by)
         self.commits = Commits(spark, location)
 
     @cached_property
@@ -114,17 +147,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._current("true")
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """``narrow_to`` the ``bucket_by`` values in the stored rows ``wanted``, opening only their buckets."""
+        bucket = self._required_manifest().bucket
+        buckets = aggregate(wanted, buckets=f"collect_set({bucket})").first().buckets
+        return narrow_to(self._current(f"key_bucket IN ({listed([-1, *buckets])})"), wanted, self._bucket_by)
+
+    def current_folder(self) -> str:
+        """A folder in which any Parquet reader finds each current row once. Pending commits are merged first."""
         manifest = self._required_manifest()
-        rows = self._scan(manifest.base)
-        if manifest.evidence is not None:
-            rows = rows.where("NOT quarantined")
-        if manifest.upserts:
-            changes = self._scan(manifest.upserts)
-            recency = f"row_number() {over(manifest.key, 'commit DESC, _deleted')}"
-            latest = project(changes, "*", _recency=recency).where("_recency = 1 AND NOT _deleted")
-            untouched = rows.join(changes.select(*manifest.key), manifest.key, "left_anti")
-            rows = untouched.unionByName(latest.drop("_recency"))
-        return rows.selectExpr(*(f"`{column}`" for column in manifest.columns))
+        if len(manifest.base + manifest.upserts) > 1:
+            self._bucket_by = manifest.bucket_by
+            self.replace(self._content(), manifest.label)
+        return self.commits.path(self.version) + ("" if manifest.evidence is None else "/quarantined=false")
 
     def quarantine(self) -> DataFrame:
         """The input that was set aside when the table was made, with the ``reason``."""
@@ -141,7 +178,14 @@ class Table:
         """Add ``rows`` to a table that is never upserted."""
         if self._manifest and self._manifest.upserts:
             raise ValueError(f"{self.commits.location} is maintained by upserts")
-        return self._write_base(rows, self._manifest.base if self._manifest else [], label)
+        self._write_base(rows, self._manifest.base if self._manifest else [], label)
+        if len(base := self._manifest.base) >= MAX_PENDING_COMMITS:
+            latest = self.commits.worth_merging(base)
+            if latest == base:
+                return self.replace(self._content(), label)
+            number = self._write(self._scan(latest).drop("_deleted", "commit"), self._manifest)
+            self._finish(number, replace(self._manifest, base=[*base[: -len(latest)], number]))
+        return self
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> Table:
         """In one commit, remove the keys in ``deletes`` and then insert or update ``rows`` by key.
@@ -157,12 +201,32 @@ class Table:
         if deletes is not None:
             removals = project(deletes, *self._key, _deleted="true")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self._write(changes, self._partition_by)
-        self._finish(number, replace(manifest, key=self._key, upserts=[*manifest.upserts, number], label=label))
-        if len(self._manifest.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(self._content(), label)
+        number = self._write(changes, manifest)
+        upserts = [*manifest.upserts, number]
+        self._finish(number, replace(manifest, key=self._key, upserts=upserts, label=label))
+        if len(upserts) >= MAX_PENDING_COMMITS:
+            latest = self.commits.worth_merging(manifest.base + upserts)
+            if len(latest) > len(upserts):
+                return self.replace(self._content(), label)
+            number = self._write(self._last_changes(self._scan(latest)).drop("commit"), manifest)
+            self._finish(number, replace(self._manifest, upserts=[*upserts[: -len(latest)], number]))
         return self
 
+    def _current(self, condition: str) -> DataFrame:
+        manifest = self._required_manifest()
+        rows = self._scan(manifest.base).where(condition)
+        if manifest.evidence is not None:
+            rows = rows.where("NOT quarantined")
+        if manifest.upserts:
+            changes = self._scan(manifest.upserts).where(condition)
+            untouched = rows.join(changes.select(*manifest.key), manifest.key, "left_anti")
+            rows = untouched.unionByName(self._last_changes(changes).where("NOT _deleted"))
+        return rows.selectExpr(*(f"`{column}`" for column in manifest.columns))
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        recency = f"row_number() {over(self._manifest.key, 'commit DESC, _deleted')}"
+        return project(changes, "*", _recency=recency).where("_recency = 1").drop("_recency")
+
     def _content(self) -> DataFrame | Screened:
         if self._manifest.evidence is None:
             return self.read()
@@ -173,17 +237,35 @@ class Table:
         if isinstance(content, Screened):
             stored = dict.fromkeys([*content.columns, *content.evidence, "reason"])
             rows = project(content.rows, *stored, quarantined="reason IS NOT NULL")
-            evidence, partition_by = list(content.evidence), ["quarantined", *self._partition_by]
+            evidence = list(content.evidence)
         else:
-            rows, evidence, partition_by = content, None, self._partition_by
-        number = self._write(rows, partition_by)
-        schema, columns = rows.schema.jsonValue(), list(content.columns)
-        self._finish(number, Manifest(schema, columns, evidence, self._key, [*earlier, number], label=label))
+            rows, evidence = content, None
+        bucket = self._manifest.bucket if earlier else self._new_bucket(rows)
+        manifest = Manifest(rows.schema.jsonValue(), list(content.columns), evidence, self._key, bucket=bucket)
+        number = self._write(rows, manifest)
+        self._finish(number, replace(manifest, base=[*earlier, number], label=label, bucket_by=self._bucket_by))
         return self
 
-    def _write(self, rows: DataFrame, partition_by: list[str]) -> int:
+    def _new_bucket(self, rows: DataFrame) -> str | None:
+        """The expression for a row's bucket. It names the stored types, since equal values hash alike only then."""
+        if not self._bucket_by:
+            return None
+        stored_bytes = sum(map(self.commits.size, self._manifest.base + self._manifest.upserts)) if self.exists else 0
+        types = dict(rows.dtypes)
+        values = listed(f"CAST({column} AS {types[column]})" for column in self._bucket_by)
+        return f"int(pmod(xxhash64({values}), {max(MIN_BUCKETS, stored_bytes // BUCKET_BYTES)}))"
+
+    def _write(self, rows: DataFrame, manifest: Manifest) -> int:
+        """Rows are first dealt out by their folder, or else every task would leave a small file in each."""
+        folders = list(self._partition_by)
+        if manifest.bucket:
+            rows, folders = assign(rows, key_bucket=manifest.bucket), [*folders, "key_bucket"]
+        if folders:
+            rows = rows.hint("rebalance", *folders)
+        if manifest.evidence is not None and "_deleted" not in rows.columns:
+            folders = ["quarantined", *folders]
         number = self.commits.next_number()
-        rows.write.parquet(self.commits.path(number), partitionBy=partition_by or None)
+        rows.write.parquet(self.commits.path(number), partitionBy=folders or None)
         return number
 
     def _finish(self, number: int, manifest: Manifest) -> None:
@@ -197,7 +279,9 @@ class Table:
 
     def _scan(self, numbers: list[int]) -> DataFrame:
         schema = StructType.fromJson(self._manifest.schema).add("_deleted", "boolean").add("commit", "integer")
-        reader = self._spark.read.schema(schema).option("basePath", self.commits.location)
+        if self._manifest.bucket:
+            schema.add("key_bucket", "integer")
+        reader = self._spark.read.schema(schema).option("basePath", self.commits.root)
         return reader.parquet(*map(self.commits.path, numbers))
 
 
@@ -211,8 +295,10 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), key, partition_by)
+    def table(
+        self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, self.path(name), key, partition_by, bucket_by)
 
     def publish(self, name: str, rows: DataFrame | Screened, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table ``name`` and return its rows as stored."""
@@ -222,18 +308,25 @@ class Outputs:
 class Stages:
     """The tables of a job that resumes after a stop.
 
-    A stage is skipped if its table was finished from inputs with the same ``fingerprint``.
+    A stage is skipped if its table was finished from sources with the same ``fingerprints``. These start out as
+    those of the inputs, and gain one for each stage.
     """
 
-    def __init__(self, outputs: Outputs, fingerprint: str):
+    def __init__(self, outputs: Outputs, fingerprints: Mapping[str, str]):
         self._outputs = outputs
-        self._fingerprint = fingerprint
+        self._fingerprints = dict(fingerprints)
 
     def run(
-        self, name: str, build: Callable[[], DataFrame | Screened], partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        sources: Sequence[str],
+        build: Callable[[], DataFrame | Screened],
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """The rows of the table ``name``, which is built and stored first unless it is up to date."""
+        """The rows of the table ``name``, which is built from inputs and earlier stages unless it is up to date."""
+        made_from = repr([(source, self._fingerprints[source]) for source in sources])
+        fingerprint = self._fingerprints[name] = hashlib.sha256(made_from.encode()).hexdigest()
         table = self._outputs.table(name, partition_by=partition_by)
-        if table.label != self._fingerprint:
-            table.replace(build(), self._fingerprint)
+        if table.label != fingerprint:
+            table.replace(build(), fingerprint)
         return table.read()

@@ -8,27 +8,27 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import CELL_PADDING
-from rollbook.operators.columns import project
-from rollbook.operators.expansion import expand_rows
 from rollbook.operators.screening import Screened
-from rollbook.sources.archives import ZIP_ERRORS
+from rollbook.sources.archives import ZIP_ERRORS, FileStep, chunks
 
 IS_WORKBOOK = "(endswith(lower(path), '.xlsx') OR endswith(lower(path), '.xls'))"
 
 ROW_FIELDS = pa.schema({"row_no": pa.int32(), "cells": pa.list_(pa.string()), "reason": pa.string()})
 WORKBOOK_ERRORS = (*ZIP_ERRORS, ElementTree.ParseError, LookupError)
 
-# The size of a sheet in the file format. An address beyond it marks a corrupt workbook.
-MAX_ROWS = 1_048_576
-MAX_COLUMNS = 16_384
+# Workbooks up to this many chunks are read into memory, and sheets up to this many values are parsed only once.
+BUFFERED_CHUNKS = 32
+BUFFERED_VALUES = 200_000
 
 
 def _local(name: str) -> str:
@@ -87,9 +87,8 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """The number of each row that holds a value, and its values by column number."""
-    book = zipfile.ZipFile(io.BytesIO(content))
+def _filled_rows(book: zipfile.ZipFile, skip_rows: int) -> Iterator[tuple[int, dict[int, str]]]:
+    """The number of each row after ``skip_rows`` that holds a value, and its values by column number."""
     sheet, shared = _first_sheet(book)
     row_no = 0
     for _, element in ElementTree.iterparse(book.open(sheet)):
@@ -102,34 +101,41 @@ def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             if value := _value(cell, shared).strip(CELL_PADDING):
                 values[column] = value
         element.clear()
-        if values:
-            if row_no > MAX_ROWS or max(values) > MAX_COLUMNS:
-                raise ValueError("a cell lies outside the sheet")
+        if values and row_no > skip_rows:
             yield row_no, values
 
 
-def _sheet_rows(name: str, content: bytes, skip_rows: int) -> Iterator[tuple]:
+def _sheet_rows(name: str, content: BinaryIO, skip_rows: int) -> Iterator[tuple]:
+    """A first pass checks the whole sheet and measures its width, so that a second can hand out rows one by one."""
     if not name.lower().endswith(".xlsx"):
         yield None, None, "legacy_format" if name.lower().endswith(".xls") else "not_a_workbook"
         return
+    head = b"".join(islice(chunks(content), BUFFERED_CHUNKS))
+    source = content if content.read(1) else io.BytesIO(head)
+    buffered, n_values, width = [], 0, 0
     try:
-        rows = {row_no: values for row_no, values in _filled_rows(content) if row_no > skip_rows}
+        book = zipfile.ZipFile(source)
+        for row_no, values in _filled_rows(book, skip_rows):
+            if row_no.bit_length() > 31:
+                raise OverflowError("a row number is no 32-bit integer")
+            n_values, width = n_values + len(values), max(width, *values)
+            if n_values <= BUFFERED_VALUES:
+                buffered.append((row_no, values))
     except WORKBOOK_ERRORS:
         yield None, None, "unreadable"
         return
-    columns = range(1, max(map(max, rows.values()), default=0) + 1)
-    rows.pop(skip_rows + 1, None)
-    for row_no, values in rows.items():
-        yield row_no, list(map(values.get, columns)), None
+    for row_no, values in buffered if n_values <= BUFFERED_VALUES else _filled_rows(book, skip_rows):
+        if row_no != skip_rows + 1:
+            yield row_no, list(map(values.get, range(1, width + 1))), None
 
 
-def read_workbooks(files: DataFrame, skip_rows: int) -> Screened:
-    """The non-empty rows below the header, which follows ``skip_rows`` rows of titles.
+def read_workbooks(
+    open_each: Callable[[FileStep, pa.Schema], DataFrame], labels: Sequence[str], skip_rows: int
+) -> Screened:
+    """The non-empty rows below the header, which follows ``skip_rows`` rows of titles, with their file's ``labels``.
 
-    ``files`` has ``path`` and ``content``; its other columns are passed through. Every row is as wide as
-    its sheet. A workbook that cannot be read to its end gives no rows and is quarantined.
+    ``open_each`` runs a step on every workbook, be it in an archive or in a folder. Every row is as wide as its
+    sheet. A workbook that cannot be read to its end gives no rows and is quarantined.
     """
-    passed = [column for column in files.columns if column != "content"]
-    decode = partial(_sheet_rows, skip_rows=skip_rows)
-    rows = expand_rows(project(files, "*", file_name="path"), ["file_name", "content"], decode, ROW_FIELDS)
-    return Screened(rows, columns=(*passed, "row_no", "cells"), evidence=passed)
+    rows = open_each(partial(_sheet_rows, skip_rows=skip_rows), ROW_FIELDS).select(*labels, *ROW_FIELDS.names)
+    return Screened(rows, columns=(*labels, "row_no", "cells"), evidence=labels)

@@ -100,11 +100,11 @@ def test_the_whole_study_resumes_after_a_stop(spark, messy, archived_rows, recov
     assert {name: outputs.table(name).version for name in versions} == versions
 
 
-def test_finished_stages_are_made_again_when_an_input_changes(spark, tmp_path):
+def test_only_the_stages_after_a_changed_input_are_made_again(spark, tmp_path):
     outputs = Outputs(spark, tmp_path / "out")
     for change, version in [({}, 1), ({}, 1), ({"key_rules": [(1, 1, "crosswalk", "alder county", "010")]}, 2)]:
         end_to_end.archives_to_county_adm(spark, land(tmp_path / "in", **change), outputs.folder)
-        assert outputs.table("crosswalk").version == version
+        assert (outputs.table("archive_sheets").version, outputs.table("crosswalk").version) == (1, version)
     assert_rows(outputs.table("crosswalk").read(), [(1, "alder", "01")])
 
 

@@ -1,16 +1,20 @@
 """Archives, landed files and workbooks. All of their content is made up."""
 
 import hashlib
+import shutil
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from rollbook.plans import files
+from rollbook.plans import end_to_end, files
 from rollbook.plans.steps.files import archive_members
+from rollbook.sources import archives, workbooks
+from rollbook.sources.inputs import Inputs
 from rollbook.sources.tables import Outputs
 from tests.brute_force import unpacked
-from tests.building import LANDED, land, table_rows, workbook, workbook_of_xml, zipped
-from tests.comparing import assert_rows
+from tests.building import LANDED, district, land, table_rows, workbook, workbook_of_xml, zipped
+from tests.comparing import assert_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +108,60 @@ def test_sheets_come_back_from_workbooks_with_any_number_of_title_rows(spark, da
         if row_no > 2 and any(cells)
     ]
     assert_rows(files.read_sheets(spark, delivery(tmp_path, books), skip_rows=1), expected)
+
+
+def test_a_member_of_many_chunks_lands_whole_without_being_shuffled(spark, tmp_path):
+    large = Random(1).randbytes(20 * archives.CHUNK_BYTES + 17)
+    folder, digest = delivery(tmp_path, {"large.bin": large}), hashlib.sha256(large).hexdigest()
+    catalog = files.land_archives(spark, folder, str(tmp_path))
+    assert_rows(catalog.select("size_bytes", "sha256"), [(len(large), digest)])
+    assert (tmp_path / "files" / "10" / "asr_1920" / "large.bin").read_bytes() == large
+
+    choosing = executed_plan(archives.latest_files(Inputs(spark, folder).read("zip_archives")).rows)
+    assert "content" not in choosing.partition("MapInArrow")[0]
+
+
+def test_no_sheet_is_too_long_or_too_wide(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "BUFFERED_CHUNKS", 0)
+    monkeypatch.setattr(workbooks, "BUFFERED_VALUES", 1)
+    rows = '<row r="6"><c r="A6"><v>1</v></c></row><row r="2000000"><c r="XFE2000000"><v>2</v></c></row>'
+    found = files.read_sheets(spark, delivery(tmp_path, {"vast.xlsx": workbook_of_xml(rows)}))
+    assert_rows(found.select("row_no", "cells"), [(6, ["1", *[None] * 16_384]), (2_000_000, [*[None] * 16_384, "2"])])
+
+
+def test_landed_folders_give_the_districts_of_their_archives(spark, messy, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    files.land_archives(spark, messy, outputs.folder)
+    end_to_end.archives_to_county_adm(spark, messy, outputs.folder)
+    found = files.folders_to_districts(spark, messy, outputs.folder, root=outputs.path("files"))
+    assert_rows(outputs.table("folder_sheets").read(), outputs.table("archive_sheets").read())
+    assert_rows(found.drop("path"), outputs.table("districts").read())
+    assert found.count() > 0
+
+
+def test_a_rerun_follows_the_files_that_are_copied_in_or_taken_away(spark, tmp_path):
+    folder = land(tmp_path, zip_archives=[(n, n, 10, 2020, LANDED, None) for n in (2, 1)])
+
+    def put(path: str, total: int | None) -> None:
+        (tmp_path / "files" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / path).write_bytes(workbook({6: district("10", "Ash", total)}) if total else b"")
+
+    def run(**options):
+        found = files.folders_to_districts(spark, folder, str(tmp_path / "out"), **options)
+        return found.select("state_id", "school_year", "path", "adm_tot")
+
+    books = {"10/y12/_Table 7.xlsx": 1, "10/y13/Table 7.xlsx": 2, "10/misc/Table 7.xlsx": 3, "11/y12/Table 7.xlsx": 4}
+    books |= {"10/y13/Table 70.xlsx": None, "10/y14/table 7.xlsx": None, "10/y15/Roll.xlsx": 5}
+    for path, total in books.items():
+        put(path, total)
+    assert_rows(run(), [(1, 2012, "y12/_Table 7.xlsx", 1)])
+    outputs = Outputs(spark, tmp_path / "out")
+    unusable = [(10, 2013, "several_matches"), (10, 2015, "no_match"), (11, 2012, "unknown_office")]
+    assert_rows(outputs.table("folder_workbooks").quarantine(), unusable)
+    assert_rows(outputs.table("folder_sheets").quarantine().select("school_year", "reason"), [(2014, "unreadable")])
+    assert_rows(run(phrase="roll"), [(1, 2015, "y15/Roll.xlsx", 5)])
+
+    shutil.rmtree(tmp_path / "files" / "10" / "y12")
+    put("10/y13/final/Table 7.xlsx", 6)
+    put("10/y14/table 7.xlsx", 7)
+    assert_rows(run(), [(1, 2013, "y13/final/Table 7.xlsx", 6), (1, 2014, "y14/table 7.xlsx", 7)])

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -22,17 +23,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     Table(spark, tmp_path).replace(keyed(spark, a=1))
     with pytest.raises(PySparkException):
         Table(spark, tmp_path).replace(keyed(spark, b=2).where("raise_error('stopped') IS NULL"))
-    keyed(spark, c=3).write.parquet(str(tmp_path / "commit=7"))
+    keyed(spark, c=3).write.parquet(str(tmp_path / "_versions" / "commit=7"))
     assert_rows(Table(spark, tmp_path).read(), [("a", 1)])
 
     table = Table(spark, tmp_path).replace(keyed(spark, d=4))
     assert_rows(table.read(), [("d", 4)])
-    assert {f"{tmp_path}/commit=1", f"{tmp_path}/commit=7"} <= set(table.commits.superseded())
+    assert {f"{tmp_path}/_versions/commit={number}" for number in (1, 7)} <= set(table.commits.superseded())
     assert all(Path(folder).exists() for folder in table.commits.superseded())
 
 
 def test_upserts_insert_update_and_delete_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "MAX_PENDING_COMMITS", 3)
     first = keyed(spark, a=1, b=1, c=1, bad=0).selectExpr("*", "IF(value = 0, 'zero', NULL) AS reason")
     table = Table(spark, tmp_path, key=["key"]).replace(Screened(first, ["key", "value"], ["key"]))
     table.upsert(keyed(spark, b=2, d=2), deletes=keyed(spark, a=0, b=0))
@@ -47,6 +48,39 @@ def test_upserts_insert_update_and_delete_and_survive_compaction(spark, tmp_path
     assert_rows(reopened.quarantine(), [("bad", "zero")])
 
 
+@pytest.mark.parametrize("write", [Table.append, Table.upsert])
+def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch, write):
+    monkeypatch.setattr(tables, "MAX_PENDING_COMMITS", 3)
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    table = Table(spark, tmp_path, key=["key"], bucket_by=["key"]).replace(large)
+    for number in range(1, 6):
+        write(table, keyed(spark, **{f"new {number}": number}))
+    assert len(table.commits.superseded()) >= 4 and table.commits.path(1) not in table.commits.superseded()
+    assert_rows(table.read().selectExpr("count(*)", "sum(value)"), [(20_005, 15)])
+
+
+def test_a_plain_reader_gets_the_current_rows_once_or_fails(spark, tmp_path):
+    table = Table(spark, tmp_path, key=["key"], partition_by=["value"])
+    for value in (1, 2):
+        rows = keyed(spark, a=value, b=value, bad=0).selectExpr("*", "IF(value = 0, 'zero', NULL) AS reason")
+        table.replace(Screened(rows, ["key", "value"], ["key"]))
+    folder = table.upsert(keyed(spark, b=3)).current_folder()
+    assert_rows(spark.read.parquet(folder).select("key", "value"), [("a", 2), ("b", 3)])
+    assert sorted(pq.read_table(folder)["key"].to_pylist()) == ["a", "b"]
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_untouched_buckets_are_not_read(spark, tmp_path):
+    table = Table(spark, tmp_path, key=["key"], bucket_by=["key"]).replace(keyed(spark, **dict.fromkeys("abcdefgh", 1)))
+    table.upsert(keyed(spark, **dict.fromkeys("abcdefgh", 2)))
+    others = [path for path in tmp_path.rglob("*.parquet") if "a" not in pq.read_table(path)["key"].to_pylist()]
+    for path in others:
+        path.write_text("corrupted for the test")
+    assert others
+    assert_rows(table.read_for(keyed(spark, a=0)), [("a", 2)])
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by=["key"]).replace(keyed(spark))
     assert table.read().dtypes == [("key", "string"), ("value", "int")]

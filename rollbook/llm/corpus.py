@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables = Folder(spark, folder)
     rows = spark.read.parquet(f"{tables.location}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    size, _ = tables.stamp(f"{name}.parquet")
+    size = tables.size(f"{name}.parquet")
     return rows.repartition(cores) if size in WORTH_DEALING_OUT and len(rows.inputFiles()) == 1 else rows
 
 

@@ -79,7 +79,8 @@ LAYOUTS = [
     """<form><div class="page has-sidebar"><div class="cookieNotice">{noise}</div><div class="story n{number}">
     <h1>{title}</h1>{body}<span class=ad>{noise}</span></div><div class="sidebar">{noise}</div></div></form>""",
     """<div>Welcome to a site with a long and wordy banner that is the same on every single page</div>{optional}
-    <div><a href=/1>{noise}</a></div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div><div>Legal words</div>""",
+    <div><a href=/1>{noise}</a></div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div>
+    <div>Legal words</div>""",
     """<table><tr><td>Fixed menu<td><h2>{title}</h2>{body}<div class=q1>Fixed box</div><td><ul><li>{noise}</ul>
     <tr><td>Fixed foot</table>""",
 ]

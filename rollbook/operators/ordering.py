@@ -52,6 +52,21 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return numbered.join(earlier, [*keys, "position"], "left").drop("position", "group_size")
 
 
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: str, function: str, value: str) -> DataFrame:
+    """Add ``preceding``: the 'sum', 'min' or 'max' of ``value`` over the group's earlier rows, or null for its first.
+
+    ``order`` tells rows apart. The window spans one slice of a range shuffle, and takes over the earlier slices'.
+    """
+    sliced = materialize(project(rows.repartitionByRange(*keys, order), "*", _slice="spark_partition_id()"))
+    in_slice = [*keys, "_slice"]
+    totals = aggregate(sliced.groupBy(*in_slice), _total=f"{function}({value})")
+    carried = project(totals, *in_slice, _value=f"{function}(_total) {over(keys, '_slice', BEFORE_HERE)}", _own="false")
+    led = project(sliced, "*", _value=value, _own="true").unionByName(carried, allowMissingColumns=True)
+    earlier = over(in_slice, f"_own, {order}", BEFORE_HERE)
+    running = project(led.repartitionByRange("_slice"), "*", preceding=f"{function}(_value) {earlier}")
+    return running.where("_own").drop("_slice", "_value", "_own")
+
+
 def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
     """The ``rank`` of each distinct non-null ``value`` in its group: one plus the rows that exceed it.
 

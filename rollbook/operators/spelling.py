@@ -8,18 +8,21 @@ Two filters that lose nothing turn the search into equi-joins:
   "Fast Similarity Search in Large Dictionaries", 2007). This lets few false pairs through, even among
   millions of similar names, but its cost grows with the square of a name's length.
 
-The first weeds out most names and pairs up the long ones; the second pairs up the rest.
+The first weeds out most names and pairs up the long ones; the second pairs up the rest. Where many long names
+share a part, such as boilerplate, that part is cut out. What is left of two close names is still within two
+edits, so the first filter applies to it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
-from rollbook.operators.columns import project
-from rollbook.operators.joins import narrow_to
+from rollbook.operators.columns import aggregate, assign, project
+from rollbook.operators.joins import lookup, narrow_to
 from rollbook.session import materialize
 
 MAX_EDITS = 2
@@ -28,6 +31,9 @@ PARTS = MAX_EDITS + 1
 # Known names up to this many characters are paired by deletions, longer ones by parts.
 SHORT_NAME = 48
 
+# A part is cut out if more than this many queries and as many known names share it.
+CROWD = 32
+
 # A name yields some hundred deletions, so the names are shared out by number and not by their few bytes.
 NAMES_PER_TASK = 10_000
 MAX_TASKS = 100_000
@@ -38,36 +44,63 @@ def close_spellings(queries: DataFrame, known: DataFrame, scope: Sequence[str])
 
     Both inputs are read more than once. Lengths and edits count code points.
     """
-    probes = _probing_parts(queries, scope)
-    hits = materialize(narrow_to(_own_parts(known, scope), probes, ["signature"]))
+    measured = project(candidate_pairs(queries, known, scope), "*", distance=f"levenshtein(query, known, {MAX_EDITS})")
+    return measured.where("distance >= 0").distinct()
+
 
-    short_known = hits.where(f"length(known) <= {SHORT_NAME}").drop("signature").distinct()
+def candidate_pairs(queries: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The pairs that pass the filters, some of them several times."""
+    whole = f"xxhash64({listed(scope)})"
+    probes = _probing_parts(project(queries, *scope, "query", signature=whole, rest="query"))
+    parts = _own_parts(project(known, *scope, "known", signature=whole, rest="known"))
+    hits = materialize(narrow_to(parts, probes, ["signature"]))
+
+    short_known = hits.where(f"length(known) <= {SHORT_NAME}").select(*scope, "known").distinct()
     short_queries = queries.where(f"length(query) <= {SHORT_NAME + MAX_EDITS}")
-    long_known = hits.where(f"length(known) > {SHORT_NAME}")
-    long_queries = probes.where(f"length(query) > {SHORT_NAME - MAX_EDITS}")
     n_tasks = min(1 + max(hits.count(), queries.count()) // NAMES_PER_TASK, MAX_TASKS)
-    left = _deletions(short_queries.repartition(n_tasks), scope, "query").unionByName(long_queries)
-    right = _deletions(short_known.repartition(n_tasks), scope, "known").unionByName(long_known)
+    short = (
+        _deletions(short_queries.repartition(n_tasks), scope, "query"),
+        _deletions(short_known.repartition(n_tasks), scope, "known"),
+    )
+    long_queries = probes.where(f"length(query) > {SHORT_NAME - MAX_EDITS}")
+    long = _uncrowded(long_queries, hits.where(f"length(known) > {SHORT_NAME}"))
+    left, right = (reduce(DataFrame.unionByName, [rows.drop("rest") for rows in side]) for side in zip(short, *long))
 
     # Spark underestimates exploded rows, so neither side may be broadcast on the strength of its estimate.
-    candidates = left.join(right.hint("merge"), ["signature", *scope])
-    measured = project(candidates, *scope, "query", "known", distance=f"levenshtein(query, known, {MAX_EDITS})")
-    return measured.where("distance >= 0").distinct()
+    return left.join(right.hint("merge"), ["signature", *scope]).select(*scope, "query", "known")
+
+
+def _uncrowded(queries: DataFrame, known: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """Both sides under signatures that are rare on at least one of them, one level of cutting at a time."""
+    while True:
+        divisible = project(known.where(f"length(rest) >= {PARTS}"), "signature", is_query="false")
+        both = project(queries, "signature", is_query="true").union(divisible)
+        sizes = aggregate(both.groupBy("signature"), fewer="least(count_if(is_query), count_if(NOT is_query))")
+        crowded = materialize(sizes.where(f"fewer > {CROWD}"))
+        if crowded.isEmpty():
+            yield queries, known
+            return
+        yield tuple(lookup(side, crowded, ["signature"], "left_anti") for side in (queries, known))
+        queries = materialize(_probing_parts(lookup(queries, crowded, ["signature"], "left_semi")).distinct())
+        known = materialize(_own_parts(lookup(known, crowded, ["signature"], "left_semi")))
 
 
-def _part_signature(name: str, scope: Sequence[str], size: str, shift: str) -> str:
-    """A hash of where ``part`` lies in a known name of ``size`` characters, read off ``name``."""
-    start, stop = f"part * {size} div {PARTS}", f"(part + 1) * {size} div {PARTS}"
-    text = f"substring({name}, int({start} + {shift} + 1), int({stop} - {start}))"
-    return f"xxhash64({listed(scope)}, {size}, part, {text})"
+def _cut_out(placed: DataFrame, columns: Sequence[str], size: str, shift: str) -> DataFrame:
+    """Move a ``part`` from the ``rest`` into the ``signature``, from where a known rest of this ``size`` has it."""
+    start, stop = (f"int(({edge}) * {size} div {PARTS} + {shift})" for edge in ("part", "part + 1"))
+    return assign(
+        placed,
+        signature=f"xxhash64(signature, {size}, part, substring(rest, {start} + 1, {stop} - {start}))",
+        rest=f"left(rest, {start}) || substring(rest, greatest({stop}, 0) + 1)",
+    ).select(*columns)
 
 
-def _own_parts(known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    parts = project(known, *scope, "known", part=f"explode(sequence(0, {PARTS - 1}))")
-    return project(parts, *scope, "known", signature=_part_signature("known", scope, "length(known)", "0"))
+def _own_parts(known: DataFrame) -> DataFrame:
+    parts = project(known, "*", part=f"explode(sequence(0, {PARTS - 1}))")
+    return _cut_out(parts, known.columns, "length(rest)", "0")
 
 
-def _probing_parts(queries: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _probing_parts(queries: DataFrame) -> DataFrame:
     """The signature of every stretch of a query that could be an intact part of a close known name.
 
     ``growth`` is how much longer the query is. There is always an intact part with no more edits before
@@ -81,9 +114,8 @@ def _probing_parts(queries: DataFrame, scope: Sequence[str]) -> DataFrame:
         for shift in offsets
         if abs(shift) <= part and abs(growth - shift) <= MAX_EDITS - part
     ]
-    placed = queries.selectExpr(*scope, "query", f"inline(array({listed(placements)}))")
-    signature = _part_signature("query", scope, "(length(query) - growth)", "shift")
-    return project(placed, *scope, "query", signature=signature)
+    placed = queries.selectExpr("*", f"inline(array({listed(placements)}))")
+    return _cut_out(placed, queries.columns, "(length(rest) - growth)", "shift")
 
 
 def _deletions(names: DataFrame, scope: Sequence[str], name: str) -> DataFrame:

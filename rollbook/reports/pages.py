@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.numbers import denoise
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
 from rollbook.operators.columns import aggregate, project
+from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.ordering import with_position, with_preceding
 from rollbook.operators.screening import Screened
 from rollbook.reports.panel import HAS_REPORT_WIDTH, PAGE, REPORT_ROW, on_planned_pages
 from rollbook.session import materialize
-from rollbook.sources.pdf import text_runs
 
 # Text further than this many points below the text before it starts a new line.
 LINE_GAP = 2.0
@@ -18,9 +18,8 @@ LINE_GAP = 2.0
 # Lines with fewer pieces are titles, prose or footers.
 MIN_LINE_FRAGMENTS = 6
 
-# In font sizes: a wider gap between two runs of characters is a space, or even the end of a piece of text.
-WORD_GAP = 0.15
-PHRASE_GAP = 0.45
+# A page with more fragments than this is laid out across tasks.
+PAGE_FRAGMENTS = 100_000
 
 
 def page_tables(
@@ -28,11 +27,22 @@ def page_tables(
 ) -> DataFrame:
     """One row of ``cells`` per table line, with an empty string where a line has nothing in a column.
 
-    Overprinted copies are merged before the shuffle. What remains of a page is bounded by its area, and
-    every later step works within that one partitioning.
+    Overprinted copies are merged before the shuffle. An ordinary page is then finished within that one
+    partitioning. ``fragments`` is read once before, to find the pages that are too full for that.
     """
+    sizes = aggregate(fragments.groupBy(*PAGE), n_fragments="count(*)")
+    crowded = sizes.where(f"n_fragments > {PAGE_FRAGMENTS}")
     pieces = fragments.where("trim(text) != ''").selectExpr(*PAGE, "x0", "x1", "y", "text").distinct()
-    placed = _with_columns(_table_lines(pieces, line_gap, min_fragments))
+    if crowded.isEmpty():
+        return _grid(_with_columns(_table_lines(pieces, line_gap, min_fragments)))
+
+    crowded = broadcast_if_few(materialize(crowded))
+    ordinary, large = (pieces.join(crowded, list(PAGE), how) for how in ("left_anti", "left_semi"))
+    large_grids = _grid(_with_sliced_columns(_sliced_table_lines(materialize(large), line_gap, min_fragments)))
+    return _grid(_with_columns(_table_lines(ordinary, line_gap, min_fragments))).union(large_grids)
+
+
+def _grid(placed: DataFrame) -> DataFrame:
     cells = aggregate(
         placed.groupBy(*REPORT_ROW, "width", "column_no"),
         text="array_join(sort_array(collect_list(struct(x0, x1, text))).text, ' ')",
@@ -53,49 +63,15 @@ def report_tables(fragments: DataFrame, plan: DataFrame) -> Screened:
     )
 
 
-def fragments_of_runs(runs: DataFrame) -> DataFrame:
-    """Join runs of characters that are drawn one after the other, close together on one baseline."""
-    drawn = over(PAGE, "run_no")
-    spaced = project(
-        runs.where("trim(text) != ''"),
-        "*",
-        gap=f"try_divide(x0 - lag(x1) {drawn}, font_size)",
-        rise=f"y - lag(y) {drawn}",
-    )
-    marked = project(spaced, "*", apart=f"coalesce(abs(gap) > {PHRASE_GAP} OR rise != 0, true)")
-    numbered = project(
-        marked,
-        "*",
-        fragment=run_number("apart", PAGE, "run_no"),
-        piece=f"IF(gap > {WORD_GAP} AND NOT apart, ' ' || text, text)",
-    )
-    return aggregate(
-        numbered.groupBy(*PAGE, "fragment"),
-        x0=denoise("min(x0)"),
-        x1=denoise("max(x1)"),
-        y=denoise("min(y)"),
-        text="array_join(sort_array(collect_list(struct(run_no, piece))).piece, '')",
-    ).drop("fragment")
-
-
-def pdf_tables(files: DataFrame, plan: DataFrame) -> Screened:
-    """The table lines on the planned pages of PDF ``files``, given as ``report_id`` and ``content``.
-
-    A planned page that yields no table is quarantined, as 'unreadable' if its whole file is.
-    """
-    ranges = plan.selectExpr("report_id", "first_page", "last_page")
-    runs = materialize(text_runs(files.selectExpr("report_id", "content").join(ranges, "report_id")))
-    lines = page_tables(fragments_of_runs(runs))
-
-    delivered = ranges.join(files, "report_id", "left_semi").where("first_page <= last_page")
-    unreadable = project(runs.where("reason IS NOT NULL"), "report_id", damage="reason")
-    planned = project(
-        delivered.join(unreadable, "report_id", "left"), "*", page="explode(sequence(first_page, last_page))"
-    )
-    rows = planned.join(lines, list(PAGE), "left")
-    return Screened(
-        project(rows, "*", reason="IF(cells IS NULL, coalesce(damage, 'no_table'), NULL)"), lines.columns, PAGE
-    )
+def planned_tables(fragments: DataFrame, plan: DataFrame) -> Screened:
+    """The table lines of the planned pages, of any width. A delivered report's pages without any are quarantined."""
+    lines = page_tables(on_planned_pages(fragments, plan))
+    delivered = plan.join(fragments.select("report_id").distinct(), "report_id").where("first_page <= last_page")
+    planned = project(delivered, "report_id", page="explode(sequence(first_page, last_page))")
+    stored = materialize(lines)
+    blank = planned.join(stored.select(*PAGE).distinct(), list(PAGE), "left_anti")
+    rows = stored.unionByName(project(blank, "*", reason="'no_table'"), allowMissingColumns=True)
+    return Screened(rows, lines.columns, PAGE)
 
 
 def _table_lines(pieces: DataFrame, line_gap: float, min_fragments: int) -> DataFrame:
@@ -115,3 +91,28 @@ def _with_columns(pieces: DataFrame) -> DataFrame:
     return project(
         marked, "*", column_no=run_number("opens_column", PAGE, "x0"), width=f"int(count_if(opens_column) {whole_page})"
     )
+
+
+def _sliced_table_lines(pieces: DataFrame, line_gap: float, min_fragments: int) -> DataFrame:
+    """``_table_lines`` without a page in one task: its distinct heights are numbered, and joined back."""
+    heights = with_preceding(aggregate(pieces.groupBy(*PAGE, "y"), n_pieces="count(*)"), PAGE, "y", "max", "y")
+    stepped = project(heights, *PAGE, "y", "n_pieces", starts=f"coalesce(y - preceding > {float(line_gap)}D, true)")
+    lined = materialize(_with_run_numbers(stepped, "y", "line"))
+    sizes = aggregate(lined.groupBy(*PAGE, "line"), n_pieces="sum(n_pieces)")
+    full = with_position(sizes.where(f"n_pieces >= {int(min_fragments)}"), ["line"], PAGE)
+    numbered = project(lookup(lined, full, [*PAGE, "line"]), *PAGE, "y", row_no="int(position)")
+    return materialize(lookup(pieces, numbered, [*PAGE, "y"]))
+
+
+def _with_sliced_columns(pieces: DataFrame) -> DataFrame:
+    """``_with_columns`` without a page in one task: its distinct left edges are numbered, and joined back."""
+    edges = with_preceding(aggregate(pieces.groupBy(*PAGE, "x0"), x1="max(x1)"), PAGE, "x0", "max", "x1")
+    marked = project(edges, *PAGE, "x0", starts="coalesce(x0 > preceding, true)")
+    columns = materialize(_with_run_numbers(marked, "x0", "column_no"))
+    measured = lookup(columns, aggregate(columns.groupBy(*PAGE), width="max(column_no)"), PAGE)
+    return lookup(pieces, measured, [*PAGE, "x0"])
+
+
+def _with_run_numbers(rows: DataFrame, order: str, name: str) -> DataFrame:
+    counted = with_preceding(rows, PAGE, order, "sum", "int(starts)")
+    return project(counted, "*", **{name: "int(coalesce(preceding, 0) + int(starts))"}).drop("starts", "preceding")

@@ -10,7 +10,7 @@ from rollbook.operators import columns
 from rollbook.operators.components import smallest_connected
 from rollbook.operators.joins import broadcast_if_few, lookup, narrow_to
 from rollbook.operators.ordering import descending_ranks, exact_medians, with_position, with_previous
-from rollbook.operators.spelling import SHORT_NAME, close_spellings
+from rollbook.operators.spelling import SHORT_NAME, candidate_pairs, close_spellings
 from tests.brute_force import edit_distance
 from tests.comparing import assert_rows, executed_plan, session_settings
 
@@ -152,3 +152,18 @@ def test_unknown_columns_are_errors(spark):
 def test_a_filter_does_not_make_a_cell_be_parsed_again(spark):
     parsed = columns.parse_numbers(spark.range(5).selectExpr("string(id) AS cell"), {"figure": "cell"})
     assert executed_plan(parsed.where("figure > 1 AND figure < 4")).count("RLIKE") == 1
+
+
+def test_names_with_common_boilerplate_are_not_all_paired(spark):
+    random, pattern = Random(4), "the consolidated {} authority for education and related purposes"
+    known = [pattern.format("".join(random.choices("abcdefghijklmnop", k=10))) for _ in range(600)]
+
+    def misspelt(name: str) -> str:
+        early, late = sorted(random.sample(range(len(name)), 2))
+        return name[:early] + random.choice(["", "?"]) + name[early + 1 : late] + "?" + name[late:]
+
+    queries = list(map(misspelt, known))
+    both = spark.createDataFrame([(1, *pair) for pair in zip(queries, known)], ["scope", "query", "known"])
+    sides = both.drop("known"), both.drop("query")
+    assert candidate_pairs(*sides, ["scope"]).count() < 100 * len(known)
+    assert_rows(close_spellings(*sides, ["scope"]).select("query", "known"), zip(queries, known))

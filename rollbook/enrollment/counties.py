@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW
 from rollbook.enrollment.identity import DISTRICT, LACKS_ID
 from rollbook.enrollment.ledger import apply_ledger_to_series
-from rollbook.enrollment.rules import host_counties
+from rollbook.enrollment.rules import host_counties, host_rules
 from rollbook.enrollment.series import unpack
 from rollbook.functions.numbers import total
 from rollbook.functions.text import parent_key
@@ -25,8 +25,11 @@ YEAR_SHIFT = 2
 
 def with_county(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
     """Add the ``county_id`` in which each district counts, and whether a rule ``moved`` it there."""
+    return _placed(lookup(districts, host_counties(key_rules), DISTRICT, "left"))
+
+
+def _placed(hosted: DataFrame) -> DataFrame:
     own_county = parent_key("district_id")
-    hosted = lookup(districts, host_counties(key_rules), DISTRICT, "left")
     return project(
         hosted, "*", county_id=f"coalesce(host_county_id, {own_county})", moved=f"county_id != {own_county}"
     )
@@ -34,7 +37,7 @@ def with_county(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
 
 def county_totals(series: DataFrame, key_rules: DataFrame, entries: DataFrame) -> DataFrame:
     """Each county's adjusted membership ``adm`` per school year, with row counts and the five parts of it."""
-    adjusted = apply_ledger_to_series(with_county(series, key_rules), entries)
+    adjusted = _placed(apply_ledger_to_series(series, entries, host_rules(key_rules)))
     return aggregate(
         adjusted.groupBy(*COUNTY_YEAR),
         reported=total("adm_tot", where="NOT moved AND NOT backfilled"),

@@ -64,6 +64,11 @@ def county_systems(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
     return districts.where(IS_COUNTY_SYSTEM).selectExpr(*PAIRING).unionByName(extra_county_systems(key_rules))
 
 
+def known_counties(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
+    """The counties of the crosswalk, some of them several times, for a caller that has no use for their names."""
+    return project(county_systems(districts, key_rules), "state_id", county_id=parent_key("district_id"))
+
+
 def crosswalk(districts: DataFrame, key_rules: DataFrame) -> DataFrame:
     """County name to county id. Every spelling of a county stays, as an alias."""
     return project(

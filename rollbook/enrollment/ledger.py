@@ -67,10 +67,17 @@ def apply_ledger(districts: DataFrame, entries: DataFrame) -> DataFrame:
     return _adjusted(lookup(districts, yearly_deltas(entries), DISTRICT_YEAR, "left"))
 
 
-def apply_ledger_to_series(series: DataFrame, entries: DataFrame) -> DataFrame:
-    """``apply_ledger`` for district rows that are packed as ``years``, which are unpacked after the join."""
-    by_year = "map_from_entries(collect_list(struct(school_year, struct(transfer_delta, adjustment_delta))))"
-    ledgers = aggregate(yearly_deltas(entries).groupBy(*DISTRICT), deltas=by_year)
+def apply_ledger_to_series(series: DataFrame, entries: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``apply_ledger`` for district rows that are packed as ``years``, which are unpacked after the join.
+
+    The same join brings each district its ``host_county_id``, from the first of the rules ``hosts`` that names it.
+    """
+    by_year = "IF(school_year IS NULL, NULL, struct(school_year, struct(transfer_delta, adjustment_delta)))"
+    ledgers = aggregate(
+        yearly_deltas(entries).unionByName(hosts, allowMissingColumns=True).groupBy(*DISTRICT),
+        deltas=f"map_from_entries(collect_list({by_year}))",
+        host_county_id="min_by(host_county_id, rule_id)",
+    )
     rows = project(unpack(lookup(series, ledgers, DISTRICT, "left")), "*", due="try_element_at(deltas, school_year)")
     return _adjusted(rows.selectExpr("*", "due.*").drop("deltas", "due"))
 

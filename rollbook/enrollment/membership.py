@@ -16,8 +16,8 @@ from rollbook.session import materialize
 class Membership:
     """County membership as the parsed ``districts``, the ``key_rules`` and the ``ledger`` entries give it.
 
-    The districts are read once, here, and stored as series. Missing ids are filled from the pairings in
-    ``directory``, and counties are known by them; by default these are the districts' own.
+    The districts are read once, here, and stored as series. The id rules are applied to those, unless the
+    districts' ``ids_are_ruled`` already.
     """
 
     def __init__(
@@ -26,21 +26,21 @@ class Membership:
         key_rules: DataFrame,
         ledger: DataFrame,
         measures: Sequence[str] = TOTAL_ONLY,
-        directory: DataFrame | None = None,
+        ids_are_ruled: bool = False,
     ):
         self._key_rules = key_rules
         self._ledger = ledger
-        self._printed = materialize(with_ruled_ids(pack(districts, measures), key_rules))
-        self._directory = directory
+        packed = pack(districts, measures)
+        self._printed = materialize(packed if ids_are_ruled else with_ruled_ids(packed, key_rules))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return identity.crosswalk(self._printed if self._directory is None else self._directory, self._key_rules)
+        return identity.crosswalk(self._printed, self._key_rules)
 
     @cached_property
     def series(self) -> DataFrame:
         """The packed district rows that have an id or were given one."""
-        return identity.backfill_ids(self._printed, self._directory).where(identity.HAS_ID)
+        return identity.backfill_ids(self._printed).where(identity.HAS_ID)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -49,7 +49,7 @@ class Membership:
 
     @cached_property
     def known_totals(self) -> DataFrame:
-        return counties.in_known_counties(self.totals, self.crosswalk)
+        return counties.in_known_counties(self.totals, identity.known_counties(self._printed, self._key_rules))
 
     def averages(self, window_rows: int = counties.WINDOW_ROWS, year_shift: int = counties.YEAR_SHIFT) -> DataFrame:
         """Each known county's rolling mean ``adm_calculated`` per ``school_year``, with its ``fy``."""

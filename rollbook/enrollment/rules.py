@@ -23,6 +23,12 @@ def host_counties(key_rules: DataFrame) -> DataFrame:
     return _winning_targets(key_rules, "county_id").toDF("state_id", "district_id", "host_county_id")
 
 
+def host_rules(key_rules: DataFrame) -> DataFrame:
+    """All rules behind ``host_counties``, for a caller that groups by district anyway."""
+    rules = key_rules.where("kind = 'county_id'")
+    return project(rules, "state_id", "rule_id", district_id="lookup", host_county_id="target")
+
+
 def extra_county_systems(key_rules: DataFrame) -> DataFrame:
     """County names, with the id of the county's own system, that no sheet shows in that form."""
     return project(key_rules.where("kind = 'crosswalk'"), "state_id", name="lookup", district_id="target")

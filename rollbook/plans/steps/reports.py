@@ -10,7 +10,7 @@ from rollbook.functions.numbers import number_text, strip_number_format
 from rollbook.functions.text import listed, quote
 from rollbook.models.capacity import MODEL, estimates, yearly_fits
 from rollbook.operators.columns import describe, map_columns, pivot_periods, project, rename_columns, unpivot
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrow_to
 from rollbook.operators.ordering import with_position
 from rollbook.plans.study import Study
 from rollbook.reports import pages, panel, profiles
@@ -115,8 +115,10 @@ def fiscal_years(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def panel_of_year(spark: SparkSession, input_dir: str, fy: int = profiles.SHOWN_YEARS[-1]) -> DataFrame:
-    """The panel rows of one fiscal year."""
-    return Study(spark, input_dir).panel().where(f"fy = {int(fy)}")
+    """The panel rows of one fiscal year. The other years' reports are never parsed."""
+    study = Study(spark, input_dir)
+    plan = study.read("report_plan").where(f"fy = {int(fy)}")
+    return panel.clean_panel(narrow_to(study.read("report_rows"), plan, ["report_id"]), plan).accepted
 
 
 def model_inputs(spark: SparkSession, input_dir: str) -> DataFrame:

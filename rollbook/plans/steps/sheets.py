@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.enrollment import cleaning, counties, identity
@@ -68,9 +70,13 @@ def corrected_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return placed.selectExpr(*SHEET_ROW, "state_id", "name", "district_id", "county_id", "moved")
 
 
-def districts_without_grades(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clean district rows without the grades, which the county averages do not use."""
-    return drop_columns(Study(spark, input_dir).districts(MEASURES), *GRADES)
+def districts_without_grades(spark: SparkSession, input_dir: str, dropped: Sequence[str] = GRADES) -> DataFrame:
+    """The clean district rows without the grades, which the county averages do not use.
+
+    Any other columns may be ``dropped`` instead. Dropped figures are never parsed.
+    """
+    districts = Study(spark, input_dir).districts([measure for measure in MEASURES if measure not in dropped])
+    return drop_columns(districts, *(name for name in dropped if name not in MEASURES))
 
 
 def districts_in_whole_pupils(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -29,14 +29,19 @@ def with_county_ids(panel: DataFrame, crosswalk: DataFrame, how: str = "inner")
     return lookup(fold_county_case(panel), crosswalk, COUNTY_NAME, how)
 
 
+def county_histories(crosswalk: DataFrame, averages: DataFrame) -> DataFrame:
+    """All averages of a county as one row under each of its names, so that a panel needs only one join."""
+    by_fy = "map_from_entries(collect_list(struct(fy, struct(school_year, adm_calculated))))"
+    return crosswalk.join(aggregate(averages.groupBy(*COUNTY), by_fy=by_fy), list(COUNTY))
+
+
 def compare(panel: DataFrame, crosswalk: DataFrame, averages: DataFrame) -> DataFrame:
-    """Each published row that has a recomputed average, with the gap in pupils and in percent.
+    """Each published row that has a recomputed average, with all its columns and the gap in pupils and in percent."""
+    return compare_with_histories(panel, county_histories(crosswalk, averages))
 
-    All columns of ``panel`` are kept. A county's averages travel as one row under each of its names, so the
-    panel is joined only once.
-    """
-    by_fy = "map_from_entries(collect_list(struct(fy, struct(school_year, adm_calculated))))"
-    histories = lookup(crosswalk, aggregate(averages.groupBy(*COUNTY), by_fy=by_fy), COUNTY)
+
+def compare_with_histories(panel: DataFrame, histories: DataFrame) -> DataFrame:
+    """``compare`` for a caller that has stored the ``county_histories``."""
     paired = project(with_county_ids(panel, histories), "*", average="try_element_at(by_fy, fy)")
     measured = compute_once(
         paired.where("average IS NOT NULL").selectExpr(*panel.columns, "county_id", "average.*"),

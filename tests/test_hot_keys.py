@@ -1,9 +1,12 @@
 """One district and one county are repeated thousands of times, and nothing may be broadcast."""
 
+import re
+
 import pytest
 
 from rollbook import catalog
 from rollbook.enrollment.series import ROWS_PER_SHEET, pack
+from rollbook.operators.ordering import with_preceding
 from rollbook.plans.study import Study
 from tests.building import copy_delivery, county, district, land, report, sheet
 from tests.comparing import assert_matches_definition, executed_plan, session_settings
@@ -46,3 +49,24 @@ def test_filters_and_column_choices_reach_the_scan(spark, hot):
         one_year = executed_plan(catalog.steps()["panel_of_year"](spark, hot, fy=2018))
     assert "GreaterThan(row_no,5)" in districts and "landed_at" not in districts
     assert "EqualTo(fy,2018)" in one_year
+
+
+def test_dropped_figures_and_other_years_are_never_parsed(spark, hot):
+    totals_only = executed_plan(catalog.steps()["districts_without_grades"](spark, hot))
+    assert set(re.findall(r"element_at\(cells#\d+, (-\d+)", totals_only)) == {"-1", "-16", "-17"}
+    one_year = executed_plan(catalog.steps()["panel_of_year"](spark, hot))
+    assert one_year.index("Generate") < one_year.index("LeftSemi") < one_year.index("FileScan")
+
+
+def test_the_averages_and_the_comparison_need_few_shuffles(spark, hot):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        study = Study(spark, hot)
+        assert executed_plan(study.membership.averages()).count("Exchange") <= 11
+        assert executed_plan(study.comparison()).count("Exchange") <= 16
+
+
+def test_a_running_value_of_one_large_group_is_spread_over_tasks(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        counted = with_preceding(spark.range(9000).selectExpr("id", "1 AS page"), ["page"], "id", "sum", "1")
+        found = counted.selectExpr("id", "preceding", "spark_partition_id() AS task").toPandas()
+    assert (found.preceding.fillna(0) == found.id).all() and found.task.value_counts().max() < 9000 / 2

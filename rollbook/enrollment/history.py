@@ -5,37 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.enrollment.identity import DISTRICT, HAS_ID
+from rollbook.enrollment.ledger import DISTRICT_YEAR
 from rollbook.functions.windows import over, run_number
-from rollbook.operators.columns import aggregate, assign, project
+from rollbook.operators.columns import aggregate, project
 from rollbook.operators.ordering import first_per_group
+from rollbook.session import materialize
+from rollbook.sources.tables import Outputs
 
 VERSION = (*DISTRICT, "version")
 
 
 def yearly_names(districts: DataFrame) -> DataFrame:
-    """The name under which each district is first printed in each school year."""
-    firsts = first_per_group(districts.where(HAS_ID), [*DISTRICT, "school_year"], ["office_id", "row_no"], ["name"])
-    return firsts.drop("office_id", "row_no")
+    """The name under which each district is first printed in each school year, and where."""
+    return first_per_group(districts.where(HAS_ID), DISTRICT_YEAR, ["office_id", "row_no"], ["name"])
 
 
-def name_versions(names: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The versions that the yearly ``names`` open, prolong or close, to be upserted into ``history``.
-
-    Years that a district's history already covers are ignored, so merging a year again changes nothing.
-    """
-    spans = project(names, *DISTRICT, "name", version="int(NULL)", valid_from="school_year", last_seen="school_year")
-    if history is not None:
-        spans = _after_current_versions(spans, history)
-    marked = project(
-        spans,
-        "*",
-        renamed=f"NOT name <=> lag(name) {over(DISTRICT, 'valid_from')}",
-        n_closed=f"coalesce(first(version) {over(DISTRICT, 'valid_from')} - 1, 0)",
-    )
-    numbered = assign(marked, version=f"n_closed + {run_number('renamed', DISTRICT, 'valid_from')}")
-    versions = aggregate(numbered.groupBy(*VERSION, "name"), valid_from="min(valid_from)", last_seen="max(last_seen)")
+def name_versions(names: DataFrame) -> DataFrame:
+    """The runs of observed years in which a district keeps its name."""
+    marked = project(names, "*", renamed=f"NOT name <=> lag(name) {over(DISTRICT, 'school_year')}")
+    numbered = project(marked, "*", version=run_number("renamed", DISTRICT, "school_year"))
+    spans = aggregate(numbered.groupBy(*VERSION, "name"), valid_from="min(school_year)", last_seen="max(school_year)")
     return project(
-        versions,
+        spans,
         *VERSION, "name", "valid_from",
         valid_to=f"lead(valid_from) {over(DISTRICT, 'version')} - 1",
         last_seen="last_seen",
@@ -43,12 +34,27 @@ def name_versions(names: DataFrame, history: DataFrame | None = None) -> DataFra
     )
 
 
-def _after_current_versions(spans: DataFrame, history: DataFrame) -> DataFrame:
-    """The spans that are newer than their district's history, led by that district's current version."""
-    together = project(
-        history.where("is_current").selectExpr(*spans.columns).union(spans),
-        "*",
-        covered=f"max(IF(version IS NOT NULL, last_seen, NULL)) {over(DISTRICT)}",
-        newest=f"max(last_seen) {over(DISTRICT)}",
-    )
-    return together.where("covered IS NULL OR IF(version IS NULL, last_seen, newest) > covered")
+class NameHistory:
+    """The stored ``versions``, and the yearly ``names`` that they were made from."""
+
+    def __init__(self, outputs: Outputs):
+        self.versions = outputs.table("district_names", key=VERSION, bucket_by=DISTRICT)
+        self.names = outputs.table("district_yearly_names", key=DISTRICT_YEAR, bucket_by=DISTRICT)
+
+    def merge(self, names: DataFrame) -> None:
+        """Take in stored ``yearly_names`` of any years, and rebuild the versions of the districts that they change.
+
+        The names are committed last, so a stop in between only makes the next run rebuild the same districts.
+        """
+        if not self.names.exists:
+            self.versions.replace(name_versions(names))
+            self.names.replace(names)
+            return
+        held = project(self.names.read_for(names), *DISTRICT_YEAR, at="(office_id, row_no)", held_name="name")
+        is_news = "at IS NULL OR (office_id, row_no) < at OR (office_id, row_no) = at AND name != held_name"
+        changed = materialize(names.join(held, list(DISTRICT_YEAR), "left").where(is_news).select(*names.columns))
+        if changed.isEmpty():
+            return
+        unchanged = self.names.read_for(changed).join(changed, list(DISTRICT_YEAR), "left_anti")
+        self.versions.upsert(name_versions(unchanged.unionByName(changed)), deletes=self.versions.read_for(changed))
+        self.names.upsert(changed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, clean_sheets
+from rollbook.enrollment.cleaning import IS_DATA_ROW, SHEET, SHEET_ROW, clean_sheets
 from rollbook.enrollment.counties import COUNTY_YEAR
 from rollbook.functions.conditions import first_match
 from rollbook.operators.columns import aggregate, project
@@ -65,13 +65,18 @@ class EditionTable:
     MARKER_ROW = 0
 
     def __init__(self, outputs: Outputs, name: str, key_rules: DataFrame):
-        self.table = outputs.table(name, key=SHEET_ROW)
+        self.table = outputs.table(name, key=SHEET_ROW, bucket_by=SHEET)
         self.quarantine = outputs.table(f"{name}_reissue_quarantine", key=(*SHEET_ROW, "edition"))
         self._key_rules = key_rules
 
-    def store_first_editions(self, sheets: DataFrame) -> None:
-        """Start the table afresh from the sheets as first published."""
-        self.table.replace(self._clean(project(sheets, "*", edition="1")))
+    def add_first_editions(self, sheets: DataFrame) -> None:
+        """Start the table from the sheets as first published, or merge those of their rows that it lacks."""
+        first = project(sheets, "*", edition="1")
+        if not self.table.exists:
+            self.table.replace(self._clean(first))
+            return
+        seen = self.table.read().select(*SHEET_ROW).union(self.table.quarantine().select(*SHEET_ROW))
+        self.merge(materialize(first.where(IS_DATA_ROW).join(seen, list(SHEET_ROW), "left_anti")))
 
     def _clean(self, rows: DataFrame) -> Screened:
         return clean_sheets(rows, self._key_rules, carry=["edition"])
@@ -82,15 +87,15 @@ class EditionTable:
         A higher edition replaces its whole sheet, more rows of the stored edition are added to it, and a
         lower edition is ignored.
         """
-        stored = self.table.read() if self.table.exists else self._clean(reissues.limit(0)).accepted
+        offered = materialize(highest_editions(reissues))
+        stored = self.table.read_for(offered) if self.table.exists else self._clean(reissues.limit(0)).accepted
         held = project(stored.where(f"row_no = {self.MARKER_ROW}"), *SHEET, held="edition")
-        offered = highest_editions(reissues).join(held, list(SHEET), "left")
-        accepted = materialize(offered.where("held IS NULL OR edition >= held"))
+        accepted = materialize(offered.join(held, list(SHEET), "left").fillna(1, "held").where("edition >= held"))
         editions = broadcast_if_few(accepted)
 
         arrivals = self._clean(_rows_of(reissues, editions)).materialized()
-        markers = project(accepted, *SHEET, "edition", row_no=str(self.MARKER_ROW))
-        outdated = lookup(stored, editions.where("NOT edition <=> held"), SHEET, "left_semi")
+        markers = project(accepted.where("edition > 1"), *SHEET, "edition", row_no=str(self.MARKER_ROW))
+        outdated = lookup(stored, editions.where("edition > held"), SHEET, "left_semi")
         self.quarantine.upsert(arrivals.quarantined)
         self.table.upsert(arrivals.accepted.unionByName(markers, allowMissingColumns=True), deletes=outdated)
 

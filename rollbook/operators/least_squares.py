@@ -114,6 +114,31 @@ class LinearModel:
             **aggregates,
         )
 
+    def mergeable_moments(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``moments`` with the ``constants``: each variable's value if it has only one, which must survive a merge."""
+        constants = vector([f"IF(min({name}) = max({name}), min({name}), NULL)" for name in self.variables])
+        return self.moments(rows, keys, constants=constants)
+
+    def merge_moments(self, new: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``new`` mergeable moments pooled with any ``earlier`` ones, by the update of Chan, Golub and LeVeque."""
+        old = project(earlier, *keys, old="struct(n, means, products, constants)")
+        both = project(
+            new.join(old, list(keys), "left"),
+            "*",
+            share="old.n / (n + old.n)",
+            apart="zip_with(old.means, means, (a, b) -> a - b)",
+            common="zip_with(old.constants, constants, (a, b) -> IF(a = b, a, NULL))",
+        )
+        product = "IF(i = j AND common[i] IS NOT NULL, 0, v + old.products[i][j] + apart[i] * apart[j] * n * share)"
+        pooled = {
+            "n": "n + old.n",
+            "weight": "weight + old.n",
+            "means": "zip_with(means, apart, (mean, gap) -> mean + gap * share)",
+            "products": f"transform(products, (line, i) -> transform(line, (v, j) -> {product}))",
+            "constants": "common",
+        }
+        return project(both, *keys, **{name: f"IF(old IS NULL, {name}, {value})" for name, value in pooled.items()})
+
     def weighted_moments(self, rows: DataFrame, keys: Sequence[str], weight: str, **aggregates: str) -> DataFrame:
         """``moments`` under a positive ``weight``, for complete rows that have been joined to an earlier fit.
 

@@ -9,7 +9,7 @@ from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, TOTAL_ONLY, parse_
 from rollbook.enrollment.counties import COUNTY_YEAR
 from rollbook.enrollment.membership import Membership
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import broadcast_if_few, lookup, with_single_row
+from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.plans.study import Study
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
@@ -18,12 +18,12 @@ from rollbook.sources.tables import Outputs
 def merge_reissued_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge reissued sheets into the stored district table, each highest edition replacing its whole sheet.
 
-    Maintains the table ``current_districts``, which the first run fills with the first editions.
+    Maintains the table ``current_districts``, which the first run fills with the first editions. Later runs also
+    merge the first editions that have landed since, except where a higher edition is stored.
     """
     study = Study(spark, input_dir)
     editions = reissues.EditionTable(Outputs(spark, output_dir), "current_districts", study.key_rules)
-    if not editions.table.exists:
-        editions.store_first_editions(study.read("sheet_rows"))
+    editions.add_first_editions(study.read("sheet_rows"))
     editions.merge(study.read("sheet_reissues"))
     return editions.districts().selectExpr(*SHEET_ROW, "edition", "state_id", "district_id", "name", *MEASURES)
 
@@ -59,13 +59,14 @@ def refresh_county_adm(spark: SparkSession, input_dir: str, output_dir: str | No
 def district_name_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a dimension of district names with their periods of validity.
 
-    Maintains the table ``district_names``. The first run stores all years but the latest; every run then
-    merges the years that are newer than what each district's own history covers.
+    Maintains the tables ``district_names`` and ``district_yearly_names``. The first run stores all years but the
+    latest and then merges that. Later runs merge whatever is new, so a late year can split an earlier version.
     """
     names = materialize(history.yearly_names(Study(spark, input_dir).districts(measures=())))
-    dimension = Outputs(spark, output_dir).table("district_names", key=history.VERSION)
-    if not dimension.exists:
-        dated = with_single_row(names, aggregate(names, latest="max(school_year)"), ["latest"])
-        dimension.replace(history.name_versions(dated.where("school_year < latest")))
-        names = dated.where("school_year = latest")
-    return dimension.upsert(history.name_versions(names, dimension.read())).read()
+    dimension = history.NameHistory(Outputs(spark, output_dir))
+    if not dimension.names.exists:
+        latest = aggregate(names, latest="coalesce(max(school_year), 0)").first().latest
+        dimension.merge(names.where(f"school_year < {latest}"))
+        names = names.where(f"school_year = {latest}")
+    dimension.merge(names)
+    return dimension.versions.read()

@@ -8,12 +8,12 @@ from rollbook.functions.conditions import first_match
 from rollbook.functions.numbers import total
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
 from rollbook.operators.columns import aggregate, project
-from rollbook.operators.joins import narrow_to
 from rollbook.operators.ordering import with_previous
 from rollbook.operators.screening import Screened
 from rollbook.session import materialize
 from rollbook.sources.archives import ARCHIVE_COLUMNS, expand_archives
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.landing import write_files
 from rollbook.sources.tables import Outputs
 from rollbook.streaming.running import drain
 
@@ -38,7 +38,7 @@ def stream_delivery_sessions(
     Maintains the table ``deliveries``. A late row may join two stored deliveries into one.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    deliveries = outputs.table("deliveries", key=("office_id", "started_at"))
+    deliveries = outputs.table("deliveries", key=("office_id", "started_at"), bucket_by=["office_id"])
     gap = int(gap_hours * MICROS_PER_HOUR)
 
     def add(batch: DataFrame, label: str) -> None:
@@ -47,7 +47,7 @@ def stream_delivery_sessions(
         spans, touched = _spans(batch, gap), None
         if deliveries.exists:
             spans = materialize(spans)
-            touched = narrow_to(deliveries.read(), spans, ["office_id"])
+            touched = deliveries.read_for(spans)
             spans = spans.unionByName(touched)
         deliveries.upsert(_joined_spans(spans, gap), deletes=touched, label=label)
 
@@ -94,22 +94,23 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Unpack archives as they are downloaded, and log which were new, revised, mere repeats or unusable.
 
-    Maintains the tables ``archive_members``, whose quarantine holds the unusable archives, and
-    ``archive_log``. A late download corrects the status of those after it.
+    The files go to ``downloads/<archive_id>/<year folder>``. Maintains the tables ``archive_members``, whose
+    quarantine holds the unusable archives, and ``archive_log``. A late download corrects the status of later ones.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    members, log = outputs.table("archive_members"), outputs.table("archive_log", key=["archive_id"])
+    members = outputs.table("archive_members")
+    log = outputs.table("archive_log", key=["archive_id"], bucket_by=DOWNLOAD_SERIES)
 
     def ingest(batch: DataFrame, label: str) -> None:
         unpacked = materialize(_unpack(batch))
         if members.label != label:
-            screened = Screened(unpacked, (*ARCHIVE_COLUMNS, "path", "size_bytes", "content"), ARCHIVE_COLUMNS)
-            members.append(screened.accepting("path IS NOT NULL"), label)
+            written = write_files(batch, unpacked.where("path IS NOT NULL"), outputs.path("downloads"), "archive_id")
+            rows = written.unionByName(unpacked.where("reason IS NOT NULL"), allowMissingColumns=True)
+            members.append(Screened(rows, (*ARCHIVE_COLUMNS, "path", "location"), ARCHIVE_COLUMNS), label)
         downloads = _downloads(unpacked)
         if log.exists:
             downloads = materialize(downloads)
-            neighbours = narrow_to(log.read(), downloads, DOWNLOAD_SERIES)
-            downloads = downloads.unionByName(neighbours.drop("status")).distinct()
+            downloads = downloads.unionByName(log.read_for(downloads).drop("status")).distinct()
         log.upsert(_with_status(downloads))
 
     drain(inputs.stream("zip_archives", files_per_batch), outputs, "archives", ingest)

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.numbers import total
 from rollbook.models.capacity import MODEL, estimates
 from rollbook.operators.columns import aggregate
-from rollbook.operators.joins import narrow_to
 from rollbook.plans.study import Study
-from rollbook.reconciliation.comparison import COMPARISON_COLUMNS, IS_DISCREPANCY, compare
-from rollbook.reports.panel import STATE_YEAR, clean_panel
+from rollbook.reconciliation.comparison import (
+    COMPARISON_COLUMNS,
+    COUNTY_NAME,
+    IS_DISCREPANCY,
+    compare_with_histories,
+    county_histories,
+)
+from rollbook.reports.panel import STATE_YEAR, clean_panel, fold_county_case
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
 from rollbook.streaming.running import drain
@@ -32,21 +37,26 @@ def stream_reconcile_adm(
         crosswalk.replace(study.membership.crosswalk)
     if not averages.exists:
         averages.replace(study.membership.averages())
-    alerts, tallies = outputs.table("alerts"), outputs.table("report_tallies", key=["report_id"])
+    histories = outputs.table("county_histories", bucket_by=COUNTY_NAME)
+    if histories.label != (versions := f"versions {crosswalk.version} and {averages.version}"):
+        histories.replace(county_histories(crosswalk.read(), averages.read()), versions)
+    alerts = outputs.table("alerts")
+    tallies = outputs.table("report_tallies", key=["report_id"], bucket_by=["report_id"])
 
     def match(report_rows: DataFrame) -> DataFrame:
         panel = clean_panel(report_rows, study.read("report_plan"), ["adm"], carry=["landed_at"]).accepted
-        return compare(panel, crosswalk.read(), averages.read()).selectExpr(*COMPARISON_COLUMNS, "landed_at")
+        named = materialize(fold_county_case(panel))
+        return compare_with_histories(named, histories.read_for(named)).selectExpr(*COMPARISON_COLUMNS, "landed_at")
 
     def record(batch: DataFrame, label: str) -> None:
-        matched = materialize(batch)
+        matched = materialize(match(batch))
         if alerts.label != label:
             alerts.append(matched.where(IS_DISCREPANCY), label)
         if tallies.label != label:
             counts = _tally(matched)
-            tallies.upsert(_added_to(tallies.read(), counts) if tallies.exists else counts, label=label)
+            tallies.upsert(_added_to(tallies.read_for(matched), counts) if tallies.exists else counts, label=label)
 
-    drain(match(study.stream("report_rows", files_per_batch)), outputs, "reconciliation", record)
+    drain(study.stream("report_rows", files_per_batch), outputs, "reconciliation", record)
     return tallies.read() if tallies.exists else _tally(match(study.empty("report_rows")))
 
 
@@ -62,7 +72,7 @@ def _tally(matched: DataFrame) -> DataFrame:
 
 def _added_to(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return aggregate(
-        narrow_to(stored, counts, ["report_id"]).unionByName(counts).groupBy(*REPORT),
+        stored.unionByName(counts).groupBy(*REPORT),
         n_matched="sum(n_matched)",
         n_alerts="sum(n_alerts)",
         net_diff="sum(net_diff)",
@@ -75,17 +85,25 @@ def stream_yearly_regression(
 ) -> DataFrame:
     """Keep every state's yearly regression current while report pages land.
 
-    Maintains the table ``live_coefficients``. The stream's state is one fixed-size row of moments per state
-    and year, and only the groups that a batch changes are solved again.
+    Maintains the tables ``live_coefficients`` and ``regression_moments``, which has one fixed-size row per state
+    and year. Only the groups that a batch changes are read and solved again.
     """
     study, outputs = Study(spark, input_dir), Outputs(spark, output_dir)
+    totals = outputs.table("regression_moments", key=STATE_YEAR, bucket_by=STATE_YEAR)
     coefficients = outputs.table("live_coefficients", key=(*STATE_YEAR, "term"))
 
     def moments(report_rows: DataFrame) -> DataFrame:
-        return MODEL.moments(clean_panel(report_rows, study.read("report_plan"), MODEL.variables).accepted, STATE_YEAR)
-
-    def refit(changed: DataFrame, label: str) -> None:
-        coefficients.upsert(estimates(MODEL.solve(changed)), label=label)
-
-    drain(moments(study.stream("report_rows", files_per_batch)), outputs, "regression", refit)
+        panel = clean_panel(report_rows, study.read("report_plan"), MODEL.variables).accepted
+        return MODEL.mergeable_moments(panel, STATE_YEAR)
+
+    def refit(batch: DataFrame, label: str) -> None:
+        if totals.label == label:
+            return
+        changed = materialize(moments(batch))
+        if totals.exists:
+            changed = materialize(MODEL.merge_moments(changed, totals.read_for(changed), STATE_YEAR))
+        coefficients.upsert(estimates(MODEL.solve(changed)))
+        totals.upsert(changed, label=label)
+
+    drain(study.stream("report_rows", files_per_batch), outputs, "regression", refit)
     return coefficients.read() if coefficients.exists else estimates(MODEL.solve(moments(study.empty("report_rows"))))

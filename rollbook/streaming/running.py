@@ -10,14 +10,13 @@ from rollbook.sources.tables import Outputs
 
 
 def drain(stream: DataFrame, outputs: Outputs, name: str, apply_batch: Callable[[DataFrame, str], object]) -> None:
-    """Call ``apply_batch`` with the new or changed rows of each batch and a label, until none is left.
+    """Call ``apply_batch`` with the rows of each batch and a label, until none is left.
 
     After a stop, Spark delivers the unfinished batch again with the same label. ``apply_batch`` must either
     be harmless to repeat, or commit the label with its write and skip a table that already has it.
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, f"{name} batch {number}"))
-        .outputMode("update")
         .option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
         .trigger(availableNow=True)
         .start()

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import counties
-from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, TOTAL_ONLY, clean_sheets, parse_sheets
+from rollbook.enrollment import counties, identity
+from rollbook.enrollment.cleaning import SHEET, SHEET_ROW, TOTAL_ONLY, clean_sheets
 from rollbook.enrollment.counties import COUNTY, COUNTY_YEAR
-from rollbook.enrollment.membership import Membership
+from rollbook.enrollment.identity import NAME, PAIRING
+from rollbook.enrollment.ledger import apply_ledger
 from rollbook.enrollment.reissues import EditionTable
 from rollbook.functions.numbers import total
 from rollbook.operators.columns import aggregate
-from rollbook.operators.joins import narrow_to
 from rollbook.operators.screening import Screened
 from rollbook.plans.study import Study
 from rollbook.session import materialize
-from rollbook.sources.tables import Outputs
+from rollbook.sources.tables import Outputs, Table
 from rollbook.streaming.running import drain
 
 
@@ -41,41 +41,48 @@ def stream_enrollment_ingest(
 
 
 def stream_county_rolling_adm(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    history_dir: str | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep county totals and three-year averages current while district rows land.
 
-    Maintains the table ``live_county_adm``. Ids and counties are resolved with ``district_directory``, which
-    the first run makes from the sheets in ``history_dir`` (by default the input) and later runs keep, so
-    that a row counts the same whenever it lands.
+    Maintains ``live_county_adm`` for all counties, and returns those that are known by now. A name may show its id
+    only years later, so ``landed_pairings`` and ``rows_without_id`` are kept as well: each new pairing of a name
+    and an id adds that name's earlier rows to its county. Totals therefore only ever need adding to.
     """
     study, outputs = Study(spark, input_dir), Outputs(spark, output_dir)
-    directory = outputs.table("district_directory")
-    if not directory.exists:
-        directory.replace(Study(spark, history_dir or input_dir).directory())
-    averages = outputs.table("live_county_adm", key=COUNTY_YEAR)
-
-    def county_sums(sheets: DataFrame) -> DataFrame:
-        districts = parse_sheets(sheets, TOTAL_ONLY).accepted
-        membership = Membership(districts, study.key_rules, study.ledger, directory=directory.read())
-        return membership.known_totals.selectExpr(*COUNTY_YEAR, "adm")
+    averages = outputs.table("live_county_adm", key=COUNTY_YEAR, bucket_by=COUNTY)
+    directory, waiting = (outputs.table(name, bucket_by=NAME) for name in ("landed_pairings", "rows_without_id"))
 
     def add(batch: DataFrame, label: str) -> None:
-        if averages.label == label:
-            return
-        sums = county_sums(batch)
-        if averages.exists:
-            sums = materialize(sums)
-            touched = narrow_to(averages.read(), sums, COUNTY).selectExpr(*sums.columns)
-            sums = aggregate(touched.union(sums).groupBy(*COUNTY_YEAR), adm="sum(adm)")
-        averages.upsert(counties.rolling_averages(sums), label=label)
+        rows = materialize(clean_sheets(batch, study.key_rules, TOTAL_ONLY).accepted)
+        printed = identity.pairings(rows)
+        known = materialize(directory.read_for(rows)) if directory.exists else printed.limit(0)
+        new = materialize(printed.join(known, list(PAIRING), "left_anti"))
+
+        # Each table is committed before those that it was worked out from, so a repeated batch sees the same ones.
+        if averages.label != label:
+            counted = identity.backfill_ids(rows, known.unionByName(new))
+            if waiting.exists:
+                counted = counted.unionByName(identity.fill_ids(waiting.read_for(new), new))
+            adjusted = apply_ledger(counties.with_county(counted.where(identity.HAS_ID), study.key_rules), study.ledger)
+            sums = aggregate(adjusted.groupBy(*COUNTY_YEAR), adm=total("adm_adjusted"))
+            averages.upsert(counties.rolling_averages(_added_to(averages, sums)), label=label)
+        for table, additions in ((waiting, rows.where(identity.LACKS_ID)), (directory, new)):
+            if table.label != label:
+                table.append(additions, label)
 
     drain(study.stream("sheet_rows", files_per_batch), outputs, "county_adm", add)
-    return averages.read() if averages.exists else counties.rolling_averages(county_sums(study.empty("sheet_rows")))
+    if not directory.exists:
+        add(study.empty("sheet_rows"), "no batch")
+    return counties.in_known_counties(averages.read(), identity.known_counties(directory.read(), study.key_rules))
+
+
+def _added_to(stored: Table, sums: DataFrame) -> DataFrame:
+    """Every year of the counties in ``sums``, with what is stored for it added."""
+    if not stored.exists:
+        return sums
+    sums = materialize(sums)
+    return aggregate(stored.read_for(sums).select(*sums.columns).union(sums).groupBy(*COUNTY_YEAR), adm="sum(adm)")
 
 
 def stream_reissue_upsert(

@@ -3,7 +3,7 @@
 from rollbook.plans import enrollment, maintenance
 from rollbook.sources.tables import Outputs
 from tests.brute_force import highest_editions
-from tests.building import copy_delivery, table_rows
+from tests.building import copy_delivery, district, land, reissue, sheet, table_rows
 from tests.comparing import assert_matches_definition, assert_rows, frame_of
 from tests.stopping import stopped_before_commit_of
 
@@ -70,3 +70,29 @@ def test_name_history_catches_up_on_late_states_and_merging_again_changes_nothin
     for _ in range(2):
         found = maintenance.district_name_history(spark, messy, str(tmp_path))
         assert_matches_definition(found, "district_name_history", messy)
+
+
+def test_late_first_editions_are_merged_below_higher_ones(spark, tmp_path):
+    def run(**tables):
+        merged = maintenance.merge_reissued_sheets(spark, land(tmp_path / "in", **tables), str(tmp_path))
+        return merged.select("school_year", "row_no", "edition")
+
+    lines = [district("010", "Ash", 1), district("020", "Birch", 2)]
+    first = run(sheet_rows=sheet(2012, lines)[:1], sheet_reissues=reissue(2, sheet(2014, lines[:1])))
+    assert_rows(first, [(2012, 6, 1), (2014, 6, 2)])
+    late = run(sheet_rows=sheet(2012, lines)[1:] + sheet(2013, lines[:1]) + sheet(2014, lines))
+    assert_rows(late, [(2012, 6, 1), (2012, 7, 1), (2013, 6, 1), (2014, 6, 2)])
+
+
+def test_late_years_split_versions_and_late_rows_join_them_again(spark, tmp_path):
+    def run(office_id: int, names: dict[int, str]):
+        rows = [sheet(year, [district("010", name, 1)], office_id=office_id)[0] for year, name in names.items()]
+        found = maintenance.district_name_history(spark, land(tmp_path / "in", sheet_rows=rows), str(tmp_path))
+        return found.select("version", "name", "valid_from", "valid_to")
+
+    assert_rows(run(10, {}), [])
+    assert_rows(run(10, {2012: "a", 2014: "a"}), [(1, "a", 2012, None)])
+    with stopped_before_commit_of("district_yearly_names"):
+        run(10, {2013: "b"})
+    assert_rows(run(11, {2013: "c"}), [(1, "a", 2012, 2012), (2, "b", 2013, 2013), (3, "a", 2014, None)])
+    assert_rows(run(9, {2013: "a"}), [(1, "a", 2012, None)])

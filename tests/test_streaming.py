@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the order of arrival, the batches and the stops."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from rollbook.sources.tables import Outputs
 from rollbook.streaming import deliveries, reports, sheets
 from tests import brute_force
-from tests.building import copy_delivery, land, table_rows
+from tests.building import copy_delivery, district, land, sheet, table_rows
 from tests.comparing import assert_matches_definition, assert_rows, frame_of
 from tests.stopping import stopped_before_commit_of
 
@@ -21,22 +22,22 @@ def outputs(spark, tmp_path) -> Outputs:
 def follow(spark, messy, tmp_path, outputs):
     """Feed a job the shuffled rows of a table in three files, stopping it on both sides of a commit."""
 
-    def run(job, source: str, last_table: str, **options):
+    def run(job, source: str, last_table: str):
         rows = table_rows(messy, source)
         Random(5).shuffle(rows)
         folder = copy_delivery(messy, tmp_path / "in", **{source: rows[::3]})
-        job(spark, folder, outputs.folder, **options)
+        job(spark, folder, outputs.folder)
 
         # Without the record of its last batch, a stream acts as if it had stopped just after the writes.
         for record in (tmp_path / "out" / "checkpoints").glob("*/commits/*"):
             record.unlink()
-        job(spark, folder, outputs.folder, **options)
+        job(spark, folder, outputs.folder)
 
         for part in (1, 2):
             land(tmp_path / "in", **{source: rows[part::3]})
         with stopped_before_commit_of(last_table):
-            job(spark, folder, outputs.folder, files_per_batch=1, **options)
-        return job(spark, folder, outputs.folder, files_per_batch=1, **options)
+            job(spark, folder, outputs.folder, files_per_batch=1)
+        return job(spark, folder, outputs.folder, files_per_batch=1)
 
     return run
 
@@ -48,11 +49,23 @@ def test_enrollment_rows_are_appended_exactly_once(follow, messy, outputs):
     assert_rows(outputs.table("landed_districts").quarantine().select(*misshapen.columns[:3], "reason"), misshapen)
 
 
-def test_late_rows_correct_the_averages(follow, messy):
-    found = follow(sheets.stream_county_rolling_adm, "sheet_rows", "live_county_adm", history_dir=messy)
+@pytest.mark.parametrize("last_table", ["live_county_adm", "landed_pairings"])
+def test_late_rows_correct_the_averages(follow, messy, last_table):
+    found = follow(sheets.stream_county_rolling_adm, "sheet_rows", last_table)
     assert_matches_definition(found, "stream_county_rolling_adm", messy)
 
 
+def test_counties_and_ids_that_appear_after_the_first_run_count_in_full(spark, tmp_path, outputs):
+    def run(rows: list[tuple]):
+        found = sheets.stream_county_rolling_adm(spark, land(tmp_path / "in", sheet_rows=rows), outputs.folder)
+        return found.select("county_id", "school_year", "adm", "adm_calculated")
+
+    assert_rows(run([]), [])
+    assert_rows(run(sheet(2012, [district(None, "Ash County", 10)]) + sheet(2014, [district("011", "Town", 2)])), [])
+    expected = [("01", 2012, 10, None), ("01", 2013, 30, None), ("01", 2014, 2, 14)]
+    assert_rows(run(sheet(2013, [district("010", "Ash County", 30)])), expected)
+
+
 def test_late_rows_join_deliveries(follow, messy):
     found = follow(deliveries.stream_delivery_sessions, "sheet_rows", "deliveries")
     assert_matches_definition(found, "stream_delivery_sessions", messy)
@@ -97,4 +110,5 @@ def test_late_archives_correct_the_log(follow, messy, outputs):
     assert_rows(follow(deliveries.stream_archive_ingest, "zip_archives", "archive_log"), expected)
     members = outputs.table("archive_members")
     assert members.read().count() == sum(row[4] or 0 for row in expected)
+    assert all(Path(outputs.path("downloads"), row.location).is_file() for row in members.read().collect())
     assert members.quarantine().count() == sum(row[4] is None for row in expected)

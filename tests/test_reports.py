@@ -6,15 +6,17 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from rollbook.plans import files, reconciliation, reports
 from rollbook.plans.steps.reports import data_dictionary
+from rollbook.reports import pages
 from rollbook.reports.panel import MEANINGS, MEASURES
 from rollbook.sources.csv_export import CsvExport
 from rollbook.sources.tables import Outputs
 from tests.brute_force import edit_distance
 from tests.building import county, district, land, report, sheet
-from tests.comparing import assert_rows, frame_of, session_settings
+from tests.comparing import assert_matches_definition, assert_rows, frame_of, session_settings
 
 COUNTY = ["state_id", "county_id"]
 COUNTY_YEAR = [*COUNTY, "school_year"]
@@ -58,6 +60,26 @@ def test_line_gap_and_line_length_are_parameters(spark, tmp_path):
     assert_rows(files.assemble_page_tables(spark, folder, 3, 2), [])
 
 
+def test_planned_pages_become_rows_or_are_quarantined(spark, tmp_path):
+    title = [(50.0, 300.0, 20.0, "A title")]
+    full = [(0.0, 14.0, 60.0, "Van"), (14.0, 30.0, 61.5, "Elm")]
+    full += [(40.0 * n, 40.0 * n + 9, 60.0, str(n)) for n in range(1, 7)]
+    gappy = [(40.0 * n + 5, 40.0 * n + 12, 80.0, text) for n, text in enumerate("ab defg")]
+    fragments = [(1, page, *piece) for page in (1, 2) for piece in title + full + gappy + gappy] + [(1, 3, *title[0])]
+    folder = land(tmp_path, report_plan=[(1, 1, 10, 2020, 2, 4), (2, 1, 10, 2021, 1, 1)], report_fragments=fragments)
+
+    found = files.extract_pdf_tables(spark, folder, folder)
+    assert_rows(found, [(1, 2, 1, ["Van Elm", *"123456"]), (1, 2, 2, ["a", "b", "", *"defg"])])
+    assert_rows(Outputs(spark, folder).table("pdf_tables").quarantine(), [(1, 3, "no_table"), (1, 4, "no_table")])
+
+
+@pytest.mark.parametrize("limit", [0, 200])
+def test_pages_that_are_laid_out_across_tasks_give_the_same_rows(spark, messy, monkeypatch, limit):
+    monkeypatch.setattr(pages, "PAGE_FRAGMENTS", limit)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_matches_definition(files.assemble_page_tables(spark, messy), "assemble_page_tables", messy)
+
+
 def test_percentiles_are_values_near_their_positions(spark, messy):
     panel = frame_of("clean_published_panel", messy)
     found = reports.approx_measure_quantiles(spark, messy).collect()
@@ -125,4 +147,26 @@ def test_a_withheld_ledger_is_recovered(spark, tmp_path):
         (1, "03", 2020, "addition", None, -9, 2022),
         (1, "04", 2017, "misprint", None, -7, 2019),
     ]
+    assert_rows(reconciliation.infer_missing_ledger(spark, folder), [(*row, 3) for row in expected])
+
+
+@pytest.mark.parametrize("recorded", [True, False])
+def test_another_window_is_not_taken_for_missing_pupils(spark, tmp_path, recorded):
+    names, years = ["Oak", "Pine", "Yew"], range(2012, 2022)
+    totals = {(name, year): 500 + 2 * (year * year * len(name) % 97) for name in names for year in years}
+    moved = {("Oak", 2016): 30, ("Pine", 2016): -30}
+
+    def published(name: str, fy: int) -> float:
+        return sum(totals[name, year] + moved.get((name, year), 0) for year in (fy - 2, fy - 1)) / 2
+
+    lines = {y: [district(f"{n}0", name, totals[name, y]) for n, name in enumerate(names, 1)] for y in years}
+    printed = {fy: [county(name, published(name, fy)) for name in names] for fy in range(2014, 2023)}
+    folder = land(
+        tmp_path,
+        sheet_rows=[row for year in years for row in sheet(year, lines[year])],
+        report_plan=[(fy, 1, 10, fy, 1, 1) for fy in printed],
+        report_rows=[row for fy in printed for row in report(fy, printed[fy])],
+        pupil_transfers=[(1, 1, 2016, "020", "010", 30)] * recorded,
+    )
+    expected = [] if recorded else [(1, "01", 2016, "transfer", "02", 30, 2017, 2)]
     assert_rows(reconciliation.infer_missing_ledger(spark, folder), expected)

@@ -23,8 +23,9 @@ PER_PUPIL = ("rev_pp", "prop_pp", "sales_pp")
 # A fit is worth showing with one row more than it has terms, and worth building on if it is sound.
 MIN_SHOWN_ROWS = len(MODEL.terms) + 1
 MIN_SOUND_ROWS = 10
-IS_SOUND = f"(n >= {MIN_SOUND_ROWS} AND n_terms = {len(MODEL.terms)} AND rss > 0)"
+IS_SOUND = f"(n >= {MIN_SOUND_ROWS} AND n_terms > size(slopes) AND rss > 0)"
 
+ADJUSTED_R2 = "1 - try_divide(rss * (n - 1), tss * df)"
 FOOTER_TERM = "adj. R square"
 
 
@@ -43,9 +44,9 @@ def estimates(fits: DataFrame) -> DataFrame:
     return MODEL.coefficients(fits, [*STATE_YEAR, "n"]).selectExpr(*STATE_YEAR, "term", "n", "estimate")
 
 
-def coefficient_table(fits: DataFrame) -> DataFrame:
+def coefficient_table(fits: DataFrame, model: LinearModel = MODEL) -> DataFrame:
     """Estimate, classical standard error, t value and two-sided p value of every term."""
-    terms = MODEL.coefficients(fits, [*STATE_YEAR, "df"])
+    terms = model.coefficients(fits, [*STATE_YEAR, "df"])
     return terms.withColumn("p_value", p_value("t_value", "df")).drop("df")
 
 
@@ -55,7 +56,7 @@ def fit_statistics(fits: DataFrame) -> DataFrame:
         fits,
         *STATE_YEAR, "n", "n_terms", "df",
         r2="1 - try_divide(rss, tss)",
-        adj_r2="1 - try_divide(rss * (n - 1), tss * df)",
+        adj_r2=ADJUSTED_R2,
         sigma="sqrt(try_divide(rss, df))",
         sound=IS_SOUND,
     )

@@ -2,6 +2,9 @@
 
 Nearly all groups are small, and run all their iterations inside one task after a single shuffle. A group
 that is too large for that takes the same steps as distributed aggregations, over its own rows only.
+
+Both stop by the same proof. The weighted residuals of a step are orthogonal to the predictors, so once scaled
+to within the bend they are feasible in the dual problem, and their value there is a floor under the least loss.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ from pyspark.sql import DataFrame
 from rollbook.functions.numbers import MAD_TO_SIGMA, add_up
 from rollbook.models.capacity import MODEL, sound_fits
 from rollbook.operators.blocks import BLOCK_ROWS, map_blocks
-from rollbook.operators.columns import aggregate, project
+from rollbook.operators.columns import aggregate, assign, project
 from rollbook.operators.joins import lookup
-from rollbook.operators.least_squares import vector
+from rollbook.operators.least_squares import prediction, vector
 from rollbook.operators.ordering import exact_medians
 from rollbook.reports.panel import STATE_YEAR
 from rollbook.session import materialize
@@ -27,17 +30,16 @@ MIN_SCALE = 1e-6
 # The loss turns from quadratic to linear at this many scales, which is 95 percent efficient on normal errors.
 TUNING = 1.345
 
-# Iteration stops once a step lowers the loss by less than this share of it.
-LOCAL_TOLERANCE = 1e-10
-DISTRIBUTED_TOLERANCE = 1e-7
-MAX_LOCAL_STEPS = 5_000
-MAX_DISTRIBUTED_STEPS = 500
+# A fit has settled once its loss is proven to exceed the least possible one by no more than this share.
+TOLERANCE = 1e-5
+MAX_STEPS = 20_000
 
 
 def huber_fits(panel: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The scale, loss and coefficients of every sound fit with enough rows. ``panel`` is read more than once.
 
-    The scale comes from the median size of the least squares residuals and stays fixed.
+    The scale comes from the median size of the least squares residuals and stays fixed. A fit that has not
+    settled after ``MAX_STEPS`` keeps its latest coefficients, and its loss is null.
     """
     rows = panel.where(MODEL.is_complete).selectExpr(*STATE_YEAR, *MODEL.variables)
     starts = sound_fits(rows).where(f"n >= {MIN_ROWS}").selectExpr(*STATE_YEAR, "n", "means", "intercept", "slopes")
@@ -53,25 +55,34 @@ def _loss(residuals: np.ndarray, bends: np.ndarray) -> np.ndarray:
     return (capped * (sizes - capped / 2)).sum(axis=(1, 2))
 
 
+def _floor(residuals: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
+    pulls = weights * residuals
+    pulls *= bends / np.maximum(np.abs(pulls).max(axis=1, keepdims=True), bends)
+    return (pulls * (residuals - pulls / 2)).sum(axis=(1, 2))
+
+
 def _corrections(blocks: np.ndarray) -> np.ndarray:
     """Per block: scale, loss, and the change to each coefficient. A row is 1, the deviations and a residual."""
     bases, triangles = np.linalg.qr(blocks[:, :, :-1])
     residuals = blocks[:, :, -1:].copy()
     scales = MAD_TO_SIGMA * np.median(np.abs(residuals), axis=(1, 2))
     bends = TUNING * scales[:, None, None]
-    losses = _loss(residuals, bends)
+    losses = np.full(len(blocks), np.nan)
     moves = np.zeros((len(blocks), bases.shape[2], 1))
     active = np.flatnonzero(scales >= MIN_SCALE)
-    for _ in range(MAX_LOCAL_STEPS):
+    for _ in range(MAX_STEPS):
         if not len(active):
             break
         basis, bend = bases[active], bends[active]
-        weighted = (basis * (bend / np.maximum(np.abs(residuals[active]), bend))).transpose(0, 2, 1)
+        weights = bend / np.maximum(np.abs(residuals[active]), bend)
+        weighted = (basis * weights).transpose(0, 2, 1)
         step = np.linalg.solve(weighted @ basis, weighted @ residuals[active])
         moves[active] += step
         residuals[active] -= basis @ step
-        before, losses[active] = losses[active], _loss(residuals[active], bend)
-        active = active[before - losses[active] > LOCAL_TOLERANCE * before]
+        loss = _loss(residuals[active], bend)
+        settled = loss <= (1 + TOLERANCE) * _floor(residuals[active], weights, bend)
+        losses[active[settled]] = loss[settled]
+        active = active[~settled]
     return np.column_stack([scales, losses, np.linalg.solve(triangles, moves)[:, :, 0]])
 
 
@@ -83,7 +94,7 @@ def _fit_in_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
         map_blocks(blocks, _corrections).join(starts, list(STATE_YEAR)),
         *STATE_YEAR, "n",
         scale="result[0]",
-        loss="result[1]",
+        loss="nanvl(result[1], NULL)",
         intercept=f"intercept + result[2] - {add_up(f'{change} * means[{j}]' for j, change in changes.items())}",
         **{name: f"slopes[{j}] + {changes[j]}" for j, name in enumerate(MODEL.predictors)},
     )
@@ -93,28 +104,45 @@ def _fit_in_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
 def _fit_across_tasks(rows: DataFrame, starts: DataFrame) -> DataFrame:
     rows = materialize(project(lookup(rows, starts, STATE_YEAR), *rows.columns, miss=f"abs({MODEL.residual})"))
     scales = project(exact_medians(rows, STATE_YEAR, "miss", "median"), *STATE_YEAR, scale=f"{MAD_TO_SIGMA} * median")
-    pending = materialize(starts.join(scales.where(f"scale >= {MIN_SCALE}"), list(STATE_YEAR)))
+    scaled = starts.join(scales.where(f"scale >= {MIN_SCALE}"), list(STATE_YEAR))
+    pending = materialize(project(scaled, "*", earlier_intercept="double(NULL)", earlier_slopes="slopes"))
     finished = []
-    for _ in range(MAX_DISTRIBUTED_STEPS):
+    for step in range(MAX_STEPS + 1):
         stepped = materialize(_reweighted_step(rows, pending))
-        finished.append(stepped.where("settled").selectExpr(*STATE_YEAR, "n", "scale", "loss", "current.*"))
-        pending = stepped.where("NOT settled").selectExpr(*pending.columns)
+        done = "true" if step == MAX_STEPS else "loss IS NOT NULL"
+        slopes = {name: f"earlier_slopes[{j}]" for j, name in enumerate(MODEL.predictors)}
+        results = project(stepped, *STATE_YEAR, "n", "scale", "loss", intercept="earlier_intercept", **slopes)
+        finished.append(results.where(done))
+        pending = stepped.where(f"NOT ({done})").selectExpr(*pending.columns)
         if pending.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-    raise RuntimeError(f"the Huber fit did not settle in {MAX_DISTRIBUTED_STEPS} steps")
+            break
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _reweighted_step(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    """The next fit of each group, beside the ``current`` coefficients, their ``loss``, and if they ``settled``."""
-    scored = project(lookup(rows, fits, STATE_YEAR), "*", size=f"abs({MODEL.residual})", bend=f"{TUNING} * scale")
-    slopes = ", ".join(f"max(slopes[{j}]) AS {name}" for j, name in enumerate(MODEL.predictors))
+    """The next fit of each group. The given one becomes the earlier, and has a ``loss`` if it has settled.
+
+    The first fit has no earlier one, and gave all rows the same weight.
+    """
+    earlier_size = f"abs({MODEL.response} - {prediction('earlier_intercept', 'earlier_slopes', MODEL.predictors)})"
+    scored = project(
+        lookup(rows, fits, STATE_YEAR),
+        "*",
+        size=f"abs({MODEL.residual})",
+        bend=f"{TUNING} * scale",
+        pull=f"size * bend / greatest({earlier_size}, bend)",
+    )
     moments = MODEL.weighted_moments(
         scored,
         STATE_YEAR,
         weight="bend / greatest(size, bend)",
         scale="max(scale)",
         loss="sum(least(size, bend) * (size - least(size, bend) / 2))",
-        current_rss="sum(least(size, bend) * size)",
-        current=f"struct(max(intercept) AS intercept, {slopes})",
+        shrink="max(bend) / max(greatest(pull, bend))",
+        linear="sum(pull * size)",
+        square="sum(pull * pull)",
+        earlier_intercept="max(intercept)",
+        earlier_slopes=vector([f"max(slopes[{j}])" for j in range(len(MODEL.predictors))]),
     )
-    return project(MODEL.solve(moments), "*", settled=f"(current_rss - rss) / 2 <= {DISTRIBUTED_TOLERANCE} * loss")
+    floor = "shrink * (linear - shrink * square / 2)"
+    return assign(MODEL.solve(moments), loss=f"IF(loss <= {1 + TOLERANCE} * {floor}, loss, NULL)")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.models import alternative, bootstrap, capacity, diagnostics, fixed_effects, peers, robust
+from rollbook.models import alternative, bootstrap, capacity, choice, diagnostics, fixed_effects, peers, robust
 from rollbook.models.capacity import MODEL
 from rollbook.operators.columns import aggregate
 from rollbook.operators.joins import with_single_row
@@ -26,18 +26,43 @@ def _stored_panel(
     return materialize(Study(spark, input_dir).panel(parsed).selectExpr(*labels, *STATE_YEAR, *parsed))
 
 
-def yearly_regression(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def yearly_regression(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    response: str = MODEL.response,
+    predictors: Sequence[str] = MODEL.predictors,
+) -> DataFrame:
     """Fit the capacity regression for every state and fiscal year, with classical inference.
 
-    Replaces the table ``coefficients``.
+    Any measures of the panel may stand in for the formula's. Replaces the table ``coefficients``.
     """
-    fits = capacity.yearly_fits(Study(spark, input_dir).panel(MODEL.variables))
-    return Outputs(spark, output_dir).publish("coefficients", capacity.coefficient_table(fits))
+    model = choice.panel_model(response, predictors)
+    fits = model.fit(Study(spark, input_dir).panel(model.variables), STATE_YEAR)
+    return Outputs(spark, output_dir).publish("coefficients", capacity.coefficient_table(fits, model))
 
 
-def regression_fit_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def regression_fit_stats(
+    spark: SparkSession, input_dir: str, response: str = MODEL.response, predictors: Sequence[str] = MODEL.predictors
+) -> DataFrame:
     """Report how well each yearly regression fits, and whether it is sound enough to build on."""
-    return capacity.fit_statistics(capacity.yearly_fits(Study(spark, input_dir).panel(MODEL.variables)))
+    model = choice.panel_model(response, predictors)
+    return capacity.fit_statistics(model.fit(Study(spark, input_dir).panel(model.variables), STATE_YEAR))
+
+
+def fit_chosen_models(
+    spark: SparkSession, input_dir: str, models: Sequence[tuple[str, str, Sequence[str]]] = choice.USUAL_MODELS
+) -> DataFrame:
+    """Fit several yearly regressions at once, each given by its name, response and predictors."""
+    chosen = choice.named_models(models)
+    measures = sorted({name for model in chosen.values() for name in model.variables})
+    panel = materialize(Study(spark, input_dir).panel(measures).select(*STATE_YEAR, *measures))
+    return choice.model_coefficients(panel, chosen)
+
+
+def select_capacity_predictors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the subset of the formula's predictors that best predicts counties left out of each fit."""
+    return choice.subset_errors(_stored_panel(spark, input_dir))
 
 
 def recompute_fiscal_capacity(spark: SparkSession, input_dir: str) -> DataFrame:

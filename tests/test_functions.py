@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.functions import numbers, paths, text
+from rollbook.functions import distributions, numbers, paths, text
 from rollbook.functions.distributions import two_sided_p
 
 
@@ -87,3 +87,9 @@ def test_p_values_match_the_integrated_density(df):
 def test_p_values_at_the_extremes():
     p = two_sided_p(np.array([0.0, 1.96, 60.0]), np.array([3.0, 1e9, 1e6]))
     assert list(p) == pytest.approx([1, math.erfc(1.96 / math.sqrt(2)), 0], rel=1e-6, abs=0)
+
+
+def test_an_unsettled_p_value_is_an_error(monkeypatch):
+    monkeypatch.setattr(distributions, "MAX_FRACTION_TERMS", 3)
+    with pytest.raises(ArithmeticError):
+        two_sided_p(np.array([2.0]), np.array([40.0]))

@@ -1,12 +1,14 @@
 """The regression jobs against NumPy on the rows themselves."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from rollbook.functions.distributions import two_sided_p
+from rollbook.models import robust
 from rollbook.models.bootstrap import bootstrap_intervals
 from rollbook.models.robust import huber_fits
 from rollbook.operators.least_squares import LinearModel
@@ -101,6 +103,51 @@ def test_fit_statistics(spark, folder, fits):
     assert_rows(models.regression_fit_stats(spark, folder), expected, TOLERANCE)
 
 
+def test_chosen_models_use_their_own_variables_and_rows(spark, folder, panel):
+    chosen = [("size", "fc_pp", ["adm", "pci"]), ("usual", "rev_pp", PREDICTORS)]
+    found = materialize(models.fit_chosen_models(spark, folder, chosen))
+    for name, *variables in chosen:
+        alone = models.yearly_regression(spark, folder, None, *variables)
+        assert_rows(found.where(found.model == name).select(alone.columns), alone, TOLERANCE)
+
+    expected = []
+    for key, rows in panel[panel.state_id < 8000].dropna(subset=["fc_pp", "adm", "pci"]).groupby(GROUP):
+        if (n := len(rows)) >= 10:
+            design, response = np.column_stack([np.ones(n), rows.adm, rows.pci]), rows.fc_pp.to_numpy()
+            estimates = brute_force.solve(design, response)
+            variance = np.sum((response - design @ estimates) ** 2) / (n - 3)
+            errors = np.sqrt(variance) * np.linalg.norm(np.linalg.pinv(design), axis=1)
+            expected += [(*key, j, n, estimates[j], errors[j], 1 - variance / response.var(ddof=1)) for j in range(3)]
+    sized = found.where("model = 'size' AND state_id < 8000 AND n >= 10")
+    assert_rows(sized.select(*GROUP, "term_order", "n", "estimate", "std_error", "adj_r2"), expected, TOLERANCE)
+    assert expected
+
+
+@pytest.mark.parametrize("predictors", [["pci", "rainfall"], [], ["pci", "pci"], ["adm"]])
+def test_a_senseless_model_is_refused(spark, folder, predictors):
+    with pytest.raises(ValueError, match="measure"):
+        models.fit_chosen_models(spark, folder, [("odd", "adm", predictors)])
+
+
+def test_subset_errors_match_refits_without_each_row(spark, folder, sound):
+    def error(fit: Fit, places: tuple[int, ...]) -> float | None:
+        design = np.column_stack([np.ones(fit.n), (fit.design - fit.design.mean(axis=0))[:, places]])
+        if (np.linalg.qr(design)[0] ** 2).sum(axis=1).max() > 0.999999:
+            return None
+        others = [np.arange(fit.n) != row for row in range(fit.n)]
+        guesses = [own @ brute_force.solve(design[rest], fit.response[rest]) for own, rest in zip(design, others)]
+        return np.sqrt(np.mean((fit.response - guesses) ** 2))
+
+    expected = []
+    for key, fit in sound.items():
+        errors = {places: error(fit, places) for size in range(1, 6) for places in combinations(range(1, 6), size)}
+        for places, own in errors.items():
+            names = ",".join(TERMS[place] for place in places)
+            expected.append((*key, names, len(places), fit.n, own, own == min(filter(None, errors.values()))))
+    assert any(row[5] is None for row in expected)
+    assert_rows(models.select_capacity_predictors(spark, folder), expected, TOLERANCE)
+
+
 def test_pupil_weights(spark, folder, panel):
     usable = brute_force.yearly_fits(panel[panel.adm > 0])
     weighted = {key: Fit(fit.rows, fit.rows.adm.to_numpy()) for key, fit in usable.items() if fit.sound}
@@ -217,6 +264,14 @@ def test_huber_fits_of_groups_too_large_for_a_task(spark, folder, sound):
     assert_huber_minimum(huber_fits(rows, block_rows=10).toPandas(), own)
 
 
+@pytest.mark.parametrize("block_rows", [10, 1000])
+def test_an_unsettled_huber_fit_has_no_loss_at_any_size(spark, folder, monkeypatch, block_rows):
+    monkeypatch.setattr(robust, "MAX_STEPS", 1)
+    monkeypatch.setattr(robust, "TUNING", 0.2)
+    found = huber_fits(materialize(Study(spark, folder).panel().where("state_id = 8006")), block_rows)
+    assert_rows(found.selectExpr("loss", "intercept IS NOT NULL"), [(None, True)] * 3)
+
+
 def test_bootstrap_errors_approach_the_sandwich_errors(spark, medium):
     fits = brute_force.yearly_fits(frame_of("clean_published_panel", medium))
     found = models.bootstrap_coefficients(spark, medium).toPandas()

@@ -48,7 +48,7 @@ class Slot:
 
         children, kinds = [child for element in elements for child in element.children], {}
         for child in children:
-            repeats = len(elements) > 1 or child.names or child.tag in PROSE or child.tag == "section"
+            repeats = len(elements) > 1 or _may_repeat(child)
             kind = child.tag if len(children) > MAX_SIBLINGS else (child.tag, child.names) if repeats else child
             kinds.setdefault(kind, []).append(child)
         self.children = [Slot(alike) for alike in kinds.values()]
@@ -94,7 +94,7 @@ class Slot:
         """The blocks in this slot that are neither template nor part of a list of links."""
         chars = sum(len(block.text) for block in self.blocks)
         if self.tag not in HEADINGS and 2 * sum(block.linked_chars for block in self.blocks) > chars:
-            return []
+            return [block for block in self.blocks if not block.linked_chars and self.lines[block.text] == 1]
         needed = max(2, CONSTANT_SHARE * self.n_pages, parent_pages / 2)
         in_article = bool(self.blocks) and any(element.is_article for element in self.blocks[0].element.lineage())
         if in_article or any(count < needed for count in self.lines.values()):
@@ -107,23 +107,48 @@ class Slot:
 
 
 class Variation:
-    """The candidate blocks in and below a slot."""
+    """The varying text of a wrapper: for each such block, what its slot holds on an average page that fills it."""
+
+    def __init__(self, wrapper: Slot, page_of: dict[Block, Element]):
+        self.weights = {}
+        pending = [(wrapper, 0)]
+        while pending:
+            slot, parent_pages = pending.pop()
+            pending += [(child, slot.n_pages) for child in slot.children]
+            blocks = [block for block in slot.varying_blocks(parent_pages) if block in page_of]
+            per_page, chars = Counter(map(page_of.get, blocks)), sum(len(block.text) for block in blocks)
+            self.weights.update((block, chars / len(per_page) / per_page[page_of[block]]) for block in blocks)
+
+    def region(self, root: Element, varying: list[Block]) -> Element:
+        """The innermost container of a page that usually holds the bulk of the variation, even if here it is short."""
+        weights, headlined = Counter(), set()
+        for block in varying:
+            if block.element.tag == "h1":
+                headlined.update(block.element.lineage())
+            else:
+                weights.update(dict.fromkeys(block.element.lineage(), self.weights[block]))
+
+        while True:
+            shares = {child: weights[child] / weights[root] for child in root.children if weights[child]}
+            containers = [child for child in shares if child.tag not in PROSE]
+            chosen = [child for child in containers if child in headlined and shares[child] >= HEADLINED_SHARE]
+            prose = sum(share for child, share in shares.items() if child.tag == "p")
+            has_lead = prose and any(child.tag == "h1" for child in root.children)
+            if prose < HEADLINED_SHARE and not has_lead:
+                chosen += [child for child in containers if shares[child] >= DOMINANT_SHARE]
+            if not chosen or _is_one_of_several(chosen[0], containers):
+                return root
+            root = chosen[0]
+
+
+def _may_repeat(element: Element) -> bool:
+    """Whether siblings like this one play one role. Generated names such as 'c1' and 'c2' do not show that."""
+    return element.tag in PROSE or element.tag == "section" or any(len(name) > 3 for name in element.names)
 
-    def __init__(self, slot: Slot, candidates: set[Block], parent_pages: int = 0):
-        self.tag = slot.tag
-        self.children = [Variation(child, candidates, slot.n_pages) for child in slot.children]
-        self.blocks = [block for block in slot.varying_blocks(parent_pages) if block in candidates]
-        self.blocks += [block for child in self.children for block in child.blocks]
-        self.chars = sum(len(block.text) for block in self.blocks if block.element.tag != "h1")
-        self.headlines = [block for block in self.blocks if block.element.tag == "h1"]
 
-    def region(self) -> Variation:
-        """The innermost container that holds the bulk of the variation."""
-        containers = [child for child in self.children if child.tag not in PROSE and child.chars]
-        chosen = [child for child in containers if child.headlines and child.chars >= HEADLINED_SHARE * self.chars]
-        if not any(child.tag == "p" and child.chars for child in self.children):
-            chosen += [child for child in containers if child.chars >= DOMINANT_SHARE * self.chars]
-        return chosen[0].region() if chosen else self
+def _is_one_of_several(element: Element, siblings: list[Element]) -> bool:
+    alike = [other for other in siblings if (other.tag, other.names) == (element.tag, element.names)]
+    return len(alike) > 1 and _may_repeat(element)
 
 
 def main_texts(htmls: Sequence[str]) -> list[str]:
@@ -137,15 +162,14 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
         wrapper.absorb(slots, wrapper.match(slots)[1], is_evidence=story not in seen)
         seen.add(story)
 
-    variation = Variation(wrapper, {block for blocks in candidates for block in blocks})
-    varying, region = set(variation.blocks), {*variation.region().blocks, *variation.headlines}
+    variation = Variation(wrapper, {block: page.root for page, blocks in zip(pages, candidates) for block in blocks})
     texts = []
-    for blocks in candidates:
-        own = [block for block in blocks if block in varying]
-        content = _marked_article(blocks, own)
+    for page, blocks in zip(pages, candidates):
+        varying = [block for block in blocks if block in variation.weights]
+        content = _marked_article(blocks, varying)
         if content is None:
-            content = [block for block in own if block in region]
-            content = content if any(block.element.tag != "h1" for block in content) else own
+            region = variation.region(page.root, varying)
+            content = [block for block in varying if block.element.tag == "h1" or region in block.element.lineage()]
         texts.append(" ".join(block.text for block in content))
     return texts
 

@@ -101,6 +101,22 @@ def test_each_host_gets_its_own_wrapper(spark, cohort_size):
     assert_rows(extract_main_text(pages, cohort_size), [(n, url, text) for n, url, _, text in made])
 
 
+def test_a_host_may_mix_layouts_whose_names_mean_nothing():
+    layouts = [
+        "<div class=c1>{noise}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3><div>{noise}</div></div>",
+        "<p>{noise}</p><center><h1>{title}</h1><section>{body}</section><div>{noise}</div></center>",
+        "<table><tr><td>{noise}<td><h2>{title}</h2>{body}</table>",
+    ]
+    pages, texts = zip(*(site_page(layouts[number % 3], number) for number in range(12)))
+    assert main_texts(pages) == list(texts)
+
+
+def test_a_short_story_is_found_where_the_other_pages_have_theirs():
+    layout = "<div>{noise}</div><div>{body}</div>"
+    pages = [site_page(layout, number)[0] for number in range(5)] + [layout.format(noise=prose(9, 8), body="<p>Hi")]
+    assert main_texts(pages)[-1] == "Hi"
+
+
 def test_only_alignment_tells_an_unmarked_template_line():
     pages = [site_page(LAYOUTS[2], number)[0] for number in range(6)]
     assert "Thanks" in main_texts(pages[:1])[0] and "Thanks" not in main_texts(pages)[0]

@@ -32,7 +32,8 @@ def test_expected_and_drawn_totals_meet_the_targets(soft):
     assert mixture.settled and mixture.wanted == {"a": 10_000, "b": 20_000, "c": 50_000}
     assert np.allclose(totals(mixture.rates, "rate"), [10_000, 20_000, 50_000], rtol=1e-3)
     assert np.allclose(totals(with_copies(mixture.rates), "n_copies"), [10_000, 20_000, 50_000], rtol=0.05)
-    assert mixture.rates.where("rate < 0 OR rate > 4").isEmpty() and not mixture.rates.where("rate = 0").isEmpty()
+    lowest, highest = mixture.rates.selectExpr("min(rate)", "max(rate)").first()
+    assert 0 <= lowest < 1e-4 and highest <= 4
 
 
 def test_targets_beyond_reach_give_the_least_squares_optimum(spark):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import regex
 
@@ -20,20 +21,29 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # That pattern always cuts where white space begins, whatever lies further to either side.
 CERTAIN_CUT = r"(?<=\S)\s"
 
-MEMO_ENTRIES = 2**18
+# What the encoder remembers of pieces, and of pairs of tokens, is forgotten at this many entries.
+MEMO_ENTRIES = 2**19
 
+# Pieces whose ids take more bytes than this hardly ever recur.
+LONGEST_REMEMBERED = 24
 
-class Memo(dict):
-    """The results of a function, forgotten whenever there are too many."""
+# Stands for the last token before a piece, which any token may follow.
+START = -1
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
 
-    def __missing__(self, key):
+class PieceMemo(dict):
+    """The packed ids of recently seen pieces."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self.compute(key)
-        return value
+        ids = self.encode(piece)
+        if len(ids) <= LONGEST_REMEMBERED:
+            self[piece] = ids
+        return ids
 
 
 class PrefixEncoder:
@@ -52,29 +62,30 @@ class PrefixEncoder:
         self.beginnings = sorted({token[:length] for token in ranks for length in range(len(token) + 1)})
         self.states = {beginning: 256 * number for number, beginning in enumerate(self.beginnings)}
         self.longest = max(self.sizes.values())
-        self.steps, self.fitting, self.pieces = Memo(self._step), Memo(self._fits), Memo(self._encode_piece)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-
-    def extend(self, table: list[int], piece: bytes) -> list[int]:
-        """Complete the ``table`` of last tokens of a piece, of which it already covers any prefix."""
-        steps, fitting = self.steps, self.fitting
-        state, known = 0, len(table)
-        for byte in piece[max(known - self.longest, 0) : known]:
-            state, _ = steps[state + byte]
-        for place, byte in enumerate(piece[known:], known):
-            state, candidates = steps[state + byte]
-            for token, size in candidates:
-                if size > place or fitting[table[place - size], token]:
-                    table.append(token)
+        self.steps, self.follows, self.n_pairs = {}, {}, 0
+        self.pieces = PieceMemo(self._encode_piece)
+        self.split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+
+    def extend(self, known: list[int], piece: bytes) -> list[int]:
+        """The table of last tokens of a piece, given that of any prefix of it."""
+        steps, state, table = self.steps, 0, [START, *known]
+        for byte in piece[max(len(known) - self.longest, 0) : len(known)]:
+            state, _ = steps.get(state + byte) or self._step(state + byte)
+        for byte in piece[len(known) :]:
+            state, candidates = steps.get(state + byte) or self._step(state + byte)
+            for token, back, follows in candidates:
+                fits = follows.get(table[back])
+                if fits or fits is None and self._test(table[back], token, follows):
                     break
-        return table
+            table.append(token)
+        return table[1:]
 
     def read_ids(self, table: Sequence[int]) -> list[int]:
         """The encoding of all bytes that the table covers. Tables of consecutive pieces may be concatenated."""
-        ids, end = [], len(table)
-        while end:
-            ids.append(table[end - 1])
-            end -= self.sizes[ids[-1]]
+        ids, sizes, place = [], self.sizes, len(table) - 1
+        while place >= 0:
+            ids.append(token := table[place])
+            place -= sizes[token]
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
@@ -105,12 +116,21 @@ class PrefixEncoder:
     def _encode_piece(self, piece: str) -> bytes:
         return array("i", self.read_ids(self.extend([], piece.encode()))).tobytes()
 
-    def _step(self, state_and_byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """The next state, and the tokens that end at this byte with their sizes, longest first."""
+    def _step(self, state_and_byte: int) -> tuple[int, list[tuple[int, int, dict[int, bool]]]]:
+        """The next state, and each token that ends at this byte with minus its size and what it is known to follow."""
         number, byte = divmod(state_and_byte, 256)
         recent = self.beginnings[number] + bytes([byte])
         ends = [recent[start:] for start in range(len(recent)) if recent[start:] in self.states]
-        return self.states[ends[0]], tuple((self.ranks[end], len(end)) for end in ends if end in self.ranks)
+        tokens = [self.ranks[end] for end in ends if end in self.ranks]
+        candidates = [(token, -self.sizes[token], self.follows.setdefault(token, {START: True})) for token in tokens]
+        return self.steps.setdefault(state_and_byte, (self.states[ends[0]], candidates))
+
+    def _test(self, left: int, right: int, follows: dict[int, bool]) -> bool:
+        self.n_pairs += 1
+        if self.n_pairs % MEMO_ENTRIES == 0:
+            self.steps.clear()
+            self.follows.clear()
+        return follows.setdefault(left, self._fits((left, right)))
 
     def _fits(self, pair: tuple[int, int]) -> bool:
         """Whether two tokens stay apart. Their merges are undone, latest first, to look for one across the seam."""

@@ -42,3 +42,12 @@ def test_stores_are_listed_with_paths_inside_each_office(spark, tmp_path):
     listing = scan_stores(spark, tmp_path)
     assert listing.dtypes == Inputs(spark, tmp_path).empty("file_listing").dtypes
     assert_rows(listing.drop("modified_at"), [(10, path, 3) for path in paths])
+
+
+def test_empty_and_underscored_downloads_are_not_passed_over(spark, tmp_path):
+    folder = tmp_path / "state_id=1" / "office_id=2" / "school_year=2020"
+    folder.mkdir(parents=True)
+    (folder / "cut off.zip").write_bytes(b"")
+    (folder / "_draft.zip").write_bytes(b"abc")
+    found = scan_archives(spark, tmp_path).drop("archive_id", "landed_at")
+    assert_rows(found, [(1, 2, 2020, b""), (1, 2, 2020, b"abc")])

@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 
+from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
 from rollbook.streaming import deliveries, reports, sheets
 from tests import brute_force
-from tests.building import copy_delivery, district, land, sheet, table_rows
-from tests.comparing import assert_matches_definition, assert_rows, frame_of
+from tests.building import copy_delivery, district, land, report, sheet, table_rows
+from tests.comparing import assert_matches_definition, assert_rows, executed_plan, frame_of, session_settings
 from tests.stopping import stopped_before_commit_of
 
 
@@ -112,3 +113,27 @@ def test_late_archives_correct_the_log(follow, messy, outputs):
     assert members.read().count() == sum(row[4] or 0 for row in expected)
     assert all(Path(outputs.path("downloads"), row.location).is_file() for row in members.read().collect())
     assert members.quarantine().count() == sum(row[4] is None for row in expected)
+
+
+def test_a_batch_splits_the_rows_of_a_dominant_report(spark, tmp_path, monkeypatch):
+    plan = [(number, 1, 10, 2020, 1, 1) for number in range(40)]
+    rows = [row for number in range(40) for row in report(number, [["Ash", *"1" * 11]] * (5 if number else 5000))]
+    for part in range(4):
+        land(tmp_path, report_rows=rows[part::4], report_plan=plan[part::4])
+    plans = []
+
+    def run_and_note(frame):
+        frame.collect()
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(reports, "materialize", run_and_note)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 500,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 500,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with session_settings(spark, scaled_down):
+        assert reports.stream_yearly_regression(spark, str(tmp_path)).first().n == len(rows)
+    assert "skew=true" in plans[0]

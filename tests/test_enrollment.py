@@ -84,7 +84,7 @@ def test_a_rerun_with_other_parameters_replaces_the_table(spark, state, tmp_path
     enrollment.county_rolling_adm(spark, state, str(tmp_path), window_rows=2, year_shift=0)
     stored = Outputs(spark, tmp_path).table("county_adm").read()
     assert_rows(stored.where("county_id = '02'").select("fy", "adm_calculated"), [(2013, None), (2014, 15), (2015, 45)])
-    assert (tmp_path / "county_adm" / "commit=2" / "fy=2013").is_dir()
+    assert (tmp_path / "county_adm" / "_versions" / "commit=2" / "fy=2013").is_dir()
 
 
 def test_rows_of_unknown_width_are_quarantined(spark, state, tmp_path):

@@ -1,8 +1,8 @@
-"""A naive Bayes classifier of documents into domains, trained and applied with DataFrame operations alone.
+"""A Bernoulli naive Bayes classifier of documents into domains, trained and applied with DataFrame operations alone.
 
 A document's features are its distinct words, its rough length and how varied its words are. The model keeps
-only the features that tell the domains apart best, so it is small enough to broadcast, and a long document's
-thousands of neutral words do not drown the few that matter.
+only the features that clearly mark one domain, so it is small enough to broadcast. A document without any such
+mark mostly belongs to the commonest domain.
 """
 
 from __future__ import annotations
@@ -18,21 +18,29 @@ from rollbook.session import materialize
 
 MAX_DOMAINS = 64
 
-# Each feature is taken to have been seen this many more times, spread over the domains like all features.
+# Each domain is taken to have this many more examples, which are like those of all domains together.
 SMOOTHING = 2.0
 
-# The G statistic per degree of freedom below which a feature's spread over the domains may be chance.
-MIN_EVIDENCE = 6.0
+# A feature marks a domain if the other domains' share of its documents is at most this fraction of their share of
+# all. Weaker hints are left out, since every long document would gather thousands of them.
+MAX_IMPURITY = 0.1
+
+# Among so many features, a G statistic that exceeds its expected size by less than this may well be chance.
+MIN_EVIDENCE = 12.0
+
+# A domain's features come in clusters, so the product of their chances to be absent is far too small. At least
+# this share of its documents is taken to have none of them.
+MIN_UNMARKED = 0.02
 
 # The one domain of a corpus without any labelled document.
 UNLABELLED = "unlabelled"
 
 
 class DomainModel(NamedTuple):
-    """``weights`` has a row per ``feature``, with an array of ``log_ratios`` in the order of the ``domains``."""
+    """Per domain, the score of a document without features, and in ``weights`` the ``log_odds`` that each adds."""
 
     domains: list[str]
-    log_priors: list[float]
+    biases: list[float]
     weights: DataFrame
 
 
@@ -49,21 +57,33 @@ def train_domain_model(
     examples = _with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "domain")
     counts = materialize(examples.groupBy("domain", "feature").agg(F.count("*").alias("n"), _n_rows()))
 
-    sizes = counts.groupBy("domain").agg(F.sum("n"), F.sum("n_rows")).orderBy("domain").take(MAX_DOMAINS + 1)
+    sizes = counts.groupBy("domain").agg(F.sum("n_rows")).orderBy("domain").take(MAX_DOMAINS + 1)
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"there are more than {MAX_DOMAINS} domains")
-    domains, n_features, n_examples = map(list, zip(*sizes or [(UNLABELLED, 1, 1)]))
-    shares = [size / sum(n_features) for size in n_features]
+    domains, n_examples = map(list, zip(*sizes or [(UNLABELLED, 1)]))
+    chances = materialize(_telling_features(counts, domains, n_examples).limit(max_features))
+
+    absent = chances.agg(*(F.sum(F.log1p(-F.col("chances")[place])) for place in range(len(domains)))).first()
+    unmarked = [max(math.exp(log_chance or 0.0), MIN_UNMARKED) for log_chance in absent]
+    biases = [math.log(chance * size / sum(n_examples)) for size, chance in zip(n_examples, unmarked)]
+    log_odds = F.transform("chances", lambda chance: F.log(chance / (1 - chance))).alias("log_odds")
+    return DomainModel(domains, biases, materialize(chances.select("feature", log_odds)))
 
+
+def _telling_features(counts: DataFrame, domains: list[str], n_examples: list[int]) -> DataFrame:
+    """Each feature's ``chances`` to occur in a document of each domain, those that differ most first."""
     seen = F.array([F.sum(F.when(F.col("domain") == domain, F.col("n")).otherwise(0)) for domain in domains])
     spread = counts.groupBy("feature").agg(seen.alias("seen"), F.sum("n").alias("n"))
-    log_ratios = F.zip_with(
-        "seen", F.lit(shares), lambda own, share: F.log((own / share + SMOOTHING) / (F.col("n") + SMOOTHING))
-    )
-    evidence = 2 * sum(F.col("seen")[place] * F.col("log_ratios")[place] for place in range(len(domains)))
-    telling = spread.withColumn("log_ratios", log_ratios).where(evidence > MIN_EVIDENCE * (len(domains) - 1))
-    weights = telling.orderBy(evidence.desc(), "feature").limit(max_features).select("feature", "log_ratios")
-    return DomainModel(domains, [math.log(size / sum(n_examples)) for size in n_examples], materialize(weights))
+    usual = F.col("n") / (sum(n_examples) + 1)
+    chances = F.zip_with("seen", F.lit(n_examples), lambda own, size: (own + SMOOTHING * usual) / (size + SMOOTHING))
+
+    evidence, is_marker = F.lit(0.0), F.lit(False)
+    for place, size in enumerate(n_examples):
+        own, chance = F.col("seen")[place], F.col("chances")[place]
+        evidence += 2 * (own * F.log(chance / usual) + (size - own) * F.log((1 - chance) / (1 - usual)))
+        is_marker |= 1 - own / F.col("n") <= MAX_IMPURITY * (1 - size / sum(n_examples))
+    telling = spread.withColumn("chances", chances).where(is_marker & (evidence > MIN_EVIDENCE + len(domains)))
+    return telling.orderBy(evidence.desc(), "feature").select("feature", "chances")
 
 
 def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -74,8 +94,8 @@ def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     """
     places = range(len(model.domains))
     features = _with_features(docs, "doc_id", text_hash().alias("text_hash"))
-    weighted = features.join(F.broadcast(model.weights), "feature", "left").where("place = 0 OR log_ratios IS NOT NULL")
-    scores = [F.coalesce(F.sum(F.col("log_ratios")[place]), F.lit(0.0)) + model.log_priors[place] for place in places]
+    weighted = features.join(F.broadcast(model.weights), "feature", "left").where("place = 0 OR log_odds IS NOT NULL")
+    scores = [F.coalesce(F.sum(F.col("log_odds")[place]), F.lit(0.0)) + model.biases[place] for place in places]
     scored = weighted.groupBy("doc_id", "text_hash", "n_tokens").agg(_n_rows(), F.array(scores).alias("scores"))
 
     odds = scored.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))

@@ -25,7 +25,7 @@ from rollbook.session import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MAX_ORDER = 6
-BYTES_PER_STEP = 2**21
+BYTES_PER_STEP = 3 * 2**20
 
 # UTF-8 never holds this byte, so it can stand for what precedes a text.
 BEFORE_TEXT = 0xFF
@@ -62,9 +62,10 @@ class ContextTree:
         uncoded = np.ones(len(grams), bool)
         for length in range(self.order, -1, -1):
             trying = np.flatnonzero(uncoded)
-            nodes, known = _find(self.contexts, _event(grams[trying], length) >> 8)
+            events = _event(grams[trying], length)
+            nodes, known = _find(self.contexts, events >> 8)
             trying, nodes = trying[known], nodes[known]
-            places, seen = _find(self.events, _event(grams[trying], length))
+            places, seen = _find(self.events, events[known])
             share = np.where(seen, self.counts[places], self.escapes[nodes])
             bits[trying] += np.log2((self.totals[nodes] - ruled_out[trying] + self.escapes[nodes]) / share)
             ruled_out[trying] = self.ruled_out[nodes]
@@ -101,12 +102,12 @@ def train_language_models(labelled: DataFrame, order: int = 4, max_contexts: int
     )
     # A parent is at least as common as its child and has a smaller number, so it is never left out before it.
     ranked = nodes.join(F.broadcast(sizes), "lang").orderBy(-F.col("total") / F.col("n_bytes"), "context", "lang")
-    kept = ranked.limit(max_contexts).select("lang", F.inline("events")).toArrow().sort_by("event")
+    kept = ranked.limit(max_contexts).select("lang", "events").toArrow()
 
     counts = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == language)
-        counts[language] = own["event"].to_numpy(), own["n"].to_numpy()
+        own = kept.filter(pc.field("lang") == language)["events"].combine_chunks().flatten().sort(by="event")
+        counts[language] = own.field("event").to_numpy(), own.field("n").to_numpy()
     return LanguageModels(order, counts)
 
 
@@ -151,7 +152,8 @@ def text_code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) ->
     bits = np.zeros((len(texts), len(trees)))
     for first, grams in _grams(data, offsets, order):
         coded = pa.array(grams).dictionary_encode()
-        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
+        places = ranks[coded.indices.to_numpy()]
         edges = np.clip(offsets - first, 0, len(grams))
         present = np.flatnonzero(np.diff(edges))
         for column, tree in enumerate(trees):

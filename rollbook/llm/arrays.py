@@ -72,10 +72,15 @@ def as_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def text_codec() -> pa.Codec:
+    """On prose, this level of Zstandard saves a sixth over the fastest, and higher ones add little."""
+    return pa.Codec("zstd", compression_level=5)
+
+
 def compress(batch: pa.RecordBatch) -> bytes:
     """A batch as one compressed value. Its schema is left out, since sender and receiver both know it."""
     message = batch.serialize()
-    return message.size.to_bytes(8, "little") + pa.compress(message, "zstd", asbytes=True)
+    return message.size.to_bytes(8, "little") + text_codec().compress(message, asbytes=True)
 
 
 def decompress(packed: bytes, schema: pa.Schema) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from rollbook.llm.arrays import as_bytes, offsets_of, runs
+from rollbook.llm.arrays import as_bytes, offsets_of, runs, text_codec
 from rollbook.llm.corpus import text_of
 from rollbook.llm.tasks import end_phase, use_small_batches
 
@@ -67,7 +67,7 @@ class Blocks:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=text_codec(), use_threads=False)
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         for _, extent in runs(offsets[:-1] // block_bytes):

@@ -23,7 +23,7 @@ from rollbook.llm.arrays import as_bytes, compress, decompress, dense_codes, fro
 from rollbook.llm.repeats.anchors import Rule, Units, find_stretches
 from rollbook.llm.repeats.blocks import Blocks, unpack
 from rollbook.llm.repeats.spans import has_earlier, merge_spans, precedence
-from rollbook.llm.tasks import end_phase, parts
+from rollbook.llm.tasks import end_phase, one_task_per_part, parts
 
 # The suffixes that one task indexes at a time, and the fingerprints that it counts for each of them.
 GROUP_SIZE = 150_000
@@ -71,15 +71,15 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
     if not 1 <= rule.anchor <= rule.window < 2**15:
         raise ValueError("a window must have between 1 and 32,767 units")
     n_anchors = blocks.n_bytes / rule.unit_bytes * 2 / (rule.window - rule.anchor + 2)
-    n_cells = parts(n_anchors, group_size * FINGERPRINTS_PER_SUFFIX)
+    n_parts = parts(n_anchors, group_size * FINGERPRINTS_PER_SUFFIX)
     sample_step = parts(group_size, SAMPLES_PER_GROUP)
 
     fingerprints = blocks.rows.mapInArrow(
-        lambda batches: _send_fingerprints(batches, rule, n_cells),
-        "cell long, block long, fingerprints binary, counts binary",
+        lambda batches: _send_fingerprints(batches, rule, n_parts),
+        "part int, block long, fingerprints binary, counts binary",
     )
-    replies = fingerprints.groupBy("cell").applyInArrow(
-        lambda sent: _count(sent, crowd=group_size // 4), "cell long, block long, verdicts binary"
+    replies = one_task_per_part(fingerprints, n_parts).applyInArrow(
+        lambda sent: _count(sent, crowd=group_size // 4), "part int, block long, verdicts binary"
     )
     rows = end_phase(
         blocks.with_replies(
@@ -114,17 +114,17 @@ def hash_into(keys: Sequence[bytes], count: int) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) % count
 
 
-def _send_fingerprints(batches: Iterator[pa.RecordBatch], rule: Rule, n_cells: int) -> Iterator[pa.RecordBatch]:
-    """The high half of an anchor's hash picks the cell that counts it, so only the low half is sent."""
+def _send_fingerprints(batches: Iterator[pa.RecordBatch], rule: Rule, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """The high half of an anchor's hash picks the task that counts it, so only the low half is sent."""
     for batch in batches:
         for block, content in zip(batch["block"], batch["content"]):
             _, texts, _ = unpack(content)
             hashes, counts = np.unique(find_stretches(rule.units(texts), rule).hash, return_counts=True)
-            cells = (((hashes >> 32) * np.uint64(n_cells)) >> 32).astype(np.int64)
-            offsets = run_offsets(cells)
+            numbers = (((hashes >> 32) * np.uint64(n_parts)) >> 32).astype(np.int32)
+            offsets = run_offsets(numbers)
             yield pa.record_batch(
                 {
-                    "cell": cells[offsets[:-1]],
+                    "part": numbers[offsets[:-1]],
                     "block": pa.repeat(block, len(offsets) - 1),
                     "fingerprints": to_binary(hashes.astype(np.uint32), offsets),
                     "counts": to_binary(counts.astype(np.uint32), offsets),
@@ -137,7 +137,7 @@ def _count(sent: pa.Table, crowd: int) -> pa.Table:
     counts, _ = from_binary(sent["counts"], np.uint32)
     anchors = dense_codes(fingerprints)
     verdicts = np.select([np.bincount(anchors, counts) > crowd, np.bincount(anchors) > 1], [CROWDED, SHARED], ALONE)
-    return sent.select(["cell", "block"]).append_column("verdicts", to_binary(np.uint8(verdicts)[anchors], offsets))
+    return sent.select(["part", "block"]).append_column("verdicts", to_binary(np.uint8(verdicts)[anchors], offsets))
 
 
 def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) -> pa.Table:
@@ -145,7 +145,7 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
     units = rule.units(texts)
     hashes, anchor, start, end = find_stretches(units, rule)
     _, distinct = np.unique(hashes, return_inverse=True)
-    verdicts = from_binary(replies.sort_by("cell")["verdicts"])[0].copy()
+    verdicts = from_binary(replies.sort_by("part")["verdicts"])[0].copy()
     places = anchor if rule.within_documents else np.searchsorted(units.documents, anchor, "right")
     np.maximum.at(verdicts, distinct[has_earlier(distinct, places)], SHARED)
     verdicts = verdicts[distinct]

@@ -19,6 +19,7 @@ from rollbook.llm.repeats.blocks import BLOCK_BYTES, Blocks
 from rollbook.llm.repeats.screening import GROUP_SIZE, SUFFIXES, hash_into, read_suffixes, routing_keys, screen
 from rollbook.llm.repeats.spans import REPLIES, SPAN_LISTS, repeated_spans, spans_by_row, without
 from rollbook.llm.repeats.string_merge import front_code, merge_runs
+from rollbook.llm.tasks import one_task_per_part
 
 RESULTS = pa.schema({"n_bytes": pa.int64(), "removed": SPAN_LISTS, "kept": pa.binary()})
 
@@ -47,9 +48,10 @@ def remove_repeated_bytes(
     quantiles = [sample[len(sample) * part // screened.planned] for part in range(1, screened.planned) if sample]
     splitters = docs.sparkSession.sparkContext.broadcast(np.array(quantiles, f"S{min_bytes}"))
     sorted_runs = screened.suffixes().mapInArrow(
-        lambda batches: _sorted_runs(batches, splitters.value, lanes), "part long, block long, run binary"
+        lambda batches: _sorted_runs(batches, splitters.value, lanes), "part int, block long, run binary"
     )
-    spans = sorted_runs.groupBy("part").applyInArrow(lambda received: _merge(received, rule), REPLIES)
+    ranges = one_task_per_part(sorted_runs, screened.planned * lanes)
+    spans = ranges.applyInArrow(lambda received: _merge(received, rule), REPLIES)
     return blocks.documents(spans.unionByName(screened.settled_spans()), _finish)
 
 
@@ -78,7 +80,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, lanes
         shared, rest = front_code(_matrix(strings[order]), run_offsets(part)[:-1])
         coded = pa.record_batch([shared, rest, before.take(order), *suffixes.select(PLACE).take(order)], schema=RUN)
         numbers, packed = zip(*((number, compress(coded[extent])) for number, extent in runs(part)))
-        yield pa.record_batch({"part": numbers, "block": [block] * len(numbers), "run": packed})
+        yield pa.record_batch({"part": np.int32(numbers), "block": [block] * len(numbers), "run": packed})
 
 
 def _merge(received: pa.Table, rule: Rule) -> pa.Table:

@@ -23,6 +23,7 @@ from rollbook.llm.repeats.anchors import Rule, Units
 from rollbook.llm.repeats.blocks import BLOCK_BYTES, Blocks
 from rollbook.llm.repeats.screening import GROUP_SIZE, SUFFIXES, hash_into, read_suffixes, routing_keys, screen
 from rollbook.llm.repeats.spans import REPLIES, SPAN_LISTS, repeated_spans, spans_by_row, without
+from rollbook.llm.tasks import one_task_per_part
 
 RESULTS = pa.schema({"text": pa.string(), "n_words": pa.int64(), "removed": SPAN_LISTS})
 
@@ -53,9 +54,9 @@ def remove_repeated_words(
     most = max(1, len(screened.sample) // (planned * SUBTREES_PER_GROUP))
     heavy = docs.sparkSession.sparkContext.broadcast(heavy_prefixes(screened.sample, most))
     grouped = screened.suffixes().mapInArrow(
-        lambda batches: _deal(batches, heavy.value, planned, lanes), "part long, block long, suffixes binary"
+        lambda batches: _deal(batches, heavy.value, planned, lanes), "part int, block long, suffixes binary"
     )
-    spans = grouped.groupBy("part").applyInArrow(lambda received: _search(received, rule), REPLIES)
+    spans = one_task_per_part(grouped, planned * lanes).applyInArrow(lambda received: _search(received, rule), REPLIES)
     return blocks.documents(spans.unionByName(screened.settled_spans()), _finish)
 
 
@@ -150,7 +151,7 @@ def _deal(batches: Iterator[pa.RecordBatch], heavy: set[bytes], planned: int, la
         order = np.argsort(part, kind="stable")
         suffixes = suffixes.take(order)
         numbers, packed = zip(*((number, compress(suffixes[extent])) for number, extent in runs(part[order])))
-        yield pa.record_batch({"part": numbers, "block": [block] * len(numbers), "suffixes": packed})
+        yield pa.record_batch({"part": np.int32(numbers), "block": [block] * len(numbers), "suffixes": packed})
 
 
 def _search(received: pa.Table, rule: Rule) -> pa.Table:

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,6 +19,9 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # Tasks turn each byte of text into tens of bytes of arrays, so Spark's default of 64 MB is too much.
 BATCH_BYTES = 4 * 2**20
 
+# Beyond this many parts, a task takes several in turn.
+MAX_TASKS = 100_000
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Bound the Arrow batches of this session, unless its owner has chosen a bound."""
@@ -31,6 +34,11 @@ def parts(total: float, size: float) -> int:
     return max(1, math.ceil(total / size))
 
 
+def one_task_per_part(rows: DataFrame, n_parts: int) -> GroupedData:
+    """Group rows by their integer ``part``. Hashing would give some tasks several parts, and leave others idle."""
+    return rows.repartitionById(min(n_parts, MAX_TASKS), "part").groupBy("part")
+
+
 def with_computed(
     rows: DataFrame,
     argument: Column,

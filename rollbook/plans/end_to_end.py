@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from rollbook.enrollment import discovery, identity
 from rollbook.enrollment.cleaning import clean_sheets
 from rollbook.enrollment.membership import Membership
 from rollbook.enrollment.reissues import SHEET_COLUMNS
+from rollbook.functions.text import quote
 from rollbook.models import capacity
 from rollbook.operators.columns import project
 from rollbook.operators.screening import Screened
@@ -43,10 +45,9 @@ def reports_to_panel(spark: SparkSession, input_dir: str, output_dir: str | None
     Replaces ``page_tables``, whose quarantine holds the pages of the wrong width, ``summaries`` and ``panel``.
     """
     study, outputs = Study(spark, input_dir), Outputs(spark, output_dir)
-    plan = study.read("report_plan")
     rows = outputs.publish("page_tables", _page_tables(study))
-    outputs.table("summaries").replace(panel.long_summaries(panel.printed_figures(rows, plan).accepted))
-    return outputs.publish("panel", panel.clean_panel(rows, plan).accepted, partition_by=["fy"])
+    outputs.table("summaries").replace(panel.long_summaries(panel.printed_figures(rows, plan=None).accepted))
+    return outputs.publish("panel", panel.clean_panel(rows, plan=None).accepted, partition_by=["fy"])
 
 
 def model_comparison(
@@ -122,6 +123,9 @@ def _page_tables(study: Study) -> Screened:
 
 def _pooled_panel(study: Study, recovered: DataFrame) -> Screened:
     """The panel of the reports delivered as rows together with those ``recovered`` from page text."""
-    delivered = project(study.read("report_rows"), *recovered.columns, source="'rows'")
-    rows = delivered.union(project(recovered, "*", source="'fragments'"))
-    return panel.clean_panel(rows, study.read("report_plan"), carry=["source"])
+
+    def clean(rows: DataFrame, plan: DataFrame | None, source: str) -> Screened:
+        return panel.clean_panel(project(rows, "*", source=quote(source)), plan, carry=["source"])
+
+    delivered = clean(study.read("report_rows"), study.read("report_plan"), "rows")
+    return replace(delivered, rows=delivered.rows.unionByName(clean(recovered, None, "fragments").rows))

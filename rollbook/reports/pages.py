@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
@@ -9,7 +11,7 @@ from rollbook.operators.columns import aggregate, project
 from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.operators.ordering import with_position, with_preceding
 from rollbook.operators.screening import Screened
-from rollbook.reports.panel import HAS_REPORT_WIDTH, PAGE, REPORT_ROW, on_planned_pages
+from rollbook.reports.panel import HAS_REPORT_WIDTH, PAGE, REPORT_ROW, STATE_YEAR, on_planned_pages
 from rollbook.session import materialize
 
 # Text further than this many points below the text before it starts a new line.
@@ -23,41 +25,39 @@ PAGE_FRAGMENTS = 100_000
 
 
 def page_tables(
-    fragments: DataFrame, line_gap: float = LINE_GAP, min_fragments: int = MIN_LINE_FRAGMENTS
+    fragments: DataFrame, line_gap: float = LINE_GAP, min_fragments: int = MIN_LINE_FRAGMENTS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row of ``cells`` per table line, with an empty string where a line has nothing in a column.
 
     Overprinted copies are merged before the shuffle. An ordinary page is then finished within that one
-    partitioning. ``fragments`` is read once before, to find the pages that are too full for that.
+    partitioning. ``fragments`` is read once before, to find the pages that are too full for that. The
+    ``carry`` columns, which must not vary within a page, are passed through.
     """
     sizes = aggregate(fragments.groupBy(*PAGE), n_fragments="count(*)")
     crowded = sizes.where(f"n_fragments > {PAGE_FRAGMENTS}")
-    pieces = fragments.where("trim(text) != ''").selectExpr(*PAGE, "x0", "x1", "y", "text").distinct()
+    pieces = fragments.where("trim(text) != ''").selectExpr(*PAGE, *carry, "x0", "x1", "y", "text").distinct()
     if crowded.isEmpty():
-        return _grid(_with_columns(_table_lines(pieces, line_gap, min_fragments)))
+        return _grid(_with_columns(_table_lines(pieces, line_gap, min_fragments)), carry)
 
     crowded = broadcast_if_few(materialize(crowded))
     ordinary, large = (pieces.join(crowded, list(PAGE), how) for how in ("left_anti", "left_semi"))
-    large_grids = _grid(_with_sliced_columns(_sliced_table_lines(materialize(large), line_gap, min_fragments)))
-    return _grid(_with_columns(_table_lines(ordinary, line_gap, min_fragments))).union(large_grids)
+    large_grids = _grid(_with_sliced_columns(_sliced_table_lines(materialize(large), line_gap, min_fragments)), carry)
+    return _grid(_with_columns(_table_lines(ordinary, line_gap, min_fragments)), carry).union(large_grids)
 
 
-def _grid(placed: DataFrame) -> DataFrame:
+def _grid(placed: DataFrame, carry: Sequence[str]) -> DataFrame:
+    line = [*REPORT_ROW, *carry]
     cells = aggregate(
-        placed.groupBy(*REPORT_ROW, "width", "column_no"),
+        placed.groupBy(*line, "width", "column_no"),
         text="array_join(sort_array(collect_list(struct(x0, x1, text))).text, ' ')",
     )
-    lines = aggregate(
-        cells.groupBy(*REPORT_ROW, "width"), texts="map_from_entries(collect_list(struct(column_no, text)))"
-    )
-    return project(
-        lines, *REPORT_ROW, cells="transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))"
-    )
+    lines = aggregate(cells.groupBy(*line, "width"), texts="map_from_entries(collect_list(struct(column_no, text)))")
+    return project(lines, *line, cells="transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))")
 
 
 def report_tables(fragments: DataFrame, plan: DataFrame) -> Screened:
-    """The table lines of the planned pages. Those of a page with the wrong number of columns are quarantined."""
-    lines = page_tables(on_planned_pages(fragments, plan))
+    """The dated table lines of the planned pages. Those of a page with the wrong number of columns are quarantined."""
+    lines = page_tables(on_planned_pages(fragments, plan), carry=STATE_YEAR)
     return Screened(
         project(lines, "*", reason=f"IF({HAS_REPORT_WIDTH}, NULL, 'wrong_width')"), lines.columns, lines.columns
     )
@@ -80,7 +80,7 @@ def _table_lines(pieces: DataFrame, line_gap: float, min_fragments: int) -> Data
     lined = project(stepped, "*", line=run_number("steps_down", PAGE, "y"))
     same_line = over(PAGE, "line", "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     full = project(lined, "*", n_pieces=f"count(*) {same_line}").where(f"n_pieces >= {int(min_fragments)}")
-    return project(full, *PAGE, "x0", "x1", "text", row_no=f"dense_rank() {over(PAGE, 'line')}")
+    return project(full, *pieces.columns, row_no=f"dense_rank() {over(PAGE, 'line')}")
 
 
 def _with_columns(pieces: DataFrame) -> DataFrame:

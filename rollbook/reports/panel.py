@@ -67,29 +67,30 @@ def parse_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 
 
 def printed_figures(
-    report_rows: DataFrame, plan: DataFrame, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
+    report_rows: DataFrame, plan: DataFrame | None, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
 ) -> Screened:
     """The county and summary rows of planned pages, typed. Rows of the wrong width are quarantined.
 
     Only the given ``measures`` are parsed, and that happens before the join, which then moves numbers and
-    not text. The ``carry`` columns of ``report_rows`` are passed through.
+    not text. The ``carry`` columns of ``report_rows`` are passed through. Rows that come from
+    ``on_planned_pages`` already need no ``plan``.
     """
     labelled = with_label(report_rows).where(f"{HOLDS_FIGURES} OR NOT {HAS_REPORT_WIDTH}")
     parsed = project(
         parse_measures(labelled, measures),
-        *REPORT_ROW, "county", *measures, *carry,
+        *REPORT_ROW, *(STATE_YEAR if plan is None else ()), "county", *measures, *carry,
         reason=f"IF({HAS_REPORT_WIDTH}, NULL, 'wrong_width')",
         cells=f"IF({HAS_REPORT_WIDTH}, NULL, cells)",
     )
     return Screened(
-        on_planned_pages(parsed, plan),
+        parsed if plan is None else on_planned_pages(parsed, plan),
         columns=(*REPORT_ROW, *STATE_YEAR, "county", *measures, *carry),
         evidence=(*REPORT_ROW, *STATE_YEAR, *carry, "cells"),
     )
 
 
 def clean_panel(
-    report_rows: DataFrame, plan: DataFrame, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
+    report_rows: DataFrame, plan: DataFrame | None, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()
 ) -> Screened:
     """The county rows of ``printed_figures``. A county that is printed twice stays twice."""
     return printed_figures(report_rows, plan, measures, carry).accepting(f"NOT {IS_SUMMARY}")

@@ -39,6 +39,10 @@ FURNITURE_WORDS = frozenset(
     footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
     reply share sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+
+# Words by which they mark the article itself, often beside one of the above, as in 'post has-comments'.
+STORY_WORDS = frozenset("article content entry main post story".split())
+
 INVISIBLE_STYLE = r"(?i)display\s*:\s*none|visibility\s*:\s*hidden"
 
 # Elements that are nested deeper still end blocks, but their text belongs to the deepest one kept.
@@ -116,7 +120,7 @@ class _TreeBuilder(TolerantParser):
 
         _, element, unread, linked = self.stack[-1]
         values = {name: value or "" for name, value in attrs}
-        names = _names(values) if values else frozenset()
+        names = _names(values) if values and tag not in HEADINGS else frozenset()
         furniture = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or bool(names & FURNITURE_WORDS)
         unread = unread or tag in UNREAD or _is_hidden(values)
         if is_block and not unread and element.depth < MAX_DEPTH:

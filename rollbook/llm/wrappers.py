@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import text_of
-from rollbook.llm.dom import HEADINGS, PROSE, Block, Element, Page, parse_page
+from rollbook.llm.dom import HEADINGS, PROSE, STORY_WORDS, Block, Element, Page, parse_page
 from rollbook.llm.tasks import with_computed
 from rollbook.operators.joins import broadcast_if_few
 from rollbook.session import materialize
@@ -226,8 +226,11 @@ def _without_furniture(page: Page) -> list[Block]:
             for element in lineage
         )
 
-    marked = {element for element, lineage in lineages.items() if is_furniture(lineage)}
-    return [block for block in page.blocks if block.element not in marked]
+    kept = {element for element, lineage in lineages.items() if not is_furniture(lineage)}
+    if not any(element.tag == "p" for element in kept):
+        holds_story.update(element for element in chars if element.names & STORY_WORDS)
+        kept = {element for element, lineage in lineages.items() if not is_furniture(lineage)}
+    return [block for block in page.blocks if block.element in kept]
 
 
 def _marked_article(blocks: list[Block], varying: list[Block]) -> list[Block] | None:

@@ -138,6 +138,7 @@ def test_odd_pages(spark):
         ("plain\n text", "plain text"),
         ("<title>T</title><script>a='</p>'</script><p>a&amp;b&#233;<b>c<br>d<p>e<!-- f --><p hidden>g", "a&béc d e"),
         ("<![if x]><p>a</i></p></div>b&#" + "9" * 5000 + ";", "a b�"),
+        ("<div class='post has-comments'><h2 id=social-life>a</h2><p>bcd</div><p class=comment>e", "a bcd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<h2>a</h2><div>b</div>" * 3000, " ".join(["a b"] * 3000)),
         (f"<article><p>{long}", long),

@@ -5,7 +5,8 @@ duplicate detection of Bingmann, Sanders and Schimek, "Communication-Efficient S
 text therefore never travels as suffixes. Colliding fingerprints only let a few more suffixes through.
 
 Frequent text cannot overload a task. Of the equal stretches in a block only the earliest goes on. An anchor
-that is *crowded* even so gives one suffix per window, and those are spread by their whole content.
+that is *crowded* even so gives one suffix per distinct window, and those are spread by their whole content.
+Equal windows of which none is earlier, as in a periodic text, are *twins*: one goes on, and all share its fate.
 """
 
 from __future__ import annotations
@@ -62,9 +63,9 @@ class Screened(NamedTuple):
     def suffixes(self) -> DataFrame:
         return self.rows.where("n_suffixes > 0").select("block", "suffixes")
 
-    def settled_spans(self) -> DataFrame:
-        """The stretches that repeat an earlier one of their own block."""
-        return self.rows.select("block", "spans")
+    def with_settled(self, spans: DataFrame) -> DataFrame:
+        """Add what each block found out alone: the stretches that repeat an earlier one of its own, and its twins."""
+        return spans.unionByName(self.rows.select("block", "spans", "twins"), allowMissingColumns=True)
 
 
 def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened:
@@ -85,7 +86,7 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
         blocks.with_replies(
             replies,
             lambda block, own: _choose(block, own, rule, sample_step),
-            "block long, n_suffixes long, suffixes binary, spans binary, sample array<binary>",
+            "block long, n_suffixes long, suffixes binary, spans binary, twins binary, sample array<binary>",
         )
     )
 
@@ -151,14 +152,14 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
     verdicts = verdicts[distinct]
 
     chosen = np.flatnonzero(verdicts != ALONE)
-    copies = _copies(units, ids, start[chosen], end[chosen], rule)
+    _, copies = _copies(units, ids, start[chosen], end[chosen], rule)
     settled = [(start[chosen[copies]], end[chosen[copies]])]
     shared, crowded = (chosen[~copies & (verdicts[chosen] == verdict)] for verdict in (SHARED, CROWDED))
 
     windows = ranges(start[crowded], end[crowded] - start[crowded] - rule.window + 1)
-    copies = _copies(units, ids, windows, windows + rule.window, rule)
+    contents, copies = _copies(units, ids, windows, windows + rule.window, rule)
     settled.append((windows[copies], windows[copies] + rule.window))
-    windows = windows[~copies]
+    windows, twins = _without_twins(units, windows[~copies], contents[~copies])
 
     suffixes = pa.concat_batches(
         [
@@ -176,6 +177,7 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
             "n_suffixes": [len(suffixes)],
             "suffixes": [compress(suffixes)],
             "spans": [merge_spans(np.column_stack([rows, places, places + end - start])).tobytes()],
+            "twins": [twins.tobytes()],
             "sample": pa.array([sample], pa.list_(pa.binary())),
         }
     )
@@ -192,11 +194,19 @@ def _cut(units: Units, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.array(map(units.data.__getitem__, extents), pa.binary(), size=len(start))
 
 
-def _copies(units: Units, ids: np.ndarray, start: np.ndarray, end: np.ndarray, rule: Rule) -> np.ndarray:
-    """Which of these stretches equal an earlier one among them."""
+def _copies(units: Units, ids: np.ndarray, start: np.ndarray, end: np.ndarray, rule: Rule) -> list[np.ndarray]:
+    """A number for each of these stretches' content, and whether it equals an earlier one among them."""
     rows, places = _locate(units, start)
     contents = _cut(units, start, end).dictionary_encode().indices.to_numpy()
-    return has_earlier(contents, precedence(ids[rows], places, rule))
+    return [contents, has_earlier(contents, precedence(ids[rows], places, rule))]
+
+
+def _without_twins(units: Units, windows: np.ndarray, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window of each content, and for every other the row and place of that first one and its own."""
+    _, firsts, same = np.unique(contents, return_index=True, return_inverse=True)
+    leaders = windows[firsts][same]
+    led = leaders != windows
+    return windows[~led], np.int32(np.column_stack([*_locate(units, leaders[led]), *_locate(units, windows[led])]))
 
 
 def _describe(

@@ -75,12 +75,25 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 
 def spans_by_row(replies: pa.Table, n_rows: int) -> list[list[tuple[int, int]]]:
     """The maximal repeated runs of each document of a block."""
+    spans = from_binary(replies["spans"], np.int32)[0].reshape(-1, 3)
+    twins = from_binary(replies["twins"].drop_null(), np.int32)[0].reshape(-1, 4)
     found = [[] for _ in range(n_rows)]
-    for row, start, end in merge_spans(from_binary(replies["spans"], np.int32)[0].reshape(-1, 3)).tolist():
+    for row, start, end in merge_spans(np.concatenate([spans, _spans_of_twins(spans, twins)])).tolist():
         found[row].append((start, end))
     return found
 
 
+def _spans_of_twins(spans: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """A twin, given as its leader's row and place and its own, repeats if a span starts where its leader does."""
+    if not (len(spans) and len(twins)):
+        return spans[:0]
+    places, leaders = ((np.int64(pairs[:, 0]) << 32) + pairs[:, 1] for pairs in (spans, twins))
+    order = np.argsort(places)
+    nearest = order.take(np.searchsorted(places, leaders, sorter=order), mode="clip")
+    ends = twins[:, 3] + spans[nearest, 2] - spans[nearest, 1]
+    return np.column_stack([twins[:, 2:], ends])[places[nearest] == leaders]
+
+
 def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """What is left of a text without these ordered spans of bytes."""
     edges = [0, *(edge for span in spans for edge in span), len(text)]

@@ -38,9 +38,9 @@ def remove_repeated_bytes(
 
     Every row gives one row. A null text is empty. Rows with the same ``doc_id`` remove nothing from each other,
     and rows without one come last. ``block_bytes`` and ``group_size`` bound the memory of a task and do not
-    change the result; a single text must fit in memory some dozens of times.
+    change the result; a single text must fit in memory some dozens of times, or hundreds if it is periodic.
     """
-    rule = Rule(_bytes_as_units, 1, min_bytes, (min_bytes + 1) // 2, within_documents=False)
+    rule = byte_rule(min_bytes)
     blocks = Blocks(docs, RESULTS, block_bytes)
     screened = screen(blocks, rule, group_size)
 
@@ -52,7 +52,12 @@ def remove_repeated_bytes(
     )
     ranges = one_task_per_part(sorted_runs, screened.planned * lanes)
     spans = ranges.applyInArrow(lambda received: _merge(received, rule), REPLIES)
-    return blocks.documents(spans.unionByName(screened.settled_spans()), _finish)
+    return blocks.documents(screened.with_settled(spans), _finish)
+
+
+def byte_rule(min_bytes: int) -> Rule:
+    """Anchors of half a window rarely recur by chance, and at 50 bytes leave one suffix in fourteen."""
+    return Rule(_bytes_as_units, unit_bytes=1, window=min_bytes, anchor=(min_bytes + 1) // 2, within_documents=False)
 
 
 def _bytes_as_units(texts: Sequence[bytes]) -> Units:

@@ -46,7 +46,7 @@ def remove_repeated_words(
     ``block_bytes`` and ``group_size`` bound the memory of a task and do not change the result; a single text
     must fit in memory some dozens of times.
     """
-    rule = Rule(_words_as_units, 4, min_words, (2 * min_words + 4) // 5, within_documents=True)
+    rule = word_rule(min_words)
     blocks = Blocks(docs, RESULTS, block_bytes)
     screened = screen(blocks, rule, group_size)
 
@@ -57,7 +57,7 @@ def remove_repeated_words(
         lambda batches: _deal(batches, heavy.value, planned, lanes), "part int, block long, suffixes binary"
     )
     spans = one_task_per_part(grouped, planned * lanes).applyInArrow(lambda received: _search(received, rule), REPLIES)
-    return blocks.documents(spans.unionByName(screened.settled_spans()), _finish)
+    return blocks.documents(screened.with_settled(spans), _finish)
 
 
 def without_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -66,6 +66,11 @@ def without_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
     return keeping_columns(docs, lambda rows: remove_repeated_words(rows, min_words).where(remains))
 
 
+def word_rule(min_words: int) -> Rule:
+    """Anchors of two fifths of a window rarely recur by chance, and at 20 words leave one suffix in seven."""
+    return Rule(_words_as_units, unit_bytes=4, window=min_words, anchor=(2 * min_words + 4) // 5, within_documents=True)
+
+
 def heavy_prefixes(sample: Sequence[bytes], most: int) -> set[bytes]:
     """The prefixes of whole words that start more than ``most`` of the sampled suffixes."""
     heavy, pending = set(), [(b"", sample)]

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
-from rollbook.llm.repeats import screening
+from rollbook.llm.repeats import screening, suffix_array
+from rollbook.llm.repeats.blocks import Blocks
 from rollbook.llm.repeats.string_merge import front_code, merge_runs
 from rollbook.llm.repeats.suffix_array import remove_repeated_bytes
 from rollbook.llm.repeats.suffix_tree import (
@@ -95,6 +96,14 @@ def test_very_long_texts_and_repeated_rows(spark):
     assert_rows(found_words(remove_repeated_words(frame(spark, rows))), expected_words(rows, 20))
 
 
+def test_a_block_sends_one_suffix_for_a_periodic_run_of_any_length(spark):
+    rows = [(number, "-" * 20_000) for number in range(6)]
+    blocks = Blocks(frame(spark, rows), suffix_array.RESULTS, block_bytes=1000)
+    screened = screening.screen(blocks, suffix_array.byte_rule(50), group_size=100)
+    assert_rows(screened.rows.select("n_suffixes"), [(1,)] * 6)
+    assert_rows(remove_repeated_bytes(frame(spark, rows), block_bytes=1000, group_size=100), expected_bytes(rows, 50))
+
+
 def test_other_columns_pass_through_and_rows_without_an_id_come_last(spark):
     rows = [(None, "x a  b c\ny", 1, "p", [1]), (5, "\ta b c ", 2, None, None), (6, "a b c", 3, "q", [])]
     docs = frame(spark, rows, "doc_id long, text string, block int, removed string, `a.b` array<int>")

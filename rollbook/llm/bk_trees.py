@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -80,18 +81,37 @@ class Forest(NamedTuple):
                 pending.append((np.repeat(probe, followed), children[ranges(first_child[node] + too_near, followed)]))
 
 
-def bucket_masks(count: int, radius: int, shard_size: int) -> list[int]:
-    """The bits that define each kind of bucket: the fewest kinds that keep random buckets far below a shard."""
-    masks = [0]
+def bucket_schemes(count: int, radius: int, shard_size: int) -> list[list[int]]:
+    """Ever finer ways to bucket, each as the masks of its buckets, from the first that suits random fingerprints."""
+    schemes = []
     for n_fields in range(radius + 1, 65):
+        if comb(n_fields, radius) > MAX_BUCKETS_PER_FINGERPRINT:
+            break
         fields = [sum(1 << bit for bit in range(field, 64, n_fields)) for field in range(n_fields)]
-        finer = [sum(chosen) for chosen in combinations(fields, n_fields - radius)]
-        if len(finer) > MAX_BUCKETS_PER_FINGERPRINT:
+        schemes.append([sum(chosen) for chosen in combinations(fields, n_fields - radius)])
+    roomy = [masks for masks in schemes if 32 * count <= shard_size << min(map(int.bit_count, masks))]
+    return roomy or schemes[-1:] or [[0]]
+
+
+def bucket_entries(prints: DataFrame, radius: int, shard_size: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each fingerprint once per ``bucket``, the ``count`` of every crowded bucket, and the number of entries.
+
+    Text that many documents share biases their bits, so buckets can be far fuller than chance would make them.
+    While crowded buckets hold most of the work, a finer scheme is tried, and taken if it halves their pairs.
+    """
+    count, chosen, fewest_pairs = prints.count(), None, inf
+    for masks in bucket_schemes(count, radius, shard_size):
+        signed = np.array(masks, np.uint64).view(np.int64).tolist()
+        buckets = F.array([F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed])
+        entries = prints.select("fingerprint", F.explode(F.array_distinct(buckets)).alias("bucket"))
+        crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > shard_size))
+        pairs = crowded.agg(F.sum(F.pow("count", 2))).first()[0] or 0
+        if 2 * pairs > fewest_pairs:
             break
-        masks = finer
-        if 32 * count <= shard_size << min(map(int.bit_count, masks)):
+        chosen, fewest_pairs = (entries, crowded, count * len(masks)), pairs
+        if pairs <= shard_size * count * len(masks):
             break
-    return masks
+    return chosen
 
 
 def hamming_links(
@@ -103,17 +123,12 @@ def hamming_links(
     of the pairs that it finds, so the links of a dense cluster do not grow with its square.
     """
     use_small_batches(prints.sparkSession)
-    count = prints.count()
-    masks = np.array(bucket_masks(count, radius, shard_size), np.uint64).view(np.int64).tolist()
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = prints.select("fingerprint", F.explode(F.array_distinct(F.array(buckets))).alias("bucket"))
-
-    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > shard_size))
+    entries, crowded, n_entries = bucket_entries(prints, radius, shard_size)
     n_shards = F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1))
     sharded = entries.join(broadcast_if_few(crowded), "bucket", "left").withColumn(
         "shard", F.pmod(F.xxhash64("fingerprint"), n_shards)
     )
-    task = F.pmod(F.xxhash64("bucket", "shard"), parts(count * len(masks), NODES_PER_TASK))
+    task = F.pmod(F.xxhash64("bucket", "shard"), parts(n_entries, NODES_PER_TASK))
     links = (
         sharded.select("bucket", "shard", "fingerprint", task.alias("task"))
         .groupBy("task")

@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from rollbook.llm import queries
-from rollbook.llm.bk_trees import Forest, bucket_masks, hamming_links
+from rollbook.llm.bk_trees import Forest, bucket_entries, bucket_schemes, hamming_links
 from rollbook.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_rows, executed_plan, rows_of
 from tests.llm.samples import edited, frame, overlapping_corpus, prose, write_tables
@@ -76,13 +76,20 @@ def test_a_tree_search_finds_exactly_the_close_pairs():
 
 @pytest.mark.parametrize("count", [10, 10**7, 10**11])
 def test_any_four_flips_spare_one_kind_of_bucket(count):
-    masks, rng = bucket_masks(count, 4, 4096), random.Random(count)
+    masks, rng = bucket_schemes(count, 4, 4096)[0], random.Random(count)
     assert count / 2 ** min(map(int.bit_count, masks)) <= 128
     for _ in range(2000):
         flips = sum(1 << bit for bit in rng.sample(range(64), 4))
         assert any(flips & mask == 0 for mask in masks)
 
 
+def test_biased_bits_lead_to_finer_buckets_instead_of_crowded_ones(spark):
+    rng, constant = random.Random(1), bucket_schemes(2000, 4, 64)[0][0]
+    stored = frame(spark, [(rng.getrandbits(63) & ~constant,) for _ in range(2000)], "fingerprint long")
+    _, crowded, n_entries = bucket_entries(stored, 4, shard_size=64)
+    assert crowded.isEmpty() and n_entries == 15 * 2000
+
+
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(3, a.upper(), "x"), (1, a, "y"), (1, a, "y"), (None, b, "z"), (4, c, None), (8, None, "v"), (9, "", "w")]

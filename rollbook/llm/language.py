@@ -25,7 +25,7 @@ from rollbook.session import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MAX_ORDER = 6
-BYTES_PER_STEP = 3 * 2**20
+BYTES_PER_STEP = 1_500_000
 
 # UTF-8 never holds this byte, so it can stand for what precedes a text.
 BEFORE_TEXT = 0xFF
@@ -151,16 +151,19 @@ def text_code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) ->
     data, offsets = from_binary(texts)
     bits = np.zeros((len(texts), len(trees)))
     for first, grams in _grams(data, offsets, order):
-        coded = pa.array(grams).dictionary_encode()
-        distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
-        places = ranks[coded.indices.to_numpy()]
         edges = np.clip(offsets - first, 0, len(grams))
         present = np.flatnonzero(np.diff(edges))
-        for column, tree in enumerate(trees):
-            bits[present, column] += np.add.reduceat(tree.code_lengths(distinct)[places], edges[present])
+        bits[present] += _stretch_lengths(grams, edges[present], trees)
     return bits
 
 
+def _stretch_lengths(grams: np.ndarray, starts: np.ndarray, trees: list[ContextTree]) -> np.ndarray:
+    coded = pa.array(grams).dictionary_encode()
+    distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
+    costs = (pa.array(tree.code_lengths(distinct)[ranks]) for tree in trees)
+    return np.column_stack([np.add.reduceat(own.take(coded.indices).to_numpy(), starts) for own in costs])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():

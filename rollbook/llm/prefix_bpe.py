@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CERTAIN_CUT = r"(?<=\S)\s"
 
 # What the encoder remembers of pieces, and of pairs of tokens, is forgotten at this many entries.
-MEMO_ENTRIES = 2**19
+MEMO_ENTRIES = 320_000
 
 # Pieces whose ids take more bytes than this hardly ever recur.
 LONGEST_REMEMBERED = 24

@@ -130,8 +130,7 @@ def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
-    tokenizer = multilingual_tokenizer(spark, tokenizer_dir)
-    decoded = tokenizer.decode(tokenizer.encode(read_table(spark, folder, "documents")))
+    decoded = multilingual_tokenizer(spark, tokenizer_dir).encode_and_decode(read_table(spark, folder, "documents"))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -18,6 +18,8 @@ from rollbook.llm.prefix_bpe import PrefixEncoder
 from rollbook.llm.tasks import with_computed
 
 IDS = pa.list_(pa.int32())
+ENCODED = pa.schema({"ids": IDS, "ids_sha256": pa.string()})
+DECODED = pa.schema({"decoded": pa.binary()})
 EDITABLE = pa.schema({"text": pa.string(), "ids": IDS, "last_tokens": IDS})
 
 # Several times the largest public vocabularies, and still only some tens of megabytes to broadcast.
@@ -44,31 +46,28 @@ class Tokenizer:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each whole ``text``, and ``ids_sha256``, their checksum as little-endian 32-bit words."""
         ranks = self.ranks
-
-        def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
-            encoder = PrefixEncoder(ranks.value)
-            for texts in batches:
-                ids = [np.frombuffer(encoder.encode(text), np.int32) for text in texts.to_pylist()]
-                lists = pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), np.concatenate(ids))
-                yield [lists, [hashlib.sha256(own.astype("<u4")).hexdigest() for own in ids]]
-
-        return with_computed(docs, text_of(), compute, pa.schema({"ids": IDS, "ids_sha256": pa.string()}))
+        return with_computed(docs, text_of(), lambda batches: _encode(batches, ranks.value), ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``decoded`` bytes of the ``ids``, or null if one of them is null or not in the vocabulary."""
         ranks = self.ranks
 
         def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
-            by_rank = {rank: token for token, rank in ranks.value.items()}
-            unknown = max(by_rank) + 1
-            tokens = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
-            for lists in batches:
-                ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-                pieces = pa.ListArray.from_arrays(offsets_of(lists.value_lengths()), tokens.take(ids))
-                yield [pc.binary_join(pieces, b"")]
+            tokens = _tokens_by_id(ranks.value)
+            return ([_decode(ids, tokens)] for ids in batches)
 
         ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
-        return with_computed(encoded, ids, compute, pa.schema({"decoded": pa.binary()}))
+        return with_computed(encoded, ids, compute, DECODED)
+
+    def encode_and_decode(self, docs: DataFrame) -> DataFrame:
+        """``decode`` after ``encode``. Chaining the two would keep two Python workers busy for every task."""
+        ranks = self.ranks
+
+        def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
+            tokens = _tokens_by_id(ranks.value)
+            return ([ids, digests, _decode(ids, tokens)] for ids, digests in _encode(batches, ranks.value))
+
+        return with_computed(docs, text_of(), compute, pa.schema([*ENCODED, *DECODED]))
 
     def encode_for_editing(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids``, and the table ``last_tokens`` with an entry per byte that ``apply_edits`` goes on from."""
@@ -103,3 +102,23 @@ class Tokenizer:
         end = F.least(F.greatest("edit_end", start), length)
         edit = F.struct(text_of(), "last_tokens", start, end, text_of("replacement"))
         return with_computed(docs, edit, compute, EDITABLE)
+
+
+def _encode(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[list]:
+    encoder = PrefixEncoder(ranks)
+    for texts in batches:
+        ids = [np.frombuffer(encoder.encode(text.as_py()), np.int32) for text in texts]
+        lists = pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), np.concatenate(ids))
+        yield [lists, [hashlib.sha256(own.astype("<u4")).hexdigest() for own in ids]]
+
+
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, null for unused ones, and a last null that stands for all others."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+
+
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lists.value_lengths()), tokens.take(ids)), b"")

@@ -42,8 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their checksum, and whether they decode to its text again."""
-    tokenizer = multilingual_tokenizer(spark)
-    encoded = tokenizer.decode(tokenizer.encode(docs))
+    encoded = multilingual_tokenizer(spark).encode_and_decode(docs)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     lossless = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "ids_sha256", lossless)

@@ -12,6 +12,9 @@ from rollbook.sources.folders import Folder
 # Tables in this range of sizes are worth several cores, but one file of them is a single row group and so one task.
 WORTH_DEALING_OUT = range(2**20, 2**26)
 
+# Verdicts on this many documents take about 60 MB as a broadcast. Beyond it, the documents are shuffled to them.
+MAX_BROADCAST_VERDICTS = 500_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     tables = Folder(spark, folder)

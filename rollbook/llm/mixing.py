@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS
 from rollbook.llm.domains import text_hash
 from rollbook.operators.joins import broadcast_if_few
 from rollbook.session import materialize
@@ -96,7 +97,8 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     copies = F.explode(F.array_repeat("text_hash", "n_copies")).alias("text_hash")
     drawn = materialize(with_copies(mixture.rates, seed).select("doc_id", copies))
     same = F.col("docs.doc_id").eqNullSafe(F.col("drawn.doc_id")) & (text_hash() == F.col("drawn.text_hash"))
-    return docs.alias("docs").join(broadcast_if_few(drawn).alias("drawn"), same).select("docs.*")
+    listed = broadcast_if_few(drawn, MAX_BROADCAST_VERDICTS).alias("drawn")
+    return docs.alias("docs").join(listed, same).select("docs.*")
 
 
 def _expected_tokens(rates: DataFrame, n_domains: int) -> list[float]:

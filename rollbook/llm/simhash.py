@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from rollbook.llm.arrays import as_bytes
 from rollbook.llm.bk_trees import SHARD_SIZE, hamming_links
-from rollbook.llm.corpus import text_of
+from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS, text_of
 from rollbook.llm.tasks import with_computed
 from rollbook.operators.components import smallest_connected
 from rollbook.operators.joins import broadcast_if_few, lookup
@@ -85,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     affected = materialize(verdicts.where("NOT stays OR n_rows > 1"))
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_few(ids.select("doc_id")).alias("listed")
+        listed = broadcast_if_few(ids.select("doc_id"), MAX_BROADCAST_VERDICTS).alias("listed")
         return docs.alias("docs").join(listed, F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id")), how)
 
     kept, repeated = matching(affected, "left_anti"), affected.where("stays")

@@ -11,15 +11,10 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import regex
 
-# How the public rank files cut a text into pieces, which are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# That pattern always cuts where white space begins, whatever lies further to either side.
-CERTAIN_CUT = r"(?<=\S)\s"
+from rollbook.llm.pieces import CERTAIN_CUT, split_pieces
 
 # What the encoder remembers of pieces, and of pairs of tokens, is forgotten at this many entries.
 MEMO_ENTRIES = 320_000
@@ -64,7 +59,6 @@ class PrefixEncoder:
         self.longest = max(self.sizes.values())
         self.steps, self.follows, self.n_pairs = {}, {}, 0
         self.pieces = PieceMemo(self._encode_piece)
-        self.split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
 
     def extend(self, known: list[int], piece: bytes) -> list[int]:
         """The table of last tokens of a piece, given that of any prefix of it."""
@@ -90,11 +84,11 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        return b"".join(map(self.pieces.__getitem__, split_pieces(text)))
 
     def table(self, text: str) -> list[int]:
         """The last token at each byte of a text."""
-        return [token for piece in self.split(text) for token in self.extend([], piece.encode())]
+        return [token for piece in split_pieces(text) for token in self.extend([], piece.encode())]
 
     def edit(self, text: str, table: list[int], start: int, end: int, replacement: str) -> list[int]:
         """The table after replacing ``text[start:end]``. Only bytes from there to the next white space are redone."""
@@ -105,11 +99,11 @@ class PrefixEncoder:
 
         offset, unchanged = len(text[:left].encode()), len(text[:start].encode())
         edited, reusable = table[:offset], {}
-        for piece in self.split(text[left:right]):
+        for piece in split_pieces(text[left:right]):
             piece_end = offset + len(piece.encode())
             reusable[offset] = table[offset : min(piece_end, unchanged)]
             offset = piece_end
-        for piece in map(str.encode, self.split(text[left:start] + replacement + text[end:right])):
+        for piece in map(str.encode, split_pieces(text[left:start] + replacement + text[end:right])):
             edited += self.extend(reusable.get(len(edited), [])[: len(piece)], piece)
         return edited + table[offset:]
 

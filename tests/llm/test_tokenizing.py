@@ -10,12 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
-from rollbook.llm.prefix_bpe import SPLIT_PATTERN, PrefixEncoder
+from rollbook.llm.pieces import SPLIT_PATTERN, split_pieces
+from rollbook.llm.prefix_bpe import PrefixEncoder
 from rollbook.llm.tokenizing import Tokenizer, read_ranks
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, frame, prose, read_rows, write_tables
 
 FRAGMENTS = [*"aaeinst '\n\t1.-é漢🙂 \x1c\x85", "  ", "'ll", "'re", "ing", " the", "<|endoftext|>"]
+# A letter and a digit that Unicode 16.0 lacks.
+FRAGMENTS += ["\ua7ce", "\U00011de0"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -40,6 +43,15 @@ def test_ids_match_the_library(encoder, library, text):
     assert list(memoryview(encoder.encode(text)).cast("i")) == library(text)
 
 
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"[^\s\p{L}\p{N}]", "!")])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind, member):
+    characters = [chr(point) for point in [*range(0xD800), *range(0xE000, 0x110000)]]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matching = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    expected = set(matching.decode(matching.encode_ordinary("".join(characters))))
+    assert {character for character in characters if len(split_pieces(member + character)) == 1} == expected
+
+
 def test_the_table_holds_the_encoding_of_every_prefix(encoder, library):
     word = "internationalizationsaaaaaaaaaaaaaaaaathethethe"
     table = encoder.table(word)

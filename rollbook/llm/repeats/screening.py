@@ -7,12 +7,14 @@ text therefore never travels as suffixes. Colliding fingerprints only let a few
 Frequent text cannot overload a task. Of the equal stretches in a block only the earliest goes on. An anchor
 that is *crowded* even so gives one suffix per distinct window, and those are spread by their whole content.
 Equal windows of which none is earlier, as in a periodic text, are *twins*: one goes on, and all share its fate.
+A window that more blocks hold than one task can take is first matched within *heats* of blocks, and only the
+earliest of each heat goes on.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import as_bytes, compress, decompress, dense_codes, from_binary, ranges, run_offsets, to_binary
 from rollbook.llm.repeats.anchors import Rule, Units, find_stretches
 from rollbook.llm.repeats.blocks import Blocks, unpack
-from rollbook.llm.repeats.spans import has_earlier, merge_spans, precedence
+from rollbook.llm.repeats.spans import has_earlier, merge_spans, place_numbers, precedence
 from rollbook.llm.tasks import end_phase, one_task_per_part, parts
 
 # The suffixes that one task indexes at a time, and the fingerprints that it counts for each of them.
@@ -51,6 +53,11 @@ SUFFIXES = pa.schema(
     }
 )
 
+# What a block chooses. The suffixes of its crowded anchors are packed apart as ``windows``; both kinds are counted.
+CHOICES = (
+    "block long, n_suffixes long, suffixes binary, windows binary, spans binary, twins binary, sample array<binary>"
+)
+
 
 class Screened(NamedTuple):
     """The chosen suffixes. They belong in ``planned`` groups by prefix, each split by hash into ``lanes``."""
@@ -59,13 +66,25 @@ class Screened(NamedTuple):
     planned: int
     lanes: int
     sample: list[bytes]
+    heats: list[int]  # how many there are at each level before the last, in which all blocks meet
+
+    def repeats(self, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The spans that ``match`` finds among the suffixes, with the spans and twins that each block found alone.
 
-    def suffixes(self) -> DataFrame:
-        return self.rows.where("n_suffixes > 0").select("block", "suffixes")
+        ``match`` is given rows for ``read_suffixes``, and must bring together the equal keys of each heat.
+        """
 
-    def with_settled(self, spans: DataFrame) -> DataFrame:
-        """Add what each block found out alone: the stretches that repeat an earlier one of its own, and its twins."""
-        return spans.unionByName(self.rows.select("block", "spans", "twins"), allowMissingColumns=True)
+        def packed(column: str) -> DataFrame:
+            return self.rows.select("block", F.col(column).alias("suffixes")).dropna()
+
+        found, windows = self.rows.select("block", "spans", "twins"), packed("windows")
+        for n_heats in self.heats:
+            spans = end_phase(match(windows.withColumn("heat", F.pmod(F.xxhash64("block"), n_heats))))
+            found = found.unionByName(spans, allowMissingColumns=True)
+            judged = windows.groupBy("block").cogroup(spans.groupBy("block"))
+            windows = end_phase(judged.applyInArrow(_unmatched, "block long, suffixes binary").dropna())
+        spans = match(packed("suffixes").union(windows).withColumn("heat", F.lit(0)))
+        return found.unionByName(spans, allowMissingColumns=True)
 
 
 def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened:
@@ -73,34 +92,35 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
         raise ValueError("a window must have between 1 and 32,767 units")
     n_anchors = blocks.n_bytes / rule.unit_bytes * 2 / (rule.window - rule.anchor + 2)
     n_parts = parts(n_anchors, group_size * FINGERPRINTS_PER_SUFFIX)
-    sample_step = parts(group_size, SAMPLES_PER_GROUP)
+    sample_step, crowd = parts(group_size, SAMPLES_PER_GROUP), max(2, group_size // 4)
 
     fingerprints = blocks.rows.mapInArrow(
         lambda batches: _send_fingerprints(batches, rule, n_parts),
         "part int, block long, fingerprints binary, counts binary",
     )
     replies = one_task_per_part(fingerprints, n_parts).applyInArrow(
-        lambda sent: _count(sent, crowd=group_size // 4), "part int, block long, verdicts binary"
-    )
-    rows = end_phase(
-        blocks.with_replies(
-            replies,
-            lambda block, own: _choose(block, own, rule, sample_step),
-            "block long, n_suffixes long, suffixes binary, spans binary, twins binary, sample array<binary>",
-        )
+        lambda sent: _count(sent, crowd), "part int, block long, verdicts binary"
     )
+    rows = end_phase(blocks.with_replies(replies, lambda block, own: _choose(block, own, rule, sample_step), CHOICES))
 
-    n_suffixes = rows.agg(F.sum("n_suffixes")).first()[0] or 0
+    n_suffixes, n_crowded = (total or 0 for total in rows.agg(F.sum("n_suffixes"), F.count("windows")).first())
     lanes = parts(n_suffixes, group_size * MAX_PLANNED_GROUPS)
     keys = rows.select(F.explode("sample").alias("key")).sample(1 / lanes, seed=0)
     sample = keys.limit(MAX_PLANNED_GROUPS * SAMPLES_PER_GROUP).toArrow()["key"].to_pylist()
-    return Screened(rows, parts(n_suffixes, group_size * lanes), lanes, sorted(sample))
+    return Screened(rows, parts(n_suffixes, group_size * lanes), lanes, sorted(sample), plan_heats(n_crowded, crowd))
+
 
+def plan_heats(n_blocks: int, heat_size: int) -> list[int]:
+    """The number of heats at each level, until their winners are few enough to meet in one task."""
+    n_heats = parts(n_blocks, heat_size)
+    return [n_heats, *plan_heats(n_heats, heat_size)] if n_heats > 1 else []
 
-def read_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+
+def read_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Each block's number, its heat and its suffixes."""
     for batch in batches:
-        for block, packed in zip(batch["block"], batch["suffixes"]):
-            yield block.as_py(), decompress(packed.as_py(), SUFFIXES)
+        for block, heat, packed in zip(batch["block"], batch["heat"], batch["suffixes"]):
+            yield block.as_py(), heat.as_py(), decompress(packed.as_py(), SUFFIXES)
 
 
 def routing_keys(suffixes: pa.RecordBatch) -> list[bytes]:
@@ -161,12 +181,9 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
     settled.append((windows[copies], windows[copies] + rule.window))
     windows, twins = _without_twins(units, windows[~copies], contents[~copies])
 
-    suffixes = pa.concat_batches(
-        [
-            _describe(units, ids, start[shared], anchor[shared], end[shared], rule.anchor),
-            _describe(units, ids, windows, windows, windows + rule.window, rule.window),
-        ]
-    )
+    at_anchors = _describe(units, ids, start[shared], anchor[shared], end[shared], rule.anchor)
+    at_windows = _describe(units, ids, windows, windows, windows + rule.window, rule.window)
+    suffixes = pa.concat_batches([at_anchors, at_windows])
     start, end = map(np.concatenate, zip(*settled))
     rows, places = _locate(units, start)
     sampled = np.random.default_rng(block["block"][0].as_py()).random(len(suffixes)) * sample_step < 1
@@ -175,7 +192,8 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
         {
             "block": block["block"],
             "n_suffixes": [len(suffixes)],
-            "suffixes": [compress(suffixes)],
+            "suffixes": _packed_or_null(at_anchors),
+            "windows": _packed_or_null(at_windows),
             "spans": [merge_spans(np.column_stack([rows, places, places + end - start])).tobytes()],
             "twins": [twins.tobytes()],
             "sample": pa.array([sample], pa.list_(pa.binary())),
@@ -183,6 +201,19 @@ def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) ->
     )
 
 
+def _packed_or_null(suffixes: pa.RecordBatch) -> pa.Array:
+    return pa.array([compress(suffixes) if len(suffixes) else None], pa.binary())
+
+
+def _unmatched(block: pa.Table, replies: pa.Table) -> pa.Table:
+    """The windows of a block for which their heat held no earlier one."""
+    windows = decompress(block["suffixes"][0].as_py(), SUFFIXES)
+    spans = from_binary(replies["spans"], np.int32)[0].reshape(-1, 3)
+    places = place_numbers(np.column_stack([windows["row"], windows["start"]]))
+    unmatched = windows.filter(~np.isin(places, place_numbers(spans)))
+    return pa.table({"block": block["block"], "suffixes": _packed_or_null(unmatched)})
+
+
 def _locate(units: Units, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn places in the block into rows and places in their documents."""
     rows = np.searchsorted(units.documents, places, "right") - 1

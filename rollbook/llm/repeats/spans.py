@@ -23,6 +23,11 @@ def precedence(doc_ids: np.ndarray, starts: np.ndarray, rule: Rule) -> np.ndarra
     return (ranks << 32) + starts if rule.within_documents else ranks
 
 
+def place_numbers(places: np.ndarray) -> np.ndarray:
+    """One number for the row and start in the first two columns."""
+    return (np.int64(places[:, 0]) << 32) + places[:, 1]
+
+
 def has_earlier(classes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether each member comes after the first of its class. Classes are numbered densely."""
     first = np.full(len(classes), np.iinfo(order.dtype).max, order.dtype)
@@ -87,7 +92,7 @@ def _spans_of_twins(spans: np.ndarray, twins: np.ndarray) -> np.ndarray:
     """A twin, given as its leader's row and place and its own, repeats if a span starts where its leader does."""
     if not (len(spans) and len(twins)):
         return spans[:0]
-    places, leaders = ((np.int64(pairs[:, 0]) << 32) + pairs[:, 1] for pairs in (spans, twins))
+    places, leaders = place_numbers(spans), place_numbers(twins)
     order = np.argsort(places)
     nearest = order.take(np.searchsorted(places, leaders, sorter=order), mode="clip")
     ends = twins[:, 3] + spans[nearest, 2] - spans[nearest, 1]

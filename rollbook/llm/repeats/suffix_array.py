@@ -44,15 +44,17 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, RESULTS, block_bytes)
     screened = screen(blocks, rule, group_size)
 
-    sample, lanes = screened.sample, screened.lanes
-    quantiles = [sample[len(sample) * part // screened.planned] for part in range(1, screened.planned) if sample]
+    sample, planned, lanes = screened.sample, screened.planned, screened.lanes
+    quantiles = [sample[len(sample) * part // planned] for part in range(1, planned) if sample]
     splitters = docs.sparkSession.sparkContext.broadcast(np.array(quantiles, f"S{min_bytes}"))
-    sorted_runs = screened.suffixes().mapInArrow(
-        lambda batches: _sorted_runs(batches, splitters.value, lanes), "part int, block long, run binary"
-    )
-    ranges = one_task_per_part(sorted_runs, screened.planned * lanes)
-    spans = ranges.applyInArrow(lambda received: _merge(received, rule), REPLIES)
-    return blocks.documents(screened.with_settled(spans), _finish)
+
+    def match(suffixes: DataFrame) -> DataFrame:
+        sorted_runs = suffixes.mapInArrow(
+            lambda batches: _sorted_runs(batches, splitters.value, planned, lanes), "part int, block long, run binary"
+        )
+        return one_task_per_part(sorted_runs, planned * lanes).applyInArrow(lambda part: _merge(part, rule), REPLIES)
+
+    return blocks.documents(screened.repeats(match), _finish)
 
 
 def byte_rule(min_bytes: int) -> Rule:
@@ -70,11 +72,14 @@ def _matrix(strings: np.ndarray) -> np.ndarray:
     return strings.view(np.uint8).reshape(len(strings), -1)
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], splitters: np.ndarray, lanes: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(
+    batches: Iterator[pa.RecordBatch], splitters: np.ndarray, planned: int, lanes: int
+) -> Iterator[pa.RecordBatch]:
     """Suffixes are sorted as deep as a window reaches. Shorter ones are padded, and keep their true length."""
-    for block, suffixes in read_suffixes(batches):
+    for block, heat, suffixes in read_suffixes(batches):
         keys = routing_keys(suffixes)
         part = np.searchsorted(splitters, np.array(keys, splitters.dtype)) * lanes + hash_into(keys, lanes)
+        part = (part + heat) % (planned * lanes)
         stretches, leads = as_bytes(suffixes["stretch"]), suffixes["lead"].to_numpy().tolist()
         strings = np.array([text[lead:] for text, lead in zip(stretches, leads)], splitters.dtype)
         before = pa.array([text[:lead] for text, lead in zip(stretches, leads)], pa.binary())

@@ -53,11 +53,14 @@ def remove_repeated_words(
     planned, lanes = screened.planned, screened.lanes
     most = max(1, len(screened.sample) // (planned * SUBTREES_PER_GROUP))
     heavy = docs.sparkSession.sparkContext.broadcast(heavy_prefixes(screened.sample, most))
-    grouped = screened.suffixes().mapInArrow(
-        lambda batches: _deal(batches, heavy.value, planned, lanes), "part int, block long, suffixes binary"
-    )
-    spans = one_task_per_part(grouped, planned * lanes).applyInArrow(lambda received: _search(received, rule), REPLIES)
-    return blocks.documents(screened.with_settled(spans), _finish)
+
+    def match(suffixes: DataFrame) -> DataFrame:
+        grouped = suffixes.mapInArrow(
+            lambda batches: _deal(batches, heavy.value, planned, lanes), "part int, block long, suffixes binary"
+        )
+        return one_task_per_part(grouped, planned * lanes).applyInArrow(lambda part: _search(part, rule), REPLIES)
+
+    return blocks.documents(screened.repeats(match), _finish)
 
 
 def without_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -150,9 +153,10 @@ def _words_as_units(texts: Sequence[bytes]) -> Units:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], heavy: set[bytes], planned: int, lanes: int) -> Iterator[pa.RecordBatch]:
-    for block, suffixes in read_suffixes(batches):
+    for block, heat, suffixes in read_suffixes(batches):
         keys = routing_keys(suffixes)
         part = hash_into([subtree_prefix(key, heavy) for key in keys], planned) * lanes + hash_into(keys, lanes)
+        part = (part + heat) % (planned * lanes)
         order = np.argsort(part, kind="stable")
         suffixes = suffixes.take(order)
         numbers, packed = zip(*((number, compress(suffixes[extent])) for number, extent in runs(part[order])))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
-from rollbook.llm.repeats import screening, suffix_array
+from rollbook.llm.repeats import screening, suffix_array, suffix_tree
 from rollbook.llm.repeats.blocks import Blocks
 from rollbook.llm.repeats.string_merge import front_code, merge_runs
 from rollbook.llm.repeats.suffix_array import remove_repeated_bytes
@@ -21,6 +21,7 @@ from rollbook.llm.repeats.suffix_tree import (
     subtree_prefix,
     without_repeated_words,
 )
+from rollbook.llm.tasks import one_task_per_part
 from tests.comparing import assert_rows
 from tests.llm.samples import edited, frame, overlapping_corpus, prose, read_rows
 
@@ -104,6 +105,28 @@ def test_a_block_sends_one_suffix_for_a_periodic_run_of_any_length(spark):
     assert_rows(remove_repeated_bytes(frame(spark, rows), block_bytes=1000, group_size=100), expected_bytes(rows, 50))
 
 
+@pytest.mark.parametrize("by_words", [False, True])
+def test_no_task_hears_from_most_blocks_that_hold_one_window(spark, monkeypatch, by_words):
+    fullest = []
+
+    def counting(rows, n_parts):
+        fullest.append(rows.groupBy("part").count().agg({"count": "max"}).first()[0])
+        return one_task_per_part(rows, n_parts)
+
+    monkeypatch.setattr(suffix_tree if by_words else suffix_array, "one_task_per_part", counting)
+    rows = [(number * 37 % 300, "a b c") for number in range(300)]
+    docs, sizes = frame(spark, rows), {"block_bytes": 1, "group_size": 40}
+    if by_words:
+        assert_rows(found_words(remove_repeated_words(docs, 3, **sizes)), expected_words(rows, 3))
+    else:
+        assert_rows(remove_repeated_bytes(docs, 5, **sizes), expected_bytes(rows, 5))
+    assert len(fullest) == 3 and max(fullest) <= 2 * sizes["group_size"]
+
+
+def test_heats_are_held_only_when_the_blocks_are_too_many():
+    assert [screening.plan_heats(n_blocks, 10) for n_blocks in (0, 10, 11, 1001)] == [[], [], [2], [101, 11, 2]]
+
+
 def test_other_columns_pass_through_and_rows_without_an_id_come_last(spark):
     rows = [(None, "x a  b c\ny", 1, "p", [1]), (5, "\ta b c ", 2, None, None), (6, "a b c", 3, "q", [])]
     docs = frame(spark, rows, "doc_id long, text string, block int, removed string, `a.b` array<int>")

@@ -1,13 +1,31 @@
-"""The stages together, on a corpus with planted cases."""
+"""The stages together on a corpus with planted cases, and each alone on odd rows."""
 
 import pytest
 
 import corpus_pipeline
+from tests.comparing import assert_rows
 from tests.llm.samples import edited, frame, prose, read_rows, write_tables
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string, removed int"
 LABELS = "doc_id long, quality int, toxic int"
 
+# Names that the operators use for their own columns and aliases, one in another case, and one that needs quoting.
+CLASHING = """lang_pred Score bits_per_byte fingerprint component_id stays n_rows block content n_words removed n_tokens
+    words feature place domain text_hash posteriors rate n_copies ids decoded docs drawn listed carried_2 column_0 a.b
+""".split()
+
+# Made-up rows with a null in each column, an empty and a very long text, a repeated row and a copy under another id.
+ODD_ROWS = {
+    "null text": (1, None, "aa", "web", None),
+    "empty": (2, "", "aa", "web", 0),
+    "long": (3, prose(3, 60_000), "aa", "web", None),
+    "no lang or source": (4, prose(4, 50), None, None, None),
+    "no id": (None, prose(5, 50), "aa", "web", None),
+    "repeated": (6, prose(6, 50), "aa", "web", None),
+    "repeated again": (6, prose(6, 50), "aa", "web", None),
+    "copy": (7, prose(4, 50), "aa", "web", None),
+}
+
 
 def corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
     rows = [(n, text, None if n == 5 else "aa", None, text and len(text), "own", 1) for n, text in texts]
@@ -41,3 +59,46 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 @pytest.mark.parametrize("texts", [[], [(1, None)]])
 def test_a_corpus_without_text_gives_no_rows(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, texts, [])).count() == 0
+
+
+def odd_documents(spark, rows):
+    columns = ["doc_id long, text string, lang string, source string, n_chars long"]
+    return frame(spark, with_extras(rows), ", ".join(columns + [f"`{name}` string" for name in CLASHING]))
+
+
+def with_extras(rows) -> list[tuple]:
+    return [(*row, *CLASHING) for row in rows]
+
+
+@pytest.fixture
+def unlabelled(spark, tmp_path) -> str:
+    return write_tables(tmp_path, labels=frame(spark, [(None, 1, 0), (4, None, None)], LABELS))
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.keep_known_languages, {"null text", "empty"}),
+        (corpus_pipeline.keep_one_of_each_group, {"empty", "repeated again", "copy"}),
+        (corpus_pipeline.mix_to_weights, set()),
+    ],
+)
+def test_filtering_stages_leave_the_odd_rows_that_they_keep_unchanged(spark, unlabelled, stage, dropped):
+    docs = odd_documents(spark, ODD_ROWS.values())
+    kept = stage(spark, docs, unlabelled)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, with_extras(row for name, row in ODD_ROWS.items() if name not in dropped))
+
+
+def test_cutting_passages_from_odd_rows(spark, unlabelled):
+    docs = odd_documents(spark, ODD_ROWS.values())
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, unlabelled)
+    kept = [(n, text or "", lang, source, len(text or "")) for n, text, lang, source, _ in ODD_ROWS.values() if n != 7]
+    assert cut.dtypes == docs.dtypes
+    assert_rows(cut, with_extras(kept))
+
+
+def test_tokenizing_odd_rows(spark, unlabelled):
+    tokens = corpus_pipeline.tokenize(spark, odd_documents(spark, ODD_ROWS.values()), unlabelled)
+    expected = [(n, lang, source, bool(text), True) for n, text, lang, source, _ in ODD_ROWS.values()]
+    assert_rows(tokens.selectExpr("doc_id", "lang", "source", "n_tokens > 0", "lossless"), expected)

@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mixture.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. An empty table stays empty throughout.
+last return the columns that they were given, whatever their names, and nulls in them pass through. Texts are read
+whole however long they are. An empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -21,27 +22,43 @@ from rollbook.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter or fit none of the languages in the column ``lang``."""
+    """Drop the texts that are null, have no letter or fit none of the languages in the column ``lang``.
+
+    A row without a ``lang`` teaches nothing but is judged like any other. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_models(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null texts and those without words form one group. A repeated row is kept once, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each run of 20 words, and drop the documents of which nothing is left."""
+    """Keep only the first occurrence of each run of 20 words, and drop the documents of which nothing is left.
+
+    A text that had no words stays, a null one as empty, and ``n_chars`` is counted afresh. Repeated rows take nothing
+    from each other, and rows without an id come last.
+    """
     return without_repeated_words(docs, min_words=20).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text to its target weight. No document is drawn twice."""
+    """Thin out low-quality and toxic text to its target weight. No document is drawn twice.
+
+    A null text counts as empty, and repeated rows stay or go together. If no document is labelled, all stay.
+    """
     return draw_mixture(docs, quality_mixture(docs, read_table(spark, sf_dir, "labels"), max_rate=1.0))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, their checksum, and whether they decode to its text again."""
+    """Each document's token ids, their checksum, and whether they decode to its text again.
+
+    Every row gives one row, with its ``doc_id``, ``lang`` and ``source``. A null or empty text has no tokens.
+    """
     encoded = multilingual_tokenizer(spark).encode_and_decode(docs)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     lossless = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("lossless")

@@ -82,9 +82,8 @@ def _net(centred: np.ndarray, squares: np.ndarray, radius: float) -> list[np.nda
     return balls if len(balls) > 1 else []
 
 
-def dual_tree_search(queries: CoverTree, data: CoverTree, k: int) -> Best:
+def dual_tree_search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     """Descend whichever side is coarser, and drop the pairs that cannot beat a query group's worst kth score."""
-    best = Best(queries.ids, queries.points, k)
     root = np.zeros(1, np.int64)
     best.offer(queries.members(root), data.ids[:1], data.points[:1])
 
@@ -109,7 +108,6 @@ def dual_tree_search(queries: CoverTree, data: CoverTree, k: int) -> Best:
             points, below = data.revealed(opened), data.children(opened)
             best.offer(queries.members(groups), data.ids[points], data.points[points])
             pending.append((groups, np.concatenate([below[data.size[below] > 1], waiting])))
-    return best
 
 
 def _upper_bounds(queries: CoverTree, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
@@ -134,7 +132,7 @@ def exact_top_k(
     def prepared(rows: DataFrame) -> VectorSet:
         return VectorSet.of(finite_vectors(rows) if scale is None else quantize(rows, scale))
 
-    def search(block, shard) -> Best:
-        return dual_tree_search(CoverTree(*block), CoverTree(*shard), k)
+    def search(block, shard, best: Best) -> None:
+        dual_tree_search(CoverTree(*block), CoverTree(*shard), best)
 
     return search_blocks(prepared(queries), prepared(data), k, search, CoverTree.build, CoverTree.build, components)

@@ -108,11 +108,10 @@ def build_tables(family: HashFamily, ids: np.ndarray, vectors: np.ndarray) -> Ar
     return ids, vectors, keys.ravel()[order[offsets[:-1]]], np.int32(offsets), np.int32(order // keys.shape[1])
 
 
-def probe_tables(family: HashFamily, block: Arrays, shard: Arrays, k: int) -> Best:
+def probe_tables(family: HashFamily, shard: Arrays, best: Best) -> None:
     """Merge what each query finds in all tables, and rank it on the original vectors."""
-    query_ids, queries = block
+    queries = best.queries
     ids, vectors, buckets, offsets, members = shard
-    best = Best(query_ids, queries, k)
     for rows in np.array_split(np.arange(len(queries)), len(queries) // QUERIES_PER_STEP + 1):
         keys = family.probe_keys(queries[rows])
         places = np.minimum(np.searchsorted(buckets, keys), len(buckets) - 1)
@@ -124,7 +123,6 @@ def probe_tables(family: HashFamily, block: Arrays, shard: Arrays, k: int) -> Be
         candidates[np.repeat(query, sizes), members[ranges(offsets[visited], sizes)]] = True
         found = np.flatnonzero(candidates.any(axis=0))
         best.offer(rows, ids[found], vectors[found], candidates[:, found])
-    return best
 
 
 def approximate_top_k(
@@ -154,7 +152,7 @@ def approximate_top_k(
             queries,
             data,
             k,
-            lambda block, shard: probe_tables(family, block, shard, k),
+            lambda _, shard, best: probe_tables(family, shard, best),
             index_data=lambda ids, vectors: build_tables(family, ids, vectors),
             components=components,
         )
@@ -167,10 +165,8 @@ def approximate_top_k(
 
 
 def _scan(queries: VectorSet, data: VectorSet, k: int) -> DataFrame:
-    def search(block: Arrays, shard: Arrays) -> Best:
-        best = Best(*block, k)
+    def search(block: Arrays, shard: Arrays, best: Best) -> None:
         best.offer(np.arange(len(best.queries)), *shard)
-        return best
 
     return search_blocks(queries, data, k, search)
 

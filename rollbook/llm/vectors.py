@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,18 +12,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.tasks import parts
+from rollbook.llm.tasks import end_phase, parts
 from rollbook.session import materialize
 
 # The vector components in one block of queries or shard of data, and the scores held at once.
 BLOCK_COMPONENTS = 2**20
 SCORES_PER_STEP = 2**19
 
+# A task holds at most this many blocks of queries and as many shards of data, some 10 MB each.
+BLOCKS_PER_TASK = 6
+
 # Fast matrix products only shortlist. Whatever is within this relative distance of the cut is scored exactly.
 ROUNDING = 1e-11
 
+# An indexed block or shard: its ids, its vectors, and whatever else its index consists of.
 Arrays = Sequence[np.ndarray]
 
+# Offers what a block finds in a shard to the block's ``Best``.
+Search = Callable[[Arrays, Arrays, "Best"], None]
+
 
 def squared_norm(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -148,33 +156,51 @@ def search_blocks(
     queries: VectorSet,
     data: VectorSet,
     k: int,
-    search: Callable[[Arrays, Arrays], Best],
+    search: Search,
     index_queries: Callable[..., Arrays] = unindexed,
     index_data: Callable[..., Arrays] = unindexed,
     components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Index each block once, let every block of queries meet every shard of data, and merge the shards' best.
 
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. A meeting gives at most ``k`` rows per query.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. A task holds a *tile* of a few shards, and the blocks
+    visit all tiles in *waves* of as many. A wave shuffles about twice the index, and is ranked and stored before
+    the next begins, so the disk that is needed does not grow with the product of queries and data.
     """
     width = max(queries.width, data.width)
     blocks, n_blocks = queries.packed(width, components, index_queries)
     shards, n_shards = data.packed(width, components, index_data)
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not (len(block) and len(shard)):
-            return pa.table({})
-        saved = (np.load(io.BytesIO(side["arrays"][0].as_py())) for side in (block, shard))
-        return search(*(list(arrays.values()) for arrays in saved)).table()
-
-    blocks = blocks.select("block", every(n_shards).alias("shard"), "arrays").groupBy("block", "shard")
-    shards = shards.select(every(n_blocks).alias("block"), F.col("block").alias("shard"), "arrays")
+    cores = shards.sparkSession.sparkContext.defaultParallelism
+    n_waves, n_tiles = parts(n_blocks, BLOCKS_PER_TASK), max(parts(n_shards, BLOCKS_PER_TASK), min(n_shards, cores))
     score_type = data.rows.schema["embedding"].dataType.elementType.simpleString()
-    found = blocks.cogroup(shards.groupBy("block", "shard")).applyInArrow(
-        meet, f"query_id long, vec_id long, score {score_type}"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def ranked(wave: DataFrame, index: DataFrame) -> DataFrame:
+        every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1)))
+        visitors = wave.select(every_tile.alias("tile"), "arrays").groupBy("tile")
+        tiles = index.select((F.col("block") % n_tiles).alias("tile"), "arrays").groupBy("tile")
+        found = visitors.cogroup(tiles).applyInArrow(
+            lambda visiting, tile: _meet(visiting, tile, k, search), f"query_id long, vec_id long, score {score_type}"
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    if n_waves == 1:
+        return ranked(blocks, shards)
+    blocks, shards = end_phase(blocks), end_phase(shards)
+    waves = (blocks.where(F.col("block") % n_waves == number) for number in range(n_waves))
+    return reduce(DataFrame.union, (end_phase(ranked(wave, shards)) for wave in waves))
+
+
+def _meet(blocks: pa.Table, shards: pa.Table, k: int, search: Search) -> pa.Table:
+    """At most ``k`` rows per query. The scores that a block has reached in one shard prune its search of the next."""
+    found = []
+    for block in map(_unpack, blocks["arrays"]):
+        best = Best(*block[:2], k)
+        for shard in map(_unpack, shards["arrays"]):
+            search(block, shard, best)
+        found.append(best.table())
+    return pa.concat_tables(found) if found else pa.table({})
+
+
+def _unpack(saved: pa.BinaryScalar) -> Arrays:
+    return list(np.load(io.BytesIO(saved.as_py())).values())

@@ -9,6 +9,7 @@ import pytest
 from rollbook.llm import queries
 from rollbook.llm.cover_trees import CoverTree, dual_tree_search, exact_top_k
 from rollbook.llm.multiprobe import HashFamily, Hashing, approximate_top_k, build_tables, probe_tables
+from rollbook.llm.vectors import Best
 from tests.comparing import assert_plan_scales, assert_rows, rows_of
 from tests.llm.samples import frame, read_rows
 
@@ -35,7 +36,7 @@ def recall(found: list, truth: list) -> float:
     return len({row[::2] for row in found} & {row[::2] for row in truth}) / len(truth)
 
 
-@pytest.mark.parametrize("components", [2**20, 800])
+@pytest.mark.parametrize("components", [2**20, 800, 100])
 def test_exact_search_with_ties_copies_and_odd_rows(spark, components):
     vectors = clustered(600).tolist()
     vectors[::3] = [vectors[1]] * 200
@@ -69,11 +70,24 @@ def test_cover_trees_cover_their_points_and_prune_most_pairs_of_clustered_data()
         assert distances.max() <= data.radius[node] + 1e-12
         assert (data.radius[data.children(node)] < data.radius[node]).all()
 
-    best = dual_tree_search(asked, data, 3)
+    best = Best(asked.ids, asked.points, 3)
+    dual_tree_search(asked, data, best)
     assert (best.ids == np.argsort(-asked.points @ points[:4000].T)[:, :3]).all()
     assert best.n_scored < 0.25 * 2000 * 4000
 
 
+def test_the_scores_reached_in_one_shard_prune_the_next():
+    points, ids = clustered(3000), np.arange(3000)
+    points[2000:] /= 100
+    asked, long, short = map(CoverTree.build, np.split(ids, 3), np.split(points, 3))
+    best = Best(asked.ids, asked.points, 3)
+    dual_tree_search(asked, long, best)
+    before = best.n_scored
+    dual_tree_search(asked, short, best)
+    assert best.n_scored - before == len(asked.ids)
+    assert (best.ids == 1000 + np.argsort(-asked.points @ points[1000:].T)[:, :3]).all()
+
+
 def test_recall_on_the_sample_embeddings(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = read_rows(folder, "embeddings", "vec_id", "embedding")
@@ -97,7 +111,9 @@ def test_more_probes_find_more_and_still_touch_few_rows():
     scored = []
     for probes in (4, 200):
         family = HashFamily(Hashing(tables=4, probes=probes), 16, 1.0, slot=0.3)
-        scored.append(probe_tables(family, (ids[:100], points[:100]), build_tables(family, ids, points), 5).n_scored)
+        best = Best(ids[:100], points[:100], 5)
+        probe_tables(family, build_tables(family, ids, points), best)
+        scored.append(best.n_scored)
     assert 2 * scored[0] < scored[1] < 0.05 * 100 * 3000
 
 

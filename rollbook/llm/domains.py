@@ -1,8 +1,8 @@
 """A Bernoulli naive Bayes classifier of documents into domains, trained and applied with DataFrame operations alone.
 
 A document's features are its distinct words, its rough length and how varied its words are. The model keeps
-only the features that clearly mark one domain, so it is small enough to broadcast. A document without any such
-mark mostly belongs to the commonest domain.
+the features that clearly mark one domain, and those that rule out the commonest domain however the others share
+them, as junk does when some of it is also toxic. A document without any such mark mostly belongs to the commonest.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ MAX_DOMAINS = 64
 # Each domain is taken to have this many more examples, which are like those of all domains together.
 SMOOTHING = 2.0
 
-# A feature marks a domain if the other domains' share of its documents is at most this fraction of their share of
-# all. Weaker hints are left out, since every long document would gather thousands of them.
+# A feature rules domains out if their share of its documents is at most this fraction of their share of all, and
+# marks a domain if it rules out the rest. Ordinary words do neither. They are far from independent, and the
+# thousands of them in a long document would outvote its real marks.
 MAX_IMPURITY = 0.1
 
 # Among so many features, a G statistic that exceeds its expected size by less than this may well be chance.
@@ -77,7 +78,9 @@ def _telling_features(counts: DataFrame, domains: list[str], n_examples: list[in
     usual = F.col("n") / (sum(n_examples) + 1)
     chances = F.zip_with("seen", F.lit(n_examples), lambda own, size: (own + SMOOTHING * usual) / (size + SMOOTHING))
 
-    evidence, is_marker = F.lit(0.0), F.lit(False)
+    in_commonest = F.col("seen")[n_examples.index(max(n_examples))]
+    rules_out_commonest = in_commonest / F.col("n") <= MAX_IMPURITY * max(n_examples) / sum(n_examples)
+    evidence, is_marker = F.lit(0.0), rules_out_commonest
     for place, size in enumerate(n_examples):
         own, chance = F.col("seen")[place], F.col("chances")[place]
         evidence += 2 * (own * F.log(chance / usual) + (size - own) * F.log((1 - chance) / (1 - usual)))

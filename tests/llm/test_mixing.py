@@ -67,6 +67,18 @@ def test_without_labels_every_document_is_drawn_once(spark, rows):
     assert_rows(draw_mixture(docs, fit_rates(predict_domains(docs, model), model.domains, {"a": 1})), rows)
 
 
+def test_each_domain_is_recalled_when_some_junk_is_also_toxic(spark):
+    # The junk and the insults are made up for the test.
+    junk, insults = "| THE!! the&&&", "dolt oaf"
+    kinds = [("clean", "")] * 14 + [("junk", junk)] * 4 + [("toxic", insults)] * 2 + [("toxic", f"{junk} {insults}")]
+    truth, marks = zip(*kinds * 20)
+    docs = frame(spark, [(n, f"{prose(n, 40)} {mark}") for n, mark in enumerate(marks)])
+    model = train_domain_model(docs, frame(spark, list(enumerate(truth)), LABELS).where("doc_id % 4 != 0"))
+    held_out = predict_domains(docs.where("doc_id % 4 = 0"), model).collect()
+    for place, domain in enumerate(model.domains):
+        assert np.mean([np.argmax(row.posteriors) == place for row in held_out if truth[row.doc_id] == domain]) >= 0.95
+
+
 def test_held_out_accuracy_and_weights_on_the_sample_documents(spark, data_dir, tmp_path):
     source = str(data_dir / "sf0.1")
     documents, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
@@ -78,6 +90,8 @@ def test_held_out_accuracy_and_weights_on_the_sample_documents(spark, data_dir,
     held_out = [row for row in read_rows(source, "labels", "doc_id", "quality", "toxic") if row[0] % 4 == 0]
     truth = {n: "p_toxic" if toxic else "p_clean" if quality else "p_low_quality" for n, quality, toxic in held_out}
     assert np.mean([guesses[doc_id] == domain for doc_id, domain in truth.items()]) >= 0.9
+    for domain, least in {"p_clean": 0.95, "p_low_quality": 0.95, "p_toxic": 0.85}.items():
+        assert np.mean([guesses[doc_id] == domain for doc_id in truth if truth[doc_id] == domain]) >= least
 
     expected = (found.rate * found.n_tokens) @ posteriors
     assert np.allclose(expected / expected.sum(), list(queries.DOMAIN_WEIGHTS.values()), atol=0.002)

@@ -74,11 +74,11 @@ class ContextTree:
         return bits
 
 
-def train_language_models(labelled: DataFrame, order: int = 4, max_contexts: int = 2**17) -> LanguageModels:
+def train_language_models(labelled: DataFrame, order: int = 4, max_contexts: int | None = None) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``. Repeated rows count again.
 
-    The trees together grow to ``max_contexts`` nodes of at most 256 counts, which bounds what is broadcast. Contexts
-    that are commonest within their language get a node first, so a branch is deep where its evidence is good.
+    Every context is kept, so the trees grow with the variety of the texts, and each task that scores holds them all.
+    A caller that wants smaller trees can ask for the ``max_contexts`` that are commonest within their language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -89,28 +89,31 @@ def train_language_models(labelled: DataFrame, order: int = 4, max_contexts: int
     )
     grams = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     sizes = grams.groupBy("lang").agg(F.sum("n").alias("n_bytes"))
-    if sizes.count() > min(MAX_LANGUAGES, max_contexts):
-        raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_contexts)} languages")
+    max_languages = MAX_LANGUAGES if max_contexts is None else min(MAX_LANGUAGES, max_contexts)
+    if sizes.count() > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages")
 
     levels = [F.col("gram") % 256 ** (length + 1) + 256 ** (length + 1) for length in range(order + 1)]
     events = grams.select("lang", F.explode(F.array(levels)).alias("event"), "n")
-    nodes = (
-        events.groupBy("lang", "event")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("lang", F.shiftright("event", 8).alias("context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("event", "n")).alias("events"))
-    )
-    # A parent is at least as common as its child and has a smaller number, so it is never left out before it.
-    ranked = nodes.join(F.broadcast(sizes), "lang").orderBy(-F.col("total") / F.col("n_bytes"), "context", "lang")
-    kept = ranked.limit(max_contexts).select("lang", "events").toArrow()
+    events = events.groupBy("lang", "event").agg(F.sum("n").alias("n"))
+    kept = (events if max_contexts is None else _in_commonest_contexts(events, sizes, max_contexts)).toArrow()
 
     counts = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == language)["events"].combine_chunks().flatten().sort(by="event")
-        counts[language] = own.field("event").to_numpy(), own.field("n").to_numpy()
+        own = kept.filter(pc.field("lang") == language).select(["event", "n"]).sort_by("event")
+        counts[language] = own["event"].to_numpy(), own["n"].to_numpy()
     return LanguageModels(order, counts)
 
 
+def _in_commonest_contexts(events: DataFrame, sizes: DataFrame, max_contexts: int) -> DataFrame:
+    nodes = events.groupBy("lang", F.shiftright("event", 8).alias("context")).agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("event", "n")).alias("events")
+    )
+    # A parent is at least as common as its child and has a smaller number, so it is never left out before it.
+    ranked = nodes.join(F.broadcast(sizes), "lang").orderBy(-F.col("total") / F.col("n_bytes"), "context", "lang")
+    return ranked.limit(max_contexts).select("lang", F.inline("events"))
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred``, its posterior ``score`` among equally likely languages and its ``bits_per_byte``.
 

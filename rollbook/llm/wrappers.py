@@ -13,10 +13,11 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import text_of
+from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS, text_of
 from rollbook.llm.dom import HEADINGS, PROSE, STORY_WORDS, Block, Element, Page, parse_page
 from rollbook.llm.tasks import with_computed
 from rollbook.operators.joins import broadcast_if_few
@@ -35,6 +36,8 @@ DOMINANT_SHARE, HEADLINED_SHARE = 0.6, 0.25
 # More siblings than this are a list of records and not a layout, and are matched by their tag alone.
 MAX_SIBLINGS = 48
 
+SIGNATURES = pa.schema({"named": pa.int64(), "bare": pa.int64(), "story": pa.int64()})
+
 
 class Slot:
     """A place in a layout, with what the aligned pages hold there."""
@@ -177,10 +180,10 @@ def main_texts(htmls: Sequence[str]) -> list[str]:
 def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page: its article's blocks in order, joined by a space.
 
-    A host's pages are dealt by hash into cohorts of about ``cohort_size``, each of which learns its own wrapper. So
-    every page takes part, and a task holds one cohort however large a host is. A page that is alone on its host
-    or has no host is judged by its markup and its own text. Null or empty ``html`` gives an empty text, and
-    repeated rows give repeated rows.
+    A host of more than ``cohort_size`` pages is split by layout, and each layout is dealt by hash into cohorts of
+    about that size, each of which learns its own wrapper. So the pages of a rare layout meet, and a task holds one
+    cohort however large a host is. A page that is alone on its host or has no host is judged by its markup and its
+    own text. Null or empty ``html`` gives an empty text, and repeated rows give repeated rows.
     """
 
     def compress(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -189,15 +192,60 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
 
     host = F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1))
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "url"))
-    sited = pages.select("page_id", F.col("url").cast("string"), "html", site.alias("site"))
+    page = F.xxhash64("page_id", "url", text_of("html"))
+    sited = pages.select("page_id", F.col("url").cast("string"), "html", site.alias("site")).withColumn("page", page)
+    cohorts = broadcast_if_few(_cohorts_of_large_hosts(sited, cohort_size), MAX_BROADCAST_VERDICTS)
+    packed = with_computed(sited, text_of("html"), compress, pa.schema({"html": pa.binary()}))
+    dealt = packed.join(cohorts, ["site", "page"], "left").drop("page")
+    schema = sited.select("page_id", "url", text_of("html").alias("text")).schema.toNullable()
+    return dealt.groupBy("site", "layout", "cohort").applyInArrow(_extract_cohort, schema)
+
+
+def _cohorts_of_large_hosts(sited: DataFrame, cohort_size: int) -> DataFrame:
+    """The ``layout`` and ``cohort`` of each ``page`` whose ``site`` is too large to be one cohort."""
     large = materialize(sited.groupBy("site").count().where(F.col("count") > cohort_size))
-    n_cohorts = F.coalesce(F.ceil(F.col("count") / cohort_size), F.lit(1))
-    dealt = sited.join(broadcast_if_few(large), "site", "left").withColumn(
-        "cohort", F.pmod(F.xxhash64("page_id", "url", text_of("html")), n_cohorts)
+    signed = with_computed(sited.join(broadcast_if_few(large), "site"), text_of("html"), _signatures, SIGNATURES)
+    signed = materialize(signed.select("site", "page", *SIGNATURES.names))
+    placed = signed.join(broadcast_if_few(_layouts(signed, cohort_size)), ["site", "named"])
+    cohorts = placed.select("site", "page", "layout", F.pmod("page", "n_cohorts").alias("cohort"))
+    return materialize(cohorts.dropDuplicates(["site", "page"]))
+
+
+def _layouts(signed: DataFrame, cohort_size: int) -> DataFrame:
+    """Per ``site`` and ``named`` signature, the ``layout`` that its pages join and that layout's ``n_cohorts``.
+
+    Pages that are too few to show their template are pooled by their bare tags, since names may differ from page to
+    page. If they are still too few, they join the host's commonest layout and learn what they share with it.
+    """
+    is_sure, layout = F.col("n_stories") >= SURE_PAGES, ["site", "layout"]
+    kinds = signed.groupBy("site", "named", "bare").agg(
+        F.count("*").alias("n_pages"), F.count_distinct("story").alias("n_stories")
     )
-    packed = with_computed(dealt, text_of("html"), compress, pa.schema({"html": pa.binary()}))
-    schema = sited.select("page_id", "url", text_of("html").alias("text")).schema.toNullable()
-    return packed.drop("count").groupBy("site", "cohort").applyInArrow(_extract_cohort, schema)
+    pooled = materialize(kinds.withColumn("layout", F.when(is_sure, F.col("named")).otherwise(F.col("bare"))))
+    pools = pooled.groupBy(layout).agg(F.sum("n_stories").alias("n_stories"))
+    commonest = pools.groupBy("site").agg(F.max(F.struct("n_stories", "layout"))["layout"].alias("commonest"))
+    placed = pooled.drop("n_stories").join(pools, layout).join(commonest, "site")
+    placed = placed.withColumn("layout", F.when(is_sure, F.col("layout")).otherwise(F.col("commonest")))
+    sizes = placed.groupBy(layout).agg(F.ceil(F.sum("n_pages") / cohort_size).alias("n_cohorts"))
+    return materialize(placed.join(sizes, layout).select(*layout, "named", "n_cohorts"))
+
+
+def _signatures(batches: Iterator[pa.Array]) -> Iterator[list]:
+    for htmls in batches:
+        signatures = [_signature(html.as_buffer().to_pybytes().decode(errors="replace")) for html in htmls]
+        yield [[signature[place] for signature in signatures] for place in range(len(SIGNATURES))]
+
+
+def _signature(html: str) -> list[int]:
+    """Hashes of the paths of the containers that hold a page's text, with and without their names, and of that text."""
+    blocks = _without_furniture(parse_page(html))
+    named = {
+        tuple((outer.tag, *sorted(outer.names)) for outer in element.lineage() if outer.tag not in PROSE)
+        for element in {block.element for block in blocks}
+    }
+    bare = {tuple(step[0] for step in path) for path in named}
+    parts = sorted(named), sorted(bare), [block.text for block in blocks]
+    return [xxhash.xxh64_intdigest(repr(part).encode()) >> 1 for part in parts]
 
 
 def _extract_cohort(cohort: pa.Table) -> pa.Table:

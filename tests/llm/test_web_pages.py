@@ -101,6 +101,18 @@ def test_each_host_gets_its_own_wrapper(spark, cohort_size):
     assert_rows(extract_main_text(pages, cohort_size), [(n, url, text) for n, url, _, text in made])
 
 
+def test_rare_layouts_of_a_large_host_lose_their_template_lines(spark):
+    common = "<div class=news><h1>{title}</h1>{body}<p>See you soon.</p></div>"
+    other_names = "<div class=recipe><h1>{title}</h1>{body}<p>Enjoy your meal.</p></div>"
+    own_names = "<center class='post %s'><h1>{title}</h1>{body}<p>That is all.</p></center>"
+    lone_variant = common.replace("{body}", "<section>{body}</section>")
+    layouts = [common] * 600 + [LAYOUTS[2], other_names] * 12 + [own_names % name for name in "abcdefgh"]
+    made = [(n, f"http://site.io/{n}", *site_page(layout, n)) for n, layout in enumerate([*layouts, lone_variant])]
+    made += [made[0], (None, "http://site.io/", None, "")]
+    pages = frame(spark, [row[:3] for row in made], PAGES)
+    assert_rows(extract_main_text(pages), [(n, url, text) for n, url, _, text in made])
+
+
 def test_a_host_may_mix_layouts_whose_names_mean_nothing():
     layouts = [
         "<div class=c1>{noise}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3><div>{noise}</div></div>",

@@ -19,6 +19,7 @@ from rollbook.llm.multiprobe import approximate_top_k
 from rollbook.llm.repeats.suffix_array import remove_repeated_bytes
 from rollbook.llm.repeats.suffix_tree import remove_repeated_words
 from rollbook.llm.simhash import near_duplicate_classes
+from rollbook.llm.tasks import corpus_job
 from rollbook.llm.tokenizing import Tokenizer, read_ranks
 from rollbook.llm.url_filters import ALLOW, BLOCK, RULES, declared_links, filter_urls
 from rollbook.llm.wrappers import extract_main_text
@@ -63,24 +64,28 @@ GROUP BY ALL
 """
 
 
+@corpus_job
 def top_integer_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, exactly, at 256 steps per unit."""
     vectors = read_table(spark, folder, "embeddings")
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256)
 
 
+@corpus_job
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty largest inner products that hashing finds for every twentieth embedding among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return approximate_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+@corpus_job
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     classes = near_duplicate_classes(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+@corpus_job
 def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to strings of 50 bytes that an earlier document has."""
     cleaned = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), min_bytes=50)
@@ -88,6 +93,7 @@ def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", _n_removed(), n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+@corpus_job
 def repeated_word_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to runs of 20 words that occurred before. The digest is of single-spaced words."""
     cleaned = remove_repeated_words(read_table(spark, folder, "documents").select("doc_id", "text"), min_words=20)
@@ -103,6 +109,7 @@ def quality_mixture(docs: DataFrame, labels: DataFrame, max_rate: float) -> Mixt
     return fit_rates(predict_domains(docs, model), model.domains, DOMAIN_WEIGHTS, max_rate=max_rate)
 
 
+@corpus_job
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's domain posteriors, its rate of at most four passes, and how often it is drawn."""
     mixture = quality_mixture(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), max_rate=4.0)
@@ -111,6 +118,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return with_copies(mixture.rates).select("doc_id", "n_tokens", *posteriors, "rate", "n_copies")
 
 
+@corpus_job
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether ``URL_RULES`` allow each page, given the redirects and canonical links that the pages declare."""
     pages = read_table(spark, folder, "pages")
@@ -118,6 +126,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.drop("url")
 
 
+@corpus_job
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
@@ -128,6 +137,7 @@ def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None
     return Tokenizer(spark, read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
 
+@corpus_job
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     decoded = multilingual_tokenizer(spark, tokenizer_dir).encode_and_decode(read_table(spark, folder, "documents"))
@@ -135,6 +145,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+@corpus_job
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by models that never saw the quarter of the documents that is ``held_out``."""
     docs = read_table(spark, folder, "documents")

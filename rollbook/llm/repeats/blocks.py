@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rollbook.llm.arrays import as_bytes, offsets_of, runs, text_codec
 from rollbook.llm.corpus import text_of
-from rollbook.llm.tasks import end_phase, use_small_batches
+from rollbook.session import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -32,7 +32,6 @@ class Blocks:
     """The stored ``rows`` (block, n_bytes, content) of whole documents, whose text the ``results`` will replace."""
 
     def __init__(self, docs: DataFrame, results: pa.Schema, block_bytes: int = BLOCK_BYTES):
-        use_small_batches(docs.sparkSession)
         self.results = results
         places = [place for place, name in enumerate(docs.columns) if name.lower() not in ("text", *results.names)]
         self.carried = [docs.schema[place] for place in places]
@@ -44,7 +43,7 @@ class Blocks:
         packed = renamed.select("doc_id", "text", *(f"column_{place}" for place in places)).mapInArrow(
             lambda batches: _pack(batches, block_bytes), "n_bytes long, content binary"
         )
-        self.rows = end_phase(packed.withColumn("block", F.monotonically_increasing_id()))
+        self.rows = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
         self.n_bytes = self.rows.agg(F.sum("n_bytes")).first()[0] or 0
 
     def with_replies(self, replies: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:

@@ -26,7 +26,8 @@ from rollbook.llm.arrays import as_bytes, compress, decompress, dense_codes, fro
 from rollbook.llm.repeats.anchors import Rule, Units, find_stretches
 from rollbook.llm.repeats.blocks import Blocks, unpack
 from rollbook.llm.repeats.spans import has_earlier, merge_spans, place_numbers, precedence
-from rollbook.llm.tasks import end_phase, one_task_per_part, parts
+from rollbook.llm.tasks import one_task_per_part, parts
+from rollbook.session import materialize
 
 # The suffixes that one task indexes at a time, and the fingerprints that it counts for each of them.
 GROUP_SIZE = 150_000
@@ -79,10 +80,10 @@ class Screened(NamedTuple):
 
         found, windows = self.rows.select("block", "spans", "twins"), packed("windows")
         for n_heats in self.heats:
-            spans = end_phase(match(windows.withColumn("heat", F.pmod(F.xxhash64("block"), n_heats))))
+            spans = materialize(match(windows.withColumn("heat", F.pmod(F.xxhash64("block"), n_heats))))
             found = found.unionByName(spans, allowMissingColumns=True)
             judged = windows.groupBy("block").cogroup(spans.groupBy("block"))
-            windows = end_phase(judged.applyInArrow(_unmatched, "block long, suffixes binary").dropna())
+            windows = materialize(judged.applyInArrow(_unmatched, "block long, suffixes binary").dropna())
         spans = match(packed("suffixes").union(windows).withColumn("heat", F.lit(0)))
         return found.unionByName(spans, allowMissingColumns=True)
 
@@ -101,7 +102,7 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
     replies = one_task_per_part(fingerprints, n_parts).applyInArrow(
         lambda sent: _count(sent, crowd), "part int, block long, verdicts binary"
     )
-    rows = end_phase(blocks.with_replies(replies, lambda block, own: _choose(block, own, rule, sample_step), CHOICES))
+    rows = materialize(blocks.with_replies(replies, lambda block, own: _choose(block, own, rule, sample_step), CHOICES))
 
     n_suffixes, n_crowded = (total or 0 for total in rows.agg(F.sum("n_suffixes"), F.count("windows")).first())
     lanes = parts(n_suffixes, group_size * MAX_PLANNED_GROUPS)

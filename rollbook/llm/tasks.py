@@ -5,14 +5,13 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.session import materialize
-
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,10 +22,27 @@ BATCH_BYTES = 4 * 2**20
 MAX_TASKS = 100_000
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Bound the Arrow batches of this session, unless its owner has chosen a bound."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of a session as the start of a job on a corpus. No operator changes a setting itself.
+
+    While the job stores its intermediate results, Spark frees their shuffle files at once. The bound on Arrow batches
+    has to outlast the call, since the result is computed later. A bound that the session's owner has chosen stands.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            result = job(spark, *arguments, **options)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        # A plan keeps the setting that it was made under, and this one may be run more than once.
+        return result.select("*")
+
+    return run
 
 
 def parts(total: float, size: float) -> int:
@@ -48,26 +64,14 @@ def with_computed(
     """Add the ``fields`` that ``compute`` yields, as a list of columns, for each batch of the ``argument``.
 
     Only the argument travels to Python. The function is marked non-deterministic so that a later filter on
-    its result does not make Spark run it twice.
+    its result does not make Spark run it twice. A column that has the name of a field is replaced.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(batches):
             yield pa.record_batch(columns, schema=fields).to_struct_array()
 
-    use_small_batches(rows.sparkSession)
     function = F.arrow_udf(run, from_arrow_schema(fields)).asNondeterministic()
     result = f"computed_{uuid.uuid4().hex}"
     computed = rows.withColumn(result, function(argument))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
-
-
-def end_phase(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder and let Spark free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.tasks import end_phase, parts
+from rollbook.llm.tasks import parts
 from rollbook.session import materialize
 
 # The vector components in one block of queries or shard of data, and the scores held at once.
@@ -186,9 +186,9 @@ def search_blocks(
 
     if n_waves == 1:
         return ranked(blocks, shards)
-    blocks, shards = end_phase(blocks), end_phase(shards)
+    blocks, shards = materialize(blocks), materialize(shards)
     waves = (blocks.where(F.col("block") % n_waves == number) for number in range(n_waves))
-    return reduce(DataFrame.union, (end_phase(ranked(wave, shards)) for wave in waves))
+    return reduce(DataFrame.union, (materialize(ranked(wave, shards)) for wave in waves))
 
 
 def _meet(blocks: pa.Table, shards: pa.Table, k: int, search: Search) -> pa.Table:

@@ -18,9 +18,11 @@ from rollbook.llm.mixing import draw_mixture
 from rollbook.llm.queries import multilingual_tokenizer, quality_mixture
 from rollbook.llm.repeats.suffix_tree import without_repeated_words
 from rollbook.llm.simhash import drop_near_duplicates
+from rollbook.llm.tasks import corpus_job
 from rollbook.session import shared_folder
 
 
+@corpus_job
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or fit none of the languages in the column ``lang``.
 
@@ -29,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train_language_models(docs))
 
 
+@corpus_job
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
@@ -37,6 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
+@corpus_job
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each run of 20 words, and drop the documents of which nothing is left.
 
@@ -46,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return without_repeated_words(docs, min_words=20).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@corpus_job
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out low-quality and toxic text to its target weight. No document is drawn twice.
 
@@ -54,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return draw_mixture(docs, quality_mixture(docs, read_table(spark, sf_dir, "labels"), max_rate=1.0))
 
 
+@corpus_job
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their checksum, and whether they decode to its text again.
 

@@ -2,6 +2,9 @@
 
 The bound on a pair of nodes is that of Curtin and Ram, "Dual-tree fast exact max-kernel search" (2014). How much
 it prunes depends on the intrinsic dimension: clustered vectors skip most pairs, isotropic noise hardly any.
+
+Each tree covers one region of space. A block of queries first visits the shards that promise most. The same bound,
+against the scores reached there, then tells which other shards are worth a visit, before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -10,10 +13,29 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import offsets_of, ranges, runs
-from rollbook.llm.vectors import BLOCK_COMPONENTS, ROUNDING, Best, VectorSet, finite_vectors, quantize, search_blocks
+from rollbook.llm.regions import by_region
+from rollbook.llm.vectors import (
+    BLOCK_COMPONENTS,
+    ROUNDING,
+    Arrays,
+    Best,
+    Effort,
+    VectorSet,
+    finite_vectors,
+    lengths,
+    pack,
+    quantize,
+    refuse_overflow,
+    to_matrix,
+    top_ranked,
+    visit,
+)
+from rollbook.session import materialize
 
 # Covering radii shrink by this factor per level. The textbook 2 gives flat trees in many dimensions.
 BASE = 1.3
@@ -42,7 +64,7 @@ class CoverTree(NamedTuple):
         while len(shapes) < len(extents):
             start, size = extents[len(shapes)]
             members = order[start : start + size]
-            centred = (points[members] - points[members[0]]).astype(np.float64)
+            centred = points[members] - points[members[0]]
             squares = np.einsum("ij,ij->i", centred, centred)
             radius = math.sqrt(squares.max())
             children = _net(centred, squares, radius) if size > LEAF_SIZE and 0 < radius < math.inf else []
@@ -54,7 +76,7 @@ class CoverTree(NamedTuple):
         return cls(ids[order], points[order], *map(np.array, zip(*extents)), *map(np.array, zip(*shapes)))
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
-        return self.points[self.start[nodes]].astype(np.float64)
+        return self.points[self.start[nodes]]
 
     def members(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.start[nodes], self.size[nodes])
@@ -62,6 +84,10 @@ class CoverTree(NamedTuple):
     def children(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.first_child[nodes], self.n_children[nodes])
 
+    def least(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The smallest of the points' ``values`` in each node."""
+        return np.minimum.reduceat(values[self.members(nodes)], offsets_of(self.size[nodes])[:-1])
+
     def revealed(self, nodes: np.ndarray) -> np.ndarray:
         """The points that appear when these nodes are opened: their other children's centres, or a leaf's rest."""
         inner, leaves = nodes[self.n_children[nodes] > 0], nodes[self.n_children[nodes] == 0]
@@ -90,9 +116,8 @@ def dual_tree_search(queries: CoverTree, data: CoverTree, best: Best) -> None:
     pending = [(root, root)]
     while pending:
         groups, nodes = pending.pop()
-        worst = np.minimum.reduceat(best.kth[queries.members(groups)], offsets_of(queries.size[groups])[:-1])
-        bounds = _upper_bounds(queries, groups, data, nodes)
-        alive = ~(bounds < worst[:, None])
+        bounds = _upper_bounds(queries, groups, data.centres(nodes), data.radius[nodes])
+        alive = ~(bounds < queries.least(groups, best.kth)[:, None])
         if not alive.any():
             continue
         nodes = nodes[alive.any(axis=0)][np.argsort(-bounds.max(axis=0)[alive.any(axis=0)])]
@@ -110,29 +135,77 @@ def dual_tree_search(queries: CoverTree, data: CoverTree, best: Best) -> None:
             pending.append((groups, np.concatenate([below[data.size[below] > 1], waiting])))
 
 
-def _upper_bounds(queries: CoverTree, groups: np.ndarray, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
-    """No query of a group (row) scores higher with any point of a node (column), by Cauchy and Schwarz."""
-    of_groups, of_nodes = queries.centres(groups), data.centres(nodes)
-    group_norms, node_norms = np.linalg.norm(of_groups, axis=1), np.linalg.norm(of_nodes, axis=1)
-    reach = np.outer(group_norms + queries.radius[groups], node_norms + data.radius[nodes])
-    return of_groups @ of_nodes.T + reach * (1 + ROUNDING) - np.outer(group_norms, node_norms)
+def balls_in_reach(queries: CoverTree, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The balls that some leaf of the tree cannot rule out, given a score that each of its queries has reached."""
+    in_reach, pending = np.zeros(len(centres), bool), [(np.zeros(1, np.int64), np.arange(len(centres)))]
+    while pending:
+        groups, balls = pending.pop()
+        balls = balls[~in_reach[balls]]
+        bounds = _upper_bounds(queries, groups, centres[balls], radii[balls])
+        alive, is_leaf = ~(bounds < queries.least(groups, floors)[:, None]), queries.n_children[groups] == 0
+        in_reach[balls[alive[is_leaf].any(axis=0)]] = True
+        finer, left = queries.children(groups[alive.any(axis=1)]), balls[alive[~is_leaf].any(axis=0)]
+        pending += [(finer[n : n + QUERIES_PER_VISIT], left) for n in range(0, len(finer), QUERIES_PER_VISIT)]
+    return np.flatnonzero(in_reach)
+
+
+def _upper_bounds(queries: CoverTree, groups: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """No query of a group (row) scores higher with any point of a ball (column), by Cauchy and Schwarz."""
+    of_groups = queries.centres(groups)
+    group_norms, ball_norms = lengths(of_groups), lengths(centres)
+    reach = np.outer(group_norms + queries.radius[groups], ball_norms + radii)
+    return of_groups @ centres.T + reach * (1 + ROUNDING) - np.outer(group_norms, ball_norms)
 
 
 def exact_top_k(
-    queries: DataFrame, data: DataFrame, k: int, scale: int | None = None, *, components: int = BLOCK_COMPONENTS
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    scale: int | None = None,
+    *,
+    components: int = BLOCK_COMPONENTS,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    With a ``scale``, each component x counts as floor(scale * x) and scores are exact integers. Ties go to the
-    smaller id, and a query never finds its own id. A row takes no part if its id or vector is null, a component
-    is null or not finite, or its squared length overflows the type of the score. A repeated id counts once, short
-    vectors are padded with zeros, and an empty side gives no rows. ``components`` is the size of one tree.
-    """
-
-    def prepared(rows: DataFrame) -> VectorSet:
-        return VectorSet.of(finite_vectors(rows) if scale is None else quantize(rows, scale))
+    With a ``scale``, each component x counts as floor(scale * x) and scores are exact integers. Vectors of any length
+    take part, and it is an error only if a score that is to be returned does not fit a long.
 
-    def search(block, shard, best: Best) -> None:
-        dual_tree_search(CoverTree(*block), CoverTree(*shard), best)
-
-    return search_blocks(prepared(queries), prepared(data), k, search, CoverTree.build, CoverTree.build, components)
+    Ties go to the smaller id, and a query never finds its own id. A row takes no part if its id or vector is null or a
+    component is null or not finite. A repeated id counts once, short vectors are padded with zeros, other columns are
+    ignored and an empty side gives no rows. ``components`` is the size of one tree.
+    """
+    whole = scale is not None
+    queries, data = (
+        VectorSet.of(quantize(vectors, scale) if whole else vectors) for vectors in map(finite_vectors, (queries, data))
+    )
+    width, schema = max(queries.width, data.width), f"query_id long, vec_id long, score {'long' if whole else 'double'}"
+    asked, held = by_region(queries, data, components)
+    shards, cells = pack(held.rows, lambda rows: CoverTree.build(*to_matrix(rows, width))), held._replace(rows=None)
+
+    def index_queries(rows: pa.Table) -> Arrays:
+        tree = CoverTree.build(*to_matrix(rows, width))
+        floors = rows["floor"].to_numpy()[np.searchsorted(rows["vec_id"].to_numpy(), tree.ids)]
+        return *tree, floors, cells.middle_blocks(rows["best_cell"].to_numpy())
+
+    def further_shards(block: Arrays) -> np.ndarray:
+        *tree, floors, visited = block
+        in_reach = balls_in_reach(CoverTree(*tree), floors, cells.centres, cells.radii)
+        return np.setdiff1d(cells.blocks_of(in_reach), visited)
+
+    def search(block: Arrays, shard: Arrays) -> pa.Table:
+        *tree, floors, _ = block
+        best = Best(*tree[:2], k, floors, whole)
+        dual_tree_search(CoverTree(*tree), CoverTree(*shard), best)
+        return best.table(effort)
+
+    def found_by(blocks: DataFrame) -> DataFrame:
+        return visit(blocks, shards, search, schema, lambda found: top_ranked(found, k))
+
+    first = found_by(pack(asked.rows.withColumn("floor", F.lit(-math.inf)), index_queries, lambda block: block[-1]))
+    if held.n_blocks == 1:
+        return refuse_overflow(first)
+    first = materialize(first)
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
+    bounded = asked.rows.join(floors.hint("merge"), "vec_id", "left").fillna(-math.inf, "floor")
+    return refuse_overflow(top_ranked(first.union(found_by(pack(bounded, index_queries, further_shards))), k))

@@ -3,31 +3,45 @@
 One more coordinate puts all vectors on a sphere, where the largest inner product is the nearest point
 (Neyshabur and Srebro, 2015). A table cuts some random projections into slots of one width (Datar et al., 2004).
 A query visits its own buckets and those across the nearest slot boundaries, likeliest first (Lv et al., 2007).
+
+Vectors are stored once, in shards of near ones. A directory, partitioned by table and bucket, tells which shards hold
+members of a bucket. Probes are joined to it, and queries travel only to the shards that it names. There they are
+multiplied with the members of their own buckets, and with nothing else.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import ranges, run_offsets
+from rollbook.llm.regions import by_region
+from rollbook.llm.tasks import parts
 from rollbook.llm.vectors import (
     BLOCK_COMPONENTS,
     Arrays,
     Best,
+    Effort,
     VectorSet,
     finite_vectors,
-    search_blocks,
+    pack,
     squared_norm,
     to_matrix,
+    top_ranked,
+    unpack,
+    visit,
 )
+from rollbook.operators.joins import lookup
 from rollbook.session import materialize
 
 QUERIES_PER_STEP = 32
+FOUND = "query_id long, vec_id long, score double"
 
 # On the unit sphere, slots of these widths tell any two points apart and none, respectively.
 NARROWEST, WIDEST = 1e-4, 1e3
@@ -110,19 +124,20 @@ def build_tables(family: HashFamily, ids: np.ndarray, vectors: np.ndarray) -> Ar
 
 def probe_tables(family: HashFamily, shard: Arrays, best: Best) -> None:
     """Merge what each query finds in all tables, and rank it on the original vectors."""
-    queries = best.queries
     ids, vectors, buckets, offsets, members = shard
-    for rows in np.array_split(np.arange(len(queries)), len(queries) // QUERIES_PER_STEP + 1):
-        keys = family.probe_keys(queries[rows])
+
+    def candidates(keys: np.ndarray) -> np.ndarray:
         places = np.minimum(np.searchsorted(buckets, keys), len(buckets) - 1)
-        query, probe = np.nonzero(buckets[places] == keys)
-        visited = places[query, probe]
-        sizes = offsets[visited + 1] - offsets[visited]
+        visited = places[buckets[places] == keys]
+        found = np.zeros(len(ids), bool)
+        found[members[ranges(offsets[visited], offsets[visited + 1] - offsets[visited])]] = True
+        return np.flatnonzero(found)
+
+    best.offer_each((candidates(keys) for step in _probes(family, best.queries) for keys in step), ids, vectors)
+
 
-        candidates = np.zeros((len(rows), len(ids)), bool)
-        candidates[np.repeat(query, sizes), members[ranges(offsets[visited], sizes)]] = True
-        found = np.flatnonzero(candidates.any(axis=0))
-        best.offer(rows, ids[found], vectors[found], candidates[:, found])
+def _probes(family: HashFamily, queries: np.ndarray) -> Iterator[np.ndarray]:
+    return map(family.probe_keys, np.array_split(queries, parts(len(queries), QUERIES_PER_STEP)))
 
 
 def approximate_top_k(
@@ -134,6 +149,7 @@ def approximate_top_k(
     pilot_queries: int = 256,
     hashing: Hashing = Hashing(),
     components: int = BLOCK_COMPONENTS,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """The ``k`` largest inner products found for each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -141,34 +157,66 @@ def approximate_top_k(
     a sample of at most ``pilot_queries`` queries. Scores are exact, ties go to the smaller id and a query never
     finds its own id. A query whose probes find fewer than ``k`` rows is compared with all of them instead.
 
-    A row takes no part if its id or vector is null, a component is null, or its length is zero or not finite.
-    A repeated id counts once, short vectors are padded with zeros, and an empty side gives no rows.
+    A row takes no part if its id or vector is null, a component is null or not finite, or its length is zero.
+    A repeated id counts once, short vectors are padded with zeros, other columns are ignored and an empty side gives
+    no rows. The ``effort`` leaves out the pilots.
     """
     has_direction = squared_norm("embedding") > 0
     queries, data = (VectorSet.of(finite_vectors(rows).where(has_direction)) for rows in (queries, data))
     family = _calibrate(queries, data, k, recall, pilot_queries, hashing)
-    found = materialize(
-        search_blocks(
-            queries,
-            data,
-            k,
-            lambda _, shard, best: probe_tables(family, shard, best),
-            index_data=lambda ids, vectors: build_tables(family, ids, vectors),
-            components=components,
-        )
-    )
+    found = materialize(_probe(queries, data, k, family, components, effort))
     served = found.where(F.col("rank") == k).select("query_id")
     if served.count() == queries.size:
         return found
-    unserved = queries.rows.join(served.toDF("vec_id").hint("merge"), "vec_id", "left_anti")
-    return found.join(served.hint("merge"), "query_id", "left_semi").union(_scan(VectorSet.of(unserved), data, k))
+    unserved = VectorSet.of(queries.rows.join(served.toDF("vec_id").hint("merge"), "vec_id", "left_anti"))
+    return found.join(served.hint("merge"), "query_id", "left_semi").union(_scan(unserved, data, k, effort))
+
+
+def _probe(
+    queries: VectorSet, data: VectorSet, k: int, family: HashFamily, components: int, effort: Effort | None
+) -> DataFrame:
+    def search(block: Arrays, shard: Arrays) -> pa.Table:
+        best = Best(*block, k)
+        probe_tables(family, shard, best)
+        return best.table(effort)
 
+    width = max(queries.width, data.width)
+    asked, held = by_region(queries, data, components)
+    shards = pack(held.rows, lambda rows: build_tables(family, *to_matrix(rows, width)))
+    blocks = pack(asked.rows, lambda rows: to_matrix(rows, width), lambda _: [0])
+    if held.n_blocks > 1:
+        directory = _buckets(shards, lambda shard: [shard[2]]).withColumnRenamed("block", "shard")
+        probes = _buckets(blocks, lambda block: map(np.unique, _probes(family, block[1])))
+        hits = lookup(probes, directory.hint("merge"), ["bucket"])
+        routes = hits.groupBy("block").agg(F.collect_set("shard").alias("shards"))
+        blocks = materialize(blocks.drop("shards").join(routes.hint("merge"), "block"))
+    return visit(blocks, shards, search, FOUND, lambda found: top_ranked(found, k))
+
+
+def _buckets(packed: DataFrame, keys_of: Callable[[Arrays], Iterator[np.ndarray]]) -> DataFrame:
+    """A row for each packed ``block`` and ``bucket``, whose key tells the table too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, arrays in zip(batch["block"], batch["arrays"]):
+                for keys in keys_of(unpack(arrays)):
+                    yield pa.record_batch({"block": pa.repeat(block, len(keys)), "bucket": keys})
 
-def _scan(queries: VectorSet, data: VectorSet, k: int) -> DataFrame:
-    def search(block: Arrays, shard: Arrays, best: Best) -> None:
+    return packed.mapInArrow(run, "block long, bucket long")
+
+
+def _scan(queries: VectorSet, data: VectorSet, k: int, effort: Effort | None = None) -> DataFrame:
+    def search(block: Arrays, shard: Arrays) -> pa.Table:
+        best = Best(*block, k)
         best.offer(np.arange(len(best.queries)), *shard)
+        return best.table(effort)
 
-    return search_blocks(queries, data, k, search)
+    width = max(queries.width, data.width)
+    block_rows = parts(BLOCK_COMPONENTS, width)
+    every_shard = range(parts(data.size, block_rows))
+    blocks = pack(queries.dealt(block_rows), lambda rows: to_matrix(rows, width), lambda _: every_shard)
+    shards = pack(data.dealt(block_rows), lambda rows: to_matrix(rows, width))
+    return visit(blocks, shards, search, FOUND, lambda found: top_ranked(found, k))
 
 
 def _calibrate(queries: VectorSet, data: VectorSet, k: int, recall: float, count: int, hashing: Hashing) -> HashFamily:

@@ -1,51 +1,58 @@
-"""What the vector searches share: clean inputs, blocks of queries against shards of data, and exact ranking."""
+"""What the vector searches share: clean inputs, blocks of queries that visit shards of data, and exact ranking."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.tasks import parts
+from rollbook.operators.joins import broadcast_if_few
 from rollbook.session import materialize
 
 # The vector components in one block of queries or shard of data, and the scores held at once.
 BLOCK_COMPONENTS = 2**20
 SCORES_PER_STEP = 2**19
 
-# A task holds at most this many blocks of queries and as many shards of data, some 10 MB each.
-BLOCKS_PER_TASK = 6
+# A task holds one shard and about this many bytes of the blocks that visit it.
+TASK_BYTES = 48 * 2**20
+
+# The visits of one wave take at most about this many bytes, or those of all shards if that is more.
+WAVE_BYTES = 2**30
 
 # Fast matrix products only shortlist. Whatever is within this relative distance of the cut is scored exactly.
 ROUNDING = 1e-11
 
+# An integer score of this size stands for any that a long cannot hold.
+OVERFLOW = 2**63 - 1
+
 # An indexed block or shard: its ids, its vectors, and whatever else its index consists of.
 Arrays = Sequence[np.ndarray]
 
-# Offers what a block finds in a shard to the block's ``Best``.
-Search = Callable[[Arrays, Arrays, "Best"], None]
-
 
 def squared_norm(vector: Column | str) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+
 
+def finite_vectors(rows: DataFrame, *others: Column) -> DataFrame:
+    """The ``vec_id``, the ``embedding`` as doubles and the ``others``, where none is null and all components finite."""
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), *others)
+    return typed.dropna().where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
 
-def finite_vectors(rows: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``embedding``, as doubles, of the rows that have an id and a finite length."""
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm("embedding") < float("inf")))
 
+def quantize(vectors: DataFrame, scale: int) -> DataFrame:
+    """Each component x as floor(scale * x). It stays a double, which holds that number exactly at any size."""
 
-def quantize(rows: DataFrame, scale: int) -> DataFrame:
-    """The finite vectors with each component x as floor(scale * x), but for those whose scores could overflow."""
-    quantized = finite_vectors(rows).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
-    return quantized.where(squared_norm("embedding") < 2.0**63 * (1 - ROUNDING))
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x * scale) < 2.0**52, F.floor(x * scale).cast("double")).otherwise(x * scale)
+
+    return vectors.withColumn("embedding", F.transform("embedding", whole))
 
 
 class VectorSet(NamedTuple):
@@ -57,150 +64,198 @@ class VectorSet(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame) -> VectorSet:
-        """Of several vectors with one id, the first in sort order counts."""
-        stored = materialize(rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+        """Of several rows with one id, the first in sort order counts."""
+        first = F.min(F.struct(*rows.drop("vec_id").columns)).alias("first")
+        stored = materialize(rows.groupBy("vec_id").agg(first).select("vec_id", "first.*"))
         size, width = stored.agg(F.count("*"), F.max(F.size("embedding"))).first()
         return cls(stored, size, width or 1)
 
-    def packed(self, width: int, components: int, build: Callable[..., Arrays]) -> tuple[DataFrame, int]:
-        """One row per block with the arrays that ``build`` makes of its ids and vectors, and the number of blocks.
-
-        Blocks are dealt by id, so copies of one vector never pile up in one of them.
-        """
-        n_blocks = parts(self.size * width, components)
+    def dealt(self, block_rows: int) -> DataFrame:
+        """The rows with their ``block``. It goes by id, so copies of one vector never pile up in one."""
+        return self.rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), parts(self.size, block_rows)))
 
-        def pack(block: pa.Table) -> pa.Table:
-            saved = io.BytesIO()
-            np.savez(saved, *build(*to_matrix(block.sort_by("vec_id"), width)))
-            return pa.table({"block": block["block"][:1], "arrays": [saved.getvalue()]})
 
-        blocks = self.rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks)).groupBy("block")
-        return blocks.applyInArrow(pack, "block long, arrays binary"), n_blocks
+def to_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the padded vectors."""
+    return rows["vec_id"].to_numpy(), padded(rows["embedding"].combine_chunks(), width)
 
 
-def to_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    lists = rows["embedding"].combine_chunks()
+def padded(lists: pa.ListArray, width: int) -> np.ndarray:
     values = lists.flatten().to_numpy()
     matrix = np.zeros((len(lists), width), values.dtype)
     matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
-    return rows["vec_id"].to_numpy(), matrix
+    return matrix
+
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
-def unindexed(ids: np.ndarray, vectors: np.ndarray) -> Arrays:
-    return ids, vectors
+
+class Effort:
+    """How well a search prunes: the ``visits`` of a block to a shard and the inner ``products`` that it has computed.
+
+    Both are accumulators, so work that Spark repeats counts again.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.visits, self.products = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
 
 class Best:
-    """The ``k`` largest inner products that each query has been offered so far, ties to the smaller id."""
+    """The ``k`` largest inner products that each query has been offered so far, ties to the smaller id.
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self.query_ids, self.queries, self.k = query_ids, queries, k
+    Scores below a query's entry in ``floors`` may be passed over. ``whole`` vectors give exact integer scores.
+    """
+
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None, whole: bool = False
+    ):
+        self.query_ids, self.queries, self.k, self.whole = query_ids, queries, k, whole
         self.ids = np.zeros((len(queries), k), np.int64)
-        self.scores = np.zeros((len(queries), k), queries.dtype)
+        self.scores = np.zeros((len(queries), k), np.int64 if whole else np.float64)
         self.held = np.zeros((len(queries), k), bool)
-        self.kth = np.full(len(queries), -np.inf)
+        self.kth = np.full(len(queries), -np.inf) if floors is None else floors.copy()
+        self.norms = lengths(queries)
         self.n_scored = 0
 
-    def offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, allowed: np.ndarray | None = None) -> None:
-        """Offer vectors, each at most once, to the queries at ``rows``, or only where ``allowed`` says so."""
+    def offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Offer vectors, each at most once, to all the queries at ``rows``."""
         if not len(ids):
             return
-        floats = vectors.astype(np.float64, copy=False)
-        longest = np.sqrt(np.einsum("ij,ij->i", floats, floats).max())
-        step = parts(SCORES_PER_STEP, len(ids))
+        longest, step = lengths(vectors).max(), parts(SCORES_PER_STEP, len(ids))
         for first in range(0, len(rows), step):
             own = rows[first : first + step]
-            eligible = self.query_ids[own, None] != ids
-            if allowed is not None:
-                eligible &= allowed[first : first + step]
-            self.n_scored += np.count_nonzero(eligible)
-
-            queries = self.queries[own].astype(np.float64)
-            rough = np.where(eligible, queries @ floats.T, -np.inf)
-            cut = self.kth[own]
-            if len(ids) > self.k:
-                cut = np.maximum(cut, np.partition(rough, -self.k, axis=1)[:, -self.k])
-            cut -= ROUNDING * longest * np.linalg.norm(queries, axis=1)
-            query, place = np.nonzero(eligible & (rough >= cut[:, None]))
-            if len(query):
-                self._admit(own[query], ids[place], self._exact_scores(own[query], vectors, place))
-
-    def table(self) -> pa.Table:
+            query, place = self._shortlist(own, ids, vectors, longest)
+            self._admit(own[query], ids, vectors, place)
+
+    def offer_each(self, candidates: Iterable[np.ndarray], ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Offer each query in turn only the vectors at the places of its own ``candidates``."""
+        longest, rows, places = lengths(vectors).max(), [], []
+        for row, found in enumerate(candidates):
+            _, kept = self._shortlist(np.array([row]), ids[found], vectors.take(found, axis=0), longest)
+            rows += [row] * len(kept)
+            places += found[kept].tolist()
+            if len(rows) >= SCORES_PER_STEP or row == len(self.queries) - 1:
+                self._admit(np.array(rows, np.int64), ids, vectors, np.array(places, np.int64))
+                rows, places = [], []
+
+    def table(self, effort: Effort | None = None) -> pa.Table:
+        """What has been found, as ``query_id``, ``vec_id`` and ``score``."""
+        if effort:
+            effort.visits.add(1)
+            effort.products.add(self.n_scored)
         rows, _ = np.nonzero(self.held)
         columns = [self.query_ids[rows], self.ids[self.held], self.scores[self.held]]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
+    def _shortlist(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float) -> tuple:
+        self.n_scored += len(rows) * len(ids)
+        eligible = self.query_ids[rows, None] != ids
+        rough = np.where(eligible, self.queries[rows] @ vectors.T, -np.inf)
+        cut = self.kth[rows]
+        if len(ids) > self.k:
+            cut = np.maximum(cut, np.partition(rough, -self.k, axis=1)[:, -self.k])
+        cut -= ROUNDING * longest * self.norms[rows]
+        return np.nonzero(eligible & ~(rough < cut[:, None]))
+
     def _exact_scores(self, rows: np.ndarray, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Summed in the order of the components, so that equal vectors tie wherever they lie."""
-        scores = np.zeros(len(rows), self.queries.dtype)
+        scores = np.zeros(len(rows))
         for of_queries, of_vectors in zip(self.queries.T, vectors.T):
             scores += of_queries[rows] * of_vectors[places]
+        if not self.whole:
+            return scores
+        is_exact = self.norms[rows] * lengths(vectors)[places] < 2.0**52
+        scores = np.where(is_exact, scores, 0).astype(np.int64)
+        for pair in np.flatnonzero(~is_exact):
+            score = sum(int(a) * int(b) for a, b in zip(self.queries[rows[pair]], vectors[places[pair]]))
+            scores[pair] = max(-OVERFLOW, min(score, OVERFLOW))
         return scores
 
-    def _admit(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+    def _admit(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray, places: np.ndarray) -> None:
+        if not len(rows):
+            return
         touched = np.unique(rows)
         held = self.held[touched]
+        scores = np.concatenate([self._exact_scores(rows, vectors, places), self.scores[touched][held]])
+        ids = np.concatenate([ids[places], self.ids[touched][held]])
         rows = np.concatenate([rows, touched[np.nonzero(held)[0]]])
-        ids = np.concatenate([ids, self.ids[touched][held]])
-        scores = np.concatenate([scores, self.scores[touched][held]])
 
         order = np.lexsort([ids, -scores, rows])
         ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         order, ranks = order[ranks < self.k], ranks[ranks < self.k]
         self.ids[rows[order], ranks], self.scores[rows[order], ranks] = ids[order], scores[order]
         self.held[rows[order], ranks] = True
-        self.kth[touched] = np.where(self.held[touched, -1], self.scores[touched, -1], -np.inf)
+        full = touched[self.held[touched, -1]]
+        self.kth[full] = np.maximum(self.kth[full], self.scores[full, -1])
 
 
-def search_blocks(
-    queries: VectorSet,
-    data: VectorSet,
-    k: int,
-    search: Search,
-    index_queries: Callable[..., Arrays] = unindexed,
-    index_data: Callable[..., Arrays] = unindexed,
-    components: int = BLOCK_COMPONENTS,
+def pack(
+    rows: DataFrame, build: Callable[[pa.Table], Arrays], route: Callable[[Arrays], Sequence[int]] = lambda _: ()
 ) -> DataFrame:
-    """Index each block once, let every block of queries meet every shard of data, and merge the shards' best.
+    """Store a row per ``block``: the ``arrays`` built of its rows in order of id, and the ``shards`` on their route."""
+
+    def packed(block: pa.Table) -> pa.Table:
+        arrays, saved = build(block.sort_by("vec_id")), io.BytesIO()
+        np.savez(saved, *arrays)
+        shards = pa.array([np.asarray(route(arrays), np.int64)], pa.list_(pa.int64()))
+        return pa.table({"block": block["block"][:1], "shards": shards, "arrays": [saved.getvalue()]})
 
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. A task holds a *tile* of a few shards, and the blocks
-    visit all tiles in *waves* of as many. A wave shuffles about twice the index, and is ranked and stored before
-    the next begins, so the disk that is needed does not grow with the product of queries and data.
+    return materialize(rows.groupBy("block").applyInArrow(packed, "block long, shards array<long>, arrays binary"))
+
+
+def unpack(saved: pa.BinaryScalar) -> Arrays:
+    return list(np.load(io.BytesIO(saved.as_py())).values())
+
+
+def visit(
+    blocks: DataFrame,
+    shards: DataFrame,
+    search: Callable[[Arrays, Arrays], pa.Table],
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Let each packed block ``search`` the shards on its route, and ``merge`` what it finds in them.
+
+    Only those pairs are shuffled, and a shard with many visitors is copied to several tasks. The blocks travel in
+    *waves*, each of which is merged and stored before the next begins. So the disk that is needed at one time
+    follows the size of the index, and not the number of pairs.
     """
-    width = max(queries.width, data.width)
-    blocks, n_blocks = queries.packed(width, components, index_queries)
-    shards, n_shards = data.packed(width, components, index_data)
-    cores = shards.sparkSession.sparkContext.defaultParallelism
-    n_waves, n_tiles = parts(n_blocks, BLOCKS_PER_TASK), max(parts(n_shards, BLOCKS_PER_TASK), min(n_shards, cores))
-    score_type = data.rows.schema["embedding"].dataType.elementType.simpleString()
-
-    def ranked(wave: DataFrame, index: DataFrame) -> DataFrame:
-        every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1)))
-        visitors = wave.select(every_tile.alias("tile"), "arrays").groupBy("tile")
-        tiles = index.select((F.col("block") % n_tiles).alias("tile"), "arrays").groupBy("tile")
-        found = visitors.cogroup(tiles).applyInArrow(
-            lambda visiting, tile: _meet(visiting, tile, k, search), f"query_id long, vec_id long, score {score_type}"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    if n_waves == 1:
-        return ranked(blocks, shards)
-    blocks, shards = materialize(blocks), materialize(shards)
+
+    def meet(visitors: pa.Table, host: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(host):
+            return pa.table({})
+        shard = unpack(host["arrays"][0])
+        return pa.concat_tables([search(unpack(block), shard) for block in visitors["arrays"]])
+
+    def run(wave: DataFrame) -> DataFrame:
+        visits = wave.select("block", F.explode("shards").alias("shard"), "arrays")
+        loads = visits.groupBy("shard").agg(F.ceil(F.sum(F.length("arrays")) / TASK_BYTES).alias("n_tasks"))
+        loads = broadcast_if_few(materialize(loads))
+        own_task, every_task = F.pmod(F.xxhash64("block"), "n_tasks"), F.expr("explode(sequence(0L, n_tasks - 1))")
+        visitors = visits.join(loads, "shard").select("shard", own_task.alias("task"), "arrays")
+        hosts = shards.withColumnRenamed("block", "shard").join(loads, "shard")
+        hosts = hosts.select("shard", every_task.alias("task"), "arrays")
+        tasks = visitors.groupBy("shard", "task").cogroup(hosts.groupBy("shard", "task"))
+        return merge(tasks.applyInArrow(meet, schema))
+
+    travelling = blocks.agg(F.sum(F.length("arrays").cast("double") * F.size("shards"))).first()[0] or 0
+    if travelling <= WAVE_BYTES:
+        return run(blocks)
+    n_waves = parts(travelling, max(WAVE_BYTES, shards.agg(F.sum(F.length("arrays"))).first()[0] or 0))
     waves = (blocks.where(F.col("block") % n_waves == number) for number in range(n_waves))
-    return reduce(DataFrame.union, (materialize(ranked(wave, shards)) for wave in waves))
+    return reduce(DataFrame.union, (materialize(run(wave)) for wave in waves))
 
 
-def _meet(blocks: pa.Table, shards: pa.Table, k: int, search: Search) -> pa.Table:
-    """At most ``k`` rows per query. The scores that a block has reached in one shard prune its search of the next."""
-    found = []
-    for block in map(_unpack, blocks["arrays"]):
-        best = Best(*block[:2], k)
-        for shard in map(_unpack, shards["arrays"]):
-            search(block, shard, best)
-        found.append(best.table())
-    return pa.concat_tables(found) if found else pa.table({})
+def top_ranked(found: DataFrame, k: int, keys: Sequence[str] = ("query_id",)) -> DataFrame:
+    """The ``keys``, ``rank``, ``vec_id`` and ``score`` of each group's ``k`` best."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id"))
+    return found.select(*keys, rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _unpack(saved: pa.BinaryScalar) -> Arrays:
-    return list(np.load(io.BytesIO(saved.as_py())).values())
+def refuse_overflow(ranked: DataFrame) -> DataFrame:
+    """Raise, once the rows are computed, if an integer ``score`` among them stands for one too large."""
+    if dict(ranked.dtypes)["score"] != "bigint":
+        return ranked
+    complaint = F.raise_error(F.format_string("the score of vector %d does not fit a long", "vec_id"))
+    return ranked.withColumn("score", F.when(F.abs("score") == OVERFLOW, complaint).otherwise(F.col("score")))

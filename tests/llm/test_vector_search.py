@@ -5,11 +5,12 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from rollbook.llm import queries
+from rollbook.llm import queries, vectors
 from rollbook.llm.cover_trees import CoverTree, dual_tree_search, exact_top_k
 from rollbook.llm.multiprobe import HashFamily, Hashing, approximate_top_k, build_tables, probe_tables
-from rollbook.llm.vectors import Best
+from rollbook.llm.vectors import Best, Effort
 from tests.comparing import assert_plan_scales, assert_rows, rows_of
 from tests.llm.samples import frame, read_rows
 
@@ -38,10 +39,10 @@ def recall(found: list, truth: list) -> float:
 
 @pytest.mark.parametrize("components", [2**20, 800, 100])
 def test_exact_search_with_ties_copies_and_odd_rows(spark, components):
-    vectors = clustered(600).tolist()
-    vectors[::3] = [vectors[1]] * 200
-    rows = [*enumerate(vectors), (600, []), (610, [0.0] * 16), (620, [9.0, -9.0])]
-    stored = frame(spark, rows + rows[:5] + UNUSABLE + [(630, [1e30])], VECTORS).selectExpr("*", "1 AS score")
+    points = clustered(600).tolist()
+    points[::3] = [points[1]] * 200
+    rows = [*enumerate(points), (600, []), (610, [0.0] * 16), (620, [9.0, -9.0]), (630, [1e15])]
+    stored = frame(spark, rows + rows[:5] + UNUSABLE, VECTORS).selectExpr("*", "1 AS score")
     found = exact_top_k(stored.where("vec_id % 10 <= 0"), stored, 5, scale=4, components=components)
     assert_plan_scales(found)
 
@@ -55,6 +56,37 @@ def test_integer_scores_stay_exact_beyond_double_precision(spark):
     assert_rows(exact_top_k(stored.where("vec_id = 0"), stored, 1, scale=1), [(0, 1, 2, 2**60 + 2)])
 
 
+def test_very_long_vectors_count_and_only_a_returned_score_can_overflow(spark):
+    stored = frame(spark, [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [3.0, 1e38]), (3, [-1e38, 0.0])], VECTORS)
+    asked = stored.where("vec_id = 0")
+    assert_rows(exact_top_k(asked, stored, 2, scale=256), [(0, 1, 1, 2 * 10**7 * 256**2), (0, 2, 2, 3 * 256**2)])
+    with pytest.raises(PySparkException, match="vector 3 does not fit a long"):
+        exact_top_k(asked, stored, 3, scale=256).collect()
+
+
+@pytest.mark.parametrize("search, least_recall", [(exact_top_k, 1.0), (approximate_top_k, 0.9)])
+def test_clustered_vectors_need_few_visits_and_few_products(spark, search, least_recall):
+    points, n_shards, n_blocks = clustered(6000), 60, 20
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    stored, effort = frame(spark, list(enumerate(points.tolist())), VECTORS), Effort(spark)
+    found = rows_of(search(stored.where("vec_id % 3 = 0"), stored, 5, components=1600, effort=effort))
+
+    scores = points[::3] @ points.T
+    scores[np.arange(2000), np.arange(0, 6000, 3)] = -np.inf
+    truth = [(3 * row, 0, vec_id, 0) for row, best in enumerate(np.argsort(-scores)[:, :5].tolist()) for vec_id in best]
+    assert len(found) == len(truth) and recall(found, truth) >= least_recall
+    assert 0 < effort.visits.value < 0.15 * n_shards * n_blocks
+    assert 0 < effort.products.value < 0.1 * 2000 * 6000
+
+
+def test_waves_and_shared_out_visitors_do_not_change_the_result(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "WAVE_BYTES", 40_000)
+    monkeypatch.setattr(vectors, "TASK_BYTES", 10_000)
+    rows = list(enumerate(np.random.default_rng(0).integers(-9, 9, size=(150, 8)).astype(float).tolist()))
+    stored = frame(spark, rows, VECTORS)
+    assert_rows(exact_top_k(stored, stored, 3, components=400), brute_force(rows, rows, 3))
+
+
 def test_the_exact_query_matches_its_sql(spark, medium):
     with duckdb.connect() as database:
         database.read_parquet(f"{medium}/embeddings.parquet").create_view("embeddings")
@@ -91,10 +123,10 @@ def test_the_scores_reached_in_one_shard_prune_the_next():
 def test_recall_on_the_sample_embeddings(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = read_rows(folder, "embeddings", "vec_id", "embedding")
-    found, vectors = rows_of(queries.nearest_embeddings(spark, folder)), dict(rows)
+    found, by_id = rows_of(queries.nearest_embeddings(spark, folder)), dict(rows)
     truth = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)
     assert len(found) == len(truth) and recall(found, truth) >= 0.9
-    assert all(math.isclose(score, np.dot(vectors[a], vectors[b]), rel_tol=1e-12) for a, _, b, score in found)
+    assert all(math.isclose(score, np.dot(by_id[a], by_id[b]), rel_tol=1e-12) for a, _, b, score in found)
 
 
 def test_recall_holds_for_queries_beyond_the_pilots_and_for_unequal_norms(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space, which is what ``bytes.split`` gives inside tasks."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")

@@ -25,6 +25,7 @@ from rollbook.operators.columns import aggregate, project
 from rollbook.operators.expansion import expand_rows
 from rollbook.operators.joins import MAX_BROADCAST_ROWS
 from rollbook.operators.screening import Screened
+from rollbook.operators.waves import in_waves
 
 ARCHIVE_COLUMNS = ("archive_id", "state_id", "office_id", "school_year", "landed_at")
 FILE_COLUMNS = ("office_id", "path", "state_id", "school_year", "archive_id", "size_bytes", "sha256")
@@ -118,7 +119,7 @@ def open_members(
     """Each archive's columns and the ``path`` of each of its ``files``, with the ``fields`` that ``step`` makes of it.
 
     ``files`` are stored rows of ``expand_archives``. The step knows a file as ``<owner>/<path>``. The archives
-    stay where they are read, unless the files are too many to broadcast their numbers.
+    always stay where they are read: the files' numbers are broadcast to them, in waves if they are many.
     """
 
     def visit(owner_name: str, folder: str, content: bytes, numbers: list[int]) -> Iterator[tuple]:
@@ -128,8 +129,11 @@ def open_members(
             with archive.open(entry) as member:
                 yield from ((path, *row) for row in step(f"{owner_name}/{path}", member))
 
-    wanted = aggregate(files.groupBy("archive_id"), numbers="collect_list(member_no)")
-    opened = archives.join(wanted.hint("broadcast" if files.count() <= MAX_BROADCAST_ROWS else "merge"), "archive_id")
-    named = project(opened, "*", owner=f"string({owner})", year_folder=year_folder("school_year"))
-    results = fields.insert(0, pa.field("path", pa.string()))
-    return expand_rows(named, ["owner", "year_folder", "content", "numbers"], visit, results)
+    def open_wave(downloads: DataFrame, members: DataFrame) -> DataFrame:
+        wanted = aggregate(members.groupBy("archive_id"), numbers="collect_list(member_no)")
+        opened = downloads.join(wanted.hint("broadcast"), "archive_id")
+        named = project(opened, "*", owner=f"string({owner})", year_folder=year_folder("school_year"))
+        results = fields.insert(0, pa.field("path", pa.string()))
+        return expand_rows(named, ["owner", "year_folder", "content", "numbers"], visit, results)
+
+    return in_waves(archives, files.select("archive_id", "member_no"), "archive_id", open_wave, MAX_BROADCAST_ROWS)

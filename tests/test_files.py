@@ -1,20 +1,23 @@
 """Archives, landed files and workbooks. All of their content is made up."""
 
 import hashlib
+import re
 import shutil
 from pathlib import Path
 from random import Random
 
 import pytest
 
+from rollbook.operators import waves
 from rollbook.plans import end_to_end, files
 from rollbook.plans.steps.files import archive_members
+from rollbook.session import materialize
 from rollbook.sources import archives, workbooks
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.tables import Outputs
 from tests.brute_force import unpacked
 from tests.building import LANDED, district, land, table_rows, workbook, workbook_of_xml, zipped
-from tests.comparing import assert_rows, executed_plan
+from tests.comparing import assert_rows, executed_plan, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +168,46 @@ def test_a_rerun_follows_the_files_that_are_copied_in_or_taken_away(spark, tmp_p
     put("10/y13/final/Table 7.xlsx", 6)
     put("10/y14/table 7.xlsx", 7)
     assert_rows(run(), [(1, 2013, "y13/final/Table 7.xlsx", 6), (1, 2014, "y14/table 7.xlsx", 7)])
+
+
+def exchanged_columns(rows) -> set[str]:
+    """The columns that any shuffle or broadcast in the plan carries."""
+    columns, pending = set(), [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if "Exchange" in node.nodeName():
+            columns |= set(node.schema().fieldNames())
+    return columns
+
+
+@pytest.mark.parametrize("job", [files.read_sheets, files.land_archives])
+def test_too_many_files_for_one_broadcast_are_opened_in_waves_that_never_move_content(spark, messy, monkeypatch, job):
+    expected, exchanged = job(spark, messy), []
+
+    def inspect_and_store(rows):
+        exchanged.append(exchanged_columns(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(archives, "MAX_BROADCAST_ROWS", 25)
+    monkeypatch.setattr(waves, "materialize", inspect_and_store)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(job(spark, messy), expected)
+    assert sum("numbers" in columns for columns in exchanged) > 1 and "content" not in set().union(*exchanged)
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_wave_is_bounded_and_reads_only_its_own_input_files(spark, tmp_path, from_files):
+    for remainder in range(3):
+        land(tmp_path, zip_archives=[(n, 1, 10, 2020, LANDED, b"") for n in range(remainder, 12, 3)])
+    downloads, sizes = Inputs(spark, tmp_path).read("zip_archives"), []
+
+    def step(bulky, wanted):
+        sizes.append((bulky.count(), wanted.count()))
+        assert not from_files or bulky.rdd.getNumPartitions() == 1
+        return bulky.join(wanted, "archive_id").select("archive_id")
+
+    bulky = downloads if from_files else materialize(downloads)
+    found = waves.in_waves(bulky, spark.range(12).toDF("archive_id"), "archive_id", step, max_rows=4)
+    assert_rows(found, zip(range(12)))
+    assert sizes == [(4, 4)] * 3

@@ -210,3 +210,25 @@ def test_the_simplest_of_equally_good_methods_is_the_best(spark, tmp_path):
     expected = [(1, 3, 0, True), (3, 2, 0, False), (5, 1, 0, False), (2, 2, 5, False), (2, 3, 5, False)]
     chosen = found.where("n_equal = 1 OR window_rows = 2 AND year_shift >= 2")
     assert_rows(chosen.select("window_rows", "year_shift", "mean_abs_diff", "is_best"), expected)
+
+
+def test_one_years_slice_holds_only_the_planned_pages_of_its_reports(spark, tmp_path):
+    plan = [(1, 1, 10, 2020, 1, 1), (2, 1, 10, 2021, 2, 3), (3, 2, 20, 2021, 1, 1)]
+    rows = [
+        *report(1, [county("Ash", 10)]),
+        *report(2, [county("Cover", 1)], page=1),
+        *report(2, [county("County Area"), county("Ash", 11)], page=2),
+        *report(2, [county("Birch", "1,200"), county("Statewide", 1211)], page=3),
+        *report(2, [county("Appendix", 2)], page=4),
+        *report(3, [county("Ash", "n/a")]),
+        *report(4, [county("Unplanned", 3)]),
+    ]
+    folder = land(tmp_path, report_plan=plan, report_rows=rows)
+    slices = {
+        2019: [],
+        2020: [(1, 1, 1, 1, 2020, "Ash", 10.0)],
+        2021: [(2, 2, 2, 1, 2021, "Ash", 11.0), (2, 3, 1, 1, 2021, "Birch", 1200.0), (3, 1, 1, 2, 2021, "Ash", None)],
+    }
+    for fy, expected in slices.items():
+        found = steps.panel_of_year(spark, folder, fy)
+        assert_rows(found.select("report_id", "page", "row_no", "state_id", "fy", "county", "adm"), expected)

@@ -43,13 +43,13 @@ class CsvExport:
         numbered = with_position(rows, order).selectExpr("position", *columns).sortWithinPartitions("position")
         number = self.commits.next_number()
         numbered.write.options(**CSV_FORMAT).csv(self.commits.path(number))
-        self.commits.finish(number, Manifest(numbered.schema.jsonValue(), numbered.columns, base=[number]))
+        self.commits.finish(Manifest(number, numbered.schema.jsonValue(), numbered.columns))
         return self
 
     @property
     def folder(self) -> str:
         """Where the files of the latest export are."""
-        return self.commits.path(self._manifest().base[0])
+        return self.commits.path(self._manifest().version)
 
     def read(self, never_null: Sequence[str] = ()) -> DataFrame:
         """The exported rows with their declared types. In the text columns ``never_null``, 'NA' is text."""

@@ -1,4 +1,4 @@
-"""Stored results.
+"""Results stored as versioned Parquet.
 
 Every write goes to a new folder ``<table>/_versions/commit=<n>`` and counts only once a small manifest has
 been put beside its files. So a rerun replaces a table in one step, a stop never leaves one half written, a
@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
@@ -22,38 +22,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.text import listed
-from rollbook.functions.windows import over
 from rollbook.operators.columns import aggregate, assign, project
 from rollbook.operators.joins import narrow_to
 from rollbook.operators.screening import Screened
-from rollbook.session import shared_folder
+from rollbook.session import materialize, shared_folder
 from rollbook.sources.folders import Folder
 
 VERSIONS_FOLDER = "_versions"
 COMMIT_PREFIX = "commit="
 MANIFEST_NAME = "_manifest.json"
 
-# With this many appends or upserts pending, the latest are merged, which keeps reading the table cheap.
-MAX_PENDING_COMMITS = 16
-
-# A bucketed table gets about one bucket per so many bytes whenever it is rewritten whole.
-MIN_BUCKETS = 8
-BUCKET_BYTES = 128 * 1024 * 1024
+# The session setting for the number of buckets that a table gets when it is written whole.
+BUCKETS_SETTING = "spark.rollbook.buckets"
+DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a table consists of after one commit."""
+    """What a table consists of after one commit. ``folders`` lists, bucket by bucket, the commits with its rows."""
 
+    version: int
     schema: dict
     columns: list[str]
-    evidence: list[str] | None = None
-    key: list[str] = field(default_factory=list)
-    base: list[int] = field(default_factory=list)
-    upserts: list[int] = field(default_factory=list)
     label: str | None = None
-    bucket_by: list[str] = field(default_factory=list)
     bucket: str | None = None
+    folders: list[list[int]] = field(default_factory=list)
+    evidence: list[str] | None = None
+    quarantine_folders: list[int] = field(default_factory=list)
 
 
 class Commits:
@@ -71,23 +66,12 @@ class Commits:
     def path(self, number: int) -> str:
         return f"{self.root}/{COMMIT_PREFIX}{number}"
 
-    def size(self, number: int) -> int:
-        return self._folder.size(f"{COMMIT_PREFIX}{number}")
-
-    def worth_merging(self, numbers: list[int]) -> list[int]:
-        """The latest of these commits, back to one much larger than all after it. A row is thus rewritten rarely."""
-        sizes = list(map(self.size, numbers))
-        first = len(numbers) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        return numbers[first:]
-
     def next_number(self) -> int:
         """A number that no commit has used, finished or not."""
         return max(self._numbers(), default=0) + 1
 
-    def finish(self, number: int, manifest: Manifest) -> None:
-        self._folder.create_text(f"{COMMIT_PREFIX}{number}/{MANIFEST_NAME}", json.dumps(asdict(manifest)))
+    def finish(self, manifest: Manifest) -> None:
+        self._folder.create_text(f"{COMMIT_PREFIX}{manifest.version}/{MANIFEST_NAME}", json.dumps(asdict(manifest)))
 
     def latest(self) -> Manifest | None:
         """The manifest of the last finished commit."""
@@ -99,9 +83,10 @@ class Commits:
 
     def superseded(self) -> list[str]:
         """The folders that the current content no longer uses, for a retention policy to expire."""
-        manifest = self.latest()
-        live = manifest.base + manifest.upserts if manifest else []
-        return [self.path(n) for n in self._numbers() if n not in live and n < max(live, default=0)]
+        if (manifest := self.latest()) is None:
+            return []
+        live = set(manifest.quarantine_folders).union(*manifest.folders)
+        return [self.path(number) for number in self._numbers() if number not in live and number < manifest.version]
 
 
 class Table:
@@ -111,7 +96,7 @@ class Table:
     label on the table tells a restarted job that the write has already happened. An instance sees the
     table as it was when first used, plus its own writes.
 
-    With ``bucket_by``, rows are stored in folders by a hash of those columns, which the key must determine.
+    Rows are stored in folders by a hash of the columns ``bucket_by``. The key must determine them, and is the default.
     """
 
     def __init__(
@@ -125,7 +110,7 @@ class Table:
         self._spark = spark
         self._key = list(key)
         self._partition_by = list(partition_by)
-        self._bucket_by = list(bucket_by)
+        self._bucket_by = list(bucket_by or key)
         self.commits = Commits(spark, location)
 
     @cached_property
@@ -143,117 +128,94 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the last finished commit; 0 before the first."""
-        return max(self._manifest.base + self._manifest.upserts) if self._manifest else 0
+        return self._manifest.version if self._manifest else 0
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current("true")
+        return self._rows(range(len(self._required_manifest().folders)))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """``narrow_to`` the ``bucket_by`` values in the stored rows ``wanted``, opening only their buckets."""
-        bucket = self._required_manifest().bucket
-        buckets = aggregate(wanted, buckets=f"collect_set({bucket})").first().buckets
-        return narrow_to(self._current(f"key_bucket IN ({listed([-1, *buckets])})"), wanted, self._bucket_by)
-
-    def current_folder(self) -> str:
-        """A folder in which any Parquet reader finds each current row once. Pending commits are merged first."""
-        manifest = self._required_manifest()
-        if len(manifest.base + manifest.upserts) > 1:
-            self._bucket_by = manifest.bucket_by
-            self.replace(self._content(), manifest.label)
-        return self.commits.path(self.version) + ("" if manifest.evidence is None else "/quarantined=false")
+        return narrow_to(self._rows(self._buckets_of(wanted)), wanted, self._bucket_by)
 
     def quarantine(self) -> DataFrame:
         """The input that was set aside when the table was made, with the ``reason``."""
         manifest = self._required_manifest()
         if manifest.evidence is None:
             raise ValueError(f"{self.commits.location} has no quarantine")
-        return self._scan(manifest.base).where("quarantined").selectExpr(*manifest.evidence, "reason")
-
-    def replace(self, rows: DataFrame | Screened, label: str | None = None) -> Table:
-        """Make ``rows`` the whole content."""
-        return self._write_base(rows, [], label)
-
-    def append(self, rows: DataFrame | Screened, label: str | None = None) -> Table:
-        """Add ``rows`` to a table that is never upserted."""
-        if self._manifest and self._manifest.upserts:
-            raise ValueError(f"{self.commits.location} is maintained by upserts")
-        self._write_base(rows, self._manifest.base if self._manifest else [], label)
-        if len(base := self._manifest.base) >= MAX_PENDING_COMMITS:
-            latest = self.commits.worth_merging(base)
-            if latest == base:
-                return self.replace(self._content(), label)
-            number = self._write(self._scan(latest).drop("_deleted", "commit"), self._manifest)
-            self._finish(number, replace(self._manifest, base=[*base[: -len(latest)], number]))
-        return self
+        return self._scan(manifest.quarantine_folders).where("quarantined").selectExpr(*manifest.evidence, "reason")
+
+    def current_folder(self) -> str:
+        """A folder in which any Parquet reader finds each current row once. If there is none yet, one is written."""
+        manifest = self._required_manifest()
+        if set(manifest.quarantine_folders).union(*manifest.folders) != {manifest.version}:
+            aside = self.read().limit(0) if manifest.evidence is None else self.quarantine()
+            emptied = replace(manifest, folders=[[] for _ in manifest.folders], quarantine_folders=[])
+            self._add(self.read().unionByName(aside, allowMissingColumns=True), emptied)
+        return self.commits.path(self.version) + ("" if manifest.evidence is None else "/quarantined=false")
+
+    def replace(self, content: DataFrame | Screened, label: str | None = None) -> Table:
+        """Make ``content`` the whole table."""
+        rows, bucket, n_buckets = _stored_rows(content), None, 1
+        if self._bucket_by:
+            # The expression names the stored types, since equal values hash alike only then.
+            values = listed(f"CAST({column} AS {dict(rows.dtypes)[column]})" for column in self._bucket_by)
+            n_buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            bucket = f"int(pmod(xxhash64({values}), {n_buckets}))"
+        evidence = list(content.evidence) if isinstance(content, Screened) else None
+        empty = Manifest(0, rows.schema.jsonValue(), list(content.columns), label, bucket, [[]] * n_buckets, evidence)
+        return self._add(rows, empty)
+
+    def append(self, content: DataFrame | Screened, label: str | None = None) -> Table:
+        """Add ``content`` to what is stored."""
+        if not self.exists:
+            return self.replace(content, label)
+        return self._add(_stored_rows(content), replace(self._manifest, label=label))
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str | None = None) -> Table:
         """In one commit, remove the keys in ``deletes`` and then insert or update ``rows`` by key.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        The buckets that this touches are written anew. The others are neither read nor written.
         """
         if not self._key:
             raise ValueError(f"{self.commits.location} needs a key to be upserted")
-        manifest = self._manifest
-        if manifest is None:
+        if (manifest := self._manifest) is None:
             return self.replace(rows, label)
-        changes = project(rows, *manifest.columns, _deleted="false")
+        changes = project(rows, *manifest.columns, _stays="true")
         if deletes is not None:
-            removals = project(deletes, *self._key, _deleted="true")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = self._write(changes, manifest)
-        upserts = [*manifest.upserts, number]
-        self._finish(number, replace(manifest, key=self._key, upserts=upserts, label=label))
-        if len(upserts) >= MAX_PENDING_COMMITS:
-            latest = self.commits.worth_merging(manifest.base + upserts)
-            if len(latest) > len(upserts):
-                return self.replace(self._content(), label)
-            number = self._write(self._last_changes(self._scan(latest)).drop("commit"), manifest)
-            self._finish(number, replace(self._manifest, upserts=[*upserts[: -len(latest)], number]))
-        return self
+            leaving = deletes.select(*dict.fromkeys(self._key + self._bucket_by))
+            changes = changes.unionByName(leaving, allowMissingColumns=True)
+        changes = materialize(changes)
+
+        touched = self._buckets_of(changes)
+        others = self._rows(touched).join(changes, self._key, "left_anti")
+        number = self._write(others.unionByName(changes.where("_stays").drop("_stays")), manifest)
+        folders = [[number] if bucket in touched else held for bucket, held in enumerate(manifest.folders)]
+        return self._finish(replace(manifest, version=number, folders=folders, label=label))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return set(aggregate(rows, buckets=f"collect_set({self._required_manifest().bucket or 0})").first().buckets)
+
+    def _rows(self, buckets: Iterable[int]) -> DataFrame:
+        manifest, n_buckets = self._manifest, len(self._manifest.folders)
+        places = [(number, bucket) for bucket in buckets for number in manifest.folders[bucket]]
+        place = f"bigint(commit) * {n_buckets} + {'key_bucket' if manifest.bucket else 0}"
+        wanted = listed([-1, *(number * n_buckets + bucket for number, bucket in places)])
+        rows = self._scan({number for number, _ in places}).where(f"{place} IN ({wanted})")
+        accepted = rows if manifest.evidence is None else rows.where("NOT quarantined")
+        return accepted.selectExpr(*(f"`{column}`" for column in manifest.columns))
+
+    def _scan(self, numbers: Iterable[int]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest.schema).add("commit", "integer")
+        schema.add("key_bucket", "integer").add("quarantined", "boolean")
+        reader = self._spark.read.schema(schema).option("basePath", self.commits.root)
+        return reader.parquet(*map(self.commits.path, sorted(numbers) or [self.version]))
 
-    def _current(self, condition: str) -> DataFrame:
-        manifest = self._required_manifest()
-        rows = self._scan(manifest.base).where(condition)
-        if manifest.evidence is not None:
-            rows = rows.where("NOT quarantined")
-        if manifest.upserts:
-            changes = self._scan(manifest.upserts).where(condition)
-            untouched = rows.join(changes.select(*manifest.key), manifest.key, "left_anti")
-            rows = untouched.unionByName(self._last_changes(changes).where("NOT _deleted"))
-        return rows.selectExpr(*(f"`{column}`" for column in manifest.columns))
-
-    def _last_changes(self, changes: DataFrame) -> DataFrame:
-        recency = f"row_number() {over(self._manifest.key, 'commit DESC, _deleted')}"
-        return project(changes, "*", _recency=recency).where("_recency = 1").drop("_recency")
-
-    def _content(self) -> DataFrame | Screened:
-        if self._manifest.evidence is None:
-            return self.read()
-        rows = self.read().unionByName(self.quarantine(), allowMissingColumns=True)
-        return Screened(rows, self._manifest.columns, self._manifest.evidence)
-
-    def _write_base(self, content: DataFrame | Screened, earlier: list[int], label: str | None) -> Table:
-        if isinstance(content, Screened):
-            stored = dict.fromkeys([*content.columns, *content.evidence, "reason"])
-            rows = project(content.rows, *stored, quarantined="reason IS NOT NULL")
-            evidence = list(content.evidence)
-        else:
-            rows, evidence = content, None
-        bucket = self._manifest.bucket if earlier else self._new_bucket(rows)
-        manifest = Manifest(rows.schema.jsonValue(), list(content.columns), evidence, self._key, bucket=bucket)
+    def _add(self, rows: DataFrame, manifest: Manifest) -> Table:
         number = self._write(rows, manifest)
-        self._finish(number, replace(manifest, base=[*earlier, number], label=label, bucket_by=self._bucket_by))
-        return self
-
-    def _new_bucket(self, rows: DataFrame) -> str | None:
-        """The expression for a row's bucket. It names the stored types, since equal values hash alike only then."""
-        if not self._bucket_by:
-            return None
-        stored_bytes = sum(map(self.commits.size, self._manifest.base + self._manifest.upserts)) if self.exists else 0
-        types = dict(rows.dtypes)
-        values = listed(f"CAST({column} AS {types[column]})" for column in self._bucket_by)
-        return f"int(pmod(xxhash64({values}), {max(MIN_BUCKETS, stored_bytes // BUCKET_BYTES)}))"
+        folders = [[*held, number] for held in manifest.folders]
+        aside = [] if manifest.evidence is None else [*manifest.quarantine_folders, number]
+        return self._finish(replace(manifest, version=number, folders=folders, quarantine_folders=aside))
 
     def _write(self, rows: DataFrame, manifest: Manifest) -> int:
         """Rows are first dealt out by their folder, or else every task would leave a small file in each."""
@@ -262,27 +224,28 @@ class Table:
             rows, folders = assign(rows, key_bucket=manifest.bucket), [*folders, "key_bucket"]
         if folders:
             rows = rows.hint("rebalance", *folders)
-        if manifest.evidence is not None and "_deleted" not in rows.columns:
+        if manifest.evidence is not None:
+            rows = assign(rows, quarantined="reason IS NOT NULL" if "reason" in rows.columns else "false")
             folders = ["quarantined", *folders]
         number = self.commits.next_number()
         rows.write.parquet(self.commits.path(number), partitionBy=folders or None)
         return number
 
-    def _finish(self, number: int, manifest: Manifest) -> None:
-        self.commits.finish(number, manifest)
+    def _finish(self, manifest: Manifest) -> Table:
+        self.commits.finish(manifest)
         self._manifest = manifest
+        return self
 
     def _required_manifest(self) -> Manifest:
         if self._manifest is None:
             raise FileNotFoundError(f"no table has been written at {self.commits.location}")
         return self._manifest
 
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest.schema).add("_deleted", "boolean").add("commit", "integer")
-        if self._manifest.bucket:
-            schema.add("key_bucket", "integer")
-        reader = self._spark.read.schema(schema).option("basePath", self.commits.root)
-        return reader.parquet(*map(self.commits.path, numbers))
+
+def _stored_rows(content: DataFrame | Screened) -> DataFrame:
+    if isinstance(content, Screened):
+        return content.rows.selectExpr(*dict.fromkeys([*content.columns, *content.evidence, "reason"]))
+    return content
 
 
 class Outputs:

@@ -1,5 +1,6 @@
 """Stored tables, declared inputs and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,10 +10,9 @@ from pyspark.errors import PySparkException
 
 from rollbook.operators.screening import Screened
 from rollbook.session import SHARED_FOLDER_SETTING, materialize, shared_folder
-from rollbook.sources import tables
 from rollbook.sources.inputs import InputError, Inputs
-from rollbook.sources.tables import Outputs, Table
-from tests.comparing import assert_rows
+from rollbook.sources.tables import BUCKETS_SETTING, Outputs, Table
+from tests.comparing import assert_rows, executed_plan, session_settings
 
 
 def keyed(spark, **values):
@@ -32,8 +32,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert all(Path(folder).exists() for folder in table.commits.superseded())
 
 
-def test_upserts_insert_update_and_delete_and_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_COMMITS", 3)
+def test_upserts_insert_update_and_delete_and_keep_the_quarantine(spark, tmp_path):
     first = keyed(spark, a=1, b=1, c=1, bad=0).selectExpr("*", "IF(value = 0, 'zero', NULL) AS reason")
     table = Table(spark, tmp_path, key=["key"]).replace(Screened(first, ["key", "value"], ["key"]))
     table.upsert(keyed(spark, b=2, d=2), deletes=keyed(spark, a=0, b=0))
@@ -41,22 +40,23 @@ def test_upserts_insert_update_and_delete_and_survive_compaction(spark, tmp_path
     table.upsert(keyed(spark, a=3), deletes=keyed(spark, d=0))
     assert_rows(Table(spark, tmp_path).read(), [("a", 3), ("b", 2), ("c", 1)])
 
-    table.upsert(keyed(spark, c=4), label="last")
+    table.upsert(keyed(spark, c=4)).upsert(keyed(spark), label="last").current_folder()
     reopened = Table(spark, tmp_path)
-    assert (reopened.label, len(reopened.commits.superseded())) == ("last", 4)
+    assert (reopened.label, len(reopened.commits.superseded())) == ("last", 5)
     assert_rows(reopened.read(), [("a", 3), ("b", 2), ("c", 4)])
     assert_rows(reopened.quarantine(), [("bad", "zero")])
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.upsert])
-def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch, write):
-    monkeypatch.setattr(tables, "MAX_PENDING_COMMITS", 3)
+def test_a_small_write_touches_one_bucket_and_reading_is_a_plain_scan(spark, tmp_path, write):
     large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")
-    table = Table(spark, tmp_path, key=["key"], bucket_by=["key"]).replace(large)
-    for number in range(1, 6):
+    with session_settings(spark, {BUCKETS_SETTING: 20}):
+        table = Table(spark, tmp_path, key=["key"]).replace(large)
+    for number in range(1, 4):
         write(table, keyed(spark, **{f"new {number}": number}))
-    assert len(table.commits.superseded()) >= 4 and table.commits.path(1) not in table.commits.superseded()
-    assert_rows(table.read().selectExpr("count(*)", "sum(value)"), [(20_005, 15)])
+    assert [len(list(Path(table.commits.path(n)).glob("key_bucket=*"))) for n in range(1, 5)] == [20, 1, 1, 1]
+    assert not re.search("Join|Window|Exchange", executed_plan(table.read()))
+    assert_rows(table.read().selectExpr("count(*)", "sum(value)"), [(20_003, 6)])
 
 
 def test_a_plain_reader_gets_the_current_rows_once_or_fails(spark, tmp_path):

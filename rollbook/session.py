@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -63,6 +64,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rewritten(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a new Parquet folder, for the state of a long loop that joins it to itself.
+
+    A checkpoint keeps Spark's estimate of its size. Every such join squares that number, until its digits alone stall
+    the planner. Files are measured afresh.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, *branches: Callable[[], object]) -> list:
     """Run independent branches of a job at once, so that one's small stages do not leave the cluster idle.
 

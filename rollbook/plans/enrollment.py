@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.enrollment import audits, counties, forecast, identity, ledger, linking, series
+from rollbook.enrollment import (
+    audits,
+    breaks,
+    counties,
+    forecast,
+    identity,
+    layouts,
+    ledger,
+    linking,
+    series,
+    suppression,
+)
 from rollbook.enrollment.cleaning import MEASURES, SHEET_ROW, clean_sheets
 from rollbook.enrollment.counties import COUNTY_YEAR, WINDOW_ROWS, YEAR_SHIFT
 from rollbook.enrollment.membership import Membership
@@ -156,3 +167,28 @@ def enrollment_jumps(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_distinct_districts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many ids and names are in use each year and have been seen so far."""
     return audits.churn_estimates(Study(spark, input_dir).districts(measures=()))
+
+
+def membership_breaks(
+    spark: SparkSession,
+    input_dir: str,
+    penalty: float = breaks.BREAK_PENALTY,
+    min_years: int = breaks.MIN_SEGMENT_YEARS,
+) -> DataFrame:
+    """Date the lasting changes of level or trend in each county's membership, such as mergers."""
+    return breaks.growth_segments(Study(spark, input_dir).membership.known_totals, penalty, min_years)
+
+
+def recover_wide_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover the districts of sheets with extra columns, by working out their layout from the figures.
+
+    Replaces the table ``recovered_districts``, whose quarantine holds the rows for which no layout was found.
+    """
+    study = Study(spark, input_dir)
+    recovered = layouts.recover_wide_rows(study.read("sheet_rows"), study.key_rules)
+    return Outputs(spark, output_dir).publish("recovered_districts", recovered)
+
+
+def fill_suppressed_grades(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate the grade figures that are printed as marks, so that they add up to the printed totals."""
+    return suppression.fill_hidden_grades(Study(spark, input_dir).read("sheet_rows"))

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.models import alternative, bootstrap, capacity, choice, diagnostics, fixed_effects, peers, robust
+from rollbook.models.attribution import index_changes
 from rollbook.models.capacity import MODEL
-from rollbook.operators.columns import aggregate
+from rollbook.models.pooling import pooled_coefficients
+from rollbook.operators.columns import aggregate, project
 from rollbook.operators.joins import with_single_row
+from rollbook.operators.skyline import skyline
 from rollbook.plans.study import Study
-from rollbook.reports.panel import REPORT_ROW, STATE_YEAR, first_printings
+from rollbook.reports.panel import PANEL_KEY, REPORT_ROW, STATE_YEAR, first_printings
 from rollbook.session import materialize
 from rollbook.sources.tables import Outputs
 
 ROW_LABELS = (*REPORT_ROW, "county")
+TAX_BASES = ("prop_pp", "sales_pp", "pci")
 
 
 def _stored_panel(
@@ -125,3 +129,31 @@ def peer_county_clusters(spark: SparkSession, input_dir: str, seed: int = 0) ->
     panel = materialize(Study(spark, input_dir).panel(MODEL.predictors))
     latest = with_single_row(panel, aggregate(panel, latest="max(fy)"), ["latest"]).where("fy = latest")
     return peers.peer_clusters(first_printings(latest), seed=seed)
+
+
+def partially_pooled_models(spark: SparkSession, input_dir: str, held_out_every: int = 5) -> DataFrame:
+    """Give every state yearly coefficients, however few its counties, by borrowing strength from the other states.
+
+    The run 'full' learns from all complete rows. The run 'test' never sees those whose ``row_no`` is a multiple of
+    ``held_out_every``, so that it can be scored on them.
+    """
+    runs = f"explode(IF(row_no % {int(held_out_every)} = 0, array('full'), array('full', 'test')))"
+    rows = project(Study(spark, input_dir).panel(MODEL.variables), "*", run=runs)
+    fitted = pooled_coefficients(rows, MODEL, pool=["run", "fy"], group=["state_id"])
+    return fitted.select("run", *STATE_YEAR, "n", "intercept", *MODEL.predictors)
+
+
+def explain_index_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Split the yearly change of each county's capacity index among the predictors, its pupils and the new formula."""
+    return index_changes(_stored_panel(spark, input_dir, ROW_LABELS, ["adm"]))
+
+
+def unbeaten_counties(spark: SparkSession, input_dir: str, bases: Sequence[str] = TAX_BASES) -> DataFrame:
+    """List the counties that no other of their state beats on all tax bases at once.
+
+    ``in_all_states`` marks those that no county of another state beats in that year either.
+    """
+    counties = materialize(first_printings(Study(spark, input_dir).panel(bases)).select(*PANEL_KEY, *bases))
+    in_state = materialize(skyline(counties, STATE_YEAR, bases))
+    overall = project(skyline(in_state, ["fy"], bases), *PANEL_KEY, in_all_states="true")
+    return in_state.join(overall, list(PANEL_KEY), "left").fillna(False, "in_all_states")

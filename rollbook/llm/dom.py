@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ CONTAINERS = frozenset(
     """article aside center details dialog div fieldset footer form header hgroup main menu nav section
     table tbody td tfoot th thead tr""".split()
 )
+BLOCKS = PROSE | CONTAINERS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("html head body".split())
 UNREAD = frozenset(
@@ -31,55 +33,49 @@ ENDED_BY = {
     "a": ({"a"}, set()),
 }
 
-# The tags, ARIA roles and words in class names and ids by which authors mark what surrounds an article.
+# What markup says about an element. A tag or an ARIA role declares an article or the furniture around one.
+# A class or an id only hints at furniture, faintly or strongly.
+PLAIN, ARTICLE, FAINT_HINT, STRONG_HINT, FURNITURE = range(5)
+
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sidebar signup social sponsor sponsored subscribe widget""".split()
-)
 
-# Words by which they mark the article itself, often beside one of the above, as in 'post has-comments'.
-STORY_WORDS = frozenset("article content entry main post story".split())
+# A name is a hint if it is made of these words alone, so 'share-bar' is one and 'share-price' is not.
+STRONG_WORDS = frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments footer masthead modal nav navbar
+    pagination popup promo replies sidebar signup sponsored""".split()
+)
+FAINT_WORDS = frozenset(
+    """banner consent cookie cookies header menu navigation newsletter notice related reply share social sponsor
+    subscribe widget""".split()
+)
+FILLER_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container entry inline item items left links list main page
+    post posts reader right section site slot stories thread top unit user wrap wrapper""".split()
+)
 
 INVISIBLE_STYLE = r"(?i)display\s*:\s*none|visibility\s*:\s*hidden"
+WORD_CHARACTER = re.compile(r"\w")
 
-# Elements that are nested deeper still end blocks, but their text belongs to the deepest one kept.
-MAX_DEPTH = 100
-
-
-class Element:
-    """A block element. It is ``furniture`` if its markup says that it is no part of an article."""
-
-    __slots__ = ("tag", "names", "parent", "depth", "children", "blocks", "furniture", "is_article")
-
-    def __init__(self, tag: str, names: frozenset[str], parent: Element | None):
-        self.tag, self.names, self.parent = tag, names, parent
-        self.depth = parent.depth + 1 if parent else 0
-        self.children, self.blocks = [], []
-        self.furniture = self.is_article = False
 
-    def lineage(self) -> list[Element]:
-        """The element and its ancestors, innermost first."""
-        elements = [self]
-        while elements[-1].parent:
-            elements.append(elements[-1].parent)
-        return elements
+class Label(NamedTuple):
+    """An element's tag, what its markup says about it, and the words of its classes and id."""
 
+    tag: str
+    role: int = PLAIN
+    names: tuple[str, ...] = ()
 
-class Block(NamedTuple):
-    """A run of text between two block boundaries, with its white space collapsed."""
 
-    number: int
-    element: Element
-    text: str
-    linked_chars: int
+# A block without a word outside links is put in a child element of this kind, apart from sentences that hold links.
+BARE_LINK = Label("a")
 
 
 class Page(NamedTuple):
-    root: Element
-    blocks: list[Block]
+    """The elements, each after its parent and the body first, and each block's element and text in page order."""
+
+    labels: list[Label]
+    parents: list[int]
+    blocks: list[tuple[int, str]]
 
 
 class TolerantParser(HTMLParser):
@@ -91,82 +87,88 @@ class TolerantParser(HTMLParser):
 
 
 class _Open(NamedTuple):
+    """An open tag, the block element that it lies in, and the link or marked inline element around it, if any."""
+
     tag: str
-    element: Element
+    element: int
     unread: bool
-    linked: bool
+    inline: Label | None
 
 
 class _TreeBuilder(TolerantParser):
     def __init__(self):
         super().__init__()
-        self.page = Page(Element("body", frozenset(), None), [])
-        self.stack = [_Open("", self.page.root, unread=False, linked=False)]
-        self.n_open = Counter()
-        self.pieces, self.linked_chars = [], 0
+        self.page = Page([Label("body")], [-1], [])
+        self.stack = [_Open("", 0, unread=False, inline=None)]
+        self.places = defaultdict(list)
+        self.pieces, self.inlines = [], set()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID or tag in IMPLIED:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        is_block = tag in PROSE or tag in CONTAINERS
+        is_block = tag in BLOCKS
         if is_block and not self.stack[-1].unread:
             self.end_block()
-        if is_block and not self._in_unread_element():
-            self._end_nearest({"p"})
+        if is_block and not (self.stack[-1].unread and self._innermost(UNREAD)):
+            self._end_nearest(("p",))
         if tag in ENDED_BY:
             self._end_nearest(*ENDED_BY[tag])
 
-        _, element, unread, linked = self.stack[-1]
+        _, element, unread, inline = self.stack[-1]
         values = {name: value or "" for name, value in attrs}
-        names = _names(values) if values and tag not in HEADINGS else frozenset()
-        furniture = tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES or bool(names & FURNITURE_WORDS)
+        label = _label(tag, values.get("role"), f"{values.get('class', '')} {values.get('id', '')}")
         unread = unread or tag in UNREAD or _is_hidden(values)
-        if is_block and not unread and element.depth < MAX_DEPTH:
-            element = Element(tag, names, element)
-            element.parent.children.append(element)
-            element.furniture = furniture
-            element.is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
-        elif furniture and not self.n_open["pre"] + self.n_open["code"]:
-            unread = True
-        self.stack.append(_Open(tag, element, unread, linked or tag == "a" and "href" in values))
-        self.n_open[tag] += 1
+        if is_block and not unread:
+            element = self._add(label, element)
+        elif label.role >= STRONG_HINT and self.page.labels[element].tag not in PROSE and not self.places["code"]:
+            inline = label
+        elif tag == "a" and "href" in values:
+            inline = inline or BARE_LINK
+        self.places[tag].append(len(self.stack))
+        self.stack.append(_Open(tag, element, unread, inline))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not self.n_open["p"] or tag == "br":
+        if tag == "p" and not self.places["p"] or tag == "br":
             self.handle_data(" ")
-        self._end_nearest(HEADINGS if tag in HEADINGS else {tag})
+        self._end_nearest(HEADINGS if tag in HEADINGS else (tag,))
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].unread:
             self.pieces.append(data)
-            self.linked_chars += len(data.strip()) * self.stack[-1].linked
+            if WORD_CHARACTER.search(data):
+                self.inlines.add(self.stack[-1].inline)
 
     def end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            block = Block(len(self.page.blocks), self.stack[-1].element, text, self.linked_chars)
-            block.element.blocks.append(block)
-            self.page.blocks.append(block)
-        self.pieces, self.linked_chars = [], 0
-
-    def _in_unread_element(self) -> bool:
-        return self.stack[-1].unread and any(map(self.n_open.get, UNREAD))
-
-    def _end_nearest(self, tags: set[str], limits: set[str] = frozenset()) -> None:
+        """An inline element counts only if it makes up the whole block, so none is ever cut out of a sentence."""
+        if not self.pieces:
+            return
+        if text := " ".join("".join(self.pieces).split()):
+            element = self.stack[-1].element
+            if self.inlines and None not in self.inlines:
+                element = self._add(min(self.inlines), element)
+            self.page.blocks.append((element, text))
+        self.pieces, self.inlines = [], set()
+
+    def _add(self, label: Label, parent: int) -> int:
+        self.page.labels.append(label)
+        self.page.parents.append(parent)
+        return len(self.page.labels) - 1
+
+    def _innermost(self, tags) -> int:
+        return max([places[-1] for places in map(self.places.get, tags) if places], default=0)
+
+    def _end_nearest(self, tags, limits=()) -> None:
         """End the innermost open element with one of the ``tags``, and all that were left open inside it."""
-        if not any(map(self.n_open.get, tags)):
+        place = self._innermost(tags)
+        if not place or limits and self._innermost(limits) > place:
             return
-        place = len(self.stack) - 1
-        while self.stack[place].tag not in tags:
-            if self.stack[place].tag in limits:
-                return
-            place -= 1
         while len(self.stack) > place:
             tag, _, unread, _ = self.stack[-1]
-            if not unread and (tag in PROSE or tag in CONTAINERS):
+            if not unread and tag in BLOCKS:
                 self.end_block()
-            self.n_open[self.stack.pop().tag] -= 1
+            self.places[self.stack.pop().tag].pop()
 
 
 def parse_page(html: str) -> Page:
@@ -177,10 +179,23 @@ def parse_page(html: str) -> Page:
     return builder.page
 
 
-def _names(values: dict[str, str]) -> frozenset[str]:
-    """The words of an element's classes and id. Digits are left out, since they tend to differ from page to page."""
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", f"{values.get('class', '')} {values.get('id', '')}")
-    return frozenset(map(str.lower, words))
+@lru_cache(maxsize=4096)
+def _label(tag: str, aria_role: str | None, names: str) -> Label:
+    """Digits are left out of the names, since they tend to differ from page to page."""
+    tokens = [] if tag in HEADINGS else names.split()
+    words = [{word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", token)} for token in tokens]
+    if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES:
+        role = FURNITURE
+    else:
+        role = max([ARTICLE if {tag, aria_role} & {"article", "main"} else PLAIN, *map(_hint, words)])
+    return Label(tag, role, tuple(sorted(set().union(*words))))
+
+
+def _hint(words: set[str]) -> int:
+    telling = words - FILLER_WORDS
+    if not telling or telling - STRONG_WORDS - FAINT_WORDS:
+        return PLAIN
+    return STRONG_HINT if len(telling) > 1 or telling & STRONG_WORDS else FAINT_HINT
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

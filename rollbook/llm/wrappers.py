@@ -1,304 +1,163 @@
-"""Extract the main text of web pages with wrappers that are induced from the pages of the same host.
+"""Extract the main text of web pages with wrappers that are induced from all the pages of the same host.
 
-The DOM trees of a host's pages are merged into one tree of *slots* by Yang's simple tree matching (1991), with
-unmatched nodes inserted as in Zhai and Liu's partial tree alignment (2005). Text that is constant in its slot is
-template. The slots whose text varies hold the content, except for menus, adverts and comments, which vary too:
-those are told by their markup, by being mostly links, or by lying outside the region where the variation is.
+Each page is parsed once, into a shape and its lines of text. Every distinct shape of a host is aligned with the
+commonest one, which puts its nodes in *slots*. Spark counts the lines per slot over the whole host, and from these
+counts each shape gets its wrapper: the nodes that hold content, and the constant lines in them. No task ever holds
+a host, and nothing depends on which pages share a task. Texts wait compressed, and are shuffled once to be cut.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS, text_of
-from rollbook.llm.dom import HEADINGS, PROSE, STORY_WORDS, Block, Element, Page, parse_page
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from rollbook.llm.alignment import Shape, fingerprint, fold, slots_of
+from rollbook.llm.arrays import compress, decompress
+from rollbook.llm.content import CONSTANT_SHARE, Line, Slot, content_of, set_aside
+from rollbook.llm.corpus import text_of
+from rollbook.llm.dom import parse_page
 from rollbook.llm.tasks import with_computed
-from rollbook.operators.joins import broadcast_if_few
+from rollbook.operators.joins import lookup
 from rollbook.session import materialize
 
-# A line is constant if this share of the pages that fill its slot have it.
-CONSTANT_SHARE = 0.8
-
-# Articles share lines by chance, so it takes this many pages to call a line among varying text template.
-SURE_PAGES = 5
-
-# A child slot is the content region if it holds this share of its parent's varying text, or the
-# smaller share together with the headline.
-DOMINANT_SHARE, HEADLINED_SHARE = 0.6, 0.25
-
-# More siblings than this are a list of records and not a layout, and are matched by their tag alone.
-MAX_SIBLINGS = 48
-
-SIGNATURES = pa.schema({"named": pa.int64(), "bare": pa.int64(), "story": pa.int64()})
-
-
-class Slot:
-    """A place in a layout, with what the aligned pages hold there."""
-
-    def __init__(self, elements: Sequence[Element]):
-        """The slots of one page. Siblings that may repeat any number of times, like paragraphs, share a slot."""
-        self.tag, self.names = elements[0].tag, elements[0].names
-        self.blocks = [block for element in elements for block in element.blocks]
-        self.lines = Counter({block.text for block in self.blocks})
-        self.n_pages = 1
-
-        children, kinds = [child for element in elements for child in element.children], {}
-        for child in children:
-            repeats = len(elements) > 1 or _may_repeat(child)
-            kind = child.tag if len(children) > MAX_SIBLINGS else (child.tag, child.names) if repeats else child
-            kinds.setdefault(kind, []).append(child)
-        self.children = [Slot(alike) for alike in kinds.values()]
-
-    def match(self, other: Slot) -> tuple[int, list]:
-        """The size of the largest order-preserving matching of two trees, and its (place, place, matching) pairs.
-
-        A node with a line in common counts twice, which keeps the template aligned around optional nodes.
-        """
-        if self.tag != other.tag or self.names != other.names and not self.names & other.names:
-            return 0, []
-        matches = [[own.match(theirs) for theirs in other.children] for own in self.children]
-        best = [[0] * (len(other.children) + 1) for _ in range(len(self.children) + 1)]
-        for i, row in enumerate(matches):
-            for j, (size, _) in enumerate(row):
-                best[i + 1][j + 1] = max(best[i][j] + size, best[i][j + 1], best[i + 1][j])
-
-        pairs, i, j = [], len(self.children), len(other.children)
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((i, j, matches[i][j][1]))
-        return best[-1][-1] + 1 + any(line in self.lines for line in other.lines), pairs[::-1]
-
-    def absorb(self, other: Slot, pairs: list, is_evidence: bool) -> None:
-        """Add a page's slots along a matching. A copy of an earlier page is no evidence of what is constant."""
-        self.blocks += other.blocks
-        if is_evidence:
-            self.n_pages += 1
-            self.lines.update(other.lines)
-        merged, own_next, their_next = [], 0, 0
-        for own, theirs, below in pairs:
-            self.children[own].absorb(other.children[theirs], below, is_evidence)
-            merged += other.children[their_next:theirs] + self.children[own_next : own + 1]
-            own_next, their_next = own + 1, theirs + 1
-        self.children = merged + self.children[own_next:] + other.children[their_next:]
-
-    def varying_blocks(self, parent_pages: int) -> list[Block]:
-        """The blocks in this slot that are neither template nor part of a list of links."""
-        chars = sum(len(block.text) for block in self.blocks)
-        if self.tag not in HEADINGS and 2 * sum(block.linked_chars for block in self.blocks) > chars:
-            return [block for block in self.blocks if not block.linked_chars and self.lines[block.text] == 1]
-        needed = max(2, CONSTANT_SHARE * self.n_pages, parent_pages / 2)
-        in_article = bool(self.blocks) and any(element.is_article for element in self.blocks[0].element.lineage())
-        if in_article or any(count < needed for count in self.lines.values()):
-            needed = max(needed, SURE_PAGES)
-        varying = [block for block in self.blocks if self.lines[block.text] < needed]
-
-        # Where most of the text is constant but not all, the pages are versions of one story.
-        one_story = 0 < 2 * sum(len(block.text) for block in varying) < chars
-        return self.blocks if one_story or in_article and self.tag == "h1" else varying
-
-
-class Variation:
-    """The varying text of a wrapper: for each such block, what its slot holds on an average page that fills it."""
-
-    def __init__(self, wrapper: Slot, page_of: dict[Block, Element]):
-        self.weights = {}
-        pending = [(wrapper, 0)]
-        while pending:
-            slot, parent_pages = pending.pop()
-            pending += [(child, slot.n_pages) for child in slot.children]
-            blocks = [block for block in slot.varying_blocks(parent_pages) if block in page_of]
-            per_page, chars = Counter(map(page_of.get, blocks)), sum(len(block.text) for block in blocks)
-            self.weights.update((block, chars / len(per_page) / per_page[page_of[block]]) for block in blocks)
-
-    def region(self, root: Element, varying: list[Block]) -> Element:
-        """The innermost container of a page that usually holds the bulk of the variation, even if here it is short."""
-        weights, headlined = Counter(), set()
-        for block in varying:
-            if block.element.tag == "h1":
-                headlined.update(block.element.lineage())
-            else:
-                weights.update(dict.fromkeys(block.element.lineage(), self.weights[block]))
-
-        while True:
-            shares = {child: weights[child] / weights[root] for child in root.children if weights[child]}
-            containers = [child for child in shares if child.tag not in PROSE]
-            chosen = [child for child in containers if child in headlined and shares[child] >= HEADLINED_SHARE]
-            prose = sum(share for child, share in shares.items() if child.tag == "p")
-            has_lead = prose and any(child.tag == "h1" for child in root.children)
-            if prose < HEADLINED_SHARE and not has_lead:
-                chosen += [child for child in containers if shares[child] >= DOMINANT_SHARE]
-            if not chosen or _is_one_of_several(chosen[0], containers):
-                return root
-            root = chosen[0]
-
-
-def _may_repeat(element: Element) -> bool:
-    """Whether siblings like this one play one role. Generated names such as 'c1' and 'c2' do not show that."""
-    return element.tag in PROSE or element.tag == "section" or any(len(name) > 3 for name in element.names)
-
-
-def _is_one_of_several(element: Element, siblings: list[Element]) -> bool:
-    alike = [other for other in siblings if (other.tag, other.names) == (element.tag, element.names)]
-    return len(alike) > 1 and _may_repeat(element)
-
-
-def main_texts(htmls: Sequence[str]) -> list[str]:
-    """Induce one wrapper from pages of the same site, and apply it to each of them."""
-    pages = [parse_page(html) for html in htmls]
-    candidates = [_without_furniture(page) for page in pages]
-
-    wrapper, seen = Slot([pages[0].root]), {tuple(block.text for block in candidates[0])}
-    for page, blocks in zip(pages[1:], candidates[1:]):
-        slots, story = Slot([page.root]), tuple(block.text for block in blocks)
-        wrapper.absorb(slots, wrapper.match(slots)[1], is_evidence=story not in seen)
-        seen.add(story)
-
-    variation = Variation(wrapper, {block: page.root for page, blocks in zip(pages, candidates) for block in blocks})
-    texts = []
-    for page, blocks in zip(pages, candidates):
-        varying = [block for block in blocks if block in variation.weights]
-        content = _marked_article(blocks, varying)
-        if content is None:
-            region = variation.region(page.root, varying)
-            content = [block for block in varying if block.element.tag == "h1" or region in block.element.lineage()]
-        texts.append(" ".join(block.text for block in content))
-    return texts
+LAYOUT = ["site", "shape_id"]
+
+# A page as parsed. Each batch's first page also carries the ``blocks`` of all, since they compress better together.
+PARSED = pa.schema(
+    {
+        "shape_id": pa.int64(),
+        "shape": pa.string(),
+        "sizes": pa.list_(pa.int64()),  # the characters in each node
+        "story": pa.int64(),  # equal for pages that differ only in their furniture
+        "node": pa.list_(pa.int32()),  # this and the next two have an entry per distinct line, in order of node
+        "line": pa.list_(pa.int64()),
+        "chars": pa.list_(pa.int32()),
+        "batch": pa.int64(),
+        "place": pa.int32(),
+        "blocks": pa.binary(),
+    }
+)
+BLOCKS = pa.schema({"nodes": pa.list_(pa.int32()), "texts": pa.list_(pa.string())})
+SLOTS = pa.schema({"slots": pa.list_(pa.int64())})
+WRAPPER = pa.schema({"content": pa.list_(pa.int32()), "templates": pa.list_(pa.list_(pa.int64()))})
 
 
-def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page: its article's blocks in order, joined by a space.
 
-    A host of more than ``cohort_size`` pages is split by layout, and each layout is dealt by hash into cohorts of
-    about that size, each of which learns its own wrapper. So the pages of a rare layout meet, and a task holds one
-    cohort however large a host is. A page that is alone on its host or has no host is judged by its markup and its
-    own text. Null or empty ``html`` gives an empty text, and repeated rows give repeated rows.
+    A page that is alone on its host or has no host is judged by its markup and its own text. Copies of a page are no
+    evidence of what is constant. Pages may be of any length, width and depth. Null or empty ``html`` gives an empty
+    text, repeated rows give repeated rows, other columns are ignored and an empty table gives no rows.
     """
-
-    def compress(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for htmls in batches:
-            yield [[zlib.compress(html.as_buffer(), 1) for html in htmls]]
-
     host = F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1))
-    site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "url"))
-    page = F.xxhash64("page_id", "url", text_of("html"))
-    sited = pages.select("page_id", F.col("url").cast("string"), "html", site.alias("site")).withColumn("page", page)
-    cohorts = broadcast_if_few(_cohorts_of_large_hosts(sited, cohort_size), MAX_BROADCAST_VERDICTS)
-    packed = with_computed(sited, text_of("html"), compress, pa.schema({"html": pa.binary()}))
-    dealt = packed.join(cohorts, ["site", "page"], "left").drop("page")
-    schema = sited.select("page_id", "url", text_of("html").alias("text")).schema.toNullable()
-    return dealt.groupBy("site", "layout", "cohort").applyInArrow(_extract_cohort, schema)
-
-
-def _cohorts_of_large_hosts(sited: DataFrame, cohort_size: int) -> DataFrame:
-    """The ``layout`` and ``cohort`` of each ``page`` whose ``site`` is too large to be one cohort."""
-    large = materialize(sited.groupBy("site").count().where(F.col("count") > cohort_size))
-    signed = with_computed(sited.join(broadcast_if_few(large), "site"), text_of("html"), _signatures, SIGNATURES)
-    signed = materialize(signed.select("site", "page", *SIGNATURES.names))
-    placed = signed.join(broadcast_if_few(_layouts(signed, cohort_size)), ["site", "named"])
-    cohorts = placed.select("site", "page", "layout", F.pmod("page", "n_cohorts").alias("cohort"))
-    return materialize(cohorts.dropDuplicates(["site", "page"]))
-
-
-def _layouts(signed: DataFrame, cohort_size: int) -> DataFrame:
-    """Per ``site`` and ``named`` signature, the ``layout`` that its pages join and that layout's ``n_cohorts``.
-
-    Pages that are too few to show their template are pooled by their bare tags, since names may differ from page to
-    page. If they are still too few, they join the host's commonest layout and learn what they share with it.
-    """
-    is_sure, layout = F.col("n_stories") >= SURE_PAGES, ["site", "layout"]
-    kinds = signed.groupBy("site", "named", "bare").agg(
-        F.count("*").alias("n_pages"), F.count_distinct("story").alias("n_stories")
+    site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "url", "html")).alias("site")
+    sited = pages.select("page_id", F.col("url").cast("string"), site, text_of("html").cast("binary").alias("html"))
+    schema = StructType([*sited.drop("html").schema, *from_arrow_schema(PARSED)]).toNullable()
+    parsed = materialize(sited.mapInArrow(_parse, schema))
+
+    shapes = materialize(_aligned_shapes(parsed))
+    wrappers = materialize(_wrappers(shapes, _slot_contents(parsed, shapes)))
+    wrapped = lookup(parsed.select("page_id", "url", "batch", "place", *LAYOUT), wrappers, LAYOUT)
+    texts = parsed.where(F.col("blocks").isNotNull()).select(F.col("batch").alias("batch"), "blocks")
+    result = sited.select("page_id", "url", text_of("html").alias("text")).schema.toNullable()
+    return wrapped.groupBy("batch").cogroup(texts.groupBy("batch")).applyInArrow(_cut, result)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
+        *summaries, nodes, texts = zip(*(_summary(html.as_py().decode(errors="replace")) for html in batch["html"]))
+        blocks = [compress(pa.record_batch([nodes, texts], schema=BLOCKS)), *[None] * (len(batch) - 1)]
+        made = pa.record_batch([*summaries, [number] * len(batch), range(len(batch)), blocks], schema=PARSED)
+        carried = batch.drop_columns("html")
+        yield pa.record_batch([*carried.columns, *made.columns], names=[*carried.column_names, *PARSED.names])
+
+
+def _summary(html: str) -> tuple:
+    page = parse_page(html)
+    (shape, nodes), texts = fold(page), [text for _, text in page.blocks]
+    lines, sizes = [(node, fingerprint(text), len(text)) for node, text in zip(nodes, texts)], [0] * len(shape.nodes)
+    for node, _, chars in lines:
+        sizes[node] += chars
+    aside, _ = set_aside(shape, sizes)
+    story = fingerprint(repr([line for node, line, _ in lines if not aside[node]]))
+    described = shape.to_json()
+    return fingerprint(described), described, sizes, story, *(list(zip(*sorted(set(lines)))) or [()] * 3), nodes, texts
+
+
+def _aligned_shapes(parsed: DataFrame) -> DataFrame:
+    """Each distinct shape of a site with its ``slots``. A name that only one page of the site has is ignored."""
+    counted = parsed.groupBy(LAYOUT).agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("shape", "sizes")))
+    shapes = materialize(counted)
+    names = F.array_distinct(F.flatten(F.from_json("shape", "names array<array<string>>")["names"]))
+    uses = shapes.select(*LAYOUT, "n", F.explode(names).alias("name")).groupBy("site", "name")
+    unique = uses.agg(F.sum("n").alias("n"), F.max("shape_id").alias("shape_id")).where("n = 1")
+    shapes = shapes.join(unique.groupBy(LAYOUT).agg(F.collect_list("name").alias("ignored")), LAYOUT, "left")
+    shapes = shapes.withColumn("own", F.struct("shape", "ignored"))
+    seeds = shapes.groupBy("site").agg(F.max_by("own", F.struct("n", "shape_id")).alias("seed"))
+
+    def align(batches: Iterator[pa.StructArray]) -> Iterator[list]:
+        def read(stored: dict) -> Shape:
+            return Shape.from_json(stored["shape"], set(stored["ignored"] or ()))
+
+        for rows in batches:
+            yield [[slots_of(read(row["own"]), read(row["seed"]), row["site"]) for row in rows.to_pylist()]]
+
+    aligned = with_computed(lookup(shapes, seeds, ["site"]), F.struct("own", "seed", "site"), align, SLOTS)
+    return aligned.select(*LAYOUT, "shape", "sizes", "slots")
+
+
+def _slot_contents(parsed: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The fields of a ``Slot`` for each ``slot``, counted over one page per story."""
+    stories = parsed.groupBy("site", "story").agg(F.min(F.struct("shape_id", "node", "line", "chars")).alias("page"))
+    placed = lookup(stories.select("site", "page.*"), shapes.select(*LAYOUT, "slots"), LAYOUT)
+    lines = placed.selectExpr("*", "posexplode(node) AS (i, own)").selectExpr(
+        "slots[own] AS slot", "line[i] AS line", "chars[i] AS chars", "NOT own <=> get(node, i - 1) AS is_first"
     )
-    pooled = materialize(kinds.withColumn("layout", F.when(is_sure, F.col("named")).otherwise(F.col("bare"))))
-    pools = pooled.groupBy(layout).agg(F.sum("n_stories").alias("n_stories"))
-    commonest = pools.groupBy("site").agg(F.max(F.struct("n_stories", "layout"))["layout"].alias("commonest"))
-    placed = pooled.drop("n_stories").join(pools, layout).join(commonest, "site")
-    placed = placed.withColumn("layout", F.when(is_sure, F.col("layout")).otherwise(F.col("commonest")))
-    sizes = placed.groupBy(layout).agg(F.ceil(F.sum("n_pages") / cohort_size).alias("n_cohorts"))
-    return materialize(placed.join(sizes, layout).select(*layout, "named", "n_cohorts"))
-
-
-def _signatures(batches: Iterator[pa.Array]) -> Iterator[list]:
-    for htmls in batches:
-        signatures = [_signature(html.as_buffer().to_pybytes().decode(errors="replace")) for html in htmls]
-        yield [[signature[place] for signature in signatures] for place in range(len(SIGNATURES))]
-
-
-def _signature(html: str) -> list[int]:
-    """Hashes of the paths of the containers that hold a page's text, with and without their names, and of that text."""
-    blocks = _without_furniture(parse_page(html))
-    named = {
-        tuple((outer.tag, *sorted(outer.names)) for outer in element.lineage() if outer.tag not in PROSE)
-        for element in {block.element for block in blocks}
-    }
-    bare = {tuple(step[0] for step in path) for path in named}
-    parts = sorted(named), sorted(bare), [block.text for block in blocks]
-    return [xxhash.xxh64_intdigest(repr(part).encode()) >> 1 for part in parts]
-
-
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by("html")
-    htmls = [zlib.decompress(html.as_buffer()).decode(errors="replace") for html in cohort["html"]]
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(main_texts(htmls), pa.string()))
-
-
-def _without_furniture(page: Page) -> list[Block]:
-    """A mark does not count on what wraps the whole story, like a form around the page, or on an article's heading."""
-    lineages = {element: element.lineage() for element in {block.element for block in page.blocks}}
-    chars, holds_story = Counter(), set()
-    for element, lineage in lineages.items():
-        own_chars = sum(len(block.text) - block.linked_chars for block in element.blocks if element.tag != "h1")
-        for place, ancestor in enumerate(lineage):
-            chars[ancestor] += own_chars
-            if ancestor.tag in ("h1", "main"):
-                holds_story.update(lineage[place:])
-
-    def is_furniture(lineage: list[Element]) -> bool:
-        heads_article = lineage[0].tag in HEADINGS and any(element.is_article for element in lineage)
-        return any(
-            element.furniture
-            and not (element in holds_story and 2 * chars[element] > chars[page.root])
-            and not (heads_article and (element.tag == "header" or "header" in element.names))
-            for element in lineage
-        )
-
-    kept = {element for element, lineage in lineages.items() if not is_furniture(lineage)}
-    if not any(element.tag == "p" for element in kept):
-        holds_story.update(element for element in chars if element.names & STORY_WORDS)
-        kept = {element for element, lineage in lineages.items() if not is_furniture(lineage)}
-    return [block for block in page.blocks if block.element in kept]
-
-
-def _marked_article(blocks: list[Block], varying: list[Block]) -> list[Block] | None:
-    """The varying blocks of the element that the page itself calls its article, unless that is a mere teaser."""
-    chars, headlined = Counter(), set()
-    for block in varying:
-        articles = [element for element in block.element.lineage() if element.is_article]
-        chars.update(dict.fromkeys(articles, len(block.text)))
-        if block.element.tag == "h1":
-            headlined.update(articles)
-
-    half = sum(len(block.text) for block in varying) / 2
-    credible = [element for element in chars if element in headlined or chars[element] > half]
-    if not credible:
-        return None
-    article = max(credible, key=lambda element: (element.tag == "article", element in headlined, chars[element]))
-
-    def belongs(block: Block) -> bool:
-        return article in block.element.lineage() or block.element.tag == "h1" and article not in headlined
-
-    # If nothing but the headline is left, every page tells this same story.
-    content = list(filter(belongs, varying))
-    return content if any(block.element.tag != "h1" for block in content) else list(filter(belongs, blocks))
+    counted = lines.groupBy("slot", "line").agg(
+        F.count("*").alias("n_lines"), F.count_if("is_first").alias("n_pages"), F.sum("chars").alias("chars")
+    )
+    # Lines that occur once matter only by their sums.
+    sums = [F.sum(name).alias(name) for name in ("n_pages", "n_lines", "chars")]
+    repeated = F.when(F.col("n_lines") > 1, F.col("line")).alias("line")
+    counted = materialize(counted.groupBy("slot", repeated).agg(*sums))
+
+    totals = counted.groupBy("slot").agg(*sums)
+    lines = counted.dropna().select("slot", F.struct("line", "n_lines", "chars").alias("own"))
+    common = lookup(lines, totals, ["slot"]).where(F.col("own.n_lines") >= CONSTANT_SHARE * F.col("n_pages"))
+    return totals.join(common.groupBy("slot").agg(F.collect_list("own").alias("common")), "slot", "left")
+
+
+def _wrappers(shapes: DataFrame, slots: DataFrame) -> DataFrame:
+    def induce(row: dict) -> dict[int, list[int]]:
+        # A node that only copies of other pages fill has no counts, and is judged by its own size.
+        held = [Slot(int(size > 0), int(size > 0), size) for size in row["sizes"]]
+        for node, *counts, common in map(dict.values, row["held"] or ()):
+            held[node] = Slot(*counts, [Line(*line.values()) for line in common or ()])
+        return content_of(Shape.from_json(row["shape"]), held)
+
+    def compute(batches: Iterator[pa.StructArray]) -> Iterator[list]:
+        for rows in batches:
+            wrappers = list(map(induce, rows.to_pylist()))
+            yield [list(map(list, wrappers)), [list(wrapper.values()) for wrapper in wrappers]]
+
+    nodes = lookup(shapes.select(*LAYOUT, F.posexplode("slots").alias("node", "slot")), slots, ["slot"])
+    held = nodes.groupBy(LAYOUT).agg(F.collect_list(F.struct("node", *Slot._fields)).alias("held"))
+    induced = with_computed(shapes.join(held, LAYOUT, "left"), F.struct("shape", "sizes", "held"), compute, WRAPPER)
+    return induced.select(*LAYOUT, *WRAPPER.names)
+
+
+def _cut(pages: pa.Table, texts: pa.Table) -> pa.Table:
+    def main_text(nodes: list[int], blocks: list[str], content: list[int], templates: list[list[int]]) -> str:
+        constant = dict(zip(content, map(set, templates)))
+        placed = ((node, text) for node, text in zip(nodes, blocks) if node in constant)
+        return " ".join(text for node, text in placed if fingerprint(text) not in constant[node])
+
+    blocks = decompress(texts["blocks"][0].as_py(), BLOCKS).take(pages["place"].to_numpy())
+    columns = (column.to_pylist() for column in (*blocks.columns, pages["content"], pages["templates"]))
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(map(main_text, *columns), pa.string()))

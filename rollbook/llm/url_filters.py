@@ -1,7 +1,8 @@
 """Allow or block URLs by rules, and extend each block to the aliases of what it blocks.
 
 Two URLs are aliases if a chain of redirects and canonical links joins them, in either direction. The scheme, the
-case of the host and the fragment make no difference to what a link points at.
+case of the host and the fragment make no difference to what a link points at, and a link to a host's front page
+names it both with the slash and without.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import text_of
+from rollbook.llm.corpus import lower_ascii, text_of
 from rollbook.llm.dom import TolerantParser
 from rollbook.llm.tasks import with_computed
 from rollbook.operators.components import smallest_connected
@@ -25,7 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 RULES = "action string, host string, path string"
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+FRONT_PAGE = r"^([^/?]*)/?(?=\?|\z)"
 REFRESH_TARGET = r"""(?is)\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)"""
 
 
@@ -39,10 +40,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
 
     Every row gives one row. A URL that is null or lacks ``://`` has an empty host and path and is allowed. Rules
     without a host or a known action and links without a host at both ends are ignored; a null path fits all paths.
+    Other columns pass through, but one with the name of a result is replaced. An empty table gives no rows.
     """
     rules = _usable(rules)
     ends = links.select(_address(text_of("source")).alias("node"), _address(text_of("target")).alias("neighbour"))
-    roots = smallest_connected(ends.dropna(), scope=[])
+    ends = materialize(ends.dropna())
+    named = ends.select(F.explode(F.array("node", "neighbour")).alias("address"))
+    front_pages = named.where(F.col("address").rlike(FRONT_PAGE))
+    both_forms = front_pages.select(*(F.regexp_replace("address", FRONT_PAGE, form) for form in ("$1", "$1/")))
+    roots = smallest_connected(ends.union(both_forms), scope=[])
     members = materialize(roots.union(roots.select("root", "root").distinct()).toDF("address", "root"))
 
     addresses = pages.select(_address(text_of("url")).alias("address")).union(members.select("address"))
@@ -110,12 +116,8 @@ def _targets(url: str, html: str) -> list[str]:
     return resolved
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, UPPER_CASE, UPPER_CASE.lower())
-
-
 def _host(url: Column) -> Column:
-    return _lower_ascii(F.regexp_extract(url, URL_PARTS, 1))
+    return lower_ascii(F.regexp_extract(url, URL_PARTS, 1))
 
 
 def _address(url: Column) -> Column:
@@ -125,7 +127,7 @@ def _address(url: Column) -> Column:
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    typed = rules.select("action", _lower_ascii(text_of("host")).alias("domain"), text_of("path").alias("prefix"))
+    typed = rules.select("action", lower_ascii(text_of("host")).alias("domain"), text_of("path").alias("prefix"))
     return materialize(typed.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("domain") != "")).distinct())
 
 

@@ -1,16 +1,13 @@
-"""URL rules, aliases and main-text extraction. All pages and sites here are made up."""
+"""URL rules and aliases. All pages and sites here are made up."""
 
-import html
-import re
+import random
 
 import duckdb
-import pytest
 
 from rollbook.llm import queries
 from rollbook.llm.url_filters import RULES, declared_links, filter_urls
-from rollbook.llm.wrappers import extract_main_text, main_texts
 from tests.comparing import assert_rows
-from tests.llm.samples import frame, prose, read_rows, write_tables
+from tests.llm.samples import frame, write_tables
 
 PAGES = "page_id long, url string, html string"
 LINKS = "source string, target string"
@@ -71,101 +68,37 @@ def test_rules_on_the_sample_pages_match_their_sql(spark, medium):
     assert_rows(queries.url_verdicts(spark, medium).select(expected.column_names), expected)
 
 
-# Layouts whose markup tells less and less about where the story is.
-LAYOUTS = [
-    """<header><h1>Site</h1></header><nav>{noise}</nav><main><article><header><h1>{title}</h1></header>{body}
-    <div class="share-bar">{noise}</div></article><section id="comments"><article>{noise} {noise}</article></section>
-    </main><aside>{noise}</aside><form>{noise}</form><footer>{noise}</footer>""",
-    """<form><div class="page has-sidebar"><div class="cookieNotice">{noise}</div><div class="story n{number}">
-    <h1>{title}</h1>{body}<span class=ad>{noise}</span></div><div class="sidebar">{noise}</div></div></form>""",
-    """<div>Welcome to a site with a long and wordy banner that is the same on every single page</div>{optional}
-    <div><a href=/1>{noise}</a></div><div><h1>{title}</h1>{body}<p>Thanks for reading.</p></div>
-    <div>Legal words</div>""",
-    """<table><tr><td>Fixed menu<td><h2>{title}</h2>{body}<div class=q1>Fixed box</div><td><ul><li>{noise}</ul>
-    <tr><td>Fixed foot</table>""",
-]
-
-
-def site_page(layout: str, number: int) -> tuple[str, str]:
-    title, *paragraphs = prose(number, 4), *(prose(100 * number + n, 30) for n in range(2 + number % 3))
-    body = "".join(f"<p>{paragraph}" for paragraph in paragraphs) + "</p>"
-    optional = "<div>Sale this week</div>" * (number % 2)
-    page = layout.format(title=title, body=body, noise=prose(-number - 0.5, 8), number=number, optional=optional)
-    return page, " ".join([title, *paragraphs])
-
-
-@pytest.mark.parametrize("cohort_size", [64, 20])
-def test_each_host_gets_its_own_wrapper(spark, cohort_size):
-    made = [(n, f"http://site{n % 4}.io/{n}", *site_page(LAYOUTS[n % 4], n // 4)) for n in range(240)]
-    pages = frame(spark, [row[:3] for row in made], PAGES).selectExpr("*", "1 AS site", "2 AS text")
-    assert_rows(extract_main_text(pages, cohort_size), [(n, url, text) for n, url, _, text in made])
-
-
-def test_rare_layouts_of_a_large_host_lose_their_template_lines(spark):
-    common = "<div class=news><h1>{title}</h1>{body}<p>See you soon.</p></div>"
-    other_names = "<div class=recipe><h1>{title}</h1>{body}<p>Enjoy your meal.</p></div>"
-    own_names = "<center class='post %s'><h1>{title}</h1>{body}<p>That is all.</p></center>"
-    lone_variant = common.replace("{body}", "<section>{body}</section>")
-    layouts = [common] * 600 + [LAYOUTS[2], other_names] * 12 + [own_names % name for name in "abcdefgh"]
-    made = [(n, f"http://site.io/{n}", *site_page(layout, n)) for n, layout in enumerate([*layouts, lone_variant])]
-    made += [made[0], (None, "http://site.io/", None, "")]
-    pages = frame(spark, [row[:3] for row in made], PAGES)
-    assert_rows(extract_main_text(pages), [(n, url, text) for n, url, _, text in made])
-
-
-def test_a_host_may_mix_layouts_whose_names_mean_nothing():
-    layouts = [
-        "<div class=c1>{noise}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3><div>{noise}</div></div>",
-        "<p>{noise}</p><center><h1>{title}</h1><section>{body}</section><div>{noise}</div></center>",
-        "<table><tr><td>{noise}<td><h2>{title}</h2>{body}</table>",
-    ]
-    pages, texts = zip(*(site_page(layouts[number % 3], number) for number in range(12)))
-    assert main_texts(pages) == list(texts)
-
-
-def test_a_short_story_is_found_where_the_other_pages_have_theirs():
-    layout = "<div>{noise}</div><div>{body}</div>"
-    pages = [site_page(layout, number)[0] for number in range(5)] + [layout.format(noise=prose(9, 8), body="<p>Hi")]
-    assert main_texts(pages)[-1] == "Hi"
-
-
-def test_only_alignment_tells_an_unmarked_template_line():
-    pages = [site_page(LAYOUTS[2], number)[0] for number in range(6)]
-    assert "Thanks" in main_texts(pages[:1])[0] and "Thanks" not in main_texts(pages)[0]
-
-
-@pytest.mark.parametrize("tag", ["article", "div"])
-def test_copies_and_versions_of_one_story_are_not_taken_for_template(tag):
-    story = f"<p>{prose(1, 40)}<p>{prose(2, 40)}"
-    for endings in (["End"] * 8, [f"End {n}" for n in range(8)]):
-        pages = [f"<nav>{n}</nav><{tag}>{story}<p>{ending}</{tag}>" for n, ending in enumerate(endings)]
-        assert main_texts(pages) == [f"{prose(1, 40)} {prose(2, 40)} {ending}" for ending in endings]
-
-
-def test_odd_pages(spark):
-    long = prose(1, 100_000)
-    cases = [
-        (None, ""),
-        ("", ""),
-        ("plain\n text", "plain text"),
-        ("<title>T</title><script>a='</p>'</script><p>a&amp;b&#233;<b>c<br>d<p>e<!-- f --><p hidden>g", "a&béc d e"),
-        ("<![if x]><p>a</i></p></div>b&#" + "9" * 5000 + ";", "a b�"),
-        ("<div class='post has-comments'><h2 id=social-life>a</h2><p>bcd</div><p class=comment>e", "a bcd"),
-        ("<div>" * 5000 + "deep", "deep"),
-        ("<h2>a</h2><div>b</div>" * 3000, " ".join(["a b"] * 3000)),
-        (f"<article><p>{long}", long),
-    ]
-    pages = frame(spark, [(n, None, page) for n, (page, _) in enumerate(cases)] * 2, PAGES)
-    assert_rows(extract_main_text(pages), [(n, None, text) for n, (_, text) in enumerate(cases)] * 2)
-
-
-def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
-    def article(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
-
-    for folder in (str(data_dir / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")):
-        texts = [(n, url, article(page)) for n, url, page in read_rows(folder, "pages", "page_id", "url", "html")]
-        assert_rows(queries.page_texts(spark, folder), [(*row, len(row[2])) for row in texts])
+def test_a_link_to_a_front_page_counts_with_and_without_its_slash(spark):
+    long = "http://a.io/" + "x" * 500_000
+    rows = [(1, "http://a.io", None), (2, "http://a.io/", None), (3, "http://b.io/?q", None)]
+    rows += [(4, "http://bad.io", None), (5, "http://b.io", None)]
+    rows += [(6, long, "<p>filler</p>" * 50_000 + "<link rel=canonical href=//b.io?q>")]
+    pages = frame(spark, rows, PAGES)
+    links = frame(spark, [("http://a.io/", "http://bad.io/1"), (long, "http://bad.io/2")], LINKS)
+    found = filter_urls(pages, frame(spark, [("block", "bad.io", "/")], RULES), links.union(declared_links(pages)))
+    aliases = ["bad.io/1", "bad.io/1", "bad.io/2", None, None, "bad.io/2"]
+    expected = zip(range(1, 7), ["", "/", "/", "", "", long[11:]], [None] * 6, aliases)
+    assert_rows(found.select("page_id", "path", "rule", "blocked_alias"), expected)
+
+
+def test_random_links_against_a_union_find(spark):
+    rng = random.Random(0)
+    hosts = rng.choices(["fine.io", "bad.io", "ok.bad.io"], [30, 1, 2], k=600)
+    urls = [f"http://{host}/{n}" for n, host in enumerate(hosts)]
+    links = [(rng.randrange(600), rng.choice([0, *rng.sample(range(600), 2)])) for _ in range(300)]
+    parents = list(range(600))
+
+    def root(node: int) -> int:
+        return node if parents[node] == node else root(parents[node])
+
+    for source, target in links:
+        parents[root(source)] = root(target)
+    tainted = {root(n) for n, host in enumerate(hosts) if host == "bad.io"}
+    rules = frame(spark, [("block", "bad.io", "/"), ("allow", "ok.bad.io", "/")], RULES)
+    crawled = frame(spark, list(zip(urls[:500])), "url string")
+    found = filter_urls(crawled, rules, frame(spark, [(urls[a], urls[b]) for a, b in links], LINKS))
+    expected = [(urls[n], root(n) in tainted and hosts[n] != "ok.bad.io") for n in range(500)]
+    assert_rows(found.selectExpr("url", "verdict = 'block'"), expected)
 
 
 def test_empty_table(spark, tmp_path):

@@ -4,22 +4,28 @@ Each language has a tree of byte contexts, counted over all its labelled texts.
 context that the tree has. If it never followed that context, an escape is coded and the next shorter context
 tries, without the bytes already ruled out. Escapes follow Moffat's method C (1990). The counts stay frozen
 while a text is scored, so its code length is exact and does not depend on any other text.
+
+The trees grow with the variety of the corpus, so they stay in a table. Only their commonest contexts are broadcast,
+within a set size, and tasks code each text with those. What a rarer context would change about a byte's cost depends
+on that context and its parent alone. So these corrections are stored, joined to the texts that need them and added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import from_binary, run_offsets
-from rollbook.llm.corpus import keeping_columns, text_of
-from rollbook.llm.tasks import with_computed
+from rollbook.llm.arrays import from_binary, offsets_of, run_offsets
+from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS, text_of
+from rollbook.llm.tasks import unused_name, with_computed
+from rollbook.operators.joins import broadcast_if_few
 from rollbook.session import materialize
 
 UNDETERMINED = "und"
@@ -30,14 +36,34 @@ BYTES_PER_STEP = 1_500_000
 # UTF-8 never holds this byte, so it can stand for what precedes a text.
 BEFORE_TEXT = 0xFF
 
-PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
+# The counts that are broadcast take at most this many bytes, or those of the roots if that is more.
+BROADCAST_BYTES = 20 * 2**20
+EVENT_BYTES = 18
+ROOT = 1
+
+# Corrections are multiples of this, so that their sum does not depend on the order in which tasks add them.
+BIT_STEP = 2.0**-30
+
+VERDICT = ("lang_pred", "score", "bits_per_byte")
+CODINGS = pa.schema(
+    {
+        "bits": pa.list_(pa.float64()),
+        "has_letter": pa.bool_(),
+        "event": pa.list_(pa.int64()),  # those in contexts that were not broadcast
+        "repeats": pa.list_(pa.int32()),
+    }
+)
 
 
 class LanguageModels(NamedTuple):
-    """Per language, the sorted events and their counts. An event is a 1, a context's bytes and the next byte."""
+    """Per language, the sorted events of the common contexts and their counts, and a table of any ``rare`` ones.
+
+    An event is a 1, a context's bytes and the next byte.
+    """
 
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    rare: DataFrame | None
 
 
 class ContextTree:
@@ -74,96 +100,185 @@ class ContextTree:
         return bits
 
 
-def train_language_models(labelled: DataFrame, order: int = 4, max_contexts: int | None = None) -> LanguageModels:
+def train_language_models(labelled: DataFrame, order: int = 4, max_bytes: int = BROADCAST_BYTES) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``. Repeated rows count again.
 
-    Every context is kept, so the trees grow with the variety of the texts, and each task that scores holds them all.
-    A caller that wants smaller trees can ask for the ``max_contexts`` that are commonest within their language.
+    Every context is kept. ``max_bytes`` bounds what reaches the driver and the tasks, and changes no result.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
+    nodes = materialize(_context_counts(labelled, order))
+    names = sorted(row.lang for row in nodes.where(F.col("context") == ROOT).select("lang").take(MAX_LANGUAGES + 1))
+    if len(names) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    if not names:
+        return LanguageModels(order, {}, None)
+    nodes = nodes.withColumn("lang", (F.array_position(F.lit(names), F.col("lang")) - 1).cast("short"))
+
+    tiers, sizes = zip(*sorted(nodes.groupBy("tier").agg(F.sum(F.size("counts"))).collect(), reverse=True))
+    n_fitting = max(np.searchsorted(np.cumsum(sizes) * EVENT_BYTES, max_bytes, "right"), 1)
+    is_common = F.col("tier") >= tiers[n_fitting - 1]
+    common = nodes.where(is_common).select("lang", "context", F.explode("counts").alias("byte", "n"))
+    common = common.select("lang", (256 * F.col("context") + F.col("byte")).alias("event"), "n").toArrow()
+
+    counts = {}
+    for number, name in enumerate(names):
+        own = common.filter(pc.field("lang") == number).sort_by("event")
+        counts[name] = own["event"].to_numpy(), own["n"].to_numpy()
+    rare = materialize(_corrections(nodes.where(~is_common), nodes)) if n_fitting < len(tiers) else None
+    return LanguageModels(order, counts, rare)
+
+
+def _context_counts(labelled: DataFrame, order: int) -> DataFrame:
+    """A row per ``lang`` and ``context`` with the ``counts`` of the next bytes, their ``total`` and a ``tier``.
+
+    The tier rises with the context's count in all languages together, so a parent's is never below its child's.
+    """
     texts = labelled.select(F.col("lang").cast("string").alias("lang"), text_of().cast("binary").alias("text"))
     counted = texts.where("lang IS NOT NULL").mapInArrow(
         lambda batches: _count_grams(batches, order), "lang string, gram long, n long"
     )
-    grams = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    sizes = grams.groupBy("lang").agg(F.sum("n").alias("n_bytes"))
-    max_languages = MAX_LANGUAGES if max_contexts is None else min(MAX_LANGUAGES, max_contexts)
-    if sizes.count() > max_languages:
-        raise ValueError(f"there are more than {max_languages} languages")
-
+    grams = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     levels = [F.col("gram") % 256 ** (length + 1) + 256 ** (length + 1) for length in range(order + 1)]
     events = grams.select("lang", F.explode(F.array(levels)).alias("event"), "n")
-    events = events.groupBy("lang", "event").agg(F.sum("n").alias("n"))
-    kept = (events if max_contexts is None else _in_commonest_contexts(events, sizes, max_contexts)).toArrow()
+    events = events.groupBy("lang", "event").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("event", 8))
+    counts = F.map_from_entries(F.collect_list(F.struct(_byte_of("event"), "n"))).alias("counts")
+    nodes = events.repartition("context").groupBy("context", "lang").agg(F.sum("n").alias("total"), counts)
+    pooled = F.sum("total").over(Window.partitionBy("context"))
+    return nodes.withColumn("tier", F.floor(8 * F.log2(pooled)) + (F.col("context") == ROOT).cast("int"))
 
-    counts = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == language).select(["event", "n"]).sort_by("event")
-        counts[language] = own["event"].to_numpy(), own["n"].to_numpy()
-    return LanguageModels(order, counts)
 
+def _corrections(rare: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The bits that a context adds to its parent's cost of a byte: by byte ``if_seen`` there, and ``if_new``."""
+    step = F.greatest(*(F.when(F.col("context") >= 256 ** (n + 1), 256**n) for n in range(MAX_ORDER)))
+    parents = nodes.selectExpr("lang", "context AS parent", "total + size(counts) AS whole", "counts AS inherited")
+    linked = rare.withColumn("parent", F.col("context") % step + step).join(parents.hint("merge"), ["lang", "parent"])
 
-def _in_commonest_contexts(events: DataFrame, sizes: DataFrame, max_contexts: int) -> DataFrame:
-    nodes = events.groupBy("lang", F.shiftright("event", 8).alias("context")).agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("event", "n")).alias("events")
-    )
-    # A parent is at least as common as its child and has a smaller number, so it is never left out before it.
-    ranked = nodes.join(F.broadcast(sizes), "lang").orderBy(-F.col("total") / F.col("n_bytes"), "context", "lang")
-    return ranked.limit(max_contexts).select("lang", F.inline("events"))
+    def bits(ratio: Column) -> Column:
+        return F.rint(F.log2((F.col("total") + F.size("counts")) / F.col("whole") * ratio) / BIT_STEP) * BIT_STEP
 
+    ruled_out = F.aggregate(F.map_keys("counts"), F.lit(0).cast("long"), lambda n, byte: n + F.col("inherited")[byte])
+    if_seen = F.transform_values("counts", lambda byte, n: bits(F.col("inherited")[byte] / n)).alias("if_seen")
+    if_new = bits((F.col("whole") - ruled_out) / F.size("counts")).alias("if_new")
+    return linked.select("context", "lang", if_seen, if_new)
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, its posterior ``score`` among equally likely languages and its ``bits_per_byte``.
 
-    Only the whole ``text`` is looked at, and ties go to the first language in alphabetical order. A text that is
-    null or has no letter is ``und`` with a score of 0 and no bits, as is every text if no language was learned.
-    """
+def code_lengths(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Per distinct text its ``digest``, its ``n_bytes``, its ``bits`` by language and whether it ``has_letter``."""
     order, counts = models.order, docs.sparkSession.sparkContext.broadcast(models.counts)
+    is_whole, step = models.rare is None, BYTES_PER_STEP
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
-        names = np.array(list(counts.value), object)
         trees = [ContextTree(*own, order) for own in counts.value.values()]
+        common = None if is_whole else np.unique(np.concatenate([tree.contexts for tree in trees]))
         for texts in batches:
-            if not trees:
-                yield [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)]
-                continue
-            bits, n_bytes = text_code_lengths(texts, trees, order), pc.binary_length(texts).to_numpy()
-            least = bits.min(axis=1)
-            no_letter = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            yield [
-                np.where(no_letter, UNDETERMINED, names[bits.argmin(axis=1)]),
-                np.where(no_letter, 0, 1 / np.exp2(least[:, None] - bits).sum(axis=1)),
-                pa.array(least / np.maximum(n_bytes, 1), mask=no_letter),
-            ]
+            bits, *left_over = _code_texts(texts, trees, order, common, step)
+            yield [list(bits), pc.match_substring_regex(texts, r"\pL"), *left_over]
+
+    texts = docs.select(text_of().alias("text"), _digest().alias("digest"), F.octet_length(text_of()).alias("n_bytes"))
+    coded = with_computed(texts, F.col("text"), compute, CODINGS).drop("text").dropDuplicates(["digest"])
+    if is_whole:
+        return coded.drop("event", "repeats")
 
-    return with_computed(docs, text_of(), compute, PREDICTIONS)
+    # A short number stands for the digest in the join, which has many rows per text.
+    coded = materialize(coded.withColumn("number", F.monotonically_increasing_id()))
+    events = coded.select("number", F.inline(F.arrays_zip("event", "repeats")))
+    events = events.select("number", F.shiftright("event", 8).alias("context"), _byte_of("event"), "repeats")
+    change = F.col("repeats") * F.coalesce(F.try_element_at("if_seen", F.col("byte")), "if_new")
+    sums = events.join(models.rare.hint("merge"), "context").groupBy("number", "lang").agg(F.sum(change).alias("sum"))
+    changes = sums.groupBy("number").agg(F.map_from_entries(F.collect_list(F.struct("lang", "sum"))).alias("changes"))
+    corrected = "transform(bits, (own, lang) -> own + coalesce(try_element_at(changes, smallint(lang)), 0)) AS bits"
+    return coded.join(changes.hint("merge"), "number", "left").selectExpr("digest", "n_bytes", corrected, "has_letter")
+
+
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add ``lang_pred``, its posterior ``score`` among equally likely languages and its ``bits_per_byte``.
+
+    Only the whole ``text`` is looked at, and ties go to the first language in alphabetical order. A text that is
+    null or has no letter is ``und`` with a score of 0 and no bits, as is every text if no language was learned.
+    Every row gives one row, so an empty table none. Columns with the names of the results are replaced.
+    """
+    key, verdict = unused_name(), unused_name()
+    verdicts = materialize(_verdicts(docs, models).select("digest", F.struct(*VERDICT)).toDF(key, verdict))
+    judged = docs.withColumn(key, _digest()).join(broadcast_if_few(verdicts, MAX_BROADCAST_VERDICTS), key)
+    return judged.withColumns({name: F.col(verdict)[name] for name in VERDICT}).drop(key, verdict)
 
 
 def keep_identified(
-    docs: DataFrame, models: LanguageModels, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame, models: LanguageModels | None = None, min_score: float = 0.5, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
-    """The documents, unchanged, without those that are ``und``, doubtful, or that no model can compress."""
-    accepted = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
-    return keeping_columns(docs, lambda rows: identify_languages(rows, models).where(accepted))
+    """The documents, unchanged, without those that have no letter, are doubtful, or that no model can compress.
 
+    Without ``models``, the texts are split in two by their hash, and each half is judged by what the other's ``lang``
+    teaches. So no text, nor a copy of it, is judged by a model that has learned it. Where nothing has been learned,
+    any text with a letter stays. Texts are shuffled only if too many are rejected for a broadcast.
+    """
+    if models is None:
+        halves = [docs.where(F.pmod(F.xxhash64(text_of()), 2) == half) for half in (0, 1)]
+        judged = [_verdicts(own, train_language_models(other)) for own, other in (halves, halves[::-1])]
+    else:
+        judged = [_verdicts(docs, models)]
+    fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    accepted = F.col("has_letter") & (F.col("bits_per_byte").isNull() | fits)
+    key = unused_name()
+    rejected = materialize(reduce(DataFrame.union, judged).where(~accepted).select(F.col("digest").alias(key)))
+    return docs.withColumn(key, _digest()).join(broadcast_if_few(rejected), key, "left_anti").drop(key)
+
+
+def _verdicts(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    coded = code_lengths(docs, models).withColumn("least", F.when(F.col("has_letter"), F.array_min("bits")))
+    best = F.get(F.lit(list(models.counts)).cast("array<string>"), F.array_position("bits", F.col("least")) - 1)
+    odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, F.col("least") - bits))
+    return coded.select(
+        "digest",
+        "has_letter",
+        F.coalesce(best, F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(F.try_divide(F.lit(1), odds), F.lit(0.0)).alias("score"),
+        F.try_divide("least", "n_bytes").alias("bits_per_byte"),
+    )
 
-def text_code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> np.ndarray:
-    """The bits that each text (row) costs under each tree (column). Equal grams are coded once."""
+
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2(text_of(), 256), 1, 32))
+
+
+def _byte_of(event: str) -> Column:
+    return (F.col(event) % 256).cast("short").alias("byte")
+
+
+def _code_texts(texts: pa.Array, trees: list[ContextTree], order: int, common: np.ndarray | None, step: int) -> list:
+    """The bits of each text (row) under each tree, and its events outside the ``common`` contexts with their repeats.
+
+    Equal grams are coded once.
+    """
     data, offsets = from_binary(texts)
-    bits = np.zeros((len(texts), len(trees)))
-    for first, grams in _grams(data, offsets, order):
+    bits, left_over = np.zeros((len(texts), len(trees))), [np.zeros((3, 0), np.int64)]
+    for first, grams in _grams(data, offsets, order, step):
         edges = np.clip(offsets - first, 0, len(grams))
         present = np.flatnonzero(np.diff(edges))
-        bits[present] += _stretch_lengths(grams, edges[present], trees)
-    return bits
-
-
-def _stretch_lengths(grams: np.ndarray, starts: np.ndarray, trees: list[ContextTree]) -> np.ndarray:
-    coded = pa.array(grams).dictionary_encode()
-    distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
-    costs = (pa.array(tree.code_lengths(distinct)[ranks]) for tree in trees)
-    return np.column_stack([np.add.reduceat(own.take(coded.indices).to_numpy(), starts) for own in costs])
+        coded = pa.array(grams).dictionary_encode()
+        distinct, ranks = np.unique(coded.dictionary, return_inverse=True)
+        for column, tree in enumerate(trees):
+            costs = pa.array(tree.code_lengths(distinct)[ranks]).take(coded.indices).to_numpy()
+            bits[present, column] += np.add.reduceat(costs, edges[present])
+        if common is not None:
+            is_rare = ~_find(common, _event(distinct, order) >> 8)[1]
+            places = np.flatnonzero(is_rare[ranks][coded.indices.to_numpy()])
+            rows = np.searchsorted(edges, places, "right") - 1
+            pairs, repeats = np.unique(rows * len(distinct) + ranks[coded.indices.take(places)], return_counts=True)
+            left_over += _rare_events(pairs // len(distinct), distinct[pairs % len(distinct)], repeats, order, common)
+
+    rows, events, repeats = np.concatenate(left_over, axis=1)
+    by_text, edges = np.argsort(rows, kind="stable"), offsets_of(np.bincount(rows, minlength=len(texts)))
+    return [bits, *(pa.ListArray.from_arrays(edges, values[by_text]) for values in (events, np.int32(repeats)))]
+
+
+def _rare_events(
+    rows: np.ndarray, grams: np.ndarray, repeats: np.ndarray, order: int, common: np.ndarray
+) -> Iterator[np.ndarray]:
+    for length in range(order, 0, -1):
+        events = _event(grams, length)
+        yield np.stack([rows, events, repeats])[:, ~_find(common, events >> 8)[1]]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -174,12 +289,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(language, len(values)), "gram": values, "n": counts})
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+def _grams(
+    data: np.ndarray, offsets: np.ndarray, order: int, step: int = BYTES_PER_STEP
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each byte with the ``order`` bytes before it in its text as one number, in steps, with each step's offset."""
     padded = np.concatenate([np.zeros(7, np.uint8), data])
     last_eight = np.ndarray(len(data), ">i8", padded, strides=1)
-    for first in range(0, len(data), BYTES_PER_STEP):
-        grams = last_eight[first : first + BYTES_PER_STEP] & (256 ** (order + 1) - 1)
+    for first in range(0, len(data), step):
+        grams = last_eight[first : first + step] & (256 ** (order + 1) - 1)
         for place in range(order):
             early = offsets[:-1][np.diff(offsets) > place] + place - first
             unwritten = int.from_bytes(bytes([BEFORE_TEXT] * (order - place)), "big") << 8 * (place + 1)

@@ -55,6 +55,11 @@ def one_task_per_part(rows: DataFrame, n_parts: int) -> GroupedData:
     return rows.repartitionById(min(n_parts, MAX_TASKS), "part").groupBy("part")
 
 
+def unused_name() -> str:
+    """A name for a passing column that cannot clash with any of a caller's."""
+    return f"column_{uuid.uuid4().hex}"
+
+
 def with_computed(
     rows: DataFrame,
     argument: Column,
@@ -72,6 +77,6 @@ def with_computed(
             yield pa.record_batch(columns, schema=fields).to_struct_array()
 
     function = F.arrow_udf(run, from_arrow_schema(fields)).asNondeterministic()
-    result = f"computed_{uuid.uuid4().hex}"
+    result = unused_name()
     computed = rows.withColumn(result, function(argument))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

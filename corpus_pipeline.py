@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import read_table
-from rollbook.llm.language import keep_identified, train_language_models
+from rollbook.llm.language import keep_identified
 from rollbook.llm.mixing import draw_mixture
 from rollbook.llm.queries import multilingual_tokenizer, quality_mixture
 from rollbook.llm.repeats.suffix_tree import without_repeated_words
@@ -26,9 +26,10 @@ from rollbook.session import shared_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or fit none of the languages in the column ``lang``.
 
-    A row without a ``lang`` teaches nothing but is judged like any other. Repeated rows stay or go together.
+    Each half of the texts is judged by models of the other half, and stays if that has no labelled text. A row without
+    a ``lang`` teaches nothing but is judged like any other. Repeated rows stay or go together.
     """
-    return keep_identified(docs, train_language_models(docs))
+    return keep_identified(docs)
 
 
 @corpus_job

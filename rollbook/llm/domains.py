@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import text_of, words_of
+from rollbook.operators.joins import lookup
 from rollbook.session import materialize
 
 MAX_DOMAINS = 64
 
+# Weights up to this size are broadcast. Larger ones meet the documents' features in a shuffle.
+MAX_BROADCAST_BYTES = 48 * 2**20
+ROW_BYTES = 64
+
 # Each domain is taken to have this many more examples, which are like those of all domains together.
 SMOOTHING = 2.0
 
@@ -45,12 +50,11 @@ class DomainModel(NamedTuple):
     weights: DataFrame
 
 
-def train_domain_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_features: int = 4096
-) -> DomainModel:
+def train_domain_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DomainModel:
     """Learn from a sample of at most ``max_labelled`` of the documents that ``labels`` (doc_id, domain) names.
 
     Labels with a null or without a document are passed over. A document with two domains is an example of each.
+    Every telling feature is kept, however many there are.
     """
     named = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
     chosen = named.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "domain")
@@ -62,17 +66,19 @@ def train_domain_model(
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"there are more than {MAX_DOMAINS} domains")
     domains, n_examples = map(list, zip(*sizes or [(UNLABELLED, 1)]))
-    chances = materialize(_telling_features(counts, domains, n_examples).limit(max_features))
+    chances = materialize(_telling_features(counts, domains, n_examples))
 
-    absent = chances.agg(*(F.sum(F.log1p(-F.col("chances")[place])) for place in range(len(domains)))).first()
+    all_absent = (F.sum(F.log1p(-F.col("chances")[place])) for place in range(len(domains)))
+    n_bytes, *absent = chances.agg(F.sum(F.octet_length("feature") + 8 * len(domains) + ROW_BYTES), *all_absent).first()
     unmarked = [max(math.exp(log_chance or 0.0), MIN_UNMARKED) for log_chance in absent]
     biases = [math.log(chance * size / sum(n_examples)) for size, chance in zip(n_examples, unmarked)]
     log_odds = F.transform("chances", lambda chance: F.log(chance / (1 - chance))).alias("log_odds")
-    return DomainModel(domains, biases, materialize(chances.select("feature", log_odds)))
+    weights = chances.select("feature", log_odds)
+    return DomainModel(domains, biases, weights.hint("broadcast" if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "merge"))
 
 
 def _telling_features(counts: DataFrame, domains: list[str], n_examples: list[int]) -> DataFrame:
-    """Each feature's ``chances`` to occur in a document of each domain, those that differ most first."""
+    """Each feature's ``chances`` to occur in a document of each domain."""
     seen = F.array([F.sum(F.when(F.col("domain") == domain, F.col("n")).otherwise(0)) for domain in domains])
     spread = counts.groupBy("feature").agg(seen.alias("seen"), F.sum("n").alias("n"))
     usual = F.col("n") / (sum(n_examples) + 1)
@@ -86,7 +92,7 @@ def _telling_features(counts: DataFrame, domains: list[str], n_examples: list[in
         evidence += 2 * (own * F.log(chance / usual) + (size - own) * F.log((1 - chance) / (1 - usual)))
         is_marker |= 1 - own / F.col("n") <= MAX_IMPURITY * (1 - size / sum(n_examples))
     telling = spread.withColumn("chances", chances).where(is_marker & (evidence > MIN_EVIDENCE + len(domains)))
-    return telling.orderBy(evidence.desc(), "feature").select("feature", "chances")
+    return telling.select("feature", "chances")
 
 
 def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -97,7 +103,7 @@ def predict_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     """
     places = range(len(model.domains))
     features = _with_features(docs, "doc_id", text_hash().alias("text_hash"))
-    weighted = features.join(F.broadcast(model.weights), "feature", "left").where("place = 0 OR log_odds IS NOT NULL")
+    weighted = lookup(features, model.weights, ["feature"], "left").where("place = 0 OR log_odds IS NOT NULL")
     scores = [F.coalesce(F.sum(F.col("log_odds")[place]), F.lit(0.0)) + model.biases[place] for place in places]
     scored = weighted.groupBy("doc_id", "text_hash", "n_tokens").agg(_n_rows(), F.array(scores).alias("scores"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,13 +25,16 @@ from rollbook.session import materialize
 STEPS_PER_CHECKPOINT = 6
 
 
+class UnsettledError(RuntimeError):
+    """The rates were still moving after the allowed number of steps."""
+
+
 class Mixture(NamedTuple):
     """The memberships with a ``rate`` each, and per domain the tokens ``wanted`` and those ``expected``."""
 
     rates: DataFrame
     wanted: dict[str, float]
     expected: dict[str, float]
-    settled: bool
 
 
 def fit_rates(
@@ -40,14 +44,15 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
-    max_steps: int = 100,
+    max_steps: int | None = None,
 ) -> Mixture:
     """Fit rates between 0 and ``max_rate`` to the ``memberships`` that ``predict_domains`` returns.
 
     The ``weights`` are scaled to sum to 1 over the domains that have tokens; a domain without a weight is not
     wanted. If no wanted domain has any, every rate is 1. The default for ``total_tokens`` is the size at which the
     domain with the largest weight is used exactly once. Targets beyond reach are approached as closely as
-    possible. The fit has ``settled`` when a step moves no total by more than ``tolerance`` of the mixture.
+    possible. The fit goes on until a step moves no total by more than ``tolerance`` of the mixture. If that takes more
+    than a given ``max_steps``, it raises; unfinished rates are never returned.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -55,7 +60,7 @@ def fit_rates(
     sizes = _expected_tokens(rates, len(domains))
     shares = [weights.get(domain, 0.0) if size else 0.0 for domain, size in zip(domains, sizes)]
     if not any(shares):
-        return Mixture(rates, dict(zip(domains, sizes)), dict(zip(domains, sizes)), settled=True)
+        return Mixture(rates, dict(zip(domains, sizes)), dict(zip(domains, sizes)))
     if total_tokens is None:
         total_tokens = sizes[shares.index(max(shares))] * sum(shares) / max(shares)
     wanted = [total_tokens * share / sum(shares) for share in shares]
@@ -63,8 +68,8 @@ def fit_rates(
     uniform = min(total_tokens / sum(sizes), max_rate)
     rates = rates.withColumns({"rate": F.lit(float(uniform)), "previous": F.lit(float(uniform))})
     totals = earlier = [size * uniform for size in sizes]
-    misfit, streak, settled = math.inf, 0, False
-    for step in range(1, max_steps + 1):
+    misfit, streak = math.inf, 0
+    for step in count(1):
         # Totals are linear in the rates, so those of the point that momentum leads to need no pass of their own.
         momentum = streak / (streak + 3)
         ahead = [now + momentum * (now - before) for now, before in zip(totals, earlier)]
@@ -78,12 +83,13 @@ def fit_rates(
 
         earlier, totals = totals, _expected_tokens(rates, len(domains))
         moves = [abs(now - before) for start in (earlier, ahead) for now, before in zip(totals, start)]
-        if settled := max(moves) <= tolerance * total_tokens:
-            break
+        if max(moves) <= tolerance * total_tokens:
+            return Mixture(rates.drop("previous"), dict(zip(domains, wanted)), dict(zip(domains, totals)))
+        if max_steps is not None and step >= max_steps:
+            raise UnsettledError(f"a total still moved by {max(moves):.6g} tokens in step {step}")
         last_misfit = misfit
         misfit = sum((total - target) ** 2 / size for total, target, size in zip(totals, wanted, sizes) if size)
         streak = streak + 1 if misfit < last_misfit else 0
-    return Mixture(rates.drop("previous"), dict(zip(domains, wanted)), dict(zip(domains, totals)), settled)
 
 
 def with_copies(rates: DataFrame, seed: int = 0) -> DataFrame:

@@ -5,9 +5,9 @@ import re
 import numpy as np
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm import domains, queries
 from rollbook.llm.domains import predict_domains, train_domain_model
-from rollbook.llm.mixing import draw_mixture, fit_rates, with_copies
+from rollbook.llm.mixing import UnsettledError, draw_mixture, fit_rates, with_copies
 from tests.comparing import assert_rows, executed_plan
 from tests.llm.samples import frame, prose, read_rows, write_tables
 
@@ -29,7 +29,7 @@ def totals(rates, column: str) -> np.ndarray:
 
 def test_expected_and_drawn_totals_meet_the_targets(soft):
     mixture = fit_rates(soft, "abc", {"a": 1, "b": 2, "c": 5, "absent": 9}, total_tokens=80_000, tolerance=1e-6)
-    assert mixture.settled and mixture.wanted == {"a": 10_000, "b": 20_000, "c": 50_000}
+    assert mixture.wanted == {"a": 10_000, "b": 20_000, "c": 50_000}
     assert np.allclose(totals(mixture.rates, "rate"), [10_000, 20_000, 50_000], rtol=1e-3)
     assert np.allclose(totals(with_copies(mixture.rates), "n_copies"), [10_000, 20_000, 50_000], rtol=0.05)
     lowest, highest = mixture.rates.selectExpr("min(rate)", "max(rate)").first()
@@ -43,6 +43,52 @@ def test_targets_beyond_reach_give_the_least_squares_optimum(spark):
     assert_rows(mixture.rates.select("doc_id", "rate"), [(1, 0.0), (2, 1.5)], tolerance=1e-3)
 
 
+def test_the_optimum_is_that_of_plain_coordinate_descent(spark):
+    rng = np.random.default_rng(1)
+    tokens, posteriors = rng.integers(1, 200, 60), rng.dirichlet([0.5, 0.3, 0.1], 60)
+    loads, wanted, rates = tokens[:, None] * posteriors, np.array([500, 1500, 3000]), np.zeros(60)
+    scaled = loads / loads.sum(axis=0)
+    for n in list(range(60)) * 500:
+        rates[n] = np.clip(rates[n] - scaled[n] @ (rates @ loads - wanted) / (scaled[n] @ loads[n]), 0, 2)
+
+    rows = frame(spark, [(n, n, int(tokens[n]), 1, posteriors[n].tolist()) for n in range(60)], MEMBERSHIPS)
+    mixture = fit_rates(rows, "abc", dict(zip("abc", wanted.tolist())), total_tokens=5000, max_rate=2, tolerance=1e-5)
+    assert not np.allclose(rates @ loads, wanted, rtol=0.1)
+    assert np.allclose(totals(mixture.rates, "rate"), rates @ loads, rtol=5e-3)
+
+
+def test_unfinished_rates_are_never_returned(soft):
+    with pytest.raises(UnsettledError):
+        fit_rates(soft, "abc", {"a": 1, "b": 2, "c": 5}, max_steps=2)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 2**30])
+def test_a_small_domain_among_many_features_gets_plain_naive_bayes_posteriors(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(domains, "MAX_BROADCAST_BYTES", max_broadcast)
+    rng, truth = np.random.default_rng(0), np.repeat([0, 1, 2], [400, 400, 30])
+    vocabularies = np.split(np.arange(5600), [2500, 5000])
+    has = np.zeros((len(truth), 5600), bool)
+    for row, domain in zip(has, truth):
+        row[rng.choice(vocabularies[domain], 300, replace=False)] = True
+    docs = frame(spark, [(n, " ".join(f"w{word}" for word in np.flatnonzero(row))) for n, row in enumerate(has)])
+    model = train_domain_model(docs, frame(spark, [(n, "abc"[domain]) for n, domain in enumerate(truth)], LABELS))
+    assert model.weights.count() == 5600
+
+    probes = [[7], [2600], [5100], [7, 5100], [7, 2600, 5599]]
+    asked = docs.union(frame(spark, [(-1 - n, " ".join(f"w{w}" for w in words)) for n, words in enumerate(probes)]))
+    predicted = predict_domains(asked, model)
+    assert ("BroadcastExchange" in executed_plan(predicted)) == bool(max_broadcast)
+    found = {row.doc_id: row.posteriors for row in predicted.collect()}
+    assert [np.argmax(found[n]) for n in range(len(truth))] == list(truth)
+
+    sizes, usual = np.bincount(truth), domains.SMOOTHING * has.sum(axis=0) / (len(truth) + 1)
+    chances = np.array([(has[truth == d].sum(axis=0) + usual) / (sizes[d] + domains.SMOOTHING) for d in range(3)])
+    priors = sizes * np.maximum((1 - chances).prod(axis=1), domains.MIN_UNMARKED)
+    for n, words in enumerate(probes):
+        odds = priors * (chances / (1 - chances))[:, words].prod(axis=1)
+        assert np.allclose(found[-1 - n], odds / odds.sum())
+
+
 def test_odd_rows_are_drawn_unchanged_and_without_python(spark, tmp_path):
     rows = [(n, prose(n, 100, "ka lo mi" if n < 30 else "zu ber ax")) for n in range(40)]
     rows += [rows[39], (None, rows[38][1]), (41, None), (42, "")]

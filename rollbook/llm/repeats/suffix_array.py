@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import as_bytes, compress, decompress, offsets_of, run_offsets, runs
+from rollbook.llm.arrays import as_bytes, offsets_of, run_offsets
 from rollbook.llm.repeats.anchors import Rule, Units
 from rollbook.llm.repeats.blocks import BLOCK_BYTES, Blocks
+from rollbook.llm.repeats.parcels import Parcels
 from rollbook.llm.repeats.screening import GROUP_SIZE, SUFFIXES, hash_into, read_suffixes, routing_keys, screen
 from rollbook.llm.repeats.spans import REPLIES, SPAN_LISTS, repeated_spans, spans_by_row, without
 from rollbook.llm.repeats.string_merge import front_code, merge_runs
@@ -34,7 +35,8 @@ def remove_repeated_bytes(
 
     Texts are taken as UTF-8 and judged as they came in, so removing one passage never saves another. The ``text``
     is replaced by ``n_bytes``, the maximal ``removed`` spans (start and exclusive end) and the ``kept`` bytes,
-    which may end in the middle of a character. Other columns pass through.
+    which may end in the middle of a character. Other columns pass through, but those named like a result are
+    replaced. An empty table gives no rows.
 
     Every row gives one row. A null text is empty. Rows with the same ``doc_id`` remove nothing from each other,
     and rows without one come last. ``block_bytes`` and ``group_size`` bound the memory of a task and do not
@@ -47,12 +49,14 @@ def remove_repeated_bytes(
     sample, planned, lanes = screened.sample, screened.planned, screened.lanes
     quantiles = [sample[len(sample) * part // planned] for part in range(1, planned) if sample]
     splitters = docs.sparkSession.sparkContext.broadcast(np.array(quantiles, f"S{min_bytes}"))
+    parcels = Parcels.for_text(RUN, sample)
 
     def match(suffixes: DataFrame) -> DataFrame:
         sorted_runs = suffixes.mapInArrow(
-            lambda batches: _sorted_runs(batches, splitters.value, planned, lanes), "part int, block long, run binary"
+            lambda batches: sorted_parcels(batches, splitters.value, planned, lanes, parcels), Parcels.COLUMNS
         )
-        return one_task_per_part(sorted_runs, planned * lanes).applyInArrow(lambda part: _merge(part, rule), REPLIES)
+        parts = one_task_per_part(sorted_runs, planned * lanes)
+        return parts.applyInArrow(lambda part: _merge(part, rule, parcels), REPLIES)
 
     return blocks.documents(screened.repeats(match), _finish)
 
@@ -72,8 +76,8 @@ def _matrix(strings: np.ndarray) -> np.ndarray:
     return strings.view(np.uint8).reshape(len(strings), -1)
 
 
-def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], splitters: np.ndarray, planned: int, lanes: int
+def sorted_parcels(
+    batches: Iterator[pa.RecordBatch], splitters: np.ndarray, planned: int, lanes: int, parcels: Parcels
 ) -> Iterator[pa.RecordBatch]:
     """Suffixes are sorted as deep as a window reaches. Shorter ones are padded, and keep their true length."""
     for block, heat, suffixes in read_suffixes(batches):
@@ -89,20 +93,16 @@ def _sorted_runs(
         part = part[order]
         shared, rest = front_code(_matrix(strings[order]), run_offsets(part)[:-1])
         coded = pa.record_batch([shared, rest, before.take(order), *suffixes.select(PLACE).take(order)], schema=RUN)
-        numbers, packed = zip(*((number, compress(coded[extent])) for number, extent in runs(part)))
-        yield pa.record_batch({"part": np.int32(numbers), "block": [block] * len(numbers), "run": packed})
+        yield parcels.pack(coded, part, block)
 
 
-def _merge(received: pa.Table, rule: Rule) -> pa.Table:
-    coded = [decompress(packed, RUN) for packed in as_bytes(received["run"])]
-    offsets = offsets_of(list(map(len, coded)))
-    streams = [
-        zip(memoryview(run["shared"].to_numpy()), as_bytes(run["rest"]), range(first, first + len(run)))
-        for run, first in zip(coded, offsets.tolist())
-    ]
-    order, common = map(np.array, merge_runs(streams))
+def _merge(received: pa.Table, rule: Rule, parcels: Parcels) -> pa.Table:
+    coded, offsets = parcels.unpack(received)
+    shared, rest, labels = memoryview(coded["shared"].to_numpy()), as_bytes(coded["rest"]), range(len(coded))
+    runs = [zip(shared[run], rest[run], labels[run]) for run in map(slice, offsets[:-1], offsets[1:])]
+    order, common = map(np.array, merge_runs(runs))
 
-    suffix_array = pa.concat_batches(coded).drop_columns(["shared", "rest"]).take(order)
+    suffix_array = coded.drop_columns(["shared", "rest"]).take(order)
     blocks = np.repeat(received["block"].to_numpy(), np.diff(offsets))[order]
     before = _matrix(as_bytes(pc.binary_reverse(suffix_array["before"])).astype(f"S{rule.window}"))
     intervals = (np.cumsum(common < depth) for depth in range(rule.window, rule.anchor - 1, -1))

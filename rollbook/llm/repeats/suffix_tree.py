@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rollbook.llm.arrays import as_bytes, compress, decompress, dense_codes, offsets_of, runs
+from rollbook.llm.arrays import dense_codes, offsets_of
 from rollbook.llm.corpus import keeping_columns
 from rollbook.llm.repeats.anchors import Rule, Units
 from rollbook.llm.repeats.blocks import BLOCK_BYTES, Blocks
+from rollbook.llm.repeats.parcels import Parcels
 from rollbook.llm.repeats.screening import GROUP_SIZE, SUFFIXES, hash_into, read_suffixes, routing_keys, screen
 from rollbook.llm.repeats.spans import REPLIES, SPAN_LISTS, repeated_spans, spans_by_row, without
 from rollbook.llm.tasks import one_task_per_part
@@ -39,7 +40,7 @@ def remove_repeated_words(
     Earlier means in a document with a smaller id, or before it in the same one. Words are split at ASCII white
     space, compared unchanged and judged as they came in. ``text`` becomes what is left, with its own white space;
     ``n_words`` counts the original words and ``removed`` lists the maximal runs (start and exclusive end, in
-    words). Other columns pass through.
+    words). Other columns pass through, but those named like a result are replaced. An empty table gives no rows.
 
     Every row gives one row. A null text is empty. Rows with the same ``doc_id`` are ordered by the place in
     their texts alone, so a repeated row keeps what a single one would; rows without an id come last.
@@ -53,12 +54,14 @@ def remove_repeated_words(
     planned, lanes = screened.planned, screened.lanes
     most = max(1, len(screened.sample) // (planned * SUBTREES_PER_GROUP))
     heavy = docs.sparkSession.sparkContext.broadcast(heavy_prefixes(screened.sample, most))
+    parcels = Parcels.for_text(SUFFIXES, screened.sample)
 
     def match(suffixes: DataFrame) -> DataFrame:
-        grouped = suffixes.mapInArrow(
-            lambda batches: _deal(batches, heavy.value, planned, lanes), "part int, block long, suffixes binary"
+        dealt = suffixes.mapInArrow(
+            lambda batches: dealt_parcels(batches, heavy.value, planned, lanes, parcels), Parcels.COLUMNS
         )
-        return one_task_per_part(grouped, planned * lanes).applyInArrow(lambda part: _search(part, rule), REPLIES)
+        parts = one_task_per_part(dealt, planned * lanes)
+        return parts.applyInArrow(lambda part: _search(part, rule, parcels), REPLIES)
 
     return blocks.documents(screened.repeats(match), _finish)
 
@@ -152,23 +155,20 @@ def _words_as_units(texts: Sequence[bytes]) -> Units:
     return Units(data, edges, np.concatenate(codes), offsets_of(list(map(len, codes))))
 
 
-def _deal(batches: Iterator[pa.RecordBatch], heavy: set[bytes], planned: int, lanes: int) -> Iterator[pa.RecordBatch]:
+def dealt_parcels(
+    batches: Iterator[pa.RecordBatch], heavy: set[bytes], planned: int, lanes: int, parcels: Parcels
+) -> Iterator[pa.RecordBatch]:
     for block, heat, suffixes in read_suffixes(batches):
         keys = routing_keys(suffixes)
         part = hash_into([subtree_prefix(key, heavy) for key in keys], planned) * lanes + hash_into(keys, lanes)
         part = (part + heat) % (planned * lanes)
         order = np.argsort(part, kind="stable")
-        suffixes = suffixes.take(order)
-        numbers, packed = zip(*((number, compress(suffixes[extent])) for number, extent in runs(part[order])))
-        yield pa.record_batch({"part": np.int32(numbers), "block": [block] * len(numbers), "suffixes": packed})
+        yield parcels.pack(suffixes.take(order), part[order], block)
 
 
-def _search(received: pa.Table, rule: Rule) -> pa.Table:
-    pieces = [decompress(packed, SUFFIXES) for packed in as_bytes(received["suffixes"])]
-    blocks = np.repeat(received["block"].to_numpy(), list(map(len, pieces)))
-    suffixes = pa.concat_batches(pieces)
-    del pieces
-
+def _search(received: pa.Table, rule: Rule, parcels: Parcels) -> pa.Table:
+    suffixes, offsets = parcels.unpack(received)
+    blocks = np.repeat(received["block"].to_numpy(), np.diff(offsets))
     stretches = pc.split_pattern(suffixes["stretch"], b" ")
     words = stretches.values.dictionary_encode().indices.to_numpy()
     starts = stretches.offsets.to_numpy()[:-1] + suffixes["n_before"].to_numpy()

@@ -5,6 +5,7 @@ import os
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from rollbook.llm import queries
 from rollbook.llm.repeats import screening, suffix_array, suffix_tree
 from rollbook.llm.repeats.blocks import Blocks
+from rollbook.llm.repeats.parcels import Parcels
 from rollbook.llm.repeats.string_merge import front_code, merge_runs
 from rollbook.llm.repeats.suffix_array import remove_repeated_bytes
 from rollbook.llm.repeats.suffix_tree import (
@@ -178,3 +180,31 @@ def test_only_frequent_prefixes_are_lengthened():
     keys = [b"of the %d " % number for number in range(8)] + [b"of a kind ", b"rare words here ", b"x " * 3] * 2
     heavy = heavy_prefixes(keys + [b"x " * 3], most=2)
     assert [subtree_prefix(key, heavy) for key in keys[7:11]] == [b"of the 7 ", b"of a ", b"rare ", b"x x x "]
+
+
+def test_parcels_carry_any_integers_and_bytes():
+    schema = pa.schema({"a": pa.binary(), "n": pa.int64(), "b": pa.binary(), "small": pa.int16()})
+    columns = [[b"", b"\0" * 70_000, b"x"], [-(2**63), 0, 2**63 - 1], [b""] * 3, [-1, 5, 300]]
+    rows, parcels = pa.record_batch(columns, schema=schema), Parcels.for_text(schema, [])
+    unpacked, offsets = parcels.unpack(parcels.pack(rows, np.array([4, 9, 9]), block=1))
+    assert unpacked.equals(rows) and offsets.tolist() == [0, 1, 3]
+
+
+@pytest.mark.parametrize("rule", [suffix_array.byte_rule(50), suffix_tree.word_rule(20)])
+def test_a_suffix_costs_little_more_among_ten_thousand_tasks_than_among_a_few(spark, medium, rule):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    screened = screening.screen(Blocks(docs.union(docs), suffix_array.RESULTS), rule, group_size=10_000)
+    block = screened.rows.selectExpr("block", "0 AS heat", "suffixes").limit(1).toArrow().to_batches()
+
+    def shuffled_bytes(n_parts: int) -> int:
+        if rule.within_documents:
+            parcels = Parcels.for_text(screening.SUFFIXES, screened.sample)
+            (sent,) = suffix_tree.dealt_parcels(block, {b""}, 1, n_parts, parcels)
+        else:
+            splitters = np.array(screened.sample, "S50")[len(screened.sample) * np.arange(1, n_parts) // n_parts]
+            parcels = Parcels.for_text(suffix_array.RUN, screened.sample)
+            (sent,) = suffix_array.sorted_parcels(block, splitters, n_parts, 1, parcels)
+        assert len(sent) > 0.8 * n_parts
+        return sent.nbytes
+
+    assert shuffled_bytes(10_000) < 1.25 * shuffled_bytes(166)

@@ -40,7 +40,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Add the ``fingerprint`` of each whole text.
 
     Only A to Z are lower-cased, and repeated shingles vote again. A text with fewer words than a shingle is one
-    shingle. A null text, like any without words, has the fingerprint 0.
+    shingle. A null text, like any without words, has the fingerprint 0. Every row gives one row, so an empty table
+    none, and a column that is already named ``fingerprint`` is replaced.
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[list]:
@@ -57,7 +58,8 @@ def near_duplicate_classes(
 
     Documents are linked if their fingerprints differ in at most ``max_bits``, and a component is named by its
     smallest id. Copies are searched for once, however many there are. Repeated rows give repeated rows. A row
-    without an id links like any other, and a component of only such rows has a null name.
+    without an id links like any other, and a component of only such rows has a null name. Other columns are ignored,
+    and an empty table gives no rows.
     """
     ids = F.col("doc_id").cast("long").alias("doc_id")
     prints = materialize(with_fingerprints(docs, shingle_words).select(ids, "fingerprint"))

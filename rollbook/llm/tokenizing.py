@@ -44,7 +44,11 @@ class Tokenizer:
         self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add the ``ids`` of each whole ``text``, and ``ids_sha256``, their checksum as little-endian 32-bit words."""
+        """Add the ``ids`` of each whole ``text``, and ``ids_sha256``, their checksum as little-endian 32-bit words.
+
+        A null text is empty. Here as in the other methods, every row gives one row, so an empty table none, and a
+        column that has the name of a result is replaced.
+        """
         ranks = self.ranks
         return with_computed(docs, text_of(), lambda batches: _encode(batches, ranks.value), ENCODED)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import with_position
-from rollbook.session import materialize
+from rollbook.session import materialize, rewritten
 
 MESSAGE = ["conv_id", "message_id"]
 PATH = ["conv_id", "branch"]
@@ -27,6 +27,8 @@ LAST_TURN = 2**63 - 1
 # Up to this rank, Spark drops a group's other rows before it shuffles them.
 MAX_PRUNED_RANK = 1000
 
+PASSES_PER_REWRITE = 6
+
 
 def from_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The messages and the replies of conversations (conv_id, turn, role, text) in which each turn answers the last.
@@ -88,7 +90,7 @@ def _climb(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             upper = upper.join(wanted, F.xxhash64("conv_id", F.col("above").cast("string")) == F.col("wanted"), "semi")
         joined = lookup(climbing, upper, ["conv_id", "above"], "left").fillna(0, ["more", "gain"])
         stretches = joined.selectExpr(*MESSAGE, "beyond AS above", "total + gain AS total", "length + more AS length")
-        stretches = materialize(stretches)
+        stretches = materialize(stretches) if len(jumps) % PASSES_PER_REWRITE else rewritten(stretches)
 
 
 def _ranked(leaves: DataFrame, n_branches: int | None) -> DataFrame:

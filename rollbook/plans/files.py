@@ -14,7 +14,7 @@ from rollbook.operators.columns import aggregate, project
 from rollbook.operators.screening import Screened
 from rollbook.reports import manifest, pages
 from rollbook.session import materialize
-from rollbook.sources import archives, landing, workbooks
+from rollbook.sources import archives, landing, pdfs, workbooks
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.tables import Outputs
 
@@ -126,9 +126,20 @@ def assemble_page_tables(
 def extract_pdf_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the table on each planned page of the PDF reports as rows of text cells.
 
-    Starts from the positioned text that a PDF extractor has delivered as ``report_fragments``. Replaces the
-    table ``pdf_tables``, whose quarantine holds the planned pages of those reports that yield no table.
+    Replaces the table ``pdf_tables``, whose quarantine holds the files that are missing, cut off or no readable PDF.
+    """
+    inputs = Inputs(spark, input_dir)
+    fragments = pdfs.pdf_fragments(inputs.read("report_pdfs"), inputs.read("report_plan")).materialized()
+    lines = pages.page_tables(fragments.accepted)
+    rows = lines.unionByName(fragments.quarantined, allowMissingColumns=True)
+    return Outputs(spark, output_dir).publish("pdf_tables", Screened(rows, lines.columns, fragments.evidence))
+
+
+def planned_page_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract the table on each planned page from the positioned text that another extractor has delivered.
+
+    Replaces the table ``planned_tables``, whose quarantine holds the planned pages that yield no table.
     """
     inputs = Inputs(spark, input_dir)
     tables = pages.planned_tables(inputs.read("report_fragments"), inputs.read("report_plan"))
-    return Outputs(spark, output_dir).publish("pdf_tables", tables)
+    return Outputs(spark, output_dir).publish("planned_tables", tables)

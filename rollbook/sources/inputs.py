@@ -21,6 +21,7 @@ SCHEMAS = {
     "report_plan": "report_id bigint, state_id bigint, office_id bigint, fy int, first_page int, last_page int",
     "report_rows": "report_id bigint, page int, row_no int, cells array<string>, landed_at timestamp",
     "report_fragments": "report_id bigint, page int, x0 double, x1 double, y double, text string",
+    "report_pdfs": "report_id bigint, landed_at timestamp, content binary",
     "key_rules": "rule_id bigint, state_id bigint, kind string, lookup string, target string",
     "pupil_transfers": """transfer_id bigint, state_id bigint, school_year int,
         from_id string, to_id string, amount double""",

@@ -1,7 +1,6 @@
 """Archives, landed files and workbooks. All of their content is made up."""
 
 import hashlib
-import re
 import shutil
 from pathlib import Path
 from random import Random

@@ -68,9 +68,9 @@ def test_planned_pages_become_rows_or_are_quarantined(spark, tmp_path):
     fragments = [(1, page, *piece) for page in (1, 2) for piece in title + full + gappy + gappy] + [(1, 3, *title[0])]
     folder = land(tmp_path, report_plan=[(1, 1, 10, 2020, 2, 4), (2, 1, 10, 2021, 1, 1)], report_fragments=fragments)
 
-    found = files.extract_pdf_tables(spark, folder, folder)
+    found = files.planned_page_tables(spark, folder, folder)
     assert_rows(found, [(1, 2, 1, ["Van Elm", *"123456"]), (1, 2, 2, ["a", "b", "", *"defg"])])
-    assert_rows(Outputs(spark, folder).table("pdf_tables").quarantine(), [(1, 3, "no_table"), (1, 4, "no_table")])
+    assert_rows(Outputs(spark, folder).table("planned_tables").quarantine(), [(1, 3, "no_table"), (1, 4, "no_table")])
 
 
 @pytest.mark.parametrize("limit", [0, 200])

@@ -14,7 +14,6 @@ from math import comb
 from pyspark.sql import DataFrame
 
 from rollbook.functions.conditions import all_present
-from rollbook.functions.numbers import add_up
 from rollbook.functions.windows import value_in_period
 from rollbook.models.capacity import MODEL, sound_fits
 from rollbook.operators.columns import aggregate, compute_once, project
@@ -44,12 +43,12 @@ def index_changes(panel: DataFrame) -> DataFrame:
     formulas = _with_year_before(sound_fits(panel), ["state_id"], "formula", "array_append(slopes, intercept)")
     rows = materialize(lookup(figures, formulas, STATE_YEAR))
 
-    each_set = project(rows, "*", moved=f"explode(sequence(0, {ALL_CAUSES}))")
-    sums = aggregate(each_set.groupBy(*STATE_YEAR, "moved"), total=f"sum({_capacity('moved')})")
+    each_set = _with_capacities(rows).selectExpr(*STATE_YEAR, "posexplode(capacities) AS (moved, capacity)")
+    sums = aggregate(each_set.groupBy(*STATE_YEAR, "moved"), total="sum(capacity)")
     totals = aggregate(sums.groupBy(*STATE_YEAR), totals="sort_array(collect_list(struct(moved, total))).total")
     indexed = compute_once(
-        lookup(rows, totals.where("NOT array_contains(totals, 0D)"), STATE_YEAR),
-        indexes=f"transform(totals, (total, moved) -> 100 * ({_capacity('moved')} / total))",
+        _with_capacities(lookup(rows, totals.where("NOT array_contains(totals, 0D)"), STATE_YEAR)),
+        indexes="zip_with(capacities, totals, (capacity, total) -> 100 * (capacity / total))",
     )
     effects = {f"by_{cause}": shapley_value("indexes", place, len(CAUSES)) for place, cause in enumerate(CAUSES)}
     return project(
@@ -77,9 +76,12 @@ def _with_year_before(rows: DataFrame, keys: Sequence[str], name: str, value: st
     return project(paired, *keys, "fy", **{name: "array(before, now)"})
 
 
-def _capacity(moved: str) -> str:
-    """A county's fitted value times its pupils, when the causes in the set ``moved`` are those of the new year."""
-    *predictors, pupils = (f"figures[int(getbit({moved}, {place}))][{place}]" for place in range(len(FIGURES)))
-    formula = f"formula[int(getbit({moved}, {len(FIGURES)}))]"
-    terms = [f"{formula}[{place}] * {value}" for place, value in enumerate([*predictors, "1"])]
-    return f"{add_up(terms)} * {pupils}"
+def _with_capacities(rows: DataFrame) -> DataFrame:
+    """Add a county's fitted value times its pupils under every set of causes. Each cause doubles the list so far."""
+    last = len(MODEL.predictors)
+    terms = "transform(figures, year -> own[j] * year[j])"
+    doubled = f"flatten(transform({terms}, term -> transform(sums, so_far -> so_far + term)))"
+    fitted = f"aggregate(sequence(0, {last - 1}), array(own[{last}]), (sums, j) -> {doubled})"
+    pupils = f"transform(figures, year -> year[{last}])"
+    scaled = f"flatten(transform({pupils}, n -> transform(values, value -> value * n)))"
+    return compute_once(rows, capacities=f"flatten(transform(transform(formula, own -> {fitted}), values -> {scaled}))")

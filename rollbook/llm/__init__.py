@@ -2,5 +2,5 @@
 
 Documents are rows with a ``doc_id`` and a ``text``, pages have a ``page_id``, a ``url`` and their ``html``,
 and embeddings a ``vec_id`` and an ``embedding``. Where an operator passes other columns through, its own
-results replace those of the same name.
+results replace those of the same name. A job that calls them should start with ``tasks.corpus_job``.
 """

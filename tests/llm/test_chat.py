@@ -67,7 +67,7 @@ def test_orphans_circles_repeats_and_missing_values(spark):
     links = [(1, "a", "lost", None), (1, "b", "a", 4.0), (1, "b", "a", 2.0), (1, "c", "a", float("nan"))]
     links += [(2, "a", "b", 1.0), (2, "b", "a", 1.0), (2, "c", "a", 1.0), (3, "a", "a", 1.0), (3, "b", None, 1.0)]
     links += [(None, "a", None, 1.0), (4, None, None, 1.0)]
-    replies = frame(spark, [(*link, None, None) for link in links], MESSAGES).selectExpr("*", "7 AS depth", "7 AS above")
+    replies = frame(spark, [(*link, None, None) for link in links], MESSAGES).selectExpr("*", "7 depth", "7 above")
     assert_rows(
         best_paths(replies, 5),
         [(1, 1, 2.0, 0, "a"), (1, 1, 2.0, 1, "b"), (1, 2, 0.0, 0, "a"), (1, 2, 0.0, 1, "c"), (3, 1, 1.0, 0, "b")],

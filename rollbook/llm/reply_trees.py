@@ -60,9 +60,11 @@ def best_paths(replies: DataFrame, n_branches: int | None = 1) -> DataFrame:
     links = materialize(stretches.withColumn("length", F.lit(1).cast("long")))
 
     rooted, jumps = _climb(links)
-    answered = links.select("conv_id", F.col("above").alias("message_id")).dropna().distinct()
-    leaves = rooted.join(answered, MESSAGE, "left_anti")
-    leaves = leaves.selectExpr(*MESSAGE, "total / length AS path_score", "length - 1 AS depth")
+    # An anti-join would be repeated for the messages of every pass.
+    answered = links.selectExpr("conv_id", "above AS message_id", "true AS answered").dropna()
+    both = rooted.unionByName(answered, allowMissingColumns=True).groupBy(MESSAGE)
+    merged = both.agg(*(F.max(name).alias(name) for name in ("answered", "total", "length")))
+    leaves = merged.where("answered IS NULL").selectExpr("*", "total / length AS path_score", "length - 1 AS depth")
     return _fill_in(materialize(_ranked(leaves, n_branches)), jumps)
 
 

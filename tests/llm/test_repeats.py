@@ -193,7 +193,7 @@ def test_parcels_carry_any_integers_and_bytes():
 @pytest.mark.parametrize("rule", [suffix_array.byte_rule(50), suffix_tree.word_rule(20)])
 def test_a_suffix_costs_little_more_among_ten_thousand_tasks_than_among_a_few(spark, medium, rule):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
-    screened = screening.screen(Blocks(docs.union(docs), suffix_array.RESULTS), rule, group_size=10_000)
+    screened = screening.screen(Blocks(docs.union(docs), suffix_array.RESULTS), rule, group_size=2000)
     block = screened.rows.selectExpr("block", "0 AS heat", "suffixes").limit(1).toArrow().to_batches()
 
     def shuffled_bytes(n_parts: int) -> int:

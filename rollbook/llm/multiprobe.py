@@ -133,7 +133,8 @@ def probe_tables(family: HashFamily, shard: Arrays, best: Best) -> None:
         found[members[ranges(offsets[visited], offsets[visited + 1] - offsets[visited])]] = True
         return np.flatnonzero(found)
 
-    best.offer_each((candidates(keys) for step in _probes(family, best.queries) for keys in step), ids, vectors)
+    probes = (keys for step in _probes(family, best.queries) for keys in np.sort(step))
+    best.offer_each(map(candidates, probes), ids, vectors)
 
 
 def _probes(family: HashFamily, queries: np.ndarray) -> Iterator[np.ndarray]:

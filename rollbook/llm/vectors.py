@@ -129,12 +129,22 @@ class Best:
             self._admit(own[query], ids, vectors, place)
 
     def offer_each(self, candidates: Iterable[np.ndarray], ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Offer each query in turn only the vectors at the places of its own ``candidates``."""
-        longest, rows, places = lengths(vectors).max(), [], []
+        """Offer each query in turn only the vectors at the places of its own ``candidates``. No vector may be zero.
+
+        Fetching them is most of the work, so they are shortlisted in single precision, scaled to at most unit length.
+        """
+        compact = np.float32(vectors / lengths(vectors).max())
+        directions = np.float32(self.queries / self.norms[:, None])
+        rounding, rows, places = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps, [], []
         for row, found in enumerate(candidates):
-            _, kept = self._shortlist(np.array([row]), ids[found], vectors.take(found, axis=0), longest)
+            self.n_scored += len(found)
+            if len(found) > self.k:
+                rough = compact.take(found, axis=0) @ directions[row]
+                # One more than k, since the query itself may be among them.
+                found = found[rough >= np.partition(rough, -self.k - 1)[-self.k - 1] - rounding]
+            kept = found[ids[found] != self.query_ids[row]]
             rows += [row] * len(kept)
-            places += found[kept].tolist()
+            places += kept.tolist()
             if len(rows) >= SCORES_PER_STEP or row == len(self.queries) - 1:
                 self._admit(np.array(rows, np.int64), ids, vectors, np.array(places, np.int64))
                 rows, places = [], []

@@ -149,6 +149,16 @@ def test_more_probes_find_more_and_still_touch_few_rows():
     assert 2 * scored[0] < scored[1] < 0.05 * 100 * 3000
 
 
+@pytest.mark.parametrize("size", [1e-100, 1.0, 1e100])
+def test_candidates_that_single_precision_cannot_tell_apart_are_ranked_exactly(size):
+    rng, ids = np.random.default_rng(2), np.arange(400)
+    points = size * (rng.normal(size=24) + 1e-9 * rng.normal(size=(400, 24)))
+    each, together = (Best(ids[:30], points[:30], 5) for _ in range(2))
+    each.offer_each([ids[::2]] * 30, ids, points)
+    together.offer(np.arange(30), ids[::2], points[::2])
+    assert each.table().equals(together.table()) and each.held.all()
+
+
 def test_a_small_table_gives_all_its_usable_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.5, 0.5]), (4, [2.0])]
     stored = frame(spark, rows + rows[:1] + UNUSABLE + [(5, [0.0, 0.0]), (6, [])], VECTORS).selectExpr("*", "1 AS rank")

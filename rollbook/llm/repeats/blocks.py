@@ -44,7 +44,7 @@ class Blocks:
             lambda batches: _pack(batches, block_bytes), "n_bytes long, content binary"
         )
         self.rows = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-        self.n_bytes = self.rows.agg(F.sum("n_bytes")).first()[0] or 0
+        self.n_blocks, self.n_bytes = (total or 0 for total in self.rows.agg(F.count("*"), F.sum("n_bytes")).first())
 
     def with_replies(self, replies: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
         """Call ``combine`` with each block's own row and the ``replies`` that name it."""

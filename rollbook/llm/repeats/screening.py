@@ -8,7 +8,8 @@ Frequent text cannot overload a task. Of the equal stretches in a block only the
 that is *crowded* even so gives one suffix per distinct window, and those are spread by their whole content.
 Equal windows of which none is earlier, as in a periodic text, are *twins*: one goes on, and all share its fate.
 A window that more blocks hold than one task can take is first matched within *heats* of blocks, and only the
-earliest of each heat goes on.
+earliest of each heat goes on. Its anchor is *widespread*: a sample of the blocks shows it to be crowded, so its
+fingerprint is never sent to the one task that would count it.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ MAX_PLANNED_GROUPS = 2048
 SAMPLES_PER_GROUP = 128
 SAMPLE_BYTES = 256
 
+# An anchor that would just fill a counting task is expected in this many of the sampled blocks. At most
+# MAX_WIDESPREAD hashes, the commonest, are sent to all tasks. Any others are counted as usual.
+SIGHTINGS = 64
+MAX_WIDESPREAD = 2**20
+
 ALONE, SHARED, CROWDED = range(3)
 
 SUFFIXES = pa.schema(
@@ -95,14 +101,17 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
     n_parts = parts(n_anchors, group_size * FINGERPRINTS_PER_SUFFIX)
     sample_step, crowd = parts(group_size, SAMPLES_PER_GROUP), max(2, group_size // 4)
 
+    widespread = widespread_anchors(blocks, rule, group_size * FINGERPRINTS_PER_SUFFIX)
     fingerprints = blocks.rows.mapInArrow(
-        lambda batches: _send_fingerprints(batches, rule, n_parts),
+        lambda batches: _send_fingerprints(batches, rule, widespread, n_parts),
         "part int, block long, fingerprints binary, counts binary",
     )
     replies = one_task_per_part(fingerprints, n_parts).applyInArrow(
         lambda sent: _count(sent, crowd), "part int, block long, verdicts binary"
     )
-    rows = materialize(blocks.with_replies(replies, lambda block, own: _choose(block, own, rule, sample_step), CHOICES))
+    rows = materialize(
+        blocks.with_replies(replies, lambda block, own: _choose(block, own, rule, widespread, sample_step), CHOICES)
+    )
 
     n_suffixes, n_crowded = (total or 0 for total in rows.agg(F.sum("n_suffixes"), F.count("windows")).first())
     lanes = parts(n_suffixes, group_size * MAX_PLANNED_GROUPS)
@@ -111,6 +120,22 @@ def screen(blocks: Blocks, rule: Rule, group_size: int = GROUP_SIZE) -> Screened
     return Screened(rows, parts(n_suffixes, group_size * lanes), lanes, sorted(sample), plan_heats(n_crowded, crowd))
 
 
+def widespread_anchors(blocks: Blocks, rule: Rule, task_rows: int) -> np.ndarray:
+    """The hashes of the anchors that seem to lie in over half as many blocks as a task takes rows."""
+
+    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes, _ in _anchor_counts(batches, rule):
+            yield pa.record_batch({"anchor": hashes.view(np.int64)})
+
+    if blocks.n_blocks <= task_rows:
+        return np.zeros(0, np.uint64)
+    expected = min(SIGHTINGS, task_rows)
+    sightings = blocks.rows.sample(expected / task_rows, seed=0).mapInArrow(sight, "anchor long")
+    frequent = sightings.groupBy("anchor").count().where(F.col("count") > expected / 2)
+    commonest = frequent.orderBy(F.desc("count"), "anchor").limit(MAX_WIDESPREAD)
+    return commonest.toArrow()["anchor"].to_numpy().view(np.uint64)
+
+
 def plan_heats(n_blocks: int, heat_size: int) -> list[int]:
     """The number of heats at each level, until their winners are few enough to meet in one task."""
     n_heats = parts(n_blocks, heat_size)
@@ -136,22 +161,30 @@ def hash_into(keys: Sequence[bytes], count: int) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) % count
 
 
-def _send_fingerprints(batches: Iterator[pa.RecordBatch], rule: Rule, n_parts: int) -> Iterator[pa.RecordBatch]:
-    """The high half of an anchor's hash picks the task that counts it, so only the low half is sent."""
+def _anchor_counts(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[tuple[pa.Scalar, np.ndarray, np.ndarray]]:
+    """Each block's number, the sorted hashes of its distinct anchors, and how often each occurs in it."""
     for batch in batches:
         for block, content in zip(batch["block"], batch["content"]):
             _, texts, _ = unpack(content)
-            hashes, counts = np.unique(find_stretches(rule.units(texts), rule).hash, return_counts=True)
-            numbers = (((hashes >> 32) * np.uint64(n_parts)) >> 32).astype(np.int32)
-            offsets = run_offsets(numbers)
-            yield pa.record_batch(
-                {
-                    "part": numbers[offsets[:-1]],
-                    "block": pa.repeat(block, len(offsets) - 1),
-                    "fingerprints": to_binary(hashes.astype(np.uint32), offsets),
-                    "counts": to_binary(counts.astype(np.uint32), offsets),
-                }
-            )
+            yield block, *np.unique(find_stretches(rule.units(texts), rule).hash, return_counts=True)
+
+
+def _send_fingerprints(
+    batches: Iterator[pa.RecordBatch], rule: Rule, widespread: np.ndarray, n_parts: int
+) -> Iterator[pa.RecordBatch]:
+    """The high half of an anchor's hash picks the task that counts it, so only the low half is sent."""
+    for block, hashes, counts in _anchor_counts(batches, rule):
+        sent = ~np.isin(hashes, widespread)
+        numbers = (((hashes[sent] >> 32) * np.uint64(n_parts)) >> 32).astype(np.int32)
+        offsets = run_offsets(numbers)
+        yield pa.record_batch(
+            {
+                "part": numbers[offsets[:-1]],
+                "block": pa.repeat(block, len(offsets) - 1),
+                "fingerprints": to_binary(hashes[sent].astype(np.uint32), offsets),
+                "counts": to_binary(counts[sent].astype(np.uint32), offsets),
+            }
+        )
 
 
 def _count(sent: pa.Table, crowd: int) -> pa.Table:
@@ -162,12 +195,13 @@ def _count(sent: pa.Table, crowd: int) -> pa.Table:
     return sent.select(["part", "block"]).append_column("verdicts", to_binary(np.uint8(verdicts)[anchors], offsets))
 
 
-def _choose(block: pa.Table, replies: pa.Table, rule: Rule, sample_step: int) -> pa.Table:
+def _choose(block: pa.Table, replies: pa.Table, rule: Rule, widespread: np.ndarray, sample_step: int) -> pa.Table:
     ids, texts, _ = unpack(block["content"][0])
     units = rule.units(texts)
     hashes, anchor, start, end = find_stretches(units, rule)
-    _, distinct = np.unique(hashes, return_inverse=True)
-    verdicts = from_binary(replies.sort_by("part")["verdicts"])[0].copy()
+    hashes, distinct = np.unique(hashes, return_inverse=True)
+    verdicts = np.full(len(hashes), CROWDED, np.uint8)
+    verdicts[~np.isin(hashes, widespread)] = from_binary(replies.sort_by("part")["verdicts"])[0]
     places = anchor if rule.within_documents else np.searchsorted(units.documents, anchor, "right")
     np.maximum.at(verdicts, distinct[has_earlier(distinct, places)], SHARED)
     verdicts = verdicts[distinct]

@@ -125,6 +125,25 @@ def test_no_task_hears_from_most_blocks_that_hold_one_window(spark, monkeypatch,
     assert len(fullest) == 3 and max(fullest) <= 2 * sizes["group_size"]
 
 
+@pytest.mark.parametrize("by_words, max_widespread", [(False, 1000), (True, 1000), (True, 1)])
+def test_a_passage_that_all_blocks_hold_is_not_counted_by_one_task(spark, monkeypatch, by_words, max_widespread):
+    fullest = []
+
+    def counting(rows, n_parts):
+        fullest.append(rows.groupBy("part").count().agg({"count": "max"}).first()[0])
+        return one_task_per_part(rows, n_parts)
+
+    monkeypatch.setattr(screening, "one_task_per_part", counting)
+    monkeypatch.setattr(screening, "MAX_WIDESPREAD", max_widespread)
+    rows = [(number, "a b c d e" + (f" {number % 7} x {number}" if number % 20 == 0 else "")) for number in range(300)]
+    docs, sizes = frame(spark, rows), {"block_bytes": 1, "group_size": 70}
+    if by_words:
+        assert_rows(found_words(remove_repeated_words(docs, 3, **sizes)), expected_words(rows, 3))
+    else:
+        assert_rows(remove_repeated_bytes(docs, 8, **sizes), expected_bytes(rows, 8))
+    assert fullest[0] <= 15 if max_widespread > 1 else fullest[0] == len(rows)
+
+
 def test_heats_are_held_only_when_the_blocks_are_too_many():
     assert [screening.plan_heats(n_blocks, 10) for n_blocks in (0, 10, 11, 1001)] == [[], [], [2], [101, 11, 2]]
 

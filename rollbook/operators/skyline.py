@@ -1,20 +1,25 @@
 """The rows that no other of their group beats on all measures at once.
 
-A grid at the measures' quantiles cuts each group into cells, and every cell names its best row. These few *champions*
-beat all rows in the cells below theirs and many others, which takes one pass and no pairs (Mullesgaard et al.,
-"Efficient Skyline Computation in MapReduce", 2014). The survivors get a finer grid for as long as that pays. What is
-left is compared exactly, tile by tile, wherever one tile's best values reach another's worst.
+A small group is sorted, so that each row meets only the unbeaten ones before it (Chomicki et al., "Skyline with
+Presorting", 2003). A crowded group is first thinned out.
+
+A grid at the measures' quantiles cuts such a group into cells, and every cell names its best row. These few
+*champions* beat all rows in the cells below theirs and many others, which takes one pass and no pairs (Mullesgaard et
+al., "Efficient Skyline Computation in MapReduce", 2014). The survivors get a finer grid for as long as that pays. A
+group that stays crowded is compared exactly, tile by tile, wherever one tile's best values reach another's worst.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.numbers import INFINITY, add_up
 from rollbook.functions.text import listed
-from rollbook.operators.columns import aggregate, project
+from rollbook.operators.columns import aggregate, compute_once, project
 from rollbook.operators.joins import lookup
 from rollbook.operators.tiles import TILE_ROWS, cut_tiles, join_tiles
 from rollbook.session import materialize, rewritten
@@ -32,22 +37,36 @@ def skyline(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     located = project(rows, "*", _point=f"array({listed(f'double({name})' for name in measures)})")
     located = located.where(f"forall(_point, x -> abs(x) < {INFINITY})")
     points = materialize(located.select(*keys, "_point").distinct())
-    crowded = _crowded_points(points, keys)
-    while crowded:
-        points = rewritten(_without_beaten_by_champions(points, keys, size))
-        before, crowded = crowded, _crowded_points(points, keys)
-        if 2 * crowded > before:
-            break
-    return lookup(located, _without_beaten(points, keys, size), [*keys, "_point"], "left_semi").select(rows.columns)
+    unbeaten = reduce(DataFrame.unionByName, _unbeaten_points(points, keys, size))
+    return lookup(located, unbeaten, [*keys, "_point"], "left_semi").select(rows.columns)
+
+
+def _unbeaten_points(points: DataFrame, keys: Sequence[str], size: int) -> Iterator[DataFrame]:
+    """Each pass settles the groups that are small by then, and thins out the others."""
+    n_before = math.inf
+    while True:
+        sizes = materialize(aggregate(points.groupBy(*keys), _n="count(*)").where(f"_n > {TILE_ROWS}"))
+        fronts = _fronts(lookup(points, sizes, keys, "left_anti"), keys, size)
+        yield project(fronts, *keys, _point="explode(front)")
+        if not (n_crowded := aggregate(sizes, n="sum(_n)").first().n):
+            return
+        crowded = lookup(points, sizes, keys, "left_semi")
+        if 2 * n_crowded > n_before:
+            yield _without_beaten(crowded, keys, size)
+            return
+        points, n_before = rewritten(_without_beaten_by_champions(crowded, keys, size)), n_crowded
 
 
 def _beats(winner: str, loser: str, size: int) -> str:
     return f"({' AND '.join(f'{winner}[{j}] >= {loser}[{j}]' for j in range(size))} AND {winner} != {loser})"
 
 
-def _crowded_points(points: DataFrame, keys: Sequence[str]) -> int:
-    sizes = aggregate(points.groupBy(*keys), n="count(*)").where(f"n > {TILE_ROWS}")
-    return aggregate(sizes, n="coalesce(sum(n), 0)").first().n
+def _fronts(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The unbeaten points of each group as an array ``front``. The caller bounds the size of the groups."""
+    gathered = aggregate(points.groupBy(*keys), falling="sort_array(collect_list(_point), false)")
+    admitted = f"IF(exists(kept, b -> {_beats('b', 'a', size)}), kept, array_append(kept, a))"
+    front = f"aggregate(falling, CAST(array() AS array<array<double>>), (kept, a) -> {admitted})"
+    return compute_once(gathered, front=front).drop("falling")
 
 
 def _without_beaten_by_champions(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
@@ -62,10 +81,11 @@ def _without_beaten_by_champions(points: DataFrame, keys: Sequence[str], size: i
         cell="zip_with(_point, cuts, (x, edges) -> size(filter(edges, edge -> edge < x)))",
         merit=add_up(scaled),
     )
-    cells = aggregate(placed.groupBy(*keys, "cell"), champion="max(struct(merit, _point))._point")
-    champions = aggregate(cells.groupBy(*keys), named="collect_list(champion)")
-    front = project(champions, *keys, front=f"filter(named, a -> NOT exists(named, b -> {_beats('b', 'a', size)}))")
-    return lookup(points, front, keys).where(f"NOT exists(front, b -> {_beats('b', '_point', size)})").drop("front")
+    champions = aggregate(placed.groupBy(*keys, "cell"), _point="max(struct(merit, _point))._point")
+    challenged = lookup(points, _fronts(champions, keys, size), keys)
+    # As a condition of the join, Spark can mistake the lambda for a filter on one side alone.
+    judged = compute_once(challenged, beaten=f"exists(front, b -> {_beats('b', '_point', size)})")
+    return judged.where("NOT beaten").drop("front", "beaten")
 
 
 def _without_beaten(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:

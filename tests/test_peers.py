@@ -93,3 +93,12 @@ def test_skylines_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     found = skyline.skyline(spark.createDataFrame(rows, "name string, a double, b double, c double"), ["name"], "abc")
     assert_plan_scales(found)
     assert_rows(found, expected)
+
+
+def test_groups_that_are_small_or_thin_out_are_never_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(skyline, "TILE_ROWS", 50)
+    monkeypatch.setattr(skyline, "join_tiles", None)
+    rows = [("chain", float(n), float(n)) for n in range(500)] + [("few", float(n), float(-n)) for n in range(50)]
+    rows += [("zeros", 0.0, 1.0), ("zeros", -0.0, 2.0)]
+    found = skyline.skyline(spark.createDataFrame(rows, "name string, a double, b double"), ["name"], "ab")
+    assert_rows(found, [*rows[499:550], rows[-1]])

@@ -14,19 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import text_of
-from rollbook.llm.reply_trees import MESSAGE, PATH, best_paths
-from rollbook.operators.joins import broadcast_if_few, lookup
-from rollbook.session import materialize
+from rollbook.llm.reply_trees import MESSAGE, PATH, SMALL_TREE_ROWS, LargeTrees, best_paths
+from rollbook.operators.joins import lookup
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 # Stands for a line break inside a role, where a real one would start the text.
 ROLE_BREAK = "<|newline|>"
 
-# The texts of a tree with up to this many rows go to one task as they are, and so are shuffled only once.
-SMALL_TREE_ROWS = 2000
-
-STEP = ["branch", "path_score", "depth"]
+STEP = ["branch", "path_score", "depth", "part"]
+PART = [*PATH, "part"]
 
 
 def format_conversations(
@@ -35,6 +32,7 @@ def format_conversations(
     n_branches: int | None = 1,
     learned_roles: Sequence[str] = ("assistant",),
     *,
+    messages_per_part: int | None = None,
     small_tree_rows: int = SMALL_TREE_ROWS,
 ) -> DataFrame:
     """One row per chosen path: ``conv_id``, ``branch``, ``path_score``, ``leaf_id``, its ``text`` and ``loss_spans``.
@@ -43,21 +41,24 @@ def format_conversations(
     the ``replies``, which by default are the same rows. The spans (start and exclusive end, in bytes of UTF-8) cover
     the escaped text of each turn by one of the ``learned_roles``, in order, and nothing else.
 
+    A row must fit in a task, though its tree need not. With ``messages_per_part``, a longer path gives several rows,
+    which different tasks format. Their texts, in order of ``part`` from 0, make up that of the whole path. Each has its
+    own spans, and its last message as ``leaf_id``.
+
     A null role or text is empty. Rows that share their ids, exact repeats too, all become turns, in order of role and
-    text. Texts are never cut, so one path must fit in a task, though its tree need not. Other columns are ignored, and
-    an empty table gives no rows. ``small_tree_rows`` does not change the result.
+    text. No message is ever cut. Other columns are ignored, and an empty table gives no rows. ``small_tree_rows`` does
+    not change the result.
     """
-    steps = best_paths(messages if replies is None else replies, n_branches)
+    if messages_per_part is not None and messages_per_part < 1:
+        raise ValueError("a part must hold at least one message")
+    part = F.expr("0L" if messages_per_part is None else f"depth div {int(messages_per_part)}")
+    steps = best_paths(messages if replies is None else replies, n_branches).withColumn("part", part)
     turns = messages.select(*MESSAGE, text_of("role").alias("role"), text_of().alias("text")).dropna(subset=MESSAGE)
-    tree = F.xxhash64(F.col("conv_id").cast("string"))
-    large = materialize(turns.groupBy(tree.alias("tree")).count().where(F.col("count") > small_tree_rows))
-    if large.isEmpty():
-        return _formatted(_placed_within_trees(turns, steps), learned_roles)
-
-    large, is_listed = broadcast_if_few(large), tree == F.col("tree")
-    together = _placed_within_trees(*(rows.join(large, is_listed, "anti") for rows in (turns, steps)))
-    spread = lookup(*(rows.join(large, is_listed, "semi") for rows in (steps, turns)), MESSAGE)
-    return _formatted(together, learned_roles).union(_formatted(spread, learned_roles))
+    large = LargeTrees(turns, small_tree_rows)
+    formatted = _formatted(_placed_within_trees(large.outside(turns), large.outside(steps)), learned_roles)
+    if not large.exist:
+        return formatted
+    return formatted.union(_formatted(lookup(large.inside(steps), large.inside(turns), MESSAGE), learned_roles))
 
 
 def escape(text: Column) -> Column:
@@ -107,12 +108,12 @@ def _formatted(placed: DataFrame, learned_roles: Sequence[str]) -> DataFrame:
     head = F.concat(F.lit(TURN_START), _replaced(escape(F.col("role")), "\n", ROLE_BREAK), F.lit("\n"))
     body = escape(F.col("text"))
     measured = placed.withColumn("n_bytes", F.octet_length(head) + F.octet_length(body) + len(TURN_END))
-    so_far = Window.partitionBy(PATH).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(PART).orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     ended = measured.withColumn("end", (F.sum("n_bytes").over(so_far) - len(TURN_END)).cast("int"))
 
     piece = F.struct("end", F.concat(head, body, F.lit(TURN_END)).alias("piece"))
     span = F.struct((F.col("end") - F.octet_length(body)).alias("start"), "end")
-    return ended.groupBy(*PATH, "path_score").agg(
+    return ended.groupBy(*PART, "path_score").agg(
         F.max_by("message_id", "depth").alias("leaf_id"),
         F.array_join(F.sort_array(F.collect_list(piece))["piece"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*learned_roles), span))).alias("loss_spans"),

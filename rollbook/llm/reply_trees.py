@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import MAX_BROADCAST_VERDICTS
-from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import with_position
+from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.ordering import with_position, with_preceding
 from rollbook.session import materialize, rewritten
 
 MESSAGE = ["conv_id", "message_id"]
@@ -29,17 +29,46 @@ MAX_PRUNED_RANK = 1000
 
 PASSES_PER_REWRITE = 6
 
+# A tree with up to this many rows may go to one task as it is, which saves shuffles.
+SMALL_TREE_ROWS = 2000
 
-def from_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+class LargeTrees:
+    """Tells the trees that have more than ``max_rows`` of the given ``rows`` from the others."""
+
+    def __init__(self, rows: DataFrame, max_rows: int):
+        large = materialize(rows.groupBy(self._tree().alias("tree")).count().where(F.col("count") > max_rows))
+        self.exist = not large.isEmpty()
+        self._listed = broadcast_if_few(large) if self.exist else large
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._listed, self._tree() == F.col("tree"), "semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._listed, self._tree() == F.col("tree"), "anti") if self.exist else rows
+
+    @staticmethod
+    def _tree() -> Column:
+        return F.xxhash64(F.col("conv_id").cast("string"))
+
+
+def from_turns(turns: DataFrame, *, small_tree_rows: int = SMALL_TREE_ROWS) -> tuple[DataFrame, DataFrame]:
     """The messages and the replies of conversations (conv_id, turn, role, text) in which each turn answers the last.
 
-    Turn numbers may have gaps, and a null one comes last. Rows of one turn are parts of one message.
+    Turn numbers may have gaps, and a null one comes last. Rows of one turn are parts of one message. The turns of a
+    conversation with more than ``small_tree_rows`` rows are put in order by many tasks, with the same result.
     """
     message_id = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("message_id")
     messages = turns.select("conv_id", message_id, "role", "text")
+    ids = messages.select(MESSAGE).dropna()
+    large = LargeTrees(ids, small_tree_rows)
+
     previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    replies = messages.select(*MESSAGE, previous.alias("parent_id"), F.lit(0.0).alias("score"))
-    return messages, replies.where(~F.col("parent_id").eqNullSafe(F.col("message_id")))
+    replies = large.outside(ids).withColumn("parent_id", previous).where("NOT parent_id <=> message_id")
+    if large.exist:
+        spread = with_preceding(large.inside(ids).distinct(), ["conv_id"], "message_id", "max", "message_id")
+        replies = replies.unionByName(spread.withColumnRenamed("preceding", "parent_id"))
+    return messages, replies.withColumn("score", F.lit(0.0))
 
 
 def best_paths(replies: DataFrame, n_branches: int | None = 1) -> DataFrame:

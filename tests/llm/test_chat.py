@@ -3,13 +3,14 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from rollbook.llm import reply_trees
 from rollbook.llm.chat import format_conversations, read_masked, read_turns
 from rollbook.llm.reply_trees import best_paths, from_turns
-from tests.comparing import assert_plan_scales, assert_rows, executed_plan
+from tests.comparing import assert_plan_scales, assert_rows, executed_plan, session_settings
 from tests.llm.samples import frame, write_tables
 
 MESSAGES = "conv_id long, message_id string, parent_id string, score double, role string, text string"
@@ -41,9 +42,9 @@ def walked(rows: list[tuple], n_branches: int | None) -> dict[tuple, list[tuple]
     }
 
 
-def read_back(formatted) -> dict:
+def read_back(formatted, key: str = "branch") -> dict:
     rows = formatted.select("*", read_turns("text").alias("turns"), read_masked("text", "loss_spans").alias("learned"))
-    return {(row.conv_id, row.branch): (list(map(tuple, row.turns)), row.learned) for row in rows.collect()}
+    return {(row.conv_id, row[key]): (list(map(tuple, row.turns)), row.learned) for row in rows.collect()}
 
 
 @pytest.mark.parametrize("n_branches, max_broadcast", [(2, 10**6), (None, 0)])
@@ -106,5 +107,32 @@ def test_any_role_and_text_is_read_back_exactly(spark):
     }
 
 
+def test_the_turns_of_a_long_conversation_are_ordered_by_many_tasks(spark):
+    numbers = {1: [n * n - 50 for n in range(3000)], 2: [4, 9]}
+    rows = [(conv_id, turn, "user", "") for conv_id, own in numbers.items() for turn in [*own, *own[:30], None]]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        _, replies = from_turns(frame(spark, [*rows, (None, 1, "user", "")], TURNS), small_tree_rows=100)
+        found = replies.selectExpr("conv_id", "message_id", "parent_id", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == [
+        (conv_id, turn, parent)
+        for conv_id, own in numbers.items()
+        for turn, parent in zip([*own, reply_trees.LAST_TURN], [None, *own])
+    ]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_the_parts_of_a_long_path_make_up_the_whole(spark):
+    sizes = {1: 30, 2: 9, 3: 1}
+    turns = [(key, n, ["user", "assistant"][n % 2], f"é<|{n}") for key, size in sizes.items() for n in range(size)]
+    messages, replies = from_turns(frame(spark, turns, TURNS), small_tree_rows=10)
+    formatted = format_conversations(messages, replies, messages_per_part=4, small_tree_rows=10)
+    parts = {key: [row[2:] for row in own] for key, own in itertools.groupby(turns, lambda row: (row[0], row[1] // 4))}
+    assert read_back(formatted, "part") == {
+        key: (own, [text for role, text in own if role == "assistant"]) for key, own in parts.items()
+    }
+    with pytest.raises(ValueError, match="at least one"):
+        format_conversations(messages, replies, messages_per_part=0)
+
+
 def test_no_turns(spark):
     assert format_conversations(*from_turns(frame(spark, [], TURNS))).count() == 0

@@ -2,8 +2,9 @@
 
 A negative that outscores the positive is often a mislabelled positive, and one far below it teaches nothing. So each
 positive opens a window of scores just under its own, and the negatives are the best inside that window. Its edges
-are sharp, so scores are exact integers, from ``residues``. Blocks of anchors visit all shards of rows twice, first for
-the positives and then for the windows. A visit returns only its own best rows, never the scores of all pairs.
+are sharp, so scores are exact integers, from ``residues``. Anchors and rows are both blocked by label. A block visits
+the shards of its own labels for the positives, and then those that hold any other for the windows, so it meets most
+shards only once. A visit returns only its own best rows, never the scores of all pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from rollbook.llm.vectors import (
     top_ranked,
     visit,
 )
+from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.ordering import with_preceding
 from rollbook.session import materialize
 
 POSITIVES = ("anchor_id", "vec_id", "score")
@@ -66,28 +69,40 @@ def mine_hard_negatives(
     )
     width = max(anchors.width, data.width)
     block_rows = parts(components, width)
-    every_shard = range(parts(data.size, block_rows))
+    n_shards = parts(data.size, block_rows)
+    (asked, _), (held, homes) = _by_label(anchors, block_rows), _by_label(data, block_rows)
+    asked = lookup(asked, homes, ["label"])
 
     def labelled(rows: pa.Table) -> Arrays:
         return *to_matrix(rows, width), rows["label"].to_numpy()
 
+    def with_homes(rows: pa.Table) -> Arrays:
+        return np.unique(np.column_stack([rows["first"], rows["last"]]), axis=0), *labelled(rows)
+
     def with_windows(rows: pa.Table) -> Arrays:
-        return *labelled(rows), *_windows(rows, n_positives, window)
+        return *with_homes(rows), *_windows(rows, n_positives, window)
+
+    def own_shards(block: Arrays) -> np.ndarray:
+        return np.unique(np.concatenate([np.arange(first, last + 1) for first, last in block[0]]))
 
-    shards = pack(data.dealt(block_rows), labelled)
+    def other_shards(block: Arrays) -> np.ndarray:
+        firsts, lasts = block[0].T
+        return np.setdiff1d(np.arange(n_shards), np.arange(firsts.max() + 1, lasts.min()))
+
+    shards = pack(held, labelled)
     positives = visit(
-        pack(anchors.dealt(block_rows), labelled, lambda _: every_shard),
+        pack(asked, with_homes, own_shards),
         shards,
-        lambda block, shard: _as_table(_positives(block, shard, n_positives), POSITIVES),
+        lambda block, shard: _as_table(_positives(block[1:], shard, n_positives), POSITIVES),
         _longs(POSITIVES),
         lambda found: refuse_overflow(top_ranked(found, n_positives, ["anchor_id"])),
     )
     listed = positives.groupBy("anchor_id").agg(F.collect_list(F.struct("vec_id", "score")).alias("found"))
     listed = materialize(listed.selectExpr("anchor_id AS vec_id", "found.vec_id AS positives", "found.score AS scores"))
     negatives = visit(
-        pack(anchors.dealt(block_rows).join(listed.hint("merge"), "vec_id"), with_windows, lambda _: every_shard),
+        pack(asked.join(listed.hint("merge"), "vec_id"), with_windows, other_shards),
         shards,
-        lambda block, shard: _as_table(_negatives(block, shard, n_negatives), NEGATIVES),
+        lambda block, shard: _as_table(_negatives(block[1:], shard, n_negatives), NEGATIVES),
         _longs(NEGATIVES),
         lambda found: refuse_overflow(top_ranked(found, n_negatives, PAIR)),
     )
@@ -96,6 +111,29 @@ def mine_hard_negatives(
     )
 
 
+def _by_label(vectors: VectorSet, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``block``, and the ``first`` and ``last`` block of each label.
+
+    The labels lie end to end on a line that is cut into blocks, and a row's place in its label's stretch goes by its
+    id. So rare labels share a block, a common one is spread evenly, and the blocks between its ends hold no other.
+    """
+    counts = vectors.rows.groupBy("label").agg(F.count("*").alias("n"))
+    if vectors.size <= block_rows:
+        lined_up = counts.withColumn("preceding", F.lit(0))
+    else:
+        lined_up = with_preceding(counts.withColumn("line", F.lit(0)), ["line"], "label", "sum", "n")
+    stretches = broadcast_if_few(materialize(lined_up.fillna(0, "preceding")))
+
+    def block_at(place: str, name: str) -> str:
+        return f"(preceding + {place}) div {block_rows} AS {name}"
+
+    placed = lookup(vectors.rows, stretches, ["label"])
+    return (
+        placed.selectExpr(*vectors.rows.columns, block_at("pmod(xxhash64(vec_id), n)", "block")),
+        stretches.selectExpr("label", block_at("0", "first"), block_at("n - 1", "last")),
+    )
+
+
 def _windows(anchors: pa.Table, n_positives: int, window: tuple[int, int]) -> Arrays:
     """Per anchor and positive: its id, its score and the lowest and highest score of its window, empty if it lacks."""
     ids, scores = (anchors[name].combine_chunks() for name in ("positives", "scores"))

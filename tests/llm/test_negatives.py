@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from rollbook.llm import negatives
 from rollbook.llm.negatives import mine_hard_negatives
 from rollbook.llm.residues import Residues, exact_products
-from rollbook.llm.vectors import OVERFLOW
+from rollbook.llm.vectors import OVERFLOW, visit
 from tests.comparing import assert_plan_scales, assert_rows
 from tests.llm.samples import frame
 
@@ -69,6 +70,25 @@ def test_ties_copies_rare_labels_and_odd_rows(spark, components, window):
     assert_rows(found, expected)
 
 
+def test_blocks_visit_only_the_shards_that_their_labels_call_for(spark, monkeypatch):
+    routes = []
+
+    def watched(blocks, *others):
+        routes.append([len(row.shards) for row in blocks.select("shards").collect()])
+        return visit(blocks, *others)
+
+    monkeypatch.setattr(negatives, "visit", watched)
+    rng = np.random.default_rng(1)
+    rows = [(n, rng.normal(size=4).tolist(), int(rng.integers(40)) if n % 3 else 17) for n in range(600)]
+    anchors = [*rows[::2], (600, [1.0], 99)]
+    found = mine_hard_negatives(*(frame(spark, side, LABELLED) for side in (anchors, rows)), 3, 3, components=4 * 30)
+    assert_rows(found, brute_force(anchors, rows, 256, (80, 100), 3))
+
+    (for_positives, for_negatives), n_shards = routes, len(rows) // 30
+    assert sum(for_positives) < len(for_positives) * n_shards / 3
+    assert min(for_negatives) < n_shards
+
+
 def test_both_edges_of_the_window_are_inside_it(spark):
     scores = {1: 100, 2: 101, 3: 100, 4: 80, 5: 79}
     stored = frame(spark, [(0, [1.0], 0), *((n, [float(x)], int(n > 1)) for n, x in scores.items())], LABELLED)

@@ -15,11 +15,16 @@ BATCH_BYTES = 32 * 1024 * 1024
 
 
 def expand_rows(
-    rows: DataFrame, arguments: Sequence[str], expand: Callable[..., Iterable[tuple]], fields: pa.Schema
+    rows: DataFrame,
+    arguments: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    fields: pa.Schema,
+    items_per_row: int = 1,
 ) -> DataFrame:
     """Replace the ``arguments`` columns of each row by the tuples of ``fields`` that ``expand`` makes of them.
 
-    The other columns are repeated for every tuple and stay in Arrow form throughout.
+    The other columns are repeated for every tuple and stay in Arrow form throughout. Where a tuple packs up to
+    ``items_per_row`` records, a batch takes that many times fewer tuples.
     """
     carried = [field for field in rows.schema.fields if field.name not in arguments]
     carried_names = [field.name for field in carried]
@@ -37,7 +42,7 @@ def expand_rows(
                     origins.append(origin)
                     results.append(result)
                     size += sum(len(value) for value in result if isinstance(value, (bytes, list)))
-                    if len(results) >= BATCH_ROWS or size >= BATCH_BYTES:
+                    if len(results) * items_per_row >= BATCH_ROWS or size >= BATCH_BYTES:
                         yield assemble(batch, origins, results)
                         origins, results, size = [], [], 0
             if results:

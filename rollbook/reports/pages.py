@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.windows import BEFORE_HERE, over, run_number
-from rollbook.operators.columns import aggregate, project
+from rollbook.operators.columns import aggregate, compute_once, project
 from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.operators.ordering import with_position, with_preceding
 from rollbook.operators.screening import Screened
@@ -23,36 +23,58 @@ MIN_LINE_FRAGMENTS = 6
 # A page with more fragments than this is laid out across tasks.
 PAGE_FRAGMENTS = 100_000
 
+# The cells of a line, from the map of its ``texts`` by column.
+CELLS = "transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))"
+
 
 def page_tables(
     fragments: DataFrame, line_gap: float = LINE_GAP, min_fragments: int = MIN_LINE_FRAGMENTS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row of ``cells`` per table line, with an empty string where a line has nothing in a column.
 
-    Overprinted copies are merged before the shuffle. An ordinary page is then finished within that one
+    An ordinary page is shuffled once, and is rid of overprinted copies and finished within that one
     partitioning. ``fragments`` is read once before, to find the pages that are too full for that. The
     ``carry`` columns, which must not vary within a page, are passed through.
     """
     sizes = aggregate(fragments.groupBy(*PAGE), n_fragments="count(*)")
     crowded = sizes.where(f"n_fragments > {PAGE_FRAGMENTS}")
-    pieces = fragments.where("trim(text) != ''").selectExpr(*PAGE, *carry, "x0", "x1", "y", "text").distinct()
+    pieces = fragments.where("trim(text) != ''").selectExpr(*PAGE, *carry, "x0", "x1", "y", "text")
+
+    def whole_page_grids(ordinary: DataFrame) -> DataFrame:
+        lined = _table_lines(ordinary.repartition(*PAGE).distinct(), line_gap, min_fragments)
+        return _grid(_with_columns(lined), carry)
+
     if crowded.isEmpty():
-        return _grid(_with_columns(_table_lines(pieces, line_gap, min_fragments)), carry)
+        return whole_page_grids(pieces)
 
     crowded = broadcast_if_few(materialize(crowded))
     ordinary, large = (pieces.join(crowded, list(PAGE), how) for how in ("left_anti", "left_semi"))
-    large_grids = _grid(_with_sliced_columns(_sliced_table_lines(materialize(large), line_gap, min_fragments)), carry)
-    return _grid(_with_columns(_table_lines(ordinary, line_gap, min_fragments)), carry).union(large_grids)
+    placed = _with_sliced_columns(_sliced_table_lines(materialize(large.distinct()), line_gap, min_fragments))
+    return whole_page_grids(ordinary).union(_sliced_grid(placed, carry))
 
 
 def _grid(placed: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Gather each line's pieces in order, and cut them into cells where the column changes."""
+    line = [*REPORT_ROW, *carry]
+    in_order = "sort_array(collect_list(struct(column_no, x0, x1, text)))"
+    lines = aggregate(placed.groupBy(*line, "width"), pieces=in_order)
+    changes = "get(pieces, n - 1).column_no IS DISTINCT FROM get(pieces, n).column_no"
+    cut = compute_once(lines, cuts=f"filter(sequence(0, size(pieces)), n -> {changes})")
+    joined = "array_join(transform(sequence(start, cuts[i + 1] - 1), n -> pieces[n].text), ' ')"
+    cell = f"struct(pieces[start].column_no, IF(cuts[i + 1] = start + 1, pieces[start].text, {joined}))"
+    texts = f"map_from_entries(transform(slice(cuts, 1, size(cuts) - 1), (start, i) -> {cell}))"
+    return project(compute_once(cut, texts=texts), *line, cells=CELLS)
+
+
+def _sliced_grid(placed: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """``_grid`` without all pieces of a line in one group: those of each cell are joined first."""
     line = [*REPORT_ROW, *carry]
     cells = aggregate(
         placed.groupBy(*line, "width", "column_no"),
         text="array_join(sort_array(collect_list(struct(x0, x1, text))).text, ' ')",
     )
     lines = aggregate(cells.groupBy(*line, "width"), texts="map_from_entries(collect_list(struct(column_no, text)))")
-    return project(lines, *line, cells="transform(sequence(1, width), n -> coalesce(try_element_at(texts, n), ''))")
+    return project(lines, *line, cells=CELLS)
 
 
 def report_tables(fragments: DataFrame, plan: DataFrame) -> Screened:

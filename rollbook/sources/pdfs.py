@@ -4,10 +4,14 @@ Joins walk the page trees, pick the planned pages, fetch their streams, descend
 fonts. A window adds up how far the texts of a line have advanced. So the pages of one file are spread over tasks, and
 those outside the plan are never interpreted. The files must be unencrypted, with one cross-reference table, upright
 text and simple fonts in WinAnsi encoding that list their widths.
+
+Texts travel in runs that share a font and its settings until they are measured. What they have in common, such as the
+page's resources and the font's widths, is thus stored and joined once per run.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,7 +24,7 @@ from rollbook.functions.text import listed
 from rollbook.functions.windows import over
 from rollbook.operators.columns import aggregate, assign, project
 from rollbook.operators.expansion import expand_rows
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import broadcast_if_few, lookup
 from rollbook.operators.screening import Screened
 from rollbook.session import materialize
 from rollbook.sources import pdf_syntax
@@ -42,17 +46,28 @@ OBJECT_FIELDS = pa.schema(
         "reason": pa.string(),
     }
 )
-DRAWING_FIELDS = pa.schema(
+TEXT_FIELDS = pa.schema(
     {
         "line": pa.int32(),
         "place": pa.int32(),
-        "placing": NUMBERS,
+        "x_scale": pa.float64(),
+        "y_scale": pa.float64(),
+        "x": pa.float64(),
+        "y": pa.float64(),
+        "text": pa.string(),
+        "codes": pa.list_(pa.int32()),
+        "kerning": pa.float64(),
+    }
+)
+DRAWING_FIELDS = pa.schema(
+    {
+        "place": pa.int32(),
         "font_name": pa.string(),
         "text_state": NUMBERS,
         "form": pa.string(),
-        "text": pa.string(),
-        "codes": pa.list_(pa.int16()),
-        "kerning": pa.float64(),
+        "placing": NUMBERS,
+        "alone": pa.bool_(),
+        "texts": pa.list_(pa.struct(TEXT_FIELDS)),
     }
 )
 SYNTAX_ERRORS = (ArithmeticError, AttributeError, LookupError, RuntimeError, TypeError, ValueError, zlib.error)
@@ -60,9 +75,13 @@ SYNTAX_ERRORS = (ArithmeticError, AttributeError, LookupError, RuntimeError, Typ
 OBJECT = ("report_id", "number")
 IDENTITY = "array(1D, 0D, 0D, 1D, 0D, 0D)"
 
-# A call runs the streams of a page or of a form. It is known by the places of the operators that led to it.
+# A call runs the streams of a page or a form. It is known by its page and the places of the operators that led to it.
 CALL = ("report_id", "page", "call")
 
+# A task interprets about this many bytes of streams. They compress well and are slow to read, so their shuffled size
+# would suggest far too few tasks.
+TASK_STREAM_BYTES = 8 * 1024 * 1024
+
 
 def pdf_fragments(files: DataFrame, plan: DataFrame) -> Screened:
     """The ``page``, ``x0``, ``x1``, ``y`` and ``text`` of each text-showing operation on the planned pages.
@@ -71,12 +90,15 @@ def pdf_fragments(files: DataFrame, plan: DataFrame) -> Screened:
     cut off or unreadable gives no rows and is quarantined.
     """
     objects = materialize(expand_rows(files.select("report_id", "content"), ["content"], _objects, OBJECT_FIELDS))
-    pages = lookup(_pages(objects), plan, ["report_id"]).where("page BETWEEN first_page AND last_page")
-    drawn = reduce(DataFrame.unionByName, _drawings(pages, objects))
-
-    refused = objects.where("reason IS NOT NULL").select("report_id", "reason").join(plan, "report_id", "left_semi")
-    refused = materialize(refused.union(drawn.where("line IS NULL").selectExpr("report_id", "'unreadable'").distinct()))
-    fragments = lookup(_measured(drawn.where("form IS NULL"), objects), refused, ["report_id"], "left_anti")
+    entries = materialize(project(objects, "* EXCEPT (stream)", stream_bytes="length(stream)"))
+    pages = lookup(_pages(entries), plan, ["report_id"]).where("page BETWEEN first_page AND last_page")
+    drawn = reduce(DataFrame.unionByName, _drawings(pages, objects, entries))
+
+    refused = entries.where("reason IS NOT NULL").select("report_id", "reason").join(plan, "report_id", "left_semi")
+    senseless = drawn.where("place IS NULL").selectExpr("report_id", "'unreadable'").distinct()
+    refused = materialize(refused.union(senseless))
+    runs = lookup(drawn.where("form IS NULL"), broadcast_if_few(refused), ["report_id"], "left_anti")
+    fragments = _measured(runs, entries)
     return Screened(fragments.unionByName(refused, allowMissingColumns=True), fragments.columns, ["report_id"])
 
 
@@ -87,17 +109,19 @@ def _objects(content: bytes | None) -> list[tuple]:
         found = [{"reason": "cut_off"}]
     else:
         try:
-            found = pa.array(list(pdf_syntax.objects(content)), pa.struct(OBJECT_FIELDS)).to_pylist()
+            found = list(pdf_syntax.objects(content))
+            # A value of the wrong type must fail here, where it costs only its own file.
+            pa.array(found, pa.struct(OBJECT_FIELDS))
         except SYNTAX_ERRORS:
             found = [{"reason": "unreadable"}]
     return [tuple(map(own.get, OBJECT_FIELDS.names)) for own in found]
 
 
-def _pages(objects: DataFrame) -> DataFrame:
+def _pages(entries: DataFrame) -> DataFrame:
     """The leaves of each page tree in order, with the ``page_box`` and the ``names`` that they have or inherit."""
-    nodes = objects.where("stream IS NULL").select(*OBJECT, "kids", "box", "resources", "contents")
+    nodes = entries.where("stream_bytes IS NULL").select(*OBJECT, "kids", "box", "resources", "contents")
     start = {"route": "array(0)", "above": "array(-1L)", "page_box": "box", "names": "resources"}
-    frontier, leaves = project(objects.where("is_root"), *OBJECT, **start), []
+    frontier, leaves = project(entries.where("is_root"), *OBJECT, **start), []
     while True:
         reached = lookup(frontier.where("NOT array_contains(above, number)"), nodes, OBJECT)
         reached = materialize(assign(reached, page_box="coalesce(box, page_box)", names="coalesce(resources, names)"))
@@ -110,7 +134,7 @@ def _pages(objects: DataFrame) -> DataFrame:
         frontier = onward.select(frontier.columns)
 
 
-def _drawings(pages: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
+def _drawings(pages: DataFrame, objects: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
     """What the pages draw, then what their forms draw, and so on. A stream that makes no sense gives a row of nulls."""
 
     def run(streams: list[bytes], *state: list[float]) -> list[tuple]:
@@ -119,11 +143,15 @@ def _drawings(pages: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
         except SYNTAX_ERRORS:
             return [(None,) * len(DRAWING_FIELDS)]
 
-    streams = objects.where("stream IS NOT NULL")
+    streams = objects.where("stream IS NOT NULL").select(*OBJECT, "stream")
+    headers = entries.where("stream_bytes IS NOT NULL").select(*OBJECT, "resources", "matrix")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    n_bytes = aggregate(entries, n_bytes="sum(stream_bytes)").first().n_bytes or 1
+    n_tasks = cores * math.ceil(n_bytes / (cores * TASK_STREAM_BYTES))
     calls = project(
         pages,
         "report_id", "page", "page_box", "names", "contents",
-        call="array(0)",
+        call="array(page)",
         callers="contents",
         placing=IDENTITY,
         matrix=IDENTITY,
@@ -133,11 +161,12 @@ def _drawings(pages: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
     while True:
         wanted = calls.selectExpr("*", "posexplode(contents) AS (part, number)")
         joined = aggregate(
-            lookup(wanted, streams.select(*OBJECT, "stream"), OBJECT).groupBy(*CALL),
+            lookup(wanted, streams, OBJECT).repartition(n_tasks, *CALL).groupBy(*CALL),
             parts="sort_array(collect_list(struct(part, stream))).stream",
             **{name: f"first({name})" for name in calls.drop(*CALL, "contents").columns},
         )
-        drawn = expand_rows(joined, ["parts", "placing", "matrix", "text_state"], run, DRAWING_FIELDS)
+        arguments = ["parts", "placing", "matrix", "text_state"]
+        drawn = expand_rows(joined, arguments, run, DRAWING_FIELDS, pdf_syntax.RUN_TEXTS)
         drawn = materialize(assign(drawn, font="IF(font_name IS NULL, font, try_element_at(names, font_name))"))
         yield drawn.drop("names", "callers")
 
@@ -145,7 +174,7 @@ def _drawings(pages: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
         if forms.isEmpty():
             return
         calls = assign(
-            lookup(forms, streams.select(*OBJECT, "resources", "matrix"), OBJECT),
+            lookup(forms, headers, OBJECT),
             names="coalesce(resources, names)",
             contents="array(number)",
             call="call || array(place)",
@@ -154,19 +183,35 @@ def _drawings(pages: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
         ).select(calls.columns)
 
 
-def _measured(texts: DataFrame, objects: DataFrame) -> DataFrame:
-    size, spacing, word_spacing, scaling, _, rise = (f"text_state[{n}]" for n in range(len(pdf_syntax.TEXT_STATE)))
-    fonts = objects.where("widths IS NOT NULL").select(*OBJECT, "first_char", "widths", "missing_width")
-    glyph = "coalesce(get(widths, int(code - first_char)), missing_width, 0)"
-    step = f"{glyph} * {size} / 1000 + {spacing} + IF(code = 32, {word_spacing}, 0)"
-    advance = f"aggregate(codes, -kerning * {size} / 1000, (width, code) -> width + {step}) * {scaling} / 100"
+def _measured(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The edges of each text in the runs. Only those that share a line are shuffled, to add up their widths."""
+    settings = ("size", "spacing", "word_spacing", "scaling", "leading", "rise")
+    fonts = entries.where("widths IS NOT NULL").select(*OBJECT, "first_char", "widths", "missing_width")
+    styled = assign(
+        lookup(runs.withColumnRenamed("font", "number"), fonts, OBJECT, "left"),
+        **{name: f"text_state[{n}]" for n, name in enumerate(settings)},
+    )
+
+    def advance(step: str) -> str:
+        return f"aggregate(own.codes, -own.kerning * size / 1000, (width, code) -> width + {step}) * scaling / 100"
+
+    plain = "coalesce(get(widths, int(code - first_char)), missing_width, 0) * size / 1000"
+    spaced = f"{plain} + spacing + IF(code = 32, word_spacing, 0)"
+    advanced = project(
+        styled,
+        *CALL, "alone", "texts", "rise",
+        advance=f"transform(texts, own -> IF(spacing = 0 AND word_spacing = 0, {advance(plain)}, {advance(spaced)}))",
+        page_left="least(get(page_box, 0), get(page_box, 2))",
+        page_top="greatest(get(page_box, 1), get(page_box, 3))",
+    )
     sized = project(
-        lookup(texts.withColumnRenamed("font", "number"), fonts, OBJECT, "left"),
-        *CALL, "line", "place", "text",
-        width=f"{advance} * placing[0]",
-        line_start="placing[4] - least(get(page_box, 0), get(page_box, 2))",
-        y=f"greatest(get(page_box, 1), get(page_box, 3)) - placing[5] - {rise} * placing[3]",
+        advanced.selectExpr("* EXCEPT (texts)", "posexplode(texts) AS (n, own)"),
+        *CALL, "alone", "own.line", "own.place", "own.text",
+        width="advance[n] * own.x_scale",
+        line_start="own.x - page_left",
+        y="page_top - own.y - rise * own.y_scale",
     )
-    placed = project(sized, "*", x1=f"line_start + sum(width) {over([*CALL, 'line'], 'place')}")
+    single = project(sized.where("alone"), "*", x1="line_start + width")
+    shared = project(sized.where("NOT alone"), "*", x1=f"line_start + sum(width) {over([*CALL, 'line'], 'place')}")
     edges = {"x0": "round(x1 - width, 3)", "x1": "round(x1, 3)", "y": "round(y, 3)"}
-    return project(placed, "report_id", "page", **edges, text="text")
+    return project(single.union(shared), "report_id", "page", **edges, text="text")

@@ -16,7 +16,7 @@ from rollbook.sources.csv_export import CsvExport
 from rollbook.sources.tables import Outputs
 from tests.brute_force import edit_distance
 from tests.building import county, district, land, report, sheet
-from tests.comparing import assert_matches_definition, assert_rows, frame_of, session_settings
+from tests.comparing import assert_matches_definition, assert_rows, executed_plan, frame_of, session_settings
 
 COUNTY = ["state_id", "county_id"]
 COUNTY_YEAR = [*COUNTY, "school_year"]
@@ -73,6 +73,15 @@ def test_planned_pages_become_rows_or_are_quarantined(spark, tmp_path):
     assert_rows(Outputs(spark, folder).table("planned_tables").quarantine(), [(1, 3, "no_table"), (1, 4, "no_table")])
 
 
+def test_an_ordinary_page_is_laid_out_after_one_shuffle(spark, tmp_path):
+    upper = [(0.0, 5.0, 10.0, "b"), (0.0, 5.0, 10.0, "a"), (20.0, 25.0, 10.0, "c"), (40.0, 45.0, 10.0, "d")]
+    lower = [(44.0, 50.0, 30.0, "g"), (40.0, 44.0, 31.0, "f"), (40.0, 42.0, 31.5, "e")]
+    folder = land(tmp_path, report_fragments=[(1, 1, *piece) for piece in upper + lower + lower])
+    found = files.assemble_page_tables(spark, folder, min_fragments=3)
+    assert executed_plan(found).count("Exchange") == 1
+    assert_rows(found, [(1, 1, 1, ["a b", "c", "d"]), (1, 1, 2, ["", "", "e f g"])])
+
+
 @pytest.mark.parametrize("limit", [0, 200])
 def test_pages_that_are_laid_out_across_tasks_give_the_same_rows(spark, messy, monkeypatch, limit):
     monkeypatch.setattr(pages, "PAGE_FRAGMENTS", limit)
